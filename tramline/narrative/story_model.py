@@ -1,0 +1,122 @@
+"""A small language model, trained on delivered stories, for where no hosted model is at hand.
+
+Training finds the sentences that are written almost only about matches with some trait, such as
+an upset, and counts their word trigrams per trait. Writing draws one sentence for each trait
+of a match. The text is varied and keeps to the facts, but it is no match for a large model.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import random
+from bisect import bisect
+from collections import defaultdict
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from tramline.functions.scores import is_unfinished
+from tramline.functions.sql import literal
+from tramline.model.percentages import with_percentages
+from tramline.model.sets import MOODS, with_moods
+from tramline.narrative.prompts import HAS_PROMPT
+from tramline.narrative.summarizers import Summarizer
+from tramline.operators.inference import apply_model
+from tramline.operators.ranking import first_per_group, top_per_group
+from tramline.semantic.metrics import IS_LONG, IS_UPSET, YOUNGER_WON
+
+# What a summary can speak of, in the order of its sentences.
+TRAITS = {
+    **{mood: mood for mood in MOODS},
+    "routine": f"NOT ({' OR '.join(MOODS)} OR {is_unfinished('match_score')})",
+    "unfinished": is_unfinished("match_score"),
+    "tight": "tight_sets > 0",
+    "upset": IS_UPSET,
+    "youth": f"{YOUNGER_WON} - 5",
+    "experience": "winner_age > loser_age + 5",
+    "aces": "winner_aces >= 10",
+    "double_faults": "loser_double_faults >= 6",
+    "long": IS_LONG,
+    "short": "match_duration_minutes BETWEEN 1 AND 70",
+    **{name.lower(): f"tournament_surface = '{name}'" for name in ("Hard", "Clay", "Grass")},
+}
+
+# A sentence belongs to the rarest trait that nearly all its matches have, unless that could be
+# chance. The limits on sentences bound the size of the model, which is broadcast.
+_MIN_AGREEMENT = 0.9
+_MAX_CHANCE = 1e-3
+_SENTENCES_PER_TRAIT = 500
+_MAX_SENTENCE_LENGTH = 300
+
+
+def _traits(matches: DataFrame) -> DataFrame:
+    held = ", ".join(f"if({test}, {literal(name)}, NULL)" for name, test in TRAITS.items())
+    return with_moods(matches).selectExpr("*", f"concat_ws(' ', {held}) AS traits")
+
+
+def learn_trigrams(stories: DataFrame, matches: DataFrame) -> DataFrame:
+    """How often, in sentences about each `trait`, the words `first` and `second` led to `third`.
+
+    An empty word marks the start and the end of a sentence.
+    """
+    described = _traits(stories.select("row_id", "story").join(matches, "row_id"))
+    shares = described.selectExpr(
+        *(f"zeroifnull(avg(int(({test}) IS TRUE)))" for test in TRAITS.values())
+    ).first()
+    by_trait = ", ".join(
+        f"struct({literal(name)}, {share!r}D, count_if({test}))"
+        for (name, test), share in zip(TRAITS.items(), shares)
+    )
+    sentences = (
+        described.selectExpr("*", r"explode(split(story, r'(?<=[.!?])\s+')) AS sentence")
+        .where(rf"sentence RLIKE r'\A\p{{Lu}}[^\p{{Lu}}\p{{N}}\v]{{1,{_MAX_SENTENCE_LENGTH}}}\.\z'")
+        .groupBy("sentence")
+        .agg(F.expr("count(*) AS uses"), F.expr(f"array({by_trait}) AS by_trait"))
+        .selectExpr("sentence", "uses", "inline(by_trait) AS (trait, share, agreeing)")
+        .where(f"agreeing >= {_MIN_AGREEMENT} * uses AND pow(share, agreeing) <= {_MAX_CHANCE}")
+    )
+    typical = first_per_group(sentences, ["sentence"], ["share", "trait"])
+    kept = top_per_group(typical, ["trait"], [F.desc("uses"), "sentence"], _SENTENCES_PER_TRAIT)
+    return (
+        kept.selectExpr("trait", "uses", "array('', '') || split(sentence, ' +') || array('') words")
+        .selectExpr("*", "explode(sequence(2, size(words) - 1)) AS at")
+        .groupBy("trait", *map(F.expr, ("words[at - 2] first", "words[at - 1] second", "words[at] third")))
+        .agg(F.expr("sum(uses) AS uses"))
+    )
+
+
+def trigram_summarizer(trigrams: DataFrame) -> Summarizer:
+    """Summaries sampled from `learn_trigrams`. Equal matches get equal text, on every run."""
+    counts = sorted(map(tuple, trigrams.collect()))
+    choices = defaultdict(lambda: ([], []))
+    for trait, first, second, third, uses in counts:
+        words, totals = choices[trait, first, second]
+        words.append(third)
+        totals.append(uses + sum(totals[-1:]))
+    shared = trigrams.sparkSession.sparkContext.broadcast(dict(choices))
+
+    def write(brief: str) -> str:
+        model, draw, text = shared.value, random.Random(brief).random, []
+        for trait in brief.partition("|")[0].split():
+            first = second = ""
+            while options := model.get((trait, first, second)):
+                words, totals = options
+                first, second = second, words[bisect(totals, draw() * totals[-1])]
+                if not second:
+                    break
+                text.append(second)
+        return " ".join(text)
+
+    def add_summary(matches: DataFrame) -> DataFrame:
+        brief = f"if({HAS_PROMPT}, concat_ws('|', traits, loser_id, match_score), NULL)"
+        body = apply_model(F.expr(brief), lambda: lambda briefs: map(write, briefs), StringType())
+        written = _traits(with_percentages(matches)).withColumn("body", body)
+        return written.selectExpr(
+            *matches.columns,
+            "concat('This match was played at ', tournament_name, '. ', nullif(body, '')) "
+            "AS match_summary",
+        )
+
+    digest = hashlib.sha256(repr(counts).encode()).hexdigest()
+    return Summarizer(f"story-trigrams-{digest[:12]}", add_summary)
