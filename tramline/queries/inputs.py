@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tramline.model.cleaning import clean_matches, clean_players
 from tramline.operators.sizing import use_all_cores
 from tramline.plans.warehouse import Warehouse
+from tramline.search.corpus import story_corpus
+from tramline.search.embedders import HASHED_TOKENS, Embedder
+from tramline.search.index import SearchIndex
 from tramline.sources.readers import SourceFolder
 from tramline.sources.scratch import new_folder
 
@@ -28,3 +31,12 @@ def players_in(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_in(spark: SparkSession, output_dir: str | None, **options) -> Warehouse:
     """The warehouse in `output_dir`, or an empty one in the shared working folder."""
     return Warehouse(spark, output_dir or new_folder(spark, "warehouse"), **options)
+
+
+def story_index(
+    sources: SourceFolder, output_dir: str | None, embedder: Embedder = HASHED_TOKENS
+) -> SearchIndex:
+    """Build and return the stored index of the folder's stories."""
+    index = warehouse_in(sources.spark, output_dir, embedder=embedder).search_index
+    index.build(story_corpus(sources.stories, clean_matches(sources.matches)))
+    return index

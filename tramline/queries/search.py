@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tramline.model.cleaning import clean_matches, clean_players
-from tramline.queries.inputs import warehouse_in
+from tramline.queries.inputs import story_index, warehouse_in
 from tramline.search.combined import fuse_rankings, hit_statistics
 from tramline.search.corpus import story_corpus, story_vectors, usable
-from tramline.search.embedders import HASHED_TOKENS, Embedder
-from tramline.search.index import SearchIndex
 from tramline.search.keywords import keyword_hits
 from tramline.search.themes import themes
 from tramline.search.vectors import CellIndex, nearest_documents, similar_documents
@@ -32,15 +30,6 @@ def _vector_hits(sources: SourceFolder) -> DataFrame:
     return hits.select("request_id", "position", "row_id", "score")
 
 
-def story_index(
-    sources: SourceFolder, output_dir: str | None = None, embedder: Embedder = HASHED_TOKENS
-) -> SearchIndex:
-    """Build and return the stored index of the folder's stories."""
-    index = warehouse_in(sources.spark, output_dir, embedder=embedder).search_index
-    index.build(_corpus(sources))
-    return index
-
-
 def search_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered story with the attributes of its match."""
     return _corpus(SourceFolder(spark, data_dir))

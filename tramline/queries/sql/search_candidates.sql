@@ -1,6 +1,11 @@
 -- uses: search_corpus
-SELECT request_id, row_id
-FROM search_requests r JOIN search_corpus d
-    ON (r.match_round IS NULL OR r.match_round = d.match_round)
-    AND (r.tournament_name IS NULL OR r.tournament_name = d.tournament_name)
-    AND (r.tournament_level IS NULL OR r.tournament_level = d.tournament_level)
+SELECT DISTINCT request_id, row_id
+FROM (
+    SELECT row_id, round, name, unnest([NULL, tournament_level]) AS level
+    FROM (
+        SELECT *, unnest([NULL, tournament_name]) AS name
+        FROM (SELECT *, unnest([NULL, match_round]) AS round FROM search_corpus)
+    )
+)
+JOIN search_requests
+    ON to_json([round, name, level]) = to_json([match_round, tournament_name, tournament_level])
