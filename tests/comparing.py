@@ -7,7 +7,9 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+
+from tramline.queries.statements import statement
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -21,6 +23,13 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated_rows(data_dir: str, name: str) -> list[Row]:
+    """The rows of a statement, computed without Spark."""
+    result = database(data_dir).execute(statement(name))
+    names = [column[0] for column in result.description]
+    return [Row(**dict(zip(names, row))) for row in result.fetchall()]
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the statement's column names, column types and rows."""
     connection = database(data_dir)

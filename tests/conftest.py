@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from tests import samples
+from tests.models import Recorder
 from tramline.session import get_session
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -48,6 +49,16 @@ def any_data(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def writer(tmp_path):
+    return Recorder(tmp_path / "writer")
+
+
+@pytest.fixture
+def encoder(tmp_path):
+    return Recorder(tmp_path / "encoder")
+
+
 @contextmanager
 def _setting(spark, name, value):
     spark.conf.set(name, value)

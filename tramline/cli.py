@@ -15,6 +15,7 @@ from tramline.plans.warehouse import Warehouse
 from tramline.quality.history import latest_measurement
 from tramline.queries.catalog import QUERIES
 from tramline.search.corpus import FILTERABLE
+from tramline.semantic.fields import NUMERIC_FACTS, PLAYER_FACTS
 from tramline.semantic.query import Condition, Field
 from tramline.semantic.reports import format_percentages, top_groups
 from tramline.session import get_session
@@ -89,7 +90,7 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 def _metrics(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compute metrics, by declared names or synonyms."""
     model = _warehouse(spark, options).model(options.role)
-    where = [Condition(_field(field), *test) for field, *test in options.where]
+    where = [_condition(*test) for test in options.where]
     result = model.query(options.metric, [_field(one) for one in options.by], options.filter, where)
     if options.top:
         result = top_groups(result, result.columns[len(options.by)], options.top)
@@ -103,6 +104,14 @@ def _field(text: str) -> Field:
     return Field(term, side or None, grain or None)
 
 
+def _condition(text: str, comparison: str, value: str) -> Condition:
+    """A condition as typed. The values after "in" are separated by commas."""
+    field = _field(text)
+    read = float if field.name in NUMERIC_FACTS + PLAYER_FACTS else str
+    constant = [read(one) for one in value.split(",")] if comparison == "in" else read(value)
+    return Condition(field, comparison, constant)
+
+
 def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Find the match summaries closest to a question."""
     where = {name: getattr(options, name) for name in FILTERABLE}

@@ -13,7 +13,8 @@ _ALMOST_HALF = "0.49999999999999994D"
 
 def whole_number(value: str) -> str:
     """A double rounded half away from zero; null for NaN, infinities and beyond 64 bits."""
-    return f"try_cast({value} + signum({value}) * {_ALMOST_HALF} AS bigint)"
+    rounded = f"try_cast({value} + signum({value}) * {_ALMOST_HALF} AS bigint)"
+    return f"if({value} < {2**63}D, {rounded}, NULL)"
 
 
 def whole_number_from_text(text: str) -> str:

@@ -49,9 +49,9 @@ def running_totals(
     )
     in_block = Window.partitionBy(*group, _BLOCK).orderBy(*order)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    return join_on(blocks, offsets, [*group, _BLOCK], "inner", null_safe=True).withColumns(
-        {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in values}
-    )
+    running = {f"running_{one}": F.col(f"running_{one}") + F.sum(one).over(so_far) for one in values}
+    joined = join_on(blocks, offsets, [*group, _BLOCK], "inner", null_safe=True)
+    return joined.withColumns(running).drop(_BLOCK)
 
 
 def longest_runs(

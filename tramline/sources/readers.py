@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
     DateType,
-    IntegralType,
     LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
 )
 
-from tramline.functions.conversions import compact_or_iso_date
+from tramline.functions.conversions import compact_date
 from tramline.session import limit_generated_methods
 from tramline.sources import schemas
 
@@ -48,8 +48,10 @@ def _as_type(field: StructField, wanted: DataType) -> str:
     column = f"`{field.name}`"
     if field.dataType == wanted:
         return column
-    if wanted == DateType() and isinstance(field.dataType, (StringType, IntegralType)):
-        return compact_or_iso_date(f"string({column})")
+    if wanted == DateType() and isinstance(field.dataType, NumericType):
+        return compact_date(f"string(try_cast({column} AS bigint))")
+    if wanted == DateType() and field.dataType == StringType():
+        return f"coalesce({compact_date(column)}, try_cast({column} AS date))"
     if wanted == LongType():
         column = f"try_cast({column} AS decimal(38, 0))"
     return f"try_cast({column} AS {wanted.simpleString()})"
