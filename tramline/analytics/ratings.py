@@ -40,40 +40,44 @@ def season_elo(matches: DataFrame) -> DataFrame:
     A step reads only its own season's results, and carries only the players in mid-career.
     """
     results = _results(matches.where(F.col("match_date") >= EARLIEST_DATE), SEASON)
-    results = materialize(results.hint("rebalance", "season"), partition_by=["season"])
-    careers = materialize(
-        results.selectExpr("explode(array(source, target)) AS node", "season")
-        .groupBy("node")
-        .agg(F.expr("min(season) AS debut"), F.expr("max(season) AS last_season"))
-        .sortWithinPartitions("debut")
+    # A row without an opponent marks a player's last season.
+    farewells = (
+        results.selectExpr("explode(array(source, target)) AS source", "season")
+        .groupBy("source")
+        .agg(F.expr("max(season) AS season"))
     )
-    newcomers = careers.selectExpr("*", f"{INITIAL_RATING}D AS rating")
-    carried = newcomers.drop("debut").limit(0)
-    ends = [carried.selectExpr("node", "0 AS season", "0L AS played", "rating")]
-    for (season,) in sorted(results.select("season").distinct().collect()):
-        opening = carried.unionByName(newcomers.where(f"debut = {season}").drop("debut"))
-        closing = materialize(_play_season(results.where(f"season = {season}"), opening))
-        active = closing.where("played > 0")
-        ends.append(active.selectExpr("node", f"{season} AS season", "played", "rating"))
-        carried = closing.where(f"last_season > {season}").drop("played")
-    history = reduce(DataFrame.union, ends)
+    events = results.unionByName(farewells, allowMissingColumns=True)
+    events = materialize(events.hint("rebalance", "season"), partition_by=["season"])
+    state = events.selectExpr("source AS node", "season", "0L AS played", "0D AS rating").limit(0)
+    ends, columns = [state], state.columns
+    for (season,) in sorted(events.select("season").distinct().collect()):
+        closing = materialize(_play_season(events.where(f"season = {season}"), state))
+        ends.append(closing.select(columns))
+        state = closing.where("NOT retires")
+    history = reduce(DataFrame.union, ends).where("played > 0")
     return history.selectExpr("string(node) AS player_id", "season", "played", "rating")
 
 
-def _play_season(results: DataFrame, opening: DataFrame) -> DataFrame:
-    rated = Edges(results).with_ends(opening, "rating")
-    surprises = rated.selectExpr("*", "wins / (1 + pow(10, (at_source - at_target) / 400)) AS gain")
-    moves = surprises.selectExpr(
-        "stack(2, source, gain, target, -gain) AS (node, gain)", "wins AS matches"
+def _play_season(events: DataFrame, opening: DataFrame) -> DataFrame:
+    lead = f"nvl(at_source, {INITIAL_RATING}) - nvl(at_target, {INITIAL_RATING})"
+    gain = f"wins / (1 + pow(10, ({lead}) / 400))"
+    moves = Edges(events).with_ends(opening, "rating").selectExpr(
+        f"stack(2, source, {gain}, target, -{gain}) AS (node, gain)",
+        "wins AS matches",
+        "season",
+        "target IS NULL AS retires",
     )
     damping = f"greatest(1, sum(matches) / {FULL_WEIGHT_MATCHES})"
+    change = f"{K_FACTOR} * zeroifnull(sum(gain)) / {damping}"
     return (
-        opening.unionByName(moves, allowMissingColumns=True)
+        moves.where("node IS NOT NULL")
+        .unionByName(opening.select("node", "rating"), allowMissingColumns=True)
         .groupBy("node")
         .agg(
-            F.expr("max(last_season) AS last_season"),
-            F.expr(f"max(rating) + {K_FACTOR} * zeroifnull(sum(gain)) / {damping} AS rating"),
+            F.expr("max(season) AS season"),
             F.expr("sum(matches) AS played"),
+            F.expr(f"nvl(max(rating), {INITIAL_RATING}) + {change} AS rating"),
+            F.expr("count_if(retires) > 0 AS retires"),
         )
     )
 

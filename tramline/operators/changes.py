@@ -77,9 +77,10 @@ def changes_between(before: DataFrame, after: DataFrame, key: Sequence[str]) ->
     )
 
 
-def content_hash(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """A SHA-256 digest that two rows share exactly when they are equal in `columns`."""
-    doubles = {name for name, kind in rows.dtypes if kind == "double"}
-    # Adding zero turns -0.0, which equals 0.0 but prints differently, into 0.0.
-    values = [f"`{name}` + 0D AS `{name}`" if name in doubles else f"`{name}`" for name in columns]
-    return F.expr(f"unhex(sha2(to_json(struct({', '.join(values)})), 256))")
+def content_hash(columns: Sequence[str]) -> Column:
+    """A 128-bit digest that tells rows apart by their values in `columns`.
+
+    Spark's hashes skip nulls, so the pattern of nulls is hashed as well.
+    """
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
+    return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")

@@ -43,9 +43,9 @@ def orphan_player_ids(matches: DataFrame, players: DataFrame) -> DataFrame:
 def repeated_matches(matches: DataFrame) -> DataFrame:
     """Matches loaded more than once; one version means plain copies. Needs `loaded_at`.
 
-    Versions are told apart by a digest, so the shuffle carries 32 bytes instead of 42 columns.
+    Versions are told apart by a digest, so the shuffle carries 16 bytes instead of 42 columns.
     """
-    versions = matches.groupBy(*MATCH_IDENTITY, content_hash(matches, MATCH_COLUMNS)).agg(
+    versions = matches.groupBy(*MATCH_IDENTITY, content_hash(MATCH_COLUMNS)).agg(
         F.expr("count(*) AS copies"), F.expr("max(struct(loaded_at, row_id)) AS latest")
     )
     return (

@@ -64,11 +64,8 @@ def violating_rows(rows: DataFrame, expectations: Sequence[Expectation], key: st
     """`expectation` and `record_id`, the value of `key`, for each row and rule that it breaks."""
     conditions = _violations(expectations)
     broken = ", ".join(f"if({test}, {literal(name)}, NULL)" for name, test in conditions.items())
-    return (
-        rows.where(any_of(conditions.values()))
-        .selectExpr(f"explode(array({broken})) AS expectation", f"{key} AS record_id")
-        .where("expectation IS NOT NULL")
-    )
+    listed = f"explode(if({any_of(conditions.values())}, array({broken}), NULL)) AS expectation"
+    return rows.selectExpr(listed, f"{key} AS record_id").where("expectation IS NOT NULL")
 
 
 def measurement_history(

@@ -15,6 +15,7 @@ from tramline.search.corpus import ATTRIBUTES, story_corpus
 from tramline.search.index import index_changes
 from tramline.semantic.metrics import METRICS
 from tramline.sources.readers import SourceFolder
+from tramline.sources.scratch import materialize
 
 _SEASON_METRICS = (
     "total_matches",
@@ -52,7 +53,7 @@ def refresh_enriched_matches(
     steps.update_enriched(warehouse)
     return (
         enriched.read()
-        .join(enriched.row_states(before), "row_id", "left")
+        .join(materialize(enriched.row_states(before)), "row_id", "left")
         .selectExpr("row_id", "coalesce(row_state, 'kept') row_state", "* EXCEPT (row_id, row_state)")
     )
 

@@ -1,50 +1,18 @@
-"""Answering a whole table of metric requests with one scan of the matches.
-
-Requests that group the same matches in the same way share a *cut*. Each match is joined to the
-cuts that it belongs to, and a single aggregation then computes every cut. Only the names of the
-metrics, groupings and filters in use leave the cluster, and the declared model bounds those.
-"""
+"""Answering a table of saved metric requests, each under its caller's row policy."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramline.functions.sql import aliased, all_of, is_one_of, literal
-from tramline.model.access import PLAYER_POLICY, visibility
+from tramline.functions.sql import all_of, is_one_of
+from tramline.model.access import PLAYER_POLICY
 from tramline.model.cleaning import SIDES
-from tramline.model.percentages import with_percentages
-from tramline.model.players import PROFILE, with_players
-from tramline.operators.joins import join_on, lookup
-from tramline.semantic.fields import DECLARED, FILTERS, PLAYER_DIMENSIONS
-from tramline.semantic.metrics import METRICS
+from tramline.semantic.batches import RequestBatch
+from tramline.semantic.fields import DECLARED, PLAYER_DIMENSIONS
 from tramline.sources.scratch import materialize
 
 
-class _Grouping(NamedTuple):
-    """One way to group matches. The side and the role matter only for a player's dimension."""
-
-    dimension_name: str | None
-    player_side: str | None
-    restricted_role: str | None
-
-    @property
-    def is_requested(self) -> str:
-        return all_of(
-            f"{name} IS NULL" if value is None else f"{name} = {literal(value)}"
-            for name, value in self._asdict().items()
-        )
-
-    @property
-    def value(self) -> str:
-        if self.player_side:
-            return f"if({visibility(self.restricted_role)}, {PROFILE[self.dimension_name]}, NULL)"
-        return f"string({self.dimension_name or 'NULL'})"
-
-
 def resolve_requests(requests: DataFrame, synonyms: DataFrame) -> DataFrame:
     """Check each request's terms against the declared fields and a table of synonyms.
 
@@ -52,16 +20,7 @@ def resolve_requests(requests: DataFrame, synonyms: DataFrame) -> DataFrame:
     `restricted_role` are left non-null only where they change the answer.
     """
     for kind in ("metric", "dimension", "filter"):
-        term = f"{kind}_term"
-        of_kind = synonyms.where(f"field_kind = '{kind}' AND {_is_declared('field_name', kind)}")
-        requests = (
-            requests.withColumn(term, F.expr(f"lower(trim({term}))"))
-            .join(of_kind.selectExpr(f"term AS {term}", "field_name"), term, "left")
-            .selectExpr(
-                "* EXCEPT (field_name)",
-                f"if({_is_declared(term, kind)}, {term}, field_name) AS {kind}_name",
-            )
-        )
+        requests = _with_declared_name(requests, synonyms, kind)
     of_player = f"coalesce({is_one_of('dimension_name', PLAYER_DIMENSIONS)}, false)"
     valid = all_of(
         [
@@ -82,8 +41,17 @@ def resolve_requests(requests: DataFrame, synonyms: DataFrame) -> DataFrame:
     )
 
 
-def _is_declared(name: str, kind: str) -> str:
-    return is_one_of(name, DECLARED[kind])
+def _with_declared_name(requests: DataFrame, synonyms: DataFrame, kind: str) -> DataFrame:
+    term, names = f"{kind}_term", DECLARED[kind]
+    of_kind = synonyms.where(f"field_kind = '{kind}' AND {is_one_of('field_name', names)}")
+    return (
+        requests.withColumn(term, F.expr(f"lower(trim({term}))"))
+        .join(of_kind.selectExpr(f"term AS {term}", "field_name"), term, "left")
+        .selectExpr(
+            "* EXCEPT (field_name)",
+            f"if({is_one_of(term, names)}, {term}, field_name) AS {kind}_name",
+        )
+    )
 
 
 def answer_requests(
@@ -91,87 +59,7 @@ def answer_requests(
 ) -> DataFrame:
     """One row per request and group, or one row with status "rejected" for an invalid request."""
     resolved = materialize(resolve_requests(requests, synonyms))
-    answers = run_requests(resolved.where("valid"), matches, players)
-    rejected = resolved.where("NOT valid").selectExpr("request_id", "'rejected' AS status")
+    answers = RequestBatch(resolved.where("valid"), matches, players).values()
     accepted = answers.selectExpr("request_id", "'ok' AS status", "group_value", "value")
+    rejected = resolved.where("NOT valid").selectExpr("request_id", "'rejected' AS status")
     return accepted.unionByName(rejected, allowMissingColumns=True)
-
-
-def run_requests(
-    requests: DataFrame, matches: DataFrame, players: DataFrame, pins: Sequence[str] = ()
-) -> DataFrame:
-    """`request_id`, `group_value` and `value` for valid, resolved requests.
-
-    `pins` names further columns that both tables have. A request with a value in one of them
-    covers only the matches with that value.
-    """
-    in_use = ("metric_name", F.struct(*_Grouping._fields), "filter_names")
-    names, groupings, filters = requests.agg(*(F.collect_set(one) for one in in_use)).first()
-    if not names:
-        return requests.selectExpr("request_id", "'' AS group_value", "0D AS value")
-    metrics = [METRICS[name] for name in sorted(names)]
-    groupings = sorted((_Grouping(*grouping) for grouping in groupings), key=str)
-    filters = sorted(filters)
-
-    scope = ["filters_index", *pins]
-    cut = [*scope, "grouping_index"]
-    requests = requests.selectExpr(
-        "*",
-        f"{_index_of(one.is_requested for one in groupings)} AS grouping_index",
-        f"{_index_of(map(_filters_are_requested, filters))} AS filters_index",
-    )
-    rows = _with_group_values(with_percentages(matches), players, groupings).selectExpr(
-        "row_id",
-        "group_values",
-        *aliased({one.name: one.value for one in metrics} | _scopes_of_a_match(filters, pins)),
-    )
-    for name in scope:
-        rows = rows.withColumn(name, F.explode_outer(name))
-    cuts = requests.select(*cut).distinct()
-    in_cuts = lookup(rows, cuts, scope, ["row_id"], "inner", null_safe=True)
-    # An all-null row gives a request without a dimension its answer even if no match passes.
-    totals = requests.where("dimension_name IS NULL").select(*cut)
-    groups = (
-        in_cuts.selectExpr(*cut, "group_values[grouping_index] AS group_value", *sorted(names))
-        .unionByName(totals, allowMissingColumns=True)
-        .groupBy(*cut, "group_value")
-        .agg(*(F.expr(f"double({one.reducer}({one.name})) AS {one.name}") for one in metrics))
-    )
-    asked = requests.select("request_id", "metric_name", *cut)
-    values = " ".join(f"WHEN {literal(one.name)} THEN {one.name}" for one in metrics)
-    return join_on(groups, asked, cut, "inner", null_safe=True).selectExpr(
-        "request_id", "group_value", f"CASE metric_name {values} END AS value"
-    )
-
-
-def _index_of(conditions: Iterable[str]) -> str:
-    branches = (f"WHEN {condition} THEN {index}" for index, condition in enumerate(conditions))
-    return f"CASE {' '.join(branches)} END"
-
-
-def _filters_are_requested(names: Sequence[str]) -> str:
-    return f"concat_ws(' ', filter_names) = {literal(' '.join(names))}"
-
-
-def _with_group_values(
-    matches: DataFrame, players: DataFrame, groupings: Sequence[_Grouping]
-) -> DataFrame:
-    """Add `group_values`, the match's value under each grouping, with at most two joins."""
-    columns = {f"group_{index}": grouping for index, grouping in enumerate(groupings)}
-    of_players = {
-        f"{side}_id": {name: one.value for name, one in columns.items() if one.player_side == side}
-        for side in SIDES
-    }
-    values = [name if one.player_side else one.value for name, one in columns.items()]
-    rows = with_players(matches, players, of_players)
-    return rows.selectExpr("*", f"array({', '.join(values)}) AS group_values")
-
-
-def _scopes_of_a_match(filters: Sequence[Sequence[str]], pins: Sequence[str]) -> dict[str, str]:
-    """For each scope column, the array of the values under which a request covers a match."""
-    passed = (
-        f"if({all_of(FILTERS[name] for name in names)}, {index}, -1)"
-        for index, names in enumerate(filters)
-    )
-    pinned = {name: f"array_distinct(array(NULL, {name}))" for name in pins}
-    return {"filters_index": f"array_remove(array({', '.join(passed)}), -1)"} | pinned

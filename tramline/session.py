@@ -6,9 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# HotSpot never compiles a method above 8,000 bytes. Cleaning 42 columns generates a larger one,
-# which then runs about five times slower unless Spark is told to split the work at that size.
-_METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
+# Cleaning dozens of columns makes Spark generate one very long method. HotSpot never compiles a
+# method above 8,000 bytes and optimizes poorly well before that, which costs up to five times the
+# time. Above this size Spark uses many short methods instead. Results are the same either way.
+_METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "4500")
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
