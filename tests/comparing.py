@@ -34,7 +34,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the statement's column names, column types and rows."""
     connection = database(data_dir)
     described = connection.execute(f"DESCRIBE {sql}").fetchall()
-    assert result.dtypes == [(row[0], _SPARK_TYPES.get(row[1], row[1].lower())) for row in described]
+    assert result.dtypes == [
+        (row[0], _SPARK_TYPES.get(row[1], row[1].lower())) for row in described
+    ]
     assert_same_rows(result, connection.execute(sql).fetchall())
 
 

@@ -108,7 +108,9 @@ _ODD_VALUES = {
     "tourney_date": [date(1949, 12, 31), date(1950, 1, 1), date(1500, 3, 1), None],
     "minutes": [120.0, 120.5, 0.0, -1.0, 7200.0, nan, 1e19, None],
     "id": [99, 100, -5, 2**62, None],
-    "seed": ["3.0", "2.5", "-2.5", " 4 ", "\t4", "4\n", "3.", ".5", "1e2", "٣", "NaN", "", "9" * 19],
+    "seed": [
+        "3.0", "2.5", "-2.5", " 4 ", "\t4", "4\n", "3.", ".5", "1e2", "٣", "NaN", "", "9" * 19
+    ],
     "entry": ["WC", "Q", "LL", "PR", "SE", "wc", "Q ", "", None],
     "age": [28.0, 0.004, 99.995, nan, inf, None],
     "rank": [0.0, -3.0, 40.0, 12.5, 900.0, inf, nan, None],
@@ -144,7 +146,9 @@ def _random_match(rng: random.Random, row_id: int) -> dict:
         winner_rank=float(rng.randint(1, 600)),
         score=rng.choice(_SCORES),
         w_ace=float(rng.randint(0, 20)),
-        loaded_at=LOADED + timedelta(minutes=15 * rng.randint(0, 70), microseconds=-rng.randint(0, 1)),
+        loaded_at=LOADED + timedelta(
+            minutes=15 * rng.randint(0, 70), microseconds=-rng.randint(0, 1)
+        ),
     )
     for name in rng.sample(schemas.MATCH_FIELDS.names, rng.choice([0, 1, 2, 6, 20])):
         kind = name.removeprefix("winner_").removeprefix("loser_")
@@ -154,7 +158,9 @@ def _random_match(rng: random.Random, row_id: int) -> dict:
 
 def _random_player(rng: random.Random, player_id: int) -> dict:
     born = ["19271231", "19280101", "19961231", "19970101", "20130101", "00010101", "15821010"]
-    damaged = ["00000101", "19870000", "19910230", "19870522.0", "1987-05-22", "19870522\n", "", None]
+    damaged = [
+        "00000101", "19870000", "19910230", "19870522.0", "1987-05-22", "19870522\n", "", None
+    ]
     return player(
         player_id,
         name_first=rng.choice(["Ana", " Bo", "", None]),
@@ -181,7 +187,9 @@ def _damaged_lines() -> list[str | None]:
         fields = MATCH_LINE.split(",")
         return ",".join([*fields[:index], text, *fields[index + 1 :]])
 
-    names = ['"A, ""B"""', '""', '""""', 'A"B', '"A"B', '"open', " nan ", '"a\nb"', f'"{"é," * 9000}"']
+    names = [
+        '"A, ""B"""', '""', '""""', 'A"B', '"A"B', '"open', " nan ", '"a\nb"', f'"{"é," * 9000}"'
+    ]
     sizes = ["", '"32"', "32.0", " 32", "+32", "-0", "nan", str(2**63 - 1), str(2**63), "٣"]
     days = ["2020-01-06", "20200230", "2020-0106", "00000101", "2020-1-6", "nan", ""]
     minutes = ["-1.50", "nan", "NaN", "1e3", "95.", ".5", "inf", '"nan"']
@@ -206,7 +214,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         row = rng.choice(played[:60] + [{"row_id": 900 + change_id % 9}] * 20)
         values = rng.choice([row, _random_match(rng, row["row_id"])])
         arrival = LOADED + timedelta(hours=rng.randint(0, 99))
-        return {**values, "change_id": change_id, "change_kind": rng.choice(kinds), "loaded_at": arrival}
+        return {
+            **values, "change_id": change_id, "change_kind": rng.choice(kinds), "loaded_at": arrival
+        }
 
     def changed_story(change_id: int) -> dict:
         row = dict(change_id=change_id, row_id=rng.randint(1, 60), change_kind=rng.choice(kinds))

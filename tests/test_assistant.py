@@ -51,7 +51,9 @@ TRANSLATIONS = {
 
 @pytest.fixture
 def tables(spark):
-    synonyms = samples.frame(spark, schemas.MODEL_TERMS, [("shock share", "metric", "upset_percentage")])
+    synonyms = samples.frame(
+        spark, schemas.MODEL_TERMS, [("shock share", "metric", "upset_percentage")]
+    )
     matches = samples.matches(
         spark,
         match(1, tourney_name="Grass Lane Cup", tourney_date=date(2021, 6, 1)),
@@ -67,7 +69,9 @@ def asked(spark, *texts):
 
 def test_questions_become_requests(spark, tables):
     rows = translate(asked(spark, *TRANSLATIONS), *tables[:2]).collect()
-    found = {row.question: {name: row[name] for name in REQUEST_COLUMNS if row[name]} for row in rows}
+    found = {
+        row.question: {name: row[name] for name in REQUEST_COLUMNS if row[name]} for row in rows
+    }
     assert found == TRANSLATIONS
 
 
@@ -88,7 +92,9 @@ def test_requests_are_answered_within_their_scope_and_role(spark, tables, role,
 
 
 def test_a_reply_names_the_tools_that_it_used(spark, tables, tmp_path):
-    labels = {"upset rate": "analyst", "find a battle": "search", "find a battle; upset rate": "both"}
+    labels = {
+        "upset rate": "analyst", "find a battle": "search", "find a battle; upset rate": "both"
+    }
     router = Router.fit(samples.frame(spark, "question string, tool string", [*labels.items()] * 5))
     index = SearchIndex(spark, str(tmp_path))
     stories = samples.frame(spark, schemas.STORIES, [(1, "Routine stuff."), (2, "A real battle.")])
@@ -125,7 +131,8 @@ def test_routing_copes_with_a_single_label(spark, tool):
 
 
 def test_replies_mostly_use_the_labelled_tools(spark, medium_data):
-    labels = database(medium_data).execute("SELECT question_id, tool FROM chat_questions").fetchall()
+    labelled = "SELECT question_id, tool FROM chat_questions"
+    labels = database(medium_data).execute(labelled).fetchall()
     wanted = {key: tool and tool.replace("both", "analyst, search") for key, tool in labels}
     rows = questions.answer_chat_questions(spark, medium_data).collect()
     assert sorted(row.question_id for row in rows) == sorted(wanted)

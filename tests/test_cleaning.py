@@ -47,7 +47,8 @@ def test_whole_numbers_round_half_away_from_zero(spark, values):
         return rounded if -(2**63) <= rounded < 2**63 else None
 
     rows = samples.frame(spark, "x double", [(value,) for value in values])
-    assert [row[0] for row in rows.selectExpr(whole_number("x")).collect()] == [*map(expected, values)]
+    rounded = rows.selectExpr(whole_number("x")).collect()
+    assert [row[0] for row in rounded] == [expected(value) for value in values]
 
 
 def test_two_decimals(spark):

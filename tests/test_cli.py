@@ -45,7 +45,7 @@ def test_search_and_quality(run, warehouse):
 
 def test_refresh_and_compact(run, warehouse, small_data):
     assert "rows_added" in run(f"refresh {warehouse} --changes {small_data}/match_changes.parquet")
-    assert "matches_clean/rows-000001" in run(f"compact {warehouse} --min-patch-share 0.01")
+    assert "matches_clean/rows-000001" in run(f"compact {warehouse}")
 
 
 def test_a_ready_made_query_can_be_saved(spark, run, small_data, tmp_path):

@@ -85,7 +85,9 @@ def test_win_probabilities_do_not_know_later_results(spark, small_data):
         for pair in pairs
         for own, other in (pair, pair[::-1])
     }
-    both = [predictions.win_probabilities(one, CUTOFF) for one in (played, played.withColumns(swaps))]
+    both = [
+        predictions.win_probabilities(one, CUTOFF) for one in (played, played.withColumns(swaps))
+    ]
     assert_same_rows(*(result.drop("a_won") for result in both))
 
 
@@ -102,9 +104,12 @@ def test_estimated_durations_halve_the_error_of_the_median(spark, medium_data):
 def test_estimates_fill_gaps_and_ignore_later_durations(spark, any_data):
     played = matches_in(spark, any_data)
     rows = predictions.estimated_durations(played, CUTOFF).collect()
-    assert len(rows) == played.where("winner_service_points > 0 AND loser_service_points > 0").count()
+    with_points = played.where("winner_service_points > 0 AND loser_service_points > 0")
+    assert len(rows) == with_points.count()
     for _, recorded, estimated, filled in rows:
         assert 0 <= estimated < math.inf and filled == (estimated if recorded is None else recorded)
     minutes = F.when(F.col("match_date") < CUTOFF, F.col("match_duration_minutes")).otherwise(1)
-    again = predictions.estimated_durations(played.withColumn("match_duration_minutes", minutes), CUTOFF)
+    again = predictions.estimated_durations(
+        played.withColumn("match_duration_minutes", minutes), CUTOFF
+    )
     assert_same_rows(again.select("row_id", "estimated_minutes"), [row[::2] for row in rows])

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 
 from tests.comparing import assert_same_rows
 from tests.samples import frame
+from tramline.operators.changes import row_states
 from tramline.operators.graphs import connected_components
 from tramline.operators.inference import apply_model
 from tramline.operators.joins import lookup
@@ -56,7 +57,7 @@ def test_longest_runs_cross_block_borders(spark, many_partitions, win_rate):
 
 def test_number_copies_handles_empty_and_long_ranges(spark):
     ranges = frame(spark, "low bigint, high bigint", [(3, 2), (4, 4), (1, 250_001)])
-    counts = number_copies(ranges, "low", "high", "n").groupBy("low")
+    counts = number_copies(ranges, "low", "low", "high", "n").groupBy("low")
     result = counts.agg(F.count("n"), F.count_distinct("n"), F.max("n"))
     assert_same_rows(result, [(4, 1, 1, 4), (1, 250_001, 250_001, 250_001)])
 
@@ -116,3 +117,12 @@ def test_approximate_neighbors_with_too_many_leaders_to_broadcast_and_many_copie
     assert set(Counter(hit.query_id for hit in hits).values()) == {3} and len(hits) == 9000
     assert all(abs(hit.score - scores[hit.query_id, hit.item_id]) < 1e-9 for hit in hits)
     assert np.mean([hit.score >= third_best[hit.query_id] - 1e-6 for hit in hits]) > 0.95
+
+
+def test_row_states_ignore_the_deletion_of_an_absent_key(spark):
+    before = frame(spark, "id int", [(1,), (2,), (3,)])
+    changes = frame(
+        spark, "id int, _deleted boolean", [(1, True), (2, False), (4, False), (5, True)]
+    )
+    states = row_states(before, changes, ["id"])
+    assert_same_rows(states, [(1, "removed"), (2, "changed"), (4, "added")])

@@ -15,6 +15,7 @@ WITH_JOINS = [
     "duration_outliers",
     "keyword_search",
     "refresh_metrics_from_changes",
+    "refresh_all_tables",
 ]
 ROWS_WITHOUT_DATA = {
     "build_all_tables": 5,
@@ -36,7 +37,9 @@ def test_result_is_the_same_when_nothing_can_be_broadcast(spark, medium_data, no
     assert_matches_sql(QUERIES[name](spark, medium_data), medium_data, statements.statement(name))
 
 
-@pytest.mark.parametrize("name", ["win_streaks", "fact_profile", "quality_history", "duration_outliers"])
+@pytest.mark.parametrize(
+    "name", ["win_streaks", "fact_profile", "quality_history", "duration_outliers"]
+)
 def test_result_is_the_same_when_groups_span_blocks(spark, awkward_data, many_partitions, name):
     assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, statements.statement(name))
 

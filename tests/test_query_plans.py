@@ -45,7 +45,9 @@ def test_a_large_player_table_is_not_broadcast(spark, small_data, no_broadcast,
 
 
 @pytest.mark.parametrize(
-    "name", ["all_metrics_by_tournament", "named_filter_metrics", "custom_quality_checks", "head_to_head"]
+    "name", [
+        "all_metrics_by_tournament", "named_filter_metrics", "custom_quality_checks", "head_to_head"
+    ]
 )
 def test_one_scan_and_one_shuffle_suffice(spark, small_data, plan_of, name):
     plan = plan_of(QUERIES[name](spark, small_data))

@@ -50,7 +50,9 @@ def test_elo_ratings(spark, any_data):
         surprises = defaultdict(list)
         for pair in seasons[season]:
             for own, other, result in ((*pair, 1), (*reversed(pair), 0)):
-                surprises[own].append(result - 1 / (1 + 10 ** ((rating[other] - rating[own]) / 400)))
+                surprises[own].append(
+                    result - 1 / (1 + 10 ** ((rating[other] - rating[own]) / 400))
+                )
         for name, values in surprises.items():
             rating[name] += 32 * sum(values) / max(1, len(values) / 10)
             expected.append((name, season, len(values), rating[name]))

@@ -5,10 +5,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import samples
-from tests.comparing import assert_same_rows, stated_rows
-from tramline.queries import search
+from tests.comparing import assert_matches_sql, assert_same_rows, stated_rows
+from tramline.queries import search, summaries
+from tramline.queries.statements import statement
 from tramline.search.corpus import DOCUMENT_COLUMNS
 from tramline.search.index import SearchIndex
+from tramline.search.vectors import recall
 from tramline.search.word_vectors import learn_word_vectors, word_vector_embedder
 from tramline.sources import schemas
 
@@ -104,7 +106,8 @@ def test_themes_are_compact_stable_and_measured_from_their_means(spark, medium_d
     vectors = unit_vectors(medium_data)
     rows = sorted(search.story_themes(spark, medium_data).collect())
     assert [row.row_id for row in rows] == sorted(vectors)
-    points, theme = np.array([vectors[row.row_id] for row in rows]), np.array([r.theme for r in rows])
+    points = np.array([vectors[row.row_id] for row in rows])
+    theme = np.array([row.theme for row in rows])
     assert set(theme) == set(range(12))
     centres = np.array([points[theme == number].mean(axis=0) for number in range(12)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -125,7 +128,9 @@ def test_equal_vectors_share_a_theme(spark, awkward_data):
 
 def test_learned_word_vectors_find_a_paraphrase_without_shared_words(spark, tmp_path):
     upset, length = np.eye(64)[:2].tolist()
-    examples = [("underdog stuns", upset), ("outsider topples", upset), ("endless marathon", length)]
+    examples = [
+        ("underdog stuns", upset), ("outsider topples", upset), ("endless marathon", length)
+    ]
     stories = samples.frame(spark, schemas.STORIES, [(1, *example) for example in examples])
     index = SearchIndex(spark, str(tmp_path), word_vector_embedder(learn_word_vectors(stories)))
     index.build(corpus(spark, (1, "An endless marathon"), (2, "The outsider topples a seed")))
@@ -141,3 +146,22 @@ def test_learned_word_vectors_beat_hashed_tokens_on_unseen_questions(spark, medi
 
     learned = search.model_search_index(spark, medium_data).where("position = 1")
     assert quality(learned) > quality(search.answer_search_requests(spark, medium_data)) + 0.05
+
+
+def test_own_summaries_are_searched_like_delivered_stories(spark, small_data, tmp_path):
+    written = summaries.rule_based_summaries(spark, small_data).collect()
+    tables = {
+        name: pq.read_table(f"{small_data}/{name}.parquet").to_pylist()
+        for name in ("matches_raw", "search_requests")
+    }
+    tables["match_stories"] = [dict(row_id=row.row_id, story=row.match_summary) for row in written]
+    as_stories = samples.write_folder(tmp_path, tables)
+    result = search.search_match_summaries(spark, small_data)
+    assert_matches_sql(result, as_stories, statement("answer_search_requests"))
+
+
+def test_recall_counts_ties_as_found_and_missing_hits_as_lost(spark):
+    hits = "request_id bigint, score double"
+    exact = samples.frame(spark, hits, [(1, 0.9), (1, 0.8), (2, 0.5), (3, 0.1)])
+    found = samples.frame(spark, hits, [(1, 0.8), (1, 0.7), (2, 0.5)])
+    assert_same_rows(recall(found, exact), [(1, 2, 1, 0.5), (2, 1, 1, 1.0), (3, 1, 0, 0.0)])

@@ -26,7 +26,9 @@ def test_names_match_in_any_case_and_types_are_converted(spark):
 
 
 @pytest.mark.parametrize(
-    "value", ["20200106", "20200106D", "'20200106'", "'2020-01-06'", "TIMESTAMP_NTZ '2020-01-06 10:30'"]
+    "value", [
+        "20200106", "20200106D", "'20200106'", "'2020-01-06'", "TIMESTAMP_NTZ '2020-01-06 10:30'"
+    ]
 )
 def test_dates_may_come_in_several_forms(spark, value):
     feed = samples.raw_matches(spark, match()).withColumn("tourney_date", F.expr(value))
@@ -37,7 +39,9 @@ def test_dates_may_come_in_several_forms(spark, value):
 def test_other_file_formats_read_back(spark, tmp_path, source_format):
     raw = samples.raw_matches(spark, match(1, tourney_name='A, "B"'), match(2, minutes=None))
     raw.write.save(str(tmp_path / "feed"), format=source_format, header=True, escape='"')
-    assert_same_rows(read_source(spark, str(tmp_path / "feed"), schemas.MATCHES, source_format), raw)
+    assert_same_rows(
+        read_source(spark, str(tmp_path / "feed"), schemas.MATCHES, source_format), raw
+    )
 
 
 def test_a_catalog_table_can_be_the_source(spark):

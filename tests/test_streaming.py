@@ -13,8 +13,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests import samples
 from tests.comparing import assert_matches_sql, assert_same_rows, stated_rows
-from tests.samples import match
-from tramline.plans import steps
+from tests.samples import change, match
+from tramline.plans import runs, steps
 from tramline.plans.warehouse import Warehouse
 from tramline.quality.history import latest_measurement
 from tramline.queries.inputs import matches_in, players_in
@@ -71,22 +71,27 @@ def replay(data_dir, table, feed, start_job):
         start_job(feed).awaitTermination()
 
 
-def test_matches_are_stored_and_summarized_exactly_once(spark, awkward_data, tmp_path, feed, writer):
+def test_matches_are_stored_and_summarized_exactly_once(
+    spark, awkward_data, tmp_path, feed, writer
+):
     warehouse = Warehouse(spark, str(tmp_path / "tables"), writer.summarizer())
     replay(awkward_data, "matches_raw", feed, lambda feed: refresh_matches(warehouse, feed))
     enriched = warehouse.matches_enriched.read()
     assert_matches_sql(enriched.drop("match_summary"), awkward_data, statement("match_percentages"))
     prompts = [row for row in stated_rows(awkward_data, "match_data") if row.match_data]
-    assert len(writer.new_texts()) == enriched.dropna(subset="match_summary").count() == len(prompts)
+    summarized = enriched.dropna(subset="match_summary")
+    assert len(writer.new_texts()) == summarized.count() == len(prompts)
 
 
 def test_late_and_repeated_changes_have_no_effect(spark, awkward_data, warehouse, feed):
     steps.load_matches(warehouse, SourceFolder(spark, awkward_data).matches)
     replay(awkward_data, "match_changes", feed, lambda feed: merge_changes(warehouse, feed))
-    assert_matches_sql(warehouse.matches_clean.read(), awkward_data, statement("merge_match_changes"))
+    assert_matches_sql(
+        warehouse.matches_clean.read(), awkward_data, statement("merge_match_changes")
+    )
 
 
-def test_the_quality_history_gains_one_growing_measurement_per_delivery(awkward_data, warehouse, feed):
+def test_the_quality_history_gains_one_measurement_per_delivery(awkward_data, warehouse, feed):
     history = warehouse.table("history")
     replay(awkward_data, "matches_raw", feed, lambda feed: monitor_quality(history, feed))
     report = stated_rows(awkward_data, "quality_report")
@@ -121,10 +126,14 @@ def test_player_records_put_late_matches_in_playing_order(spark, awkward_data, t
     assert_same_rows(records.read(), expected)
 
 
-def test_saved_searches_end_with_the_best_hit_of_all_deliveries(spark, awkward_data, warehouse, feed):
+def test_saved_searches_end_with_the_best_hit_of_all_deliveries(
+    spark, awkward_data, warehouse, feed
+):
     index, hits = warehouse.search_index, warehouse.table("hits")
     fixed = matches_in(spark, awkward_data), SourceFolder(spark, awkward_data).search_requests
-    replay(awkward_data, "match_stories", feed, lambda feed: watch_searches(index, hits, feed, *fixed))
+    replay(
+        awkward_data, "match_stories", feed, lambda feed: watch_searches(index, hits, feed, *fixed)
+    )
     answers = stated_rows(awkward_data, "answer_search_requests")
     assert_same_rows(hits.read(), [row[:3] for row in answers])
     indexed = {(row.row_id,) for row in stated_rows(awkward_data, "build_search_index")}
@@ -145,3 +154,15 @@ def test_a_job_left_running_picks_up_later_files(warehouse, feed):
     finally:
         query.stop()
     assert warehouse.matches_enriched.read().count() == 2
+
+
+def test_streams_carry_their_rows_into_an_existing_search_index(spark, warehouse, feed, tmp_path):
+    runs.build_all(warehouse, samples.raw_matches(spark, match(1)), samples.raw_players(spark))
+    arrive(feed, samples.arrow(schemas.MATCHES, [match(2), match(3)]))
+    refresh_matches(warehouse, feed).awaitTermination()
+    corrections = Feed(str(tmp_path / "changes"), str(tmp_path / "changes-checkpoint"))
+    changes = samples.changes(spark, change(1, 1, "delete"), change(2, 3, surface="Clay"))
+    changes.write.parquet(corrections.folder)
+    merge_changes(warehouse, corrections).awaitTermination()
+    indexed = warehouse.search_index.documents().select("row_id", "tournament_surface")
+    assert_same_rows(indexed, [(2, "Hard"), (3, "Clay")])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.samples import frame
 from tramline.sources.files import Folder
-from tramline.sources.tables import Table
+from tramline.sources.tables import MAX_PATCHES, Table
 
 ROWS = "id bigint, value string"
 CHANGES = f"{ROWS}, _deleted boolean"
@@ -41,7 +41,6 @@ def test_merge_inserts_overwrites_and_deletes(spark, table):
     table.merge(frame(spark, CHANGES, changes))
     assert_same_rows(table.read(), [(2, "b"), (None, "C"), (3, "d")])
     assert_same_rows(table.changes_since(before.number), changes)
-    assert_same_rows(table.row_states(before), [(1, "removed"), (None, "changed"), (3, "added")])
 
 
 def test_changes_are_unknown_across_a_replacement(spark, table):
@@ -49,7 +48,6 @@ def test_changes_are_unknown_across_a_replacement(spark, table):
     before = table.version
     table.replace(frame(spark, ROWS, [(2, "B"), (3, "c")]))
     assert table.changes_since(before.number) is None
-    assert_same_rows(table.row_states(before), [(1, "removed"), (2, "changed"), (3, "added")])
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -94,8 +92,30 @@ def test_shuffled_and_repeated_changes_end_in_the_same_state_across_compactions(
 def test_compaction_keeps_pending_changes_visible(spark, table):
     table.merge(frame(spark, CHANGES, [(1, None, True)]))
     table.append(frame(spark, ROWS, [(5, "e")]))
-    table.compact(min_patch_share=0.99)
-    assert table.version.patches
+    assert not table.needs_compaction()
     table.compact()
     assert_same_rows(table.changes_since(1), [(1, None, True), (5, "e", False)])
     assert table.changes_since(3).isEmpty()
+
+
+def test_a_deleted_key_can_be_appended_again(spark, table):
+    table.merge(frame(spark, CHANGES, [(1, None, True)]))
+    table.append(frame(spark, ROWS, [(1, "back")]))
+    assert_same_rows(table.read().where("id = 1"), [(1, "back")])
+
+
+def test_a_row_that_arrives_after_its_own_changes_is_left_out(spark, table):
+    table.merge(frame(spark, FEED, [(7, "corrected", False, 1), (8, None, True, 2)]))
+    table.compact()
+    table.append(frame(spark, ROWS, [(7, "original"), (8, "original"), (9, "original")]))
+    assert_same_rows(table.read().where("id > 2"), [(7, "corrected"), (9, "original")])
+
+
+def test_patches_do_not_pile_up(spark, table):
+    for number in range(MAX_PATCHES + 2):
+        table.merge(frame(spark, ROWS, [(1 + number % 2, str(number))]))
+    reopened = Table(spark, table.path, ["id"])
+    assert len(reopened.version.patches) == 2
+    assert_same_rows(reopened.changes_since(1), [(1, "16", False), (2, "17", False)])
+    with pytest.raises(ValueError, match="with its key"):
+        Table(spark, table.path).read()

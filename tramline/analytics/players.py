@@ -89,9 +89,8 @@ def serve_and_return(matches: DataFrame) -> DataFrame:
 
 def pressure_records(matches: DataFrame) -> DataFrame:
     """Each player's tight sets, battles and comebacks, won and lost."""
-    judged = with_moods(matches).selectExpr("*", "tight_sets - winner_tight_sets AS loser_tight_sets")
     return (
-        appearances(judged)
+        appearances(with_moods(matches))
         .groupBy("player_id")
         .agg(
             F.expr(f"sum({own('tight_sets')}) AS tight_sets_won"),

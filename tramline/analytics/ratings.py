@@ -61,7 +61,8 @@ def season_elo(matches: DataFrame) -> DataFrame:
 def _play_season(events: DataFrame, opening: DataFrame) -> DataFrame:
     lead = f"nvl(at_source, {INITIAL_RATING}) - nvl(at_target, {INITIAL_RATING})"
     gain = f"wins / (1 + pow(10, ({lead}) / 400))"
-    moves = Edges(events).with_ends(opening, "rating").selectExpr(
+    rated = Edges(events).with_ends(opening, "rating")
+    moves = rated.selectExpr(
         f"stack(2, source, {gain}, target, -{gain}) AS (node, gain)",
         "wins AS matches",
         "season",
@@ -109,6 +110,7 @@ def strengths(matches: DataFrame, tolerance: float = 0.005, max_passes: int = 20
             return state.selectExpr(
                 "string(node) AS player_id", "wins", "losses", "exp(level) AS strength"
             )
+        # If mixing made the update much larger, forget the history and take a plain step.
         if depth > 1 and products[0, 0] > 4 * products.diagonal()[1:].min():
             depth = 1
         shares = _mixing_shares(products[:depth, :depth])
@@ -131,9 +133,8 @@ def _propose_steps(edges: Edges, state: DataFrame, depth: int) -> DataFrame:
         "*", "1 / (1 + exp(at_source - at_target)) AS doubt"
     )
     sums = (
-        games.selectExpr(
-            "stack(2, source, true, target, false) AS (node, won)", "wins * doubt AS surprise", "doubt"
-        )
+        games.selectExpr("*", "wins * doubt AS surprise")
+        .selectExpr("stack(2, source, true, target, false) AS (node, won)", "surprise", "doubt")
         .groupBy("node")
         .agg(
             F.expr("sum(if(won, surprise, 0)) AS up"),

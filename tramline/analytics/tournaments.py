@@ -62,9 +62,9 @@ def title_leaders(
     )
     order = [F.desc("titles"), F.expr("bigint(player_id)")]
     leaders = top_per_group(titles, ["tournament_league"], order, k)
-    return describe_players(leaders, players, full_name="full_name", country="country").select(
-        "tournament_league", "position", "player_id", "full_name", "country", "titles", "latest_title"
-    )
+    named = describe_players(leaders, players, full_name="full_name", country="country")
+    player = ["player_id", "full_name", "country"]
+    return named.select("tournament_league", "position", *player, "titles", "latest_title")
 
 
 def longest_matches(matches: DataFrame, players: DataFrame, k: int = 10) -> DataFrame:
@@ -90,6 +90,5 @@ def longest_matches(matches: DataFrame, players: DataFrame, k: int = 10) -> Data
 def latest_matches(matches: DataFrame, k: int = 10) -> DataFrame:
     """The `k` most recent matches in a repeatable order, as a quick look at a table."""
     latest = top_per_group(matches, [], [F.desc_nulls_last("match_date"), "row_id"], k)
-    return latest.select(
-        "position", "row_id", "tournament_name", "match_round", "winner_id", "loser_id", "match_score"
-    )
+    shown = ["tournament_name", "match_round", "winner_id", "loser_id", "match_score"]
+    return latest.select("position", "row_id", *shown)

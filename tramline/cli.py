@@ -10,9 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tramline.plans import runs
+from tramline.plans import runs, steps
 from tramline.plans.warehouse import Warehouse
-from tramline.quality.history import latest_measurement
 from tramline.queries.catalog import QUERIES
 from tramline.search.corpus import FILTERABLE
 from tramline.semantic.fields import NUMERIC_FACTS, PLAYER_FACTS
@@ -80,9 +79,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite heavily merged tables in one piece, and list the folders no longer in use."""
-    for table in _warehouse(spark, options).derived_tables:
-        table.compact(options.min_patch_share)
+    """Rewrite each table in one piece, and list the folders no longer in use."""
+    warehouse = _warehouse(spark, options)
+    for table in (*warehouse.derived_tables, warehouse.quality_results):
+        table.compact()
         for folder in table.unused_folders():
             print(folder)
 
@@ -120,8 +120,8 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _quality(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Show the latest quality measurement."""
-    return latest_measurement(_warehouse(spark, options).quality_results)
+    """Measure the clean tables now, and add the results to their history."""
+    return steps.record_quality(_warehouse(spark, options))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -170,8 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--keep-running", action="store_true")
     option("--max-bytes", help="the most input per delivery, such as 50g")
 
-    option = command(_compact)
-    option("--min-patch-share", type=float, default=0.2)
+    command(_compact)
 
     option = command(_metrics)
     option("metric", nargs="+")

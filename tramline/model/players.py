@@ -66,7 +66,9 @@ def with_players(
 
 def with_profiles(matches: DataFrame, players: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Add profile attributes of the winner and of the loser, named like `winner_country`."""
-    columns = {f"{side}_id": {f"{side}_{one}": PROFILE[one] for one in attributes} for side in SIDES}
+    columns = {
+        f"{side}_id": {f"{side}_{name}": PROFILE[name] for name in attributes} for side in SIDES
+    }
     return with_players(matches, players, columns)
 
 

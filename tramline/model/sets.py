@@ -33,27 +33,26 @@ def with_moods(matches: DataFrame) -> DataFrame:
 
     A battle is five sets out of five, or three out of three with a tight one. In a comeback the
     winner lost the first set. In a domination the winner lost no set and none was tight. An
-    unfinished match has no mood. `winner_tight_sets` counts the tight sets that the winner took.
+    unfinished match has no mood. `winner_tight_sets` and `loser_tight_sets` split `tight_sets`.
     """
     score = "coalesce(match_score, '')"
-    outcomes = (
-        f"zip_with({scores.winner_games(score)}, {scores.loser_games(score)}, "
-        f"(won, lost) -> named_struct('lost', won < lost, 'tight', {scores.is_tight('won', 'lost')}))"
-    )
+    outcome = f"struct(won < lost AS lost, {scores.is_tight('won', 'lost')} AS tight)"
+    games = f"{scores.winner_games(score)}, {scores.loser_games(score)}"
     counts = {
         "sets_played": "size(_sets)",
         "tight_sets": "size(array_remove(_sets.tight, false))",
         "winner_tight_sets": "size(filter(_sets, one -> one.tight AND NOT one.lost))",
         "_finished": f"size(_sets) > 0 AND NOT {scores.is_unfinished(score)}",
     }
-    moods = {
+    judgements = {
+        "loser_tight_sets": "tight_sets - winner_tight_sets",
         "battle": "_finished AND sets_played <=> tournament_best_of_sets "
         "AND (sets_played = 5 OR sets_played = 3 AND tight_sets > 0)",
         "comeback": "_finished AND get(_sets, 0).lost",
         "domination": "_finished AND tight_sets = 0 AND NOT array_contains(_sets.lost, true)",
     }
     return (
-        matches.selectExpr("*", f"{outcomes} AS _sets")
+        matches.selectExpr("*", f"zip_with({games}, (won, lost) -> {outcome}) AS _sets")
         .selectExpr("*", *aliased(counts))
-        .selectExpr("* EXCEPT (_sets, _finished)", *aliased(moods))
+        .selectExpr("* EXCEPT (_sets, _finished)", *aliased(judgements))
     )

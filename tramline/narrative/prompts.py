@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
+from string import Formatter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramline.functions.conversions import two_decimals
 from tramline.functions.sql import all_of, literal
-from tramline.model.percentages import (
-    CONVERSION_RATIOS,
-    RATIOS,
-    SAVE_RATIOS,
-    with_percentages,
-)
+from tramline.model.percentages import CONVERSION_RATIOS, RATIOS, SAVE_RATIOS, with_percentages
 
 INSTRUCTIONS = (
     "You are a tennis reporter. Describe the match below in a single paragraph, relying on "
@@ -24,54 +21,48 @@ INSTRUCTIONS = (
     "Let the statistics explain the result, but put them into words and quote no figures."
 )
 
-# The labels under which a side's values appear in a prompt, in the winner's order.
-_LABELS = {
-    "rank": "Rank",
-    "aces": "Aces",
-    "age": "Age",
-    "double_faults": "Double Faults",
-    "first_serves_in": "First Serves In",
-    "first_serve_points_won": "First Serve Points Won",
-    "second_serve_points_won": "Second Serve Points Won",
-    "service_games": "Service Games",
-    "break_points_saved": "Break Points Saved",
-    "first_serve_percentage": "First serve percentage",
-    "first_serve_win_percentage": "First serve win percentage",
-    "break_point_conversion_rate": "Break Points Conversion Rate",
-    "break_point_save_percentage": "Break Points Save Percentage",
-}
+# The layout of the match data in a prompt, with columns of the enriched match in braces.
+MATCH_DATA = """\
+Tournament: {tournament_name} ({tournament_level})
+Surface: {tournament_surface}
+Round: {match_round}
+Duration: {match_duration_minutes} minutes
+Winner:
+- Rank: {winner_rank}
+- Aces: {winner_aces}
+- Age: {winner_age}
+- Double Faults: {winner_double_faults}
+- First Serves In: {winner_first_serves_in}
+- First Serve Points Won: {winner_first_serve_points_won}
+- Second Serve Points Won: {winner_second_serve_points_won}
+- Service Games: {winner_service_games}
+- Break Points Saved: {winner_break_points_saved}
+- First serve percentage: {winner_first_serve_percentage}
+- First serve win percentage: {winner_first_serve_win_percentage}
+- Break Points Conversion Rate: {winner_break_point_conversion_rate}
+- Break Points Save Percentage: {winner_break_point_save_percentage}
+Loser:
+- Player ID: {loser_id}
+- Rank: {loser_rank}
+- Age: {loser_age}
+- Aces: {loser_aces}
+- Double Faults: {loser_double_faults}
+- First Serves In: {loser_first_serves_in}
+- First Serve Points Won: {loser_first_serve_points_won}
+- Second Serve Points Won: {loser_second_serve_points_won}
+- Service Games: {loser_service_games}
+- Break Points Saved: {loser_break_points_saved}
+- Break Points Faced: {loser_break_points_faced}
+- First serve percentage: {loser_first_serve_percentage}
+- First serve win percentage: {loser_first_serve_win_percentage}
+- Break Points Conversion Rate: {loser_break_point_conversion_rate}
+- Break Points Save Percentage: {loser_break_point_save_percentage}
+Score: {match_score}"""
 _NOT_APPLICABLE = "N/A"
 _MAY_BE_UNKNOWN = {*CONVERSION_RATIOS, *SAVE_RATIOS}
+_TEXT_BEFORE = {column: text for text, column, _, _ in Formatter().parse(MATCH_DATA)}
 
-
-def _loser_labels() -> dict[str, str]:
-    labels = {"id": "Player ID", "rank": _LABELS["rank"], "age": _LABELS["age"]}
-    for name, label in _LABELS.items():
-        labels[name] = label
-        if name == "break_points_saved":
-            labels["break_points_faced"] = "Break Points Faced"
-    return labels
-
-
-def _items(side: str, labels: dict[str, str], heading: str) -> dict[str, str]:
-    items = {f"{side}_{name}": f"\n- {label}: " for name, label in labels.items()}
-    first = next(iter(items))
-    return items | {first: heading + items[first]}
-
-
-# Each column of the match data, with the text that comes before its value.
-_LAYOUT = {
-    "tournament_name": "Tournament: ",
-    "tournament_level": " (",
-    "tournament_surface": ")\nSurface: ",
-    "match_round": "\nRound: ",
-    "match_duration_minutes": "\nDuration: ",
-    **_items("winner", _LABELS, " minutes\nWinner:"),
-    **_items("loser", _loser_labels(), "\nLoser:"),
-    "match_score": "\nScore: ",
-}
-
-HAS_PROMPT = all_of(f"{name} IS NOT NULL" for name in _LAYOUT if name not in _MAY_BE_UNKNOWN)
+HAS_PROMPT = all_of(f"{name} IS NOT NULL" for name in _TEXT_BEFORE if name not in _MAY_BE_UNKNOWN)
 
 
 def _printed(column: str) -> str:
@@ -88,7 +79,7 @@ def with_prompts(matches: DataFrame, instructions: str = INSTRUCTIONS) -> DataFr
     Both are null if any value but a break-point rate is unknown, so that no model is paid to
     write about a match that it knows too little of.
     """
-    pieces = ", ".join(f"{literal(text)}, {_printed(column)}" for column, text in _LAYOUT.items())
+    pieces = ", ".join(f"{literal(text)}, {_printed(name)}" for name, text in _TEXT_BEFORE.items())
     return (
         with_percentages(matches)
         .selectExpr("*", f"concat({pieces}) AS match_data")

@@ -22,9 +22,10 @@ from tramline.model.percentages import with_percentages
 from tramline.model.sets import MOODS, with_moods
 from tramline.narrative.prompts import HAS_PROMPT
 from tramline.narrative.summarizers import Summarizer
-from tramline.operators.inference import apply_model
+from tramline.operators.inference import apply_model, per_text
 from tramline.operators.ranking import first_per_group, top_per_group
 from tramline.semantic.metrics import IS_LONG, IS_UPSET, YOUNGER_WON
+from tramline.sources.scratch import materialize
 
 # What a summary can speak of, in the order of its sentences.
 TRAITS = {
@@ -47,12 +48,12 @@ TRAITS = {
 _MIN_AGREEMENT = 0.9
 _MAX_CHANCE = 1e-3
 _SENTENCES_PER_TRAIT = 500
-_MAX_SENTENCE_LENGTH = 300
+_PLAIN_SENTENCE = r"\A\p{Lu}[^\p{Lu}\p{N}\v]{1,300}\.\z"
 
 
-def _traits(matches: DataFrame) -> DataFrame:
-    held = ", ".join(f"if({test}, {literal(name)}, NULL)" for name, test in TRAITS.items())
-    return with_moods(matches).selectExpr("*", f"concat_ws(' ', {held}) AS traits")
+def _with_traits(matches: DataFrame) -> DataFrame:
+    held = ", ".join(f"if({test}, {literal(name)}, '')" for name, test in TRAITS.items())
+    return with_moods(matches).selectExpr("*", f"array_remove(array({held}), '') AS traits")
 
 
 def learn_trigrams(stories: DataFrame, matches: DataFrame) -> DataFrame:
@@ -60,30 +61,35 @@ def learn_trigrams(stories: DataFrame, matches: DataFrame) -> DataFrame:
 
     An empty word marks the start and the end of a sentence.
     """
-    described = _traits(stories.select("row_id", "story").join(matches, "row_id"))
-    shares = described.selectExpr(
-        *(f"zeroifnull(avg(int(({test}) IS TRUE)))" for test in TRAITS.values())
-    ).first()
+    described = _with_traits(stories.select("row_id", "story").join(matches, "row_id"))
+    trigram = ["words[at - 2] AS first", "words[at - 1] AS second", "words[at] AS third"]
+    return (
+        _typical_sentences(materialize(described.select("story", "traits")))
+        .selectExpr("*", "concat(array('', ''), split(sentence, ' +'), array('')) AS words")
+        .selectExpr("*", "explode(sequence(2, size(words) - 1)) AS at")
+        .groupBy("trait", *map(F.expr, trigram))
+        .agg(F.expr("sum(uses) AS uses"))
+    )
+
+
+def _typical_sentences(stories: DataFrame) -> DataFrame:
+    """Each trait's most used sentences. Those with a name or a figure belong to one match only."""
+    counts = {name: f"count_if(array_contains(traits, {literal(name)}))" for name in TRAITS}
+    total, *having = stories.selectExpr("greatest(count(*), 1)", *counts.values()).first()
     by_trait = ", ".join(
-        f"struct({literal(name)}, {share!r}D, count_if({test}))"
-        for (name, test), share in zip(TRAITS.items(), shares)
+        f"struct({literal(name)}, {number / total!r}D, {count})"
+        for (name, count), number in zip(counts.items(), having)
     )
     sentences = (
-        described.selectExpr("*", r"explode(split(story, r'(?<=[.!?])\s+')) AS sentence")
-        .where(rf"sentence RLIKE r'\A\p{{Lu}}[^\p{{Lu}}\p{{N}}\v]{{1,{_MAX_SENTENCE_LENGTH}}}\.\z'")
+        stories.selectExpr("traits", r"explode(split(story, r'(?<=[.!?])\s+')) AS sentence")
+        .where(F.col("sentence").rlike(_PLAIN_SENTENCE))
         .groupBy("sentence")
         .agg(F.expr("count(*) AS uses"), F.expr(f"array({by_trait}) AS by_trait"))
         .selectExpr("sentence", "uses", "inline(by_trait) AS (trait, share, agreeing)")
         .where(f"agreeing >= {_MIN_AGREEMENT} * uses AND pow(share, agreeing) <= {_MAX_CHANCE}")
     )
     typical = first_per_group(sentences, ["sentence"], ["share", "trait"])
-    kept = top_per_group(typical, ["trait"], [F.desc("uses"), "sentence"], _SENTENCES_PER_TRAIT)
-    return (
-        kept.selectExpr("trait", "uses", "array('', '') || split(sentence, ' +') || array('') words")
-        .selectExpr("*", "explode(sequence(2, size(words) - 1)) AS at")
-        .groupBy("trait", *map(F.expr, ("words[at - 2] first", "words[at - 1] second", "words[at] third")))
-        .agg(F.expr("sum(uses) AS uses"))
-    )
+    return top_per_group(typical, ["trait"], [F.desc("uses"), "sentence"], _SENTENCES_PER_TRAIT)
 
 
 def trigram_summarizer(trigrams: DataFrame) -> Summarizer:
@@ -109,9 +115,11 @@ def trigram_summarizer(trigrams: DataFrame) -> Summarizer:
         return " ".join(text)
 
     def add_summary(matches: DataFrame) -> DataFrame:
-        brief = f"if({HAS_PROMPT}, concat_ws('|', traits, loser_id, match_score), NULL)"
-        body = apply_model(F.expr(brief), lambda: lambda briefs: map(write, briefs), StringType())
-        written = _traits(with_percentages(matches)).withColumn("body", body)
+        # What follows the traits only seeds the choice of words.
+        brief = "concat_ws('|', concat_ws(' ', traits), loser_id, match_score)"
+        known = F.expr(f"if({HAS_PROMPT}, {brief}, NULL)")
+        body = apply_model(known, per_text(write), StringType())
+        written = _with_traits(with_percentages(matches)).withColumn("body", body)
         return written.selectExpr(
             *matches.columns,
             "concat('This match was played at ', tournament_name, '. ', nullif(body, '')) "

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tramline.functions.sql import all_of
-from tramline.operators.joins import without_keys
+from tramline.functions.sql import all_of, first_label
+from tramline.operators.joins import with_keys, without_keys
 from tramline.operators.ranking import first_per_group
 
 DELETED = "_deleted"
@@ -36,11 +36,22 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
     return without_keys(rows, changes, key).unionByName(live_rows(changes))
 
 
-def drop_superseded(changes: DataFrame, applied: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The changes whose `_sequence` is above the one already applied to their key."""
-    same_key = [f"new.`{name}` <=> old.`{name}`" for name in key]
-    superseded = F.expr(all_of([*same_key, f"old.{SEQUENCE} >= new.{SEQUENCE}"]))
-    return changes.alias("new").join(applied.alias("old"), superseded, "left_anti")
+def drop_superseded(rows: DataFrame, others: DataFrame, key: Sequence[str], by: str) -> DataFrame:
+    """The rows for whose key none of `others` has an equal or higher value in the column `by`."""
+    same_key = [f"own.`{name}` <=> other.`{name}`" for name in key]
+    superseded = F.expr(all_of([*same_key, f"other.{by} >= own.{by}"]))
+    return rows.alias("own").join(others.alias("other"), superseded, "left_anti")
+
+
+def row_states(before: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that changes affect, each with `row_state` "added", "changed" or "removed"."""
+    existing = with_keys(before, changes, key).selectExpr(*key, "true AS existed")
+    state = first_label({DELETED: "removed", "existed": "changed", "true": "added"})
+    return (
+        changes.join(existing, list(key), "left")
+        .where(f"existed OR NOT {DELETED}")
+        .selectExpr(*key, f"{state} AS row_state")
+    )
 
 
 def compare(

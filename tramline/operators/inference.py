@@ -40,7 +40,7 @@ def apply_model(
                 batch = texts[start : start + batch_size]
                 answers = list(model(batch))
                 if len(answers) != len(batch):
-                    raise ValueError(f"the model gave {len(answers)} outputs for {len(batch)} texts")
+                    raise ValueError(f"got {len(answers)} outputs for {len(batch)} texts")
                 outputs.extend(answers)
             in_order = iter(outputs)
             known = column.is_valid().to_pylist()

@@ -14,6 +14,7 @@ from tramline.operators.sizing import fits_broadcast, shuffle_partitions
 
 _SALT = "_salt"
 _SAMPLE_FRACTION = 0.01
+_MIN_SAMPLED_ROWS = 5
 _MAX_HOT_KEYS = 1000
 
 
@@ -43,21 +44,24 @@ def without_keys(
 
 
 class HotKeys:
-    """The keys of `rows` that would fill half a shuffle partition alone, found on first use."""
+    """The keys of `rows` that would fill over half a shuffle partition, found on first use."""
 
     def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
         self._rows, self._on = rows, on
 
     @cached_property
-    def shares(self) -> dict[int, float]:
-        """Each hot key's hash and share. A sample suffices: it steers a layout, not a result."""
+    def pieces(self) -> dict[int, int]:
+        """Each hot key's hash, with the number of pieces that its rows should be split into.
+
+        A sample suffices, because it steers the layout of a join and never its result.
+        """
         hashes = self._rows.select(F.xxhash64(*self._on).alias("key"))
         counts = hashes.sample(_SAMPLE_FRACTION, seed=0).rollup("key").count()
         ranked = counts.orderBy(F.desc("count"), F.asc_nulls_first("key"))
         largest = dict(ranked.take(_MAX_HOT_KEYS + 1))
         total = largest.pop(None, 0)
-        enough = max(2, total / shuffle_partitions(self._rows) / 2)
-        return {key: count / total for key, count in largest.items() if count >= enough}
+        piece = max(_MIN_SAMPLED_ROWS, total / shuffle_partitions(self._rows) / 2)
+        return {key: math.ceil(count / piece) for key, count in largest.items() if count > piece}
 
 
 def lookup(
@@ -81,11 +85,12 @@ def lookup(
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), on, how, null_safe)
-    shares = (hot_keys or HotKeys(rows, on)).shares
-    if not shares:
+    pieces = (hot_keys or HotKeys(rows, on)).pieces
+    if not pieces:
         return join_on(rows, table, on, how, null_safe)
-    copies = math.ceil(2 * max(shares.values()) * shuffle_partitions(rows))
-    salts = F.when(F.xxhash64(*on).isin(list(shares)), copies).otherwise(1)
+    key = F.xxhash64(*on)
+    pieces_of = F.expr(f"map({', '.join(f'{one}L, {count}' for one, count in pieces.items())})")
+    salts = F.when(key.isin(list(pieces)), pieces_of[key]).otherwise(1)
     rows = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
     table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(rows, table, [*on, _SALT], how, null_safe).drop(_SALT)

@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -113,8 +113,8 @@ def probe_cells(
     probing = materialize(_with_nearest_cells(queries, "query_id", leaders, probes, block_size))
     visits = probing.withColumn("cell", F.explode("cells")).drop("cells")
     wanted = max(k, min_candidates)
-    found = _search_cells(visits, _visited(members, visits, block_size), wanted, filters, block_size)
-    hits = materialize(_ranked(found, wanted))
+    visited = _visited(members, visits, block_size)
+    hits = materialize(_ranked(_search_cells(visits, visited, wanted, filters, block_size), wanted))
     unsure = without_keys(probing, hits.where(F.col("position") == wanted), ["query_id"])
     hits = hits.where(F.col("position") <= k)
     if unsure.isEmpty():
@@ -146,8 +146,8 @@ def _with_nearest_cells(
         queries = rows.select(F.col(key).alias("query_id"), "embedding")
         items = leaders.withColumnRenamed("cell", "item_id")
         hits = approximate_neighbors(queries, items, count, block_size=block_size)
-        cells = hits.groupBy(F.col("query_id").alias(key)).agg(F.expr("collect_list(item_id) cells"))
-        return rows.join(cells, key)
+        cells = hits.groupBy("query_id").agg(F.collect_list("item_id"))
+        return rows.join(cells.toDF(key, "cells"), key)
     if not len(few):
         return rows.withColumn("cells", F.array().cast("array<bigint>"))
     few = few.sort_by("cell")
@@ -178,7 +178,7 @@ def _search_cells(
         .where("query_blocks > 1 OR item_blocks > 1")
     )
 
-    def in_grid(rows: DataFrame, own: str, other: str):
+    def in_grid(rows: DataFrame, own: str, other: str) -> GroupedData:
         return (
             lookup(rows, crowded, ["cell"], [f"{own}_id"])
             .selectExpr(

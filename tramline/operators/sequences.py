@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramline.operators.joins import join_on
+from tramline.operators.sizing import shuffle_partitions
 from tramline.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -49,7 +50,9 @@ def running_totals(
     )
     in_block = Window.partitionBy(*group, _BLOCK).orderBy(*order)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{one}": F.col(f"running_{one}") + F.sum(one).over(so_far) for one in values}
+    running = {
+        f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in values
+    }
     joined = join_on(blocks, offsets, [*group, _BLOCK], "inner", null_safe=True)
     return joined.withColumns(running).drop(_BLOCK)
 
@@ -107,11 +110,15 @@ def _open_and_best_pieces(
     return pieces.withColumn("matters", matters).where("matters")
 
 
-def number_copies(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
-    """Repeat each row once per number from `first` to `last`, dealing long ranges over tasks."""
+def number_copies(rows: DataFrame, key: str, first: str, last: str, name: str) -> DataFrame:
+    """Repeat each row once per number from `first` to `last`, dealing long ranges over tasks.
+
+    Rows are dealt by `key` alone, since other columns may come from a model that would answer
+    differently, and so move the row, when a lost task is run again.
+    """
     starts = rows.where(f"{first} <= {last}").selectExpr(
         "*", f"explode(sequence(bigint({first}), {last}, {_NUMBERS_PER_TASK})) AS _start"
     )
     numbers = f"sequence(_start, least(_start + {_NUMBERS_PER_TASK - 1}, {last}))"
-    spread = starts.repartition(F.xxhash64(*starts.columns))
-    return spread.selectExpr("*", f"explode({numbers}) AS {name}").drop("_start")
+    dealt = starts.repartition(shuffle_partitions(rows), key, "_start")
+    return dealt.selectExpr("*", f"explode({numbers}) AS {name}").drop("_start")

@@ -13,10 +13,11 @@ from tramline.operators.changes import DELETED, live_rows
 from tramline.operators.joins import lookup, with_keys
 from tramline.semantic.metrics import Metric, combiners, final_results, partial_results
 from tramline.sources.scratch import materialize
-from tramline.sources.tables import Table
+from tramline.sources.tables import Properties, Table
 
 _UPSTREAM = "upstream_version"
 _ROWS = Metric("rows", "count", "1")
+_IS_EMPTY = f"({_ROWS.from_parts} = 0)"
 
 
 class MetricTable:
@@ -34,7 +35,7 @@ class MetricTable:
         """The current value of each metric per group."""
         return final_results(self.table.read(), self.metrics, list(self.by))
 
-    def add(self, matches: DataFrame, properties: Mapping[str, object] | None = None) -> None:
+    def add(self, matches: DataFrame, properties: Properties | None = None) -> None:
         """Count new matches in, rewriting only their groups."""
         added = self._partials(matches)
         if not self.table.exists():
@@ -60,21 +61,20 @@ class MetricTable:
         corrections = self._partials(live_rows(changes)).unionByName(
             self._retracted(self._partials(gone)), allowMissingColumns=True
         )
-        groups = materialize(self._combined_with_stored(corrections))
-        lost = {f"lost_{name}": name for name in self._extremes}
-        stale = any_of(f"({left} = {kept}) IS TRUE" for left, kept in lost.items())
-        stale = f"{stale} AND rows_count > 0"
-        again = lookup(
-            self._grouped(matches.read()),
-            groups.where(stale).select(*self.by),
-            list(self.by),
-            matches.key,
-            "left_semi",
-            null_safe=True,
-        )
-        updated = groups.where(f"NOT ({stale})").drop(*lost)
-        updated = updated.unionByName(partial_results(again, self._stored, list(self.by)))
-        self.table.merge(updated.withColumn(DELETED, F.expr("rows_count = 0")), done)
+        groups = self._with_true_extremes(self._combined_with_stored(corrections), matches)
+        self.table.merge(groups.withColumn(DELETED, F.expr(_IS_EMPTY)), done)
+
+    def _with_true_extremes(self, groups: DataFrame, matches: Table) -> DataFrame:
+        """Recompute the groups in which a removed value equalled the minimum or maximum."""
+        lost = [f"lost_{name}" for name in self._extremes]
+        hit = any_of(f"lost_{name} = {name}" for name in self._extremes)
+        groups = materialize(groups.selectExpr("*", f"{hit} IS TRUE AND NOT {_IS_EMPTY} AS stale"))
+        sound, stale = groups.where("NOT stale").drop("stale", *lost), groups.where("stale")
+        if stale.isEmpty():
+            return sound
+        by, rows = list(self.by), self._grouped(matches.read())
+        affected = lookup(rows, stale.select(by), by, matches.key, "left_semi", null_safe=True)
+        return sound.unionByName(partial_results(affected, self._stored, by))
 
     @property
     def _extremes(self) -> dict[str, str]:
@@ -90,10 +90,11 @@ class MetricTable:
 
     def _retracted(self, partials: DataFrame) -> DataFrame:
         """Negate sums and counts, and set extremes aside in columns named `lost_*`."""
-        parts = [name for name in partials.columns if name not in self.by]
+        additive = partials.drop(*self.by, *self._extremes).columns
         return partials.selectExpr(
             *self.by,
-            *(f"{one} AS lost_{one}" if one in self._extremes else f"-{one} AS {one}" for one in parts),
+            *(f"-{name} AS {name}" for name in additive),
+            *(f"{name} AS lost_{name}" for name in self._extremes),
         )
 
     def _combined_with_stored(self, partials: DataFrame) -> DataFrame:

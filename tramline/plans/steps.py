@@ -6,19 +6,11 @@ finds its own pending work, does nothing when there is none, and can follow any
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from tramline.model.cleaning import clean_matches, clean_players
 from tramline.narrative.summarizers import enrich_matches
-from tramline.operators.changes import (
-    DELETED,
-    SEQUENCE,
-    changes_between,
-    live_rows,
-    net_changes,
-)
+from tramline.operators.changes import DELETED, SEQUENCE, changes_between, live_rows, net_changes
 from tramline.operators.joins import with_keys
 from tramline.operators.sizing import use_all_cores
 from tramline.plans.warehouse import Warehouse
@@ -26,6 +18,7 @@ from tramline.quality.conversions import match_failures, player_failures, requir
 from tramline.quality.history import latest_measurement, record_measurement
 from tramline.quality.measure import quality_report
 from tramline.search.corpus import summary_corpus
+from tramline.sources.tables import Properties
 
 _UPSTREAM = "upstream_version"
 _KEY = ["row_id"]
@@ -39,7 +32,7 @@ def load_matches(warehouse: Warehouse, raw: DataFrame) -> None:
 
 
 def append_matches(
-    warehouse: Warehouse, raw: DataFrame, properties: Mapping[str, object] | None = None
+    warehouse: Warehouse, raw: DataFrame, properties: Properties | None = None
 ) -> None:
     """Add newly arrived raw rows to `matches_clean`."""
     if warehouse.strict:
@@ -77,7 +70,7 @@ def update_enriched(warehouse: Warehouse) -> None:
     changes = clean.changes_since(state[_UPSTREAM]) if reusable else None
     if not reusable:
         enriched.replace(enrich_matches(clean.read(), summarizer), done)
-    elif changes is not None and clean.version.merged_in <= state[_UPSTREAM]:
+    elif clean.version.only_grew_since(state[_UPSTREAM]):
         enriched.append(enrich_matches(live_rows(changes), summarizer), done)
     else:
         stored, wanted = enriched.read(), clean.read()
@@ -97,12 +90,20 @@ def update_search_index(warehouse: Warehouse) -> None:
     changes = enriched.changes_since(seen) if seen else None
     if changes is None:
         index.update(summary_corpus(enriched.read()), properties=done)
-    elif enriched.version.merged_in <= seen:
+    elif enriched.version.only_grew_since(seen):
         index.add(summary_corpus(changes), done)
     else:
         index.update(summary_corpus(live_rows(changes)), touched=changes, properties=done)
 
 
+def update_existing(warehouse: Warehouse) -> None:
+    """Update those tables downstream of `matches_clean` that the warehouse already has."""
+    if warehouse.matches_enriched.exists():
+        update_enriched(warehouse)
+        if warehouse.search_index.table.exists():
+            update_search_index(warehouse)
+
+
 def record_quality(warehouse: Warehouse, restart: bool = False) -> DataFrame:
     """Measure the clean tables, add the results to `quality_results` and return the new ones.
 

@@ -62,7 +62,7 @@ class Warehouse:
         return SemanticModel(self.matches_enriched.read(), self.players_clean.read(), role, as_of)
 
     def create_views(self, role: str | None) -> None:
-        """Offer the current state of each table to `spark.sql` under its name, as `role` sees it."""
+        """Offer each table's current state to `spark.sql` under its name, as `role` sees it."""
         for table in (*self.derived_tables, self.quality_results):
             if table.exists():
                 rows = self.players(role) if table is self.players_clean else table.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tramline.model.appearances import SEASON
 from tramline.queries.inputs import EXAMPLE_ROLES, matches_in, players_in
 from tramline.semantic import metrics, reports
-from tramline.semantic.query import Condition, Field, SemanticModel
+from tramline.semantic.query import Condition, Field, SemanticModel, fact_metric
 from tramline.semantic.requests import answer_requests
 from tramline.sources.readers import SourceFolder
 
@@ -82,12 +83,26 @@ def ad_hoc_metric_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long hard-court finals by year, winner's country and loser's hand, all in synonyms."""
     return _matches_and_players(spark, data_dir).query(
         ["match count", "upset rate", "aces per match"],
-        by=[Field("date", grain="year"), Field("nationality", "winner"), Field("handedness", "loser")],
+        by=[
+            Field("date", grain="year"),
+            Field("nationality", side="winner"),
+            Field("handedness", side="loser"),
+        ],
         filters=["finals", "hard court"],
         where=[Condition("match length", ">", 120)],
     )
 
 
+def facts_by_player_age(
+    spark: SparkSession, data_dir: str, as_of: date = date(2026, 1, 1)
+) -> DataFrame:
+    """Ad hoc aggregates of match facts by the age that the winners reach in the year of `as_of`."""
+    model = SemanticModel(matches_in(spark, data_dir), players_in(spark, data_dir), as_of=as_of)
+    facts = {"min": "winning player rank", "max": "aces by winner", "avg": "match length"}
+    chosen = ["match count", *(fact_metric(reducer, fact) for reducer, fact in facts.items())]
+    return model.query(chosen, by=[Field("current age", side="winner")])
+
+
 def generation_win_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each season's wins are shared among generations, by gender."""
     wins = _matches_and_players(spark, data_dir).query(
@@ -125,7 +140,7 @@ def named_filter_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline metrics for every combination of season, surface and level, with subtotals."""
-    flags = {"season": "by_season", "tournament_surface": "by_surface", "tournament_level": "by_level"}
+    flags = dict(season="by_season", tournament_surface="by_surface", tournament_level="by_level")
     matches = matches_in(spark, data_dir).selectExpr("*", SEASON)
     return reports.cube(matches, metrics.HEADLINE_METRICS, flags)
 
@@ -138,7 +153,7 @@ def formatted_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each season's five tournaments with the most upsets, the most aces and the shortest matches."""
+    """Each season's five tournaments with the most upsets, most aces and shortest matches."""
     highest_first = {
         "upset_percentage": True,
         "average_aces_per_match": True,

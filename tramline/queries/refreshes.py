@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tramline.model.cleaning import PLAYER_COLUMNS, clean_matches
 from tramline.narrative.summarizers import RULE_BASED, Summarizer
-from tramline.operators.changes import apply_changes, compare, net_changes
+from tramline.operators.changes import apply_changes, compare, net_changes, row_states
 from tramline.operators.joins import with_keys
 from tramline.plans import runs, steps
 from tramline.plans.metric_tables import MetricTable
 from tramline.queries.inputs import warehouse_in
-from tramline.search.corpus import ATTRIBUTES, story_corpus
+from tramline.search.corpus import story_corpus
 from tramline.search.index import index_changes
 from tramline.semantic.metrics import METRICS
 from tramline.sources.readers import SourceFolder
@@ -51,11 +51,9 @@ def refresh_enriched_matches(
     before = enriched.version
     steps.merge_match_changes(warehouse, sources.match_changes)
     steps.update_enriched(warehouse)
-    return (
-        enriched.read()
-        .join(materialize(enriched.row_states(before)), "row_id", "left")
-        .selectExpr("row_id", "coalesce(row_state, 'kept') row_state", "* EXCEPT (row_id, row_state)")
-    )
+    states = row_states(enriched.read(before), enriched.changes_since(before.number), enriched.key)
+    rows = enriched.read().join(materialize(states), "row_id", "left").fillna({"row_state": "kept"})
+    return rows.selectExpr("row_id", "row_state", "* EXCEPT (row_id, row_state)")
 
 
 def refresh_players(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,14 +83,14 @@ def refresh_search_index(
     touched = sources.story_changes.select(key).union(sources.match_changes.select(key))
     stories = apply_changes(stories, net_changes(sources.story_changes, key), key)
     raw_matches = apply_changes(raw_matches, net_changes(sources.match_changes, key), key)
-    index.update(story_corpus(with_keys(stories, touched, key), clean_matches(raw_matches)), touched)
-    return index_changes(before, index.documents()).selectExpr(
-        "row_id",
-        "row_state",
-        *ATTRIBUTES,
-        "bigint(array_size(embedding.indices)) AS buckets",
+    corpus = story_corpus(with_keys(stories, touched, key), clean_matches(raw_matches))
+    index.update(corpus, touched)
+    after = index.documents().selectExpr(
+        "* EXCEPT (embedding)",
+        "bigint(size(embedding.indices)) AS buckets",
         "array_max(embedding.values) AS top_weight",
     )
+    return index_changes(before, after).drop("match_summary")
 
 
 def refresh_all_tables(

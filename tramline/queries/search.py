@@ -1,16 +1,17 @@
-"""Queries that index and search the delivered match stories."""
+"""Queries that index and search match summaries, mostly the delivered stories."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tramline.model.cleaning import clean_matches, clean_players
+from tramline.plans import steps
 from tramline.queries.inputs import story_index, warehouse_in
 from tramline.search.combined import fuse_rankings, hit_statistics
 from tramline.search.corpus import story_corpus, story_vectors, usable
 from tramline.search.keywords import keyword_hits
 from tramline.search.themes import themes
-from tramline.search.vectors import CellIndex, nearest_documents, similar_documents
+from tramline.search.vectors import CellIndex, nearest_documents, recall, similar_documents
 from tramline.search.word_vectors import learn_word_vectors, word_vector_embedder
 from tramline.semantic.metrics import HEADLINE_METRICS
 from tramline.sources.readers import SourceFolder
@@ -53,6 +54,17 @@ def answer_search_requests(
     return story_index(sources, output_dir).best_answers(sources.search_requests)
 
 
+def search_match_summaries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The best match for each saved question among the warehouse's own summaries, from raw rows."""
+    sources, warehouse = SourceFolder(spark, data_dir), warehouse_in(spark, output_dir)
+    steps.load_matches(warehouse, sources.matches)
+    steps.update_enriched(warehouse)
+    steps.update_search_index(warehouse)
+    return warehouse.search_index.best_answers(sources.search_requests)
+
+
 def search_one_question(
     spark: SparkSession,
     data_dir: str,
@@ -94,6 +106,11 @@ def approximate_vector_search(
     return hits.select("request_id", "position", "row_id", "score")
 
 
+def approximate_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each request's exact result the approximate search finds, for tuning it."""
+    return recall(approximate_vector_search(spark, data_dir), vector_search(spark, data_dir))
+
+
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stories that best match the words of each saved request."""
     sources = SourceFolder(spark, data_dir)

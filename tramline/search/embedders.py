@@ -63,7 +63,8 @@ def hashing_embedder(buckets: int = 256) -> Embedder:
         hashed = pa.array(map(buckets_of, distinct.dictionary.to_pylist()), pa.list_(pa.int64()))
         tokens = hashed.take(distinct.indices)
         text_of = words.value_parent_indices().take(tokens.value_parent_indices()).to_numpy()
-        slots, counts = np.unique(text_of * buckets + tokens.flatten().to_numpy(), return_counts=True)
+        bucket_of = tokens.flatten().to_numpy()
+        slots, counts = np.unique(text_of * buckets + bucket_of, return_counts=True)
         rows = slots // buckets
         lengths = np.sqrt(np.bincount(rows, counts.astype(float) ** 2, len(texts)))
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
@@ -72,7 +73,8 @@ def hashing_embedder(buckets: int = 256) -> Embedder:
             "indices": pa.ListArray.from_arrays(offsets, (slots % buckets).astype(np.int32)),
             "values": pa.ListArray.from_arrays(offsets, counts / lengths[rows]),
         }
-        return pa.StructArray.from_arrays(fields.values(), list(fields), mask=pa.array(lengths == 0))
+        without_tokens = pa.array(lengths == 0)
+        return pa.StructArray.from_arrays(fields.values(), list(fields), mask=without_tokens)
 
     # Non-deterministic, or a filter on the result would make Spark embed every text twice.
     return Embedder(

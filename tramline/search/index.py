@@ -12,7 +12,7 @@ from tramline.operators.joins import with_keys, without_keys
 from tramline.search.corpus import DOCUMENT_COLUMNS, FILTERABLE
 from tramline.search.embedders import HASHED_TOKENS, Embedder
 from tramline.search.vectors import nearest_documents
-from tramline.sources.tables import Table
+from tramline.sources.tables import Properties, Table
 
 _KEY = ["row_id"]
 
@@ -33,24 +33,24 @@ class SearchIndex:
         self._require_own_vectors()
         return self.table.read()
 
-    def build(self, corpus: DataFrame, properties: Mapping[str, object] | None = None) -> None:
+    def build(self, corpus: DataFrame, properties: Properties | None = None) -> None:
         """Embed a corpus and replace the whole index. Texts without a vector are left out."""
         properties = {**(properties or {}), "embedder": self.embedder.name}
-        self.table.replace(self._embedded(corpus, "match_summary"), properties)
+        self.table.replace(self._documents_of(corpus), properties)
 
-    def add(self, corpus: DataFrame, properties: Mapping[str, object] | None = None) -> None:
+    def add(self, corpus: DataFrame, properties: Properties | None = None) -> None:
         """Embed and append documents that the index does not hold yet."""
         if not self.table.exists():
             self.build(corpus, properties)
             return
         self._require_own_vectors()
-        self.table.append(self._embedded(corpus, "match_summary"), properties)
+        self.table.append(self._documents_of(corpus), properties)
 
     def update(
         self,
         corpus: DataFrame,
         touched: DataFrame | None = None,
-        properties: Mapping[str, object] | None = None,
+        properties: Properties | None = None,
     ) -> None:
         """Bring the index in line with `corpus`, embedding only new and altered texts.
 
@@ -112,6 +112,11 @@ class SearchIndex:
         table = self.table.spark.range(0, 1, 1, 1).select(F.inline(F.array(*requests)))
         return self.search_many(table, k).withColumnRenamed("request_id", "scope")
 
+    def _documents_of(self, corpus: DataFrame) -> DataFrame:
+        """Sorted within each file, so that a filtered search skips most pages of vectors."""
+        clustered = corpus.sortWithinPartitions("tournament_level", "match_round")
+        return self._embedded(clustered, "match_summary")
+
     def _embedded(self, rows: DataFrame, text: str) -> DataFrame:
         vectors = rows.withColumn("embedding", self.embedder.embed(F.col(text)))
         return vectors.where("embedding IS NOT NULL")

@@ -22,7 +22,7 @@ _EVERY_DOCUMENT = "''"
 
 
 def keyword_hits(requests: DataFrame, corpus: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` best documents that share a word with each request's question and pass its filters."""
+    """Each request's `k` best documents that share a word with it and pass its filters."""
     asked = materialize(
         requests.selectExpr(
             "request_id",

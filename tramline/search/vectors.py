@@ -46,7 +46,7 @@ class CellIndex:
         self.members = Table(spark, f"{path}/members")
 
     def build(self, documents: DataFrame, cell_size: int = neighbors.CELL_SIZE) -> None:
-        """Replace the index. Members are sorted by cell, which lets Parquet skip the other cells."""
+        """Replace the index. Members are sorted by cell, so a search can skip the other cells."""
         self.leaders.replace(neighbors.choose_leaders(documents, cell_size))
         members = neighbors.assign_cells(_as_items(documents), self.leaders.read())
         self.members.replace(
@@ -76,6 +76,16 @@ def similar_documents(documents: DataFrame, k: int = 5) -> DataFrame:
     queries = vectors.withColumnRenamed("row_id", "query_id")
     hits = neighbors.approximate_neighbors(queries, _as_items(vectors), k + 1)
     others = hits.where("query_id != item_id").withColumnRenamed("position", "place")
-    return top_per_group(others, ["query_id"], ["place"], k).select(
-        F.col("query_id").alias("row_id"), "position", F.col("item_id").alias("neighbor_id"), "score"
+    closest = top_per_group(others, ["query_id"], ["place"], k)
+    return closest.selectExpr("query_id AS row_id", "position", "item_id AS neighbor_id", "score")
+
+
+def recall(found: DataFrame, exact: DataFrame) -> DataFrame:
+    """Per request, the share of its `found` hits that score as well as its worst `exact` hit."""
+    bars = exact.groupBy("request_id").agg(F.expr("count(*) AS hits"), F.expr("min(score) AS bar"))
+    return (
+        bars.join(found, "request_id", "left")
+        .groupBy("request_id", "hits")
+        .agg(F.expr("count_if(score >= bar - 1e-6) AS good_hits"))
+        .selectExpr("*", "good_hits / hits AS recall")
     )

@@ -34,7 +34,7 @@ REDUCERS = {
 
 @dataclass(frozen=True)
 class Metric:
-    """`reducer` applied to `value`, a SQL expression over an enriched match."""
+    """`reducer` applied to `value`, a numeric SQL expression over an enriched match."""
 
     name: str
     reducer: str
@@ -115,7 +115,7 @@ BREAK_POINT_METRICS = (
     _percentage("loser_break_point_save_percentage"),
 )
 LENGTH_METRICS = (
-    Metric("total_matches", "count", "match_id"),
+    Metric("total_matches", "count", _only("match_id IS NOT NULL")),
     Metric("average_match_duration", "avg", "double(match_duration_minutes)"),
     Metric("min_match_duration", "min", "match_duration_minutes"),
     Metric("max_match_duration", "max", "match_duration_minutes"),

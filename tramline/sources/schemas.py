@@ -40,8 +40,8 @@ def _schema(**columns: DataType) -> StructType:
 
 
 def _entrant(side: str) -> dict[str, DataType]:
-    columns = dict(id=_LONG, seed=_TEXT, entry=_TEXT, age=_DOUBLE, rank=_DOUBLE, rank_points=_DOUBLE)
-    return {f"{side}_{name}": kind for name, kind in columns.items()}
+    kinds = dict(id=_LONG, seed=_TEXT, entry=_TEXT, age=_DOUBLE, rank=_DOUBLE, rank_points=_DOUBLE)
+    return {f"{side}_{name}": kind for name, kind in kinds.items()}
 
 
 _MATCH = dict(

@@ -3,33 +3,41 @@
 A write puts its rows in a new subfolder and then publishes a numbered JSON file listing the
 subfolders that make up the table. Nothing is overwritten or deleted, so a job that stops midway
 leaves the earlier version readable, and a running query keeps the version it opened. A merge
-writes only the changed rows; `read` lays them over the rest with an anti join.
+writes only the changed rows, as a patch that `read` lays over the rest with an anti join.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tramline.operators.changes import DELETED, SEQUENCE, changes_between, drop_superseded
-from tramline.operators.joins import join_on, with_keys, without_keys
+from tramline.operators.changes import DELETED, SEQUENCE, drop_superseded
+from tramline.operators.joins import without_keys
 from tramline.operators.ranking import first_per_group
+from tramline.operators.sizing import fits_broadcast
 from tramline.session import limit_generated_methods
 from tramline.sources.files import Folder
 
+Properties = Mapping[str, object]
+
+MAX_PATCHES = 16
 _WRITTEN_IN = "_version"
 _BOOKKEEPING = (DELETED, SEQUENCE, _WRITTEN_IN)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `parts` and `patches` map subfolders to the version that wrote them."""
+    """One state of a table.
+
+    `parts` and `patches` map subfolders to the version that wrote them. `replaced_in` and
+    `merged_in` are the numbers of the last replacement and of the last merge after it.
+    """
 
     number: int = 0
     replaced_in: int = 0
@@ -39,6 +47,10 @@ class Version:
     properties: dict[str, object] = field(default_factory=dict)
     schema: dict | None = None
 
+    def only_grew_since(self, number: int) -> bool:
+        """Whether every write after that version was an append."""
+        return number >= max(self.replaced_in, self.merged_in)
+
 
 class Table:
     """A table in the folder `path`, with one writer at a time. Merges need a unique `key`.
@@ -59,6 +71,7 @@ class Table:
     @property
     def version(self) -> Version:
         """The newest published version; its number is 0 if the table was never written."""
+        # Probing in doubling and halving strides avoids listing a folder with a long history.
         number, stride = self._known.number, 1
         while stride:
             if self._folder.has(_version_file(number + stride)):
@@ -97,59 +110,57 @@ class Table:
         rows = self._rows(version, after=number).where(F.col(_WRITTEN_IN) > number)
         return rows.drop(SEQUENCE, _WRITTEN_IN)
 
-    def row_states(self, since: Version) -> DataFrame:
-        """The keys written after a version, with `row_state` "added", "changed" or "removed"."""
-        changes = self.changes_since(since.number)
-        if changes is None:
-            changes = changes_between(self.read(since), self.read(), self.key)
-        existed = with_keys(self.read(since), changes, self.key, null_safe=True)
-        pairs = join_on(changes, existed.selectExpr(*self.key, "true AS _old"), self.key, "left", True)
-        state = f"CASE WHEN {DELETED} THEN 'removed' WHEN _old THEN 'changed' ELSE 'added' END"
-        return pairs.where(f"_old OR NOT {DELETED}").selectExpr(*self.key, f"{state} AS row_state")
-
-    def replace(self, rows: DataFrame, properties: Mapping[str, object] | None = None) -> None:
+    def replace(self, rows: DataFrame, properties: Properties | None = None) -> None:
         """Create the table, or replace all its rows."""
         old = self.version
-        part, schema = self._write(rows, old)
-        fresh = dict(replaced_in=old.number + 1, merged_in=0, parts=part, patches={})
-        self._publish(old, properties, schema=schema.jsonValue(), **fresh)
+        self._create(rows, old, properties, replaced_in=old.number + 1, merged_in=0)
+
+    def append(self, rows: DataFrame, properties: Properties | None = None) -> None:
+        """Add rows whose keys the table does not hold, creating it if need be.
 
-    def append(self, rows: DataFrame, properties: Mapping[str, object] | None = None) -> None:
-        """Add rows whose keys are new, creating the table if need be."""
+        A row is left out if a sequenced change to it has overtaken it.
+        """
         old = self.version
         if not old.number:
             self.replace(rows, properties)
-        elif part := self._write_unless_empty(rows, old):
-            self._publish(old, properties, parts=old.parts | part)
-        else:
-            self._publish(old, properties)
+            return
+        if old.merged_in:
+            rows = without_keys(rows, self._sequenced(old), self.key, null_safe=True)
+        part = self._write_unless_empty(rows, old)
+        self._publish(old, properties, parts=old.parts | part)
 
-    def merge(self, changes: DataFrame, properties: Mapping[str, object] | None = None) -> None:
+    def merge(self, changes: DataFrame, properties: Properties | None = None) -> None:
         """Insert or overwrite one row per key, or delete it where `_deleted` is true.
 
         If the changes carry a `_sequence`, one that is not above the sequence last applied to
         its key is ignored, so late and repeated changes do no harm.
         """
         old = self.version
-        if not self.key:
-            raise ValueError(f"{self.path} has no key to merge on")
+        self._require_key()
         if SEQUENCE in changes.columns and old.merged_in:
-            changes = drop_superseded(changes, self._rows(old, after=old.replaced_in), self.key)
+            changes = drop_superseded(changes, self._sequenced(old), self.key, SEQUENCE)
         if not old.number:
-            part, schema = self._write(changes, old)
-            self._publish(old, properties, schema=schema.jsonValue(), merged_in=1, parts=part)
+            self._create(changes, old, properties, merged_in=1)
         elif patch := self._write_unless_empty(changes, old):
             self._publish(old, properties, merged_in=old.number + 1, patches=old.patches | patch)
         else:
             self._publish(old, properties)
+        if len(self.version.patches) > MAX_PATCHES:
+            self._fold_patches()
 
-    def compact(self, min_patch_share: float = 0.0) -> None:
-        """Rewrite the table in one piece if merges make up at least that share of its bytes."""
+    def needs_compaction(self) -> bool:
+        """Whether the patched keys are too many to broadcast, so that every read must shuffle."""
+        version = self.version
+        if not version.patches:
+            return False
+        return not fits_broadcast(self._scan(version.patches, version.schema).select(self.key))
+
+    def compact(self) -> None:
+        """Rewrite the table as one part. Its rows and its pending changes stay the same."""
         old = self.version
-        sizes = {name: self._folder.size(name) for name in old.parts | old.patches}
-        patched = sum(sizes[name] for name in old.patches)
-        if len(sizes) > 1 and patched >= min_patch_share * sum(sizes.values()):
-            self._publish(old, None, parts=self._write(self._rows(old), old)[0], patches={})
+        if len(old.parts | old.patches) > 1:
+            part, _ = self._write(self._rows(old), old)
+            self._publish(old, None, parts=part, patches={})
 
     def unused_folders(self) -> list[str]:
         """Subfolders that the newest version does not need, for the owner's retention policy."""
@@ -159,26 +170,47 @@ class Table:
         return [f"{self.path}/{name}" for name in names if name not in used]
 
     def _rows(self, version: Version, after: int = 0) -> DataFrame:
-        """The current row or deletion mark of each key, skipping parts up to version `after`."""
+        """The current rows and deletion marks, skipping folders up to version `after`."""
         if not version.number:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(version.schema)
-        rows = self._scan([name for name, at in version.parts.items() if at > after], schema)
-        patch_names = [name for name, at in version.patches.items() if at > after]
+        rows = self._scan(_written_after(version.parts, after), version.schema)
         if not version.patches:
             return rows
-        patches = self._scan(patch_names, schema)
-        if len(patch_names) > 1:
-            patches = first_per_group(patches, self.key, [F.desc(_WRITTEN_IN)])
-        patched_keys = self._scan(list(version.patches), schema)
-        return without_keys(rows, patched_keys, self.key, null_safe=True).unionByName(patches)
-
-    def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        if not names:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
-
-    def _write(self, rows: DataFrame, old: Version) -> tuple[dict[str, int], StructType]:
+        self._require_key()
+        patched = self._scan(version.patches, version.schema)
+        unpatched = drop_superseded(rows, patched, self.key, _WRITTEN_IN)
+        return unpatched.unionByName(self._patches(version, after))
+
+    def _patches(self, version: Version, after: int = 0) -> DataFrame:
+        names = _written_after(version.patches, after)
+        rows = self._scan(names, version.schema)
+        return first_per_group(rows, self.key, [F.desc(_WRITTEN_IN)]) if len(names) > 1 else rows
+
+    def _sequenced(self, version: Version) -> DataFrame:
+        return self._rows(version, after=version.replaced_in).where(f"{SEQUENCE} IS NOT NULL")
+
+    def _scan(self, names: Iterable[str], schema: dict) -> DataFrame:
+        columns, paths = StructType.fromJson(schema), [f"{self.path}/{name}" for name in names]
+        if not paths:
+            return self.spark.createDataFrame([], columns).limit(0)
+        return self.spark.read.schema(columns).parquet(*paths)
+
+    def _require_key(self) -> None:
+        if not self.key:
+            raise ValueError(f"{self.path} must be opened with its key to work with merges")
+
+    def _create(
+        self, rows: DataFrame, old: Version, properties: Properties | None, **marks: int
+    ) -> None:
+        part, schema = self._write(rows, old)
+        self._publish(old, properties, schema=schema, parts=part, patches={}, **marks)
+
+    def _fold_patches(self) -> None:
+        old = self.version
+        patch, _ = self._write(self._patches(old), old)
+        self._publish(old, None, patches=patch)
+
+    def _write(self, rows: DataFrame, old: Version) -> tuple[dict[str, int], dict]:
         number = old.number + 1
         defaults = {DELETED: "false", SEQUENCE: "bigint(NULL)", _WRITTEN_IN: f"int({number})"}
         present = rows.columns
@@ -187,20 +219,20 @@ class Table:
         )
         name = f"rows-{number:06d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{name}")
-        return {name: number}, rows.schema
+        return {name: number}, rows.schema.jsonValue()
 
     def _write_unless_empty(self, rows: DataFrame, old: Version) -> dict[str, int]:
         given, stored = _column_types(rows.schema), _column_types(StructType.fromJson(old.schema))
         if given != stored:
             raise ValueError(f"columns differ from those of {self.path}: {sorted(given ^ stored)}")
         part, schema = self._write(rows, old)
-        return {} if self._scan(list(part), schema).isEmpty() else part
+        return {} if self._scan(part, schema).isEmpty() else part
 
-    def _publish(self, old: Version, properties: Mapping[str, object] | None, **changed) -> None:
-        merged = old.properties | dict(properties or {})
-        if changed or merged != old.properties:
-            new = asdict(old) | changed | {"number": old.number + 1, "properties": merged}
-            self._folder.publish_text(_version_file(old.number + 1), json.dumps(new))
+    def _publish(self, old: Version, properties: Properties | None, **changed) -> None:
+        new = asdict(old) | changed | {"properties": old.properties | dict(properties or {})}
+        if new != asdict(old):
+            new["number"] += 1
+            self._folder.publish_text(_version_file(new["number"]), json.dumps(new))
             self._known = Version(**new)
 
 
@@ -208,5 +240,9 @@ def _version_file(number: int) -> str:
     return f"version-{number:06d}.json"
 
 
+def _written_after(folders: Mapping[str, int], number: int) -> list[str]:
+    return [name for name, written_in in folders.items() if written_in > number]
+
+
 def _column_types(schema: StructType) -> set[str]:
     return {column.simpleString() for column in schema if column.name not in _BOOKKEEPING}

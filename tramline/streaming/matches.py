@@ -1,4 +1,4 @@
-"""Streams that keep the match tables fresh."""
+"""Streams that keep the match tables fresh, and with them the search index if there is one."""
 
 from __future__ import annotations
 
@@ -22,6 +22,7 @@ def refresh_matches(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
         if not delivery.is_in(warehouse.matches_clean):
             steps.append_matches(warehouse, delivery.rows, delivery.receipt)
         steps.update_enriched(warehouse)
+        steps.update_existing(warehouse)
 
     return feed.start(feed.read(warehouse.spark, schemas.MATCHES), handle, REFRESH_INTERVAL)
 
@@ -35,6 +36,7 @@ def merge_changes(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
     def handle(delivery: Delivery) -> None:
         steps.merge_match_changes(warehouse, delivery.rows)
+        steps.update_existing(warehouse)
 
     changes = feed.read(warehouse.spark, schemas.MATCH_CHANGES)
     return feed.start(changes, handle, timedelta(minutes=5))

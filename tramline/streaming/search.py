@@ -20,7 +20,7 @@ from tramline.streaming.deliveries import Delivery, Feed
 def watch_searches(
     index: SearchIndex, best_hits: Table, feed: Feed, matches: DataFrame, requests: DataFrame
 ) -> StreamingQuery:
-    """Add arriving stories about clean `matches` to the index, and update `best_hits` after each."""
+    """Add arriving stories about clean `matches` to the index, and keep `best_hits` current."""
 
     def handle(delivery: Delivery) -> None:
         if not delivery.is_in(index.table):
@@ -39,7 +39,7 @@ def update_best_hits(index: SearchIndex, best_hits: Table, requests: DataFrame)
     version, seen = index.table.version, best_hits.version.properties.get("index_version", 0)
     if seen == version.number:
         return
-    if seen >= max(version.replaced_in, version.merged_in):
+    if version.only_grew_since(seen):
         documents, standing = live_rows(index.table.changes_since(seen)), best_hits.read()
     else:
         documents, standing = index.documents(), requests.select("request_id")
