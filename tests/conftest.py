@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -34,6 +37,11 @@ def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory):
     return samples.write_folder(tmp_path_factory.mktemp("awkward"), samples.awkward_tables())

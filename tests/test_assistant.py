@@ -110,7 +110,7 @@ def test_a_reply_names_the_tools_that_it_used(spark, tables, tmp_path):
 
 def test_routing_is_accurate_on_later_questions(spark, medium_data):
     rows = questions.route_questions(spark, medium_data).collect()
-    assert mean(row.tool == row.predicted_tool for row in rows if row.tool in TOOLS) >= 0.92
+    assert mean(row.tool == row.predicted_tool for row in rows if row.tool in TOOLS) >= 0.94
 
 
 def test_routing_answers_every_later_question_once_by_its_text_alone(spark, awkward_data):

@@ -2,7 +2,6 @@ import math
 from datetime import date
 from fractions import Fraction
 
-import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 

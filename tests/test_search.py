@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import samples
-from tests.comparing import assert_matches_sql, assert_same_rows, stated_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, database, stated_rows
 from tramline.queries import search, summaries
 from tramline.queries.statements import statement
 from tramline.search.corpus import DOCUMENT_COLUMNS
@@ -75,10 +75,11 @@ def test_vectors_of_another_embedder_are_never_used(spark, tmp_path, encoder):
     assert index.search("b").first().row_id == 2
 
 
-@pytest.mark.parametrize("folder", ["medium_data", "awkward_data"])
+@pytest.mark.parametrize("folder", ["large_data", "awkward_data"])
 def test_approximate_search_finds_nearly_what_exact_search_does(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    true_score = {row[:2]: row.score for row in stated_rows(data_dir, "vector_scores")}
+    scores = database(data_dir).execute(statement("vector_scores")).fetchall()
+    true_score = {row[:2]: row[2] for row in scores}
     exact = stated_rows(data_dir, "vector_search")
     lowest = {row.request_id: row.score for row in sorted(exact)}
     hits = search.approximate_vector_search(spark, data_dir).collect()
@@ -88,12 +89,12 @@ def test_approximate_search_finds_nearly_what_exact_search_does(spark, request,
     assert np.mean([hit.score >= lowest[hit.request_id] - 1e-6 for hit in hits]) >= 0.9
 
 
-@pytest.mark.parametrize("folder", ["medium_data", "awkward_data"])
+@pytest.mark.parametrize("folder", ["large_data", "awkward_data"])
 def test_similar_matches_are_nearly_the_closest(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     vectors = unit_vectors(data_dir)
     matrix = np.array(list(vectors.values()))
-    fifth = dict(zip(vectors, np.sort(matrix @ matrix.T, axis=1)[:, -6]))
+    fifth = {row_id: np.partition(matrix @ vector, -6)[-6] for row_id, vector in vectors.items()}
     hits = search.similar_matches(spark, data_dir).collect()
     assert_ranked(hits)
     assert Counter(hit.row_id for hit in hits) == dict.fromkeys(vectors, 5)

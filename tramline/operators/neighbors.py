@@ -13,11 +13,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tramline.functions import vectors
 from tramline.operators.joins import lookup, without_keys
 from tramline.operators.ranking import best_score_first, first_per_group, top_per_group
 from tramline.operators.similarity import SCORE_DECIMALS, best_items, best_pairs, unit_matrix
@@ -93,6 +96,17 @@ def assign_cells(items: DataFrame, leaders: DataFrame, block_size: int = BLOCK_S
     return nearest.withColumn("cell", F.get("cells", 0)).drop("cells")
 
 
+def cell_centres(members: DataFrame) -> DataFrame:
+    """The mean direction of each cell's dense vectors, a better guide to it than its leader."""
+    direction = array_to_vector(F.expr(vectors.unit("embedding")))
+    return (
+        members.where("cell IS NOT NULL")
+        .groupBy("cell")
+        .agg(vector_to_array(Summarizer.mean(direction)).alias("embedding"))
+        .where(f"{vectors.length('embedding')} > 0")
+    )
+
+
 def probe_cells(
     queries: DataFrame,
     leaders: DataFrame,
@@ -155,10 +169,10 @@ def _with_nearest_cells(
     shared = context.broadcast((few["cell"].to_numpy(), unit_matrix(few["embedding"])))
     count = min(count, len(few))
 
-    def nearest(vectors: pa.Array) -> pa.Array:
+    def nearest(batch: pa.Array) -> pa.Array:
         names, matrix = shared.value
-        found = [item_rows for _, item_rows, _ in best_pairs(unit_matrix(vectors), matrix, count)]
-        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * count
+        found = [item_rows for _, item_rows, _ in best_pairs(unit_matrix(batch), matrix, count)]
+        offsets = np.arange(len(batch) + 1, dtype=np.int32) * count
         return pa.ListArray.from_arrays(offsets, names[np.concatenate(found)])
 
     return rows.withColumn("cells", F.arrow_udf(nearest, "array<bigint>")("embedding"))

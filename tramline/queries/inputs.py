@@ -10,6 +10,7 @@ from tramline.plans.warehouse import Warehouse
 from tramline.search.corpus import story_corpus
 from tramline.search.embedders import HASHED_TOKENS, Embedder
 from tramline.search.index import SearchIndex
+from tramline.search.word_vectors import learn_word_vectors, word_vector_embedder
 from tramline.sources.readers import SourceFolder
 from tramline.sources.scratch import new_folder
 
@@ -40,3 +41,11 @@ def story_index(
     index = warehouse_in(sources.spark, output_dir, embedder=embedder).search_index
     index.build(story_corpus(sources.stories, clean_matches(sources.matches)))
     return index
+
+
+def learned_story_index(sources: SourceFolder, output_dir: str | None) -> SearchIndex:
+    """`story_index` with word vectors that are learned from the stories and stored beside it."""
+    warehouse = warehouse_in(sources.spark, output_dir)
+    words = warehouse.table("word_vectors", "word")
+    words.replace(learn_word_vectors(sources.stories))
+    return story_index(sources, warehouse.root, word_vector_embedder(words.read()))

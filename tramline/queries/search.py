@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tramline.model.cleaning import clean_matches, clean_players
 from tramline.plans import steps
-from tramline.queries.inputs import story_index, warehouse_in
+from tramline.queries.inputs import learned_story_index, story_index, warehouse_in
 from tramline.search.combined import fuse_rankings, hit_statistics
 from tramline.search.corpus import story_corpus, story_vectors, usable
 from tramline.search.keywords import keyword_hits
 from tramline.search.themes import themes
 from tramline.search.vectors import CellIndex, nearest_documents, recall, similar_documents
-from tramline.search.word_vectors import learn_word_vectors, word_vector_embedder
 from tramline.semantic.metrics import HEADLINE_METRICS
 from tramline.sources.readers import SourceFolder
 from tramline.sources.scratch import new_folder
@@ -82,11 +81,8 @@ def model_search_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The five best stories per saved question, by word vectors learned from delivered ones."""
-    sources, warehouse = SourceFolder(spark, data_dir), warehouse_in(spark, output_dir)
-    words = warehouse.table("word_vectors", "word")
-    words.replace(learn_word_vectors(sources.stories))
-    index = story_index(sources, warehouse.root, word_vector_embedder(words.read()))
-    hits = index.search_many(sources.search_requests, k=5)
+    sources = SourceFolder(spark, data_dir)
+    hits = learned_story_index(sources, output_dir).search_many(sources.search_requests, k=5)
     return hits.select("request_id", "position", "row_id", "score", "match_summary")
 
 

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from tramline.operators import neighbors
 from tramline.operators.ranking import top_per_group
 from tramline.search.corpus import FILTERABLE
+from tramline.sources.scratch import materialize
 from tramline.sources.tables import Table
 
+# A question lies farther from its best documents than those lie from each other, so it must
+# visit more cells than a document that looks for its neighbours.
+QUESTION_PROBES = 16
 # A filtered request trusts its probed cells only if they hold this many candidates per hit.
 _CANDIDATES_PER_HIT = 5
 
@@ -42,30 +46,27 @@ class CellIndex:
     """Stored vectors grouped into cells, so that a request reads only the cells near it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.leaders = Table(spark, f"{path}/leaders")
         self.members = Table(spark, f"{path}/members")
+        self.centres = Table(spark, f"{path}/centres")
 
     def build(self, documents: DataFrame, cell_size: int = neighbors.CELL_SIZE) -> None:
-        """Replace the index. Members are sorted by cell, so a search can skip the other cells."""
-        self.leaders.replace(neighbors.choose_leaders(documents, cell_size))
-        members = neighbors.assign_cells(_as_items(documents), self.leaders.read())
-        self.members.replace(
-            members.hint("rebalance", "cell").sortWithinPartitions("cell"),
-            {"leaders_version": self.leaders.version.number},
-        )
+        """Replace the index. Members are sorted by cell, so a search can skip the other cells.
+
+        The centres are published last and name their members, so a stop leaves the old index.
+        """
+        items = materialize(_as_items(documents))
+        members = neighbors.assign_cells(items, neighbors.choose_leaders(items, cell_size))
+        self.members.replace(members.hint("rebalance", "cell").sortWithinPartitions("cell"))
+        centres = neighbors.cell_centres(self.members.read())
+        self.centres.replace(centres, {"members_version": self.members.version.number})
 
-    def search(self, requests: DataFrame, k: int = 10, probes: int = neighbors.PROBES) -> DataFrame:
+    def search(self, requests: DataFrame, k: int = 10, probes: int = QUESTION_PROBES) -> DataFrame:
         """Nearly the `k` best documents per request, with true scores and as many rows as exist."""
-        version = self.members.version
-        leaders = self.leaders.read(self.leaders.version_at(version.properties["leaders_version"]))
+        version = self.centres.version
+        centres = self.centres.read(version)
+        members = self.members.read(self.members.version_at(version.properties["members_version"]))
         hits = neighbors.probe_cells(
-            _as_queries(requests),
-            leaders,
-            self.members.read(version),
-            k,
-            FILTERABLE,
-            probes,
-            min_candidates=k * _CANDIDATES_PER_HIT,
+            _as_queries(requests), centres, members, k, FILTERABLE, probes, k * _CANDIDATES_PER_HIT
         )
         return _as_results(hits)
 
