@@ -73,6 +73,7 @@ def test_vectors_of_another_embedder_are_never_used(spark, tmp_path, encoder):
     index.update(corpus(spark, (2, "bb")), touched=corpus(spark, (2,)))
     assert encoder.new_texts() == ["a", "bb"]
     assert index.search("b").first().row_id == 2
+    assert_same_rows(index.components(), [(1, 0, 1.0), (2, 1, 2.0)])
 
 
 @pytest.mark.parametrize("folder", ["large_data", "awkward_data"])

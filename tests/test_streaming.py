@@ -22,7 +22,7 @@ from tramline.queries.statements import statement
 from tramline.semantic.metrics import METRICS
 from tramline.semantic.query import Field, SemanticModel
 from tramline.sources import schemas
-from tramline.sources.readers import SourceFolder
+from tramline.sources.readers import SchemaError, SourceFolder
 from tramline.streaming.deliveries import Feed
 from tramline.streaming.matches import merge_changes, refresh_matches
 from tramline.streaming.quality import monitor_quality
@@ -166,3 +166,9 @@ def test_streams_carry_their_rows_into_an_existing_search_index(spark, warehouse
     merge_changes(warehouse, corrections).awaitTermination()
     indexed = warehouse.search_index.documents().select("row_id", "tournament_surface")
     assert_same_rows(indexed, [(2, "Hard"), (3, "Clay")])
+
+
+def test_a_stream_does_not_start_on_files_that_lack_a_column(warehouse, feed):
+    arrive(feed, samples.arrow(schemas.MATCHES, [match()]).drop_columns("score"))
+    with pytest.raises(SchemaError, match="score"):
+        refresh_matches(warehouse, feed)

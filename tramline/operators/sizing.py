@@ -29,12 +29,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Spread a small input over the cores before costly per-row work.
 
-    Spark reads a few megabytes in one task however many cores are idle. An input large enough
-    to give every core a file split is returned as it is, without a shuffle.
+    Spark reads a few megabytes in one task however many cores are idle. An input with enough
+    bytes or files to keep the cores busy is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks < 2 or size >= cores * _settings(rows).filesOpenCostInBytes():
-        return rows
-    return rows.repartition(tasks, *key)
+    is_small = size < cores * _settings(rows).filesOpenCostInBytes()
+    if is_small and tasks > max(1, len(rows.inputFiles())):
+        return rows.repartition(tasks, *key)
+    return rows

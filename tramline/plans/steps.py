@@ -37,7 +37,7 @@ def append_matches(
     """Add newly arrived raw rows to `matches_clean`."""
     if warehouse.strict:
         require_none(match_failures(raw))
-    warehouse.matches_clean.append(clean_matches(raw), properties)
+    warehouse.matches_clean.append(clean_matches(use_all_cores(raw, "row_id")), properties)
 
 
 def merge_match_changes(warehouse: Warehouse, feed: DataFrame) -> None:

@@ -43,9 +43,13 @@ def orphan_player_ids(matches: DataFrame, players: DataFrame) -> DataFrame:
 def repeated_matches(matches: DataFrame) -> DataFrame:
     """Matches loaded more than once; one version means plain copies. Needs `loaded_at`.
 
-    Versions are told apart by a digest, so the shuffle carries 16 bytes instead of 42 columns.
+    A first pass shuffles only a hash of each identity. The few rows whose hash repeats are then
+    grouped exactly, with a digest of their 42 values to tell versions apart.
     """
-    versions = matches.groupBy(*MATCH_IDENTITY, content_hash(MATCH_COLUMNS)).agg(
+    hashed = matches.withColumn("identity", F.xxhash64(*MATCH_IDENTITY))
+    repeated = materialize(hashed.groupBy("identity").count().where("count > 1").drop("count"))
+    suspects = lookup(hashed, repeated, ["identity"], ["row_id"], "left_semi")
+    versions = suspects.groupBy(*MATCH_IDENTITY, content_hash(MATCH_COLUMNS)).agg(
         F.expr("count(*) AS copies"), F.expr("max(struct(loaded_at, row_id)) AS latest")
     )
     return (

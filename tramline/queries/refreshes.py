@@ -80,7 +80,7 @@ def refresh_search_index(
     before = index.documents()
 
     key = index.table.key
-    touched = sources.story_changes.select(key).union(sources.match_changes.select(key))
+    touched = sources.story_changes.select(key).union(sources.match_changes.select(key)).distinct()
     stories = apply_changes(stories, net_changes(sources.story_changes, key), key)
     raw_matches = apply_changes(raw_matches, net_changes(sources.match_changes, key), key)
     corpus = story_corpus(with_keys(stories, touched, key), clean_matches(raw_matches))

@@ -9,6 +9,7 @@ from tramline.plans import steps
 from tramline.queries.inputs import learned_story_index, story_index, warehouse_in
 from tramline.search.combined import fuse_rankings, hit_statistics
 from tramline.search.corpus import story_corpus, story_vectors, usable
+from tramline.search.embedders import HASHED_TOKENS, Embedder
 from tramline.search.keywords import keyword_hits
 from tramline.search.themes import themes
 from tramline.search.vectors import CellIndex, nearest_documents, recall, similar_documents
@@ -36,13 +37,13 @@ def search_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_search_index(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    embedder: Embedder = HASHED_TOKENS,
 ) -> DataFrame:
     """Embed and store every story, and list the non-zero components of the stored vectors."""
-    documents = story_index(SourceFolder(spark, data_dir), output_dir).documents()
-    return documents.selectExpr(
-        "row_id", "inline(arrays_zip(embedding.indices, embedding.values)) AS (bucket, weight)"
-    )
+    return story_index(SourceFolder(spark, data_dir), output_dir, embedder).components()
 
 
 def answer_search_requests(

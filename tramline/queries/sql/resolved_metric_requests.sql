@@ -13,8 +13,8 @@ WITH declared AS (
 ), terms AS (
     SELECT name AS term, * FROM declared
     UNION ALL
-    SELECT term, d.* FROM model_terms t JOIN declared d ON kind = field_kind AND name = field_name
-    WHERE NOT EXISTS (FROM declared o WHERE o.kind = t.field_kind AND o.name = t.term)
+    SELECT term, d.* FROM model_terms t JOIN declared d ON name = field_name
+    WHERE NOT EXISTS (FROM declared o WHERE o.kind = d.kind AND o.name = t.term)
 )
 SELECT request_id, player_side, caller_role,
        m.name AS metric_name, d.name AS dimension_name, f.name AS filter_name,

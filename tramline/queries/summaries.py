@@ -12,11 +12,14 @@ from tramline.narrative.prompts import with_prompts
 from tramline.narrative.rules import with_rule_based_summary
 from tramline.narrative.story_model import learn_trigrams, trigram_summarizer
 from tramline.narrative.summarizers import Summarizer, with_vetted_summary
-from tramline.operators.inference import per_text
+from tramline.operators.inference import ModelLoader, per_text
 from tramline.plans import completions
 from tramline.queries.inputs import matches_in, warehouse_in
 from tramline.sources.readers import SourceFolder
 
+# An offline stand-in for a hosted text model.
+_DIGEST_MODEL = per_text(lambda text: hashlib.sha256(text.encode()).hexdigest())
+
 
 def match_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each score split into its sets."""
@@ -36,16 +39,17 @@ def match_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_prompts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_name: str = "sha-256",
+    load_model: ModelLoader = _DIGEST_MODEL,
 ) -> DataFrame:
-    """Store a model's output for each match's data. A SHA-256 digest stands in for the model."""
-    prompts = with_prompts(matches_in(spark, data_dir, spread=True))
-    return completions.complete_prompts(
-        prompts.selectExpr("row_id", "match_data AS prompt"),
-        warehouse_in(spark, output_dir).table("completions", "row_id"),
-        "sha-256",
-        per_text(lambda text: hashlib.sha256(text.encode()).hexdigest()),
-    )
+    """Store a model's output for each match's data, calling it only for rows not yet stored."""
+    matches = with_prompts(matches_in(spark, data_dir, spread=True))
+    prompts = matches.selectExpr("row_id", "match_data AS prompt")
+    table = warehouse_in(spark, output_dir).table("completions", "row_id")
+    return completions.complete_prompts(prompts, table, model_name, load_model)
 
 
 def rule_based_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

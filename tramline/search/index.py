@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tramline.operators.changes import DELETED, compare
 from tramline.operators.joins import with_keys, without_keys
@@ -33,6 +34,14 @@ class SearchIndex:
         self._require_own_vectors()
         return self.table.read()
 
+    def components(self) -> DataFrame:
+        """`row_id`, `bucket` and `weight` for each non-zero component of the stored vectors."""
+        documents = self.documents()
+        dense = isinstance(documents.schema["embedding"].dataType, ArrayType)
+        sparse_pairs = "inline(arrays_zip(embedding.indices, embedding.values))"
+        pairs = "posexplode(embedding)" if dense else sparse_pairs
+        return documents.selectExpr("row_id", f"{pairs} AS (bucket, weight)").where("weight != 0")
+
     def build(self, corpus: DataFrame, properties: Properties | None = None) -> None:
         """Embed a corpus and replace the whole index. Texts without a vector are left out."""
         properties = {**(properties or {}), "embedder": self.embedder.name}

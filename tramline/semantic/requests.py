@@ -43,7 +43,7 @@ def resolve_requests(requests: DataFrame, synonyms: DataFrame) -> DataFrame:
 
 def _with_declared_name(requests: DataFrame, synonyms: DataFrame, kind: str) -> DataFrame:
     term, names = f"{kind}_term", DECLARED[kind]
-    of_kind = synonyms.where(f"field_kind = '{kind}' AND {is_one_of('field_name', names)}")
+    of_kind = synonyms.where(is_one_of("field_name", names))
     return (
         requests.withColumn(term, F.expr(f"lower(trim({term}))"))
         .join(of_kind.selectExpr(f"term AS {term}", "field_name"), term, "left")

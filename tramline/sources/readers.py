@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
@@ -74,8 +75,16 @@ def read_source(
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, max_bytes: str | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in `folder`, at most about `max_bytes` at a time."""
+    """Stream the Parquet files that arrive in `folder`, at most about `max_bytes` at a time.
+
+    A stream would read a missing column as nulls, so a file that is already there is checked.
+    """
     limit_generated_methods(spark)
+    try:
+        read_source(spark, folder, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(schema)
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
