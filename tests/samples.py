@@ -207,6 +207,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     played = [_random_match(rng, row_id) for row_id in range(1, 401)]
     played += [{**row, "row_id": 500 + row["row_id"]} for row in played[:20]]
+    played.append(match(700, best_of=5, score="6-1 6-1 6-1 6-1 6-1"))
     played += [{"row_id": row_id, "loaded_at": LOADED} for row_id in (-1, 0)]
     kinds = ["insert", "update", "update", "delete", "DELETE"]
 

@@ -1,8 +1,10 @@
 import shlex
+import shutil
 
 import pytest
 
 from tramline.cli import main
+from tramline.sources.tables import Table
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +50,15 @@ def test_refresh_and_compact(run, warehouse, small_data):
     assert "matches_clean/rows-000001" in run(f"compact {warehouse}")
 
 
+def test_a_backlog_can_be_streamed_in_several_deliveries(spark, run, small_data, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name in ("first", "second"):
+        shutil.copyfile(f"{small_data}/matches_raw.parquet", tmp_path / "inbox" / f"{name}.parquet")
+    run(f"stream {tmp_path}/tables quality --inbox {tmp_path}/inbox --max-bytes 1")
+    history = Table(spark, f"{tmp_path}/tables/quality_history").read()
+    assert {row.rows_measured for row in history.collect()} == {1500, 3000}
+
+
 def test_a_ready_made_query_can_be_saved(spark, run, small_data, tmp_path):
     run(f"query named_filter_metrics {small_data} --save {tmp_path}/result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 5

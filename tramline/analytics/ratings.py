@@ -49,20 +49,20 @@ def season_elo(matches: DataFrame) -> DataFrame:
     events = results.unionByName(farewells, allowMissingColumns=True)
     events = materialize(events.hint("rebalance", "season"), partition_by=["season"])
     state = events.selectExpr("source AS node", "season", "0L AS played", "0D AS rating").limit(0)
-    ends, columns = [state], state.columns
+    edges, ends, columns = Edges(events), [state], state.columns
     for (season,) in sorted(events.select("season").distinct().collect()):
-        closing = materialize(_play_season(events.where(f"season = {season}"), state))
+        closing = materialize(_play_season(edges.where(f"season = {season}"), state))
         ends.append(closing.select(columns))
         state = closing.where("NOT retires")
     history = reduce(DataFrame.union, ends).where("played > 0")
     return history.selectExpr("string(node) AS player_id", "season", "played", "rating")
 
 
-def _play_season(events: DataFrame, opening: DataFrame) -> DataFrame:
+def _play_season(events: Edges, opening: DataFrame) -> DataFrame:
+    """The ratings after a season. `season` and `played` are null for those who sat it out."""
     lead = f"nvl(at_source, {INITIAL_RATING}) - nvl(at_target, {INITIAL_RATING})"
     gain = f"wins / (1 + pow(10, ({lead}) / 400))"
-    rated = Edges(events).with_ends(opening, "rating")
-    moves = rated.selectExpr(
+    moves = events.with_ends(opening, "rating").selectExpr(
         f"stack(2, source, {gain}, target, -{gain}) AS (node, gain)",
         "wins AS matches",
         "season",

@@ -168,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=list(_STREAMS))
     option("--inbox", required=True)
     option("--keep-running", action="store_true")
-    option("--max-bytes", help="the most input per delivery, such as 50g")
+    option("--max-bytes", type=int, help="the most input per delivery")
 
     command(_compact)
 

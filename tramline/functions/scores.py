@@ -29,6 +29,11 @@ def is_tight(games: str, other_games: str) -> str:
     return f"(greatest({games}, {other_games}) = 7 AND least({games}, {other_games}) = 6)"
 
 
-def is_unfinished(score: str) -> str:
-    """Whether the score holds a letter, as retirements, defaults and walkovers do."""
+def is_annotated(score: str) -> str:
+    """Whether the score holds a letter, as retirements, walkovers and notes do."""
     return f"({score} RLIKE '[A-Za-z]')"
+
+
+def was_cut_short(score: str) -> str:
+    """Whether the score marks a retirement, a default, an abandonment or a walkover."""
+    return rf"({score} RLIKE r'(?i)\b(ret|retired|def|default|abd|w/o|walkover)\b')"

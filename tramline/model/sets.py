@@ -33,7 +33,7 @@ def with_moods(matches: DataFrame) -> DataFrame:
 
     A battle is five sets out of five, or three out of three with a tight one. In a comeback the
     winner lost the first set. In a domination the winner lost no set and none was tight. An
-    unfinished match has no mood. `winner_tight_sets` and `loser_tight_sets` split `tight_sets`.
+    annotated score has no mood. `winner_tight_sets` and `loser_tight_sets` split `tight_sets`.
     """
     score = "coalesce(match_score, '')"
     outcome = f"struct(won < lost AS lost, {scores.is_tight('won', 'lost')} AS tight)"
@@ -42,9 +42,9 @@ def with_moods(matches: DataFrame) -> DataFrame:
         "sets_played": "size(_sets)",
         "tight_sets": "size(array_remove(_sets.tight, false))",
         "winner_tight_sets": "size(filter(_sets, one -> one.tight AND NOT one.lost))",
-        "_finished": f"size(_sets) > 0 AND NOT {scores.is_unfinished(score)}",
+        "_finished": f"size(_sets) > 0 AND NOT {scores.is_annotated(score)}",
     }
-    judgements = {
+    conclusions = {
         "loser_tight_sets": "tight_sets - winner_tight_sets",
         "battle": "_finished AND sets_played <=> tournament_best_of_sets "
         "AND (sets_played = 5 OR sets_played = 3 AND tight_sets > 0)",
@@ -54,5 +54,5 @@ def with_moods(matches: DataFrame) -> DataFrame:
     return (
         matches.selectExpr("*", f"zip_with({games}, (won, lost) -> {outcome}) AS _sets")
         .selectExpr("*", *aliased(counts))
-        .selectExpr("* EXCEPT (_sets, _finished)", *aliased(judgements))
+        .selectExpr("* EXCEPT (_sets, _finished)", *aliased(conclusions))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tramline.functions.conversions import decode
+from tramline.functions.scores import was_cut_short
 from tramline.functions.sql import first_label, literal
 from tramline.model.percentages import with_percentages
 from tramline.model.sets import with_moods
@@ -28,11 +29,14 @@ _COURTS = {
 # "battle" or "upset" appears only where it is true, never negated, so searches can trust it.
 _MOOD = {
     "battle AND comeback": "was a battle and a comeback, won in the last set from a set behind.",
+    "battle AND domination": "was a battle by its number of sets, yet a domination by its score.",
     "battle": "was a battle that went the full distance.",
     "comeback": "was a comeback, won after losing the opening set.",
     "domination": "was a domination, without a lost or a close set.",
-    "match_score RLIKE '[A-Za-z]'": "was not played to its end.",
-    "true": "was a routine win.",
+    was_cut_short("match_score"): "was not played to its end.",
+    "tight_sets > 0": "was closely fought.",
+    "sets_played > 0": "was a routine win.",
+    "true": "has no readable score.",
 }
 _TOPICS = (
     {

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tramline.functions.scores import is_unfinished
+from tramline.functions.scores import is_annotated, was_cut_short
 from tramline.functions.sql import literal
 from tramline.model.percentages import with_percentages
 from tramline.model.sets import MOODS, with_moods
@@ -30,8 +30,8 @@ from tramline.sources.scratch import materialize
 # What a summary can speak of, in the order of its sentences.
 TRAITS = {
     **{mood: mood for mood in MOODS},
-    "routine": f"NOT ({' OR '.join(MOODS)} OR {is_unfinished('match_score')})",
-    "unfinished": is_unfinished("match_score"),
+    "routine": f"NOT ({' OR '.join(MOODS)} OR {is_annotated('match_score')})",
+    "unfinished": was_cut_short("match_score"),
     "tight": "tight_sets > 0",
     "upset": IS_UPSET,
     "youth": f"{YOUNGER_WON} - 5",

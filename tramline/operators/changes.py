@@ -80,7 +80,7 @@ def compare(
 
 
 def changes_between(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The fewest changes that turn `before` into `after`, judged on the columns of `after`."""
+    """The fewest changes that turn `before` into `after`, going by the columns of `after`."""
     columns = [name for name in after.columns if name not in key]
     pairs = compare(before.select(*key, *columns), after, key, columns)
     return pairs.where("row_state != 'kept'").selectExpr(

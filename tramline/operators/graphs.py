@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,6 +22,12 @@ class Edges:
         self.rows = rows
         self._hot = {end: HotKeys(rows, [end]) for end in ("source", "target")}
 
+    def where(self, condition: str) -> Edges:
+        """Some of the edges, for which the hubs need not be found again."""
+        part = copy.copy(self)
+        part.rows = self.rows.where(condition)
+        return part
+
     def with_ends(self, nodes: DataFrame, value: str) -> DataFrame:
         """Add the column `value` of the table keyed by `node`, as `at_source` and `at_target`."""
         rows = self.rows
@@ -34,16 +41,16 @@ def connected_components(edges: DataFrame, finish_below: int = _EDGES_FOR_ONE_TA
     """`node` and `component`, the id of some node of the component, for every end of an edge.
 
     Each pass lets every node join whichever of itself and its neighbours has the lowest hash,
-    and contracts those groups. That shrinks any graph, even a long chain, by a constant factor
-    (Bögeholz et al., "In-database connected component analysis", 2020). Once no more than
+    and merges each group into one node. That shrinks any graph, even a long chain, by a constant
+    factor (Bögeholz et al., "In-database connected component analysis", 2020). Once no more than
     `finish_below` edges remain, one task resolves them in place of many tiny passes.
     """
     moves = []
     edges = materialize(_undirected(edges, "source", "target"))
     while not moves or edges.count() > finish_below:
         moves.append(materialize(_lowest_neighbour(edges, seed=len(moves))))
-        contracted = Edges(edges).with_ends(moves[-1], "component").where("at_source != at_target")
-        edges = materialize(_undirected(contracted, "at_source", "at_target"))
+        between = Edges(edges).with_ends(moves[-1], "component").where("at_source != at_target")
+        edges = materialize(_undirected(between, "at_source", "at_target"))
     labels = _resolve_in_one_task(edges)
     for move in reversed(moves):
         later = materialize(labels).selectExpr("node AS component", "component AS final")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramline.operators.joins import join_on
-from tramline.operators.sizing import shuffle_partitions
 from tramline.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -120,5 +119,6 @@ def number_copies(rows: DataFrame, key: str, first: str, last: str, name: str) -
         "*", f"explode(sequence(bigint({first}), {last}, {_NUMBERS_PER_TASK})) AS _start"
     )
     numbers = f"sequence(_start, least(_start + {_NUMBERS_PER_TASK - 1}, {last}))"
-    dealt = starts.repartition(shuffle_partitions(rows), key, "_start")
+    # A fixed number of tasks, since Spark would merge these few small rows into one.
+    dealt = starts.repartition(rows.sparkSession.sparkContext.defaultParallelism, key, "_start")
     return dealt.selectExpr("*", f"explode({numbers}) AS {name}").drop("_start")

@@ -1,7 +1,8 @@
 -- uses: match_sets
 SELECT row_id, sets_played, tight_sets,
        finished AND coalesce(best_of = 5 AND sets_played = 5
-                             OR best_of = 3 AND sets_played = 3 AND tight_sets > 0, false) AS battle,
+                             OR best_of = 3 AND sets_played = 3 AND tight_sets > 0, false)
+           AS battle,
        finished AND coalesce(first_lost = 1, false) AS comeback,
        finished AND first_lost IS NULL AND tight_sets = 0 AS domination
 FROM (

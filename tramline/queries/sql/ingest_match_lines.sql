@@ -8,7 +8,7 @@ WITH records AS (
            [nullif(CASE WHEN x[1] = '"' THEN replace(x[2:-2], '""', '"') ELSE x END, '')
             FOR x IN regexp_extract_all(record || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS f
     FROM records
-), judged AS (
+), checked AS (
     SELECT line_id,
            CASE WHEN NOT well_formed THEN 'bad_shape'
                 WHEN len([x FOR x IN list_select(f, [4, 6, 8, 12, 18])
@@ -65,4 +65,4 @@ SELECT line_id, status,
        nullif(v[40], 'nan')::DOUBLE AS l_svgms,
        nullif(v[41], 'nan')::DOUBLE AS l_bpsaved,
        nullif(v[42], 'nan')::DOUBLE AS l_bpfaced
-FROM judged
+FROM checked

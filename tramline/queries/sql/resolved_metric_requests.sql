@@ -20,7 +20,8 @@ SELECT request_id, player_side, caller_role,
        m.name AS metric_name, d.name AS dimension_name, f.name AS filter_name,
        coalesce(m.name IS NOT NULL AND (filter_term IS NULL OR f.name IS NOT NULL)
                 AND (dimension_term IS NULL
-                     OR d.name IS NOT NULL AND (NOT d.of_player OR player_side IN ('winner', 'loser'))),
+                     OR d.name IS NOT NULL
+                        AND (NOT d.of_player OR player_side IN ('winner', 'loser'))),
                 false) AS valid
 FROM metric_requests
 LEFT JOIN terms m ON m.kind = 'metric' AND m.term = lower(trim(metric_term, ' '))

@@ -15,5 +15,6 @@ SELECT season, metric,
            ORDER BY round(value, 6) * CASE metric WHEN 'average_match_duration' THEN 1 ELSE -1 END,
                     tournament_name)::INT AS position,
        tournament_name, value
-FROM (UNPIVOT scorecards ON COLUMNS(* EXCLUDE (season, tournament_name)) INTO NAME metric VALUE value)
+FROM (UNPIVOT scorecards ON COLUMNS(* EXCLUDE (season, tournament_name))
+      INTO NAME metric VALUE value)
 QUALIFY position <= 5

@@ -3,7 +3,8 @@ WITH names AS (
     SELECT tournament_id, tournament_name AS usual_name
     FROM clean_matches WHERE tournament_name IS NOT NULL
     GROUP BY tournament_id, tournament_name
-    QUALIFY row_number() OVER (PARTITION BY tournament_id ORDER BY count(*) DESC, tournament_name) = 1
+    QUALIFY row_number() OVER (PARTITION BY tournament_id
+                               ORDER BY count(*) DESC, tournament_name) = 1
 ), finals AS (
     SELECT tournament_id, winner_id AS champion_id, loser_id AS runner_up_id
     FROM clean_matches WHERE match_round = 'F'

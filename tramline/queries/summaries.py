@@ -28,8 +28,8 @@ def match_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each match was a battle, a comeback or a domination."""
-    judged = sets.with_moods(matches_in(spark, data_dir, spread=True))
-    return judged.select("row_id", "sets_played", "tight_sets", *sets.MOODS)
+    labelled = sets.with_moods(matches_in(spark, data_dir, spread=True))
+    return labelled.select("row_id", "sets_played", "tight_sets", *sets.MOODS)
 
 
 def match_prompts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def read_source(
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType, max_bytes: str | None = None
+    spark: SparkSession, folder: str, schema: StructType, max_bytes: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that arrive in `folder`, at most about `max_bytes` at a time.
 

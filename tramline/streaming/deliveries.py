@@ -44,15 +44,15 @@ class Feed:
     """A folder in which Parquet files arrive, and the checkpoint of one job that reads it.
 
     By default a job handles what has arrived and stops. With `keep_running` it looks again at
-    every `interval`, for which each job has a default. `max_bytes`, such as "50g", cuts a large
-    backlog into several deliveries.
+    every `interval`, for which each job has a default. `max_bytes` cuts a large backlog into
+    several deliveries.
     """
 
     folder: str
     checkpoint: str
     keep_running: bool = False
     interval: timedelta | None = None
-    max_bytes: str | None = None
+    max_bytes: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The arriving rows as a stream."""
