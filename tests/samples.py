@@ -94,6 +94,7 @@ def write_folder(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     return str(folder)
 
 
+# Made-up, deliberately damaged values.
 _ODD_COUNTS = [0.0, 0.0, -1.0, 2.5, -2.5, 0.49999999999999994, 300.0, nan, inf, -inf, 1e30, None]
 _ODD_VALUES = {
     "tourney_id": ["", "Z", "é", "😀", "2020-1 ", None],
@@ -121,6 +122,7 @@ _ODD_VALUES = {
     ],
 }
 _SCORES = ["6-4 6-3", "7-6(5) 3-6 6-2", "4-6 6-3 [10-4]", "6-7(4) 7-6(2) 3-6 6-4 9-7", "7-6 6-0"]
+# Made-up story sentences and chat questions.
 _SENTENCES = [
     *("It was a battle.", "It was NOT, a battle", "Not a comeback; a comeback!", "Domination."),
     *("battle_battle battles", "Long rallies on clay.", "Déjà vu 比赛 ½ x²", "An upset.\nOn grass"),
@@ -183,6 +185,7 @@ def _random_story(rng: random.Random) -> str | None:
 
 
 def _damaged_lines() -> list[str | None]:
+    # Made-up lines, each corrupted on purpose in one way.
     def with_field(index: int, text: str) -> str:
         fields = MATCH_LINE.split(",")
         return ",".join([*fields[:index], text, *fields[index + 1 :]])

@@ -17,6 +17,7 @@ from tramline.search.corpus import story_corpus
 from tramline.search.index import SearchIndex
 from tramline.sources import schemas
 
+# Made-up chat questions, with the requests that they mean.
 TRANSLATIONS = {
     "what is the average breakpoint conversion in hard courts?": dict(
         metric_name="winner_break_point_conversion_rate", filter_names=["hard_court_matches"]

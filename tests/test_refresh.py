@@ -101,6 +101,14 @@ def test_another_summarizer_rewrites_every_summary(spark, warehouse, writer, enc
     assert len(writer.new_texts()) == len(encoder.new_texts()) == 6
 
 
+def test_forgetting_the_models_does_not_replace_their_work(spark, warehouse, writer):
+    with pytest.raises(ValueError, match="name the summarizer"):
+        runs.refresh_all(Warehouse(spark, warehouse.root))
+    with pytest.raises(ValueError, match="name the embedder"):
+        runs.refresh_all(Warehouse(spark, warehouse.root, writer.summarizer()))
+    assert [table.version.number for table in warehouse.derived_tables] == [1, 1, 1, 1]
+
+
 def test_refreshed_matches_carry_their_state(spark, any_data):
     result = refreshes.refresh_enriched_matches(spark, any_data).selectExpr(
         "* EXCEPT (match_summary)", "match_summary IS NOT NULL AS has_summary"
@@ -158,3 +166,8 @@ def test_snapshots_keep_every_copy_and_summarize_only_new_content(spark, tmp_pat
 
     assert load(60, 60, 70, 90, 99, 99, None).isEmpty() and not writer.new_texts()
     assert_same_rows(load(70, 70, 80).where("copies_after > 0"), [(70, 1, 2), (80, 0, 1)])
+
+    writer.new_texts()
+    table = SnapshotMatches(spark, str(tmp_path / "snapshot"), writer.summarizer("new"))
+    assert_same_rows(load(70, 70, 80, 80), [(80, 1, 2)])
+    assert len(writer.new_texts()) == 2

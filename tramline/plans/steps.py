@@ -61,6 +61,7 @@ def load_players(warehouse: Warehouse, raw: DataFrame) -> None:
 
 def update_enriched(warehouse: Warehouse) -> None:
     """Bring `matches_enriched` in line with `matches_clean`, summarizing only what differs."""
+    warehouse.protect_stored_models()
     clean, enriched = warehouse.matches_clean, warehouse.matches_enriched
     summarizer, state = warehouse.summarizer, enriched.version.properties
     done = {_UPSTREAM: clean.version.number, "summarizer": summarizer.name}
@@ -82,6 +83,7 @@ def update_enriched(warehouse: Warehouse) -> None:
 
 def update_search_index(warehouse: Warehouse) -> None:
     """Bring the search index in line with the summaries in `matches_enriched`."""
+    warehouse.protect_stored_models()
     enriched, index = warehouse.matches_enriched, warehouse.search_index
     seen = index.table.version.properties.get(_UPSTREAM) if index.has_own_vectors() else None
     done = {_UPSTREAM: enriched.version.number}

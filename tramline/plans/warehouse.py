@@ -17,6 +17,9 @@ from tramline.sources.tables import Table
 class Warehouse:
     """The tables under the folder `root`, with the models that write and embed the summaries.
 
+    Without a `summarizer` or an `embedder`, the offline default is used, unless that would
+    replace the stored work of another model. To switch models, name the new one.
+
     With `strict`, a job fails before it writes if a raw value cannot be converted or a serve
     percentage would divide by zero, where it would otherwise store a null.
     """
@@ -25,19 +28,21 @@ class Warehouse:
         self,
         spark: SparkSession,
         root: str,
-        summarizer: Summarizer = RULE_BASED,
-        embedder: Embedder = HASHED_TOKENS,
+        summarizer: Summarizer | None = None,
+        embedder: Embedder | None = None,
         strict: bool = False,
     ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.summarizer = summarizer
+        self.summarizer = summarizer or RULE_BASED
+        self.embedder = embedder or HASHED_TOKENS
         self.strict = strict
         self.matches_clean = self.table("matches_clean", "row_id")
         self.players_clean = self.table("players_clean", "player_id")
         self.matches_enriched = self.table("matches_enriched", "row_id")
-        self.search_index = SearchIndex(spark, f"{self.root}/search_index", embedder)
+        self.search_index = SearchIndex(spark, f"{self.root}/search_index", self.embedder)
         self.quality_results = self.table("quality_results")
+        self._chosen = {"summarizer": summarizer, "embedder": embedder}
 
     def table(self, name: str, *key: str) -> Table:
         """The table called `name` in this warehouse, whether or not it exists yet."""
@@ -53,6 +58,16 @@ class Warehouse:
             self.search_index.table,
         ]
 
+    def protect_stored_models(self) -> None:
+        """Fail if a model was left to its default although another one filled its table."""
+        for kind, table, model in (
+            ("summarizer", self.matches_enriched, self.summarizer),
+            ("embedder", self.search_index.table, self.embedder),
+        ):
+            stored = table.version.properties.get(kind, model.name)
+            if stored != model.name and not self._chosen[kind]:
+                raise ValueError(f"{table.path} was made by {stored}; name the {kind} to use")
+
     def players(self, role: str | None) -> DataFrame:
         """The clean players that `role` may see."""
         return visible_to(self.players_clean.read(), role)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tramline.model.cleaning import PLAYER_COLUMNS, clean_matches
-from tramline.narrative.summarizers import RULE_BASED, Summarizer
+from tramline.narrative.summarizers import Summarizer
 from tramline.operators.changes import apply_changes, compare, net_changes, row_states
 from tramline.operators.joins import with_keys
 from tramline.plans import runs, steps
@@ -40,7 +40,7 @@ def refresh_enriched_matches(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    summarizer: Summarizer = RULE_BASED,
+    summarizer: Summarizer | None = None,
 ) -> DataFrame:
     """Carry corrections into the enriched table; only "added" and "changed" rows are summarized."""
     sources = SourceFolder(spark, data_dir)

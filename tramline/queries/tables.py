@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tramline.analytics.tournaments import latest_matches
 from tramline.model.access import visible_to
-from tramline.narrative.summarizers import RULE_BASED, Summarizer
+from tramline.narrative.summarizers import Summarizer
 from tramline.plans import runs, steps
 from tramline.plans.ingestion import LineLoader
 from tramline.queries.inputs import EXAMPLE_ROLES, matches_in, players_in, warehouse_in
@@ -35,7 +35,7 @@ def enrich_matches(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    summarizer: Summarizer = RULE_BASED,
+    summarizer: Summarizer | None = None,
 ) -> DataFrame:
     """Store every clean match with its ten percentages and a written summary."""
     warehouse = warehouse_in(spark, output_dir, summarizer=summarizer)
