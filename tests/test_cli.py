@@ -34,6 +34,10 @@ def test_metrics_take_synonyms_conditions_and_a_role(run, warehouse):
     assert countries == {"USA", "NULL"}
 
 
+def test_fields_are_listed_with_their_synonyms(spark, run):
+    assert "metric total_matches (match count, number of matches)" in run("fields")
+
+
 def test_sql_sees_the_players_of_its_role(run, warehouse):
     statement = "SELECT count(DISTINCT country) = 1 FROM players_clean"
     assert "true" in run(f"sql {warehouse} '{statement}' --role USA_PLAYERS_VIEWERS")

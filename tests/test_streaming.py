@@ -17,7 +17,7 @@ from tests.samples import change, match
 from tramline.plans import runs, steps
 from tramline.plans.warehouse import Warehouse
 from tramline.quality.history import latest_measurement
-from tramline.queries.inputs import matches_in, players_in
+from tramline.queries.inputs import matches_in, players_in, story_index
 from tramline.queries.statements import statement
 from tramline.semantic.metrics import METRICS
 from tramline.semantic.query import Field, SemanticModel
@@ -26,7 +26,7 @@ from tramline.sources.readers import SchemaError, SourceFolder
 from tramline.streaming.deliveries import Feed
 from tramline.streaming.matches import merge_changes, refresh_matches
 from tramline.streaming.quality import monitor_quality
-from tramline.streaming.search import watch_searches
+from tramline.streaming.search import update_best_hits, watch_searches
 from tramline.streaming.statistics import LiveMetrics, PlayerRecords
 
 
@@ -140,6 +140,15 @@ def test_saved_searches_end_with_the_best_hit_of_all_deliveries(
     assert_same_rows(index.documents().select("row_id"), indexed)
 
 
+def test_a_newly_saved_search_also_sees_the_earlier_stories(spark, awkward_data, warehouse):
+    sources, hits = SourceFolder(spark, awkward_data), warehouse.table("hits")
+    index = story_index(sources, warehouse.root)
+    update_best_hits(index, hits, sources.search_requests.where("request_id < 5"))
+    update_best_hits(index, hits, sources.search_requests)
+    answers = stated_rows(awkward_data, "answer_search_requests")
+    assert_same_rows(hits.read(), [row[:3] for row in answers])
+
+
 def test_a_job_left_running_picks_up_later_files(warehouse, feed):
     running = replace(feed, keep_running=True, interval=timedelta(milliseconds=200))
     query = refresh_matches(warehouse, running)

@@ -119,3 +119,12 @@ def test_patches_do_not_pile_up(spark, table):
     assert_same_rows(reopened.changes_since(1), [(1, "16", False), (2, "17", False)])
     with pytest.raises(ValueError, match="with its key"):
         Table(spark, table.path).read()
+
+
+def test_rows_can_be_read_by_key(spark, table, capsys):
+    table.merge(frame(spark, CHANGES, [(2, None, True), (3, "c", False), (4, "d", False)]))
+    keys = frame(spark, "id bigint", [(1,), (2,), (4,), (4,)])
+    assert_same_rows(table.read(keys=keys), [(1, "a"), (4, "d")])
+    assert table.read(keys=keys.limit(0)).isEmpty()
+    table.read(keys=keys).explain("formatted")
+    assert "GreaterThanOrEqual(id,1), LessThanOrEqual(id,4)" in capsys.readouterr().out

@@ -14,9 +14,11 @@ from tramline.plans import runs, steps
 from tramline.plans.warehouse import Warehouse
 from tramline.queries.catalog import QUERIES
 from tramline.search.corpus import FILTERABLE
-from tramline.semantic.fields import NUMERIC_FACTS, PLAYER_FACTS
+from tramline.semantic.fields import DECLARED, FILTERS, NUMERIC_FACTS, PLAYER_FACTS
+from tramline.semantic.metrics import METRICS
 from tramline.semantic.query import Condition, Field
 from tramline.semantic.reports import format_percentages, top_groups
+from tramline.semantic.synonyms import SYNONYMS
 from tramline.session import get_session
 from tramline.sources import schemas
 from tramline.sources.readers import read_source
@@ -112,6 +114,16 @@ def _condition(text: str, comparison: str, value: str) -> Condition:
     return Condition(field, comparison, constant)
 
 
+def _fields(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the declared metrics, dimensions, facts and filters with their synonyms."""
+    meanings = FILTERS | {name: metric.aggregate for name, metric in METRICS.items()}
+    for kind, names in DECLARED.items():
+        for name in names:
+            print(f"{kind} {name} ({', '.join(SYNONYMS[name])})")
+            if kind in ("metric", "filter"):
+                print(f"    {meanings[name]}")
+
+
 def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Find the match summaries closest to a question."""
     where = {name: getattr(options, name) for name in FILTERABLE}
@@ -180,6 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--top", type=int, metavar="K", help="keep the groups highest in the first metric")
     option("--role")
 
+    command(_fields, on_warehouse=False)
+
     option = command(_search)
     option("question")
     option("--top", type=int, default=1, metavar="K")

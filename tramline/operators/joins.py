@@ -29,11 +29,19 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
-def with_keys(
-    rows: DataFrame, keys: DataFrame, on: Sequence[str], null_safe: bool = False
-) -> DataFrame:
+def with_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `keys`."""
-    return join_on(rows, keys.select(*on), on, "left_semi", null_safe)
+    return join_on(rows, keys.select(*on), on, "left_semi")
+
+
+def within_range(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows between the least and the greatest of `keys`.
+
+    Unlike a join, this filter reaches the Parquet reader. Ids grow with time and most changes
+    concern recent rows, so it usually skips most of a table.
+    """
+    least, greatest = keys.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(least, greatest))
 
 
 def without_keys(

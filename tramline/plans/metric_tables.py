@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tramline.functions.sql import any_of
 from tramline.model.percentages import with_percentages
 from tramline.operators.changes import DELETED, live_rows
-from tramline.operators.joins import lookup, with_keys
+from tramline.operators.joins import lookup
 from tramline.semantic.metrics import Metric, combiners, final_results, partial_results
 from tramline.sources.scratch import materialize
 from tramline.sources.tables import Properties, Table
@@ -57,7 +57,7 @@ class MetricTable:
         if changes is None:
             self.table.replace(self._partials(matches.read()), done)
             return
-        gone = with_keys(matches.read(matches.version_at(seen)), changes, matches.key)
+        gone = matches.read(matches.version_at(seen), keys=changes)
         corrections = self._partials(live_rows(changes)).unionByName(
             self._retracted(self._partials(gone)), allowMissingColumns=True
         )

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from tramline.model.cleaning import clean_matches, clean_players
 from tramline.narrative.summarizers import enrich_matches
 from tramline.operators.changes import DELETED, SEQUENCE, changes_between, live_rows, net_changes
-from tramline.operators.joins import with_keys
 from tramline.operators.sizing import use_all_cores
 from tramline.plans.warehouse import Warehouse
 from tramline.quality.conversions import match_failures, player_failures, require_none
@@ -74,11 +73,10 @@ def update_enriched(warehouse: Warehouse) -> None:
     elif clean.version.only_grew_since(state[_UPSTREAM]):
         enriched.append(enrich_matches(live_rows(changes), summarizer), done)
     else:
-        stored, wanted = enriched.read(), clean.read()
-        if changes is not None:
-            stored, wanted = with_keys(stored, changes, _KEY), live_rows(changes)
+        wanted = clean.read() if changes is None else live_rows(changes)
+        differing = changes_between(enriched.read(keys=changes), wanted, _KEY)
         # A deletion's values are all null, so it has no prompt and costs no model call.
-        enriched.merge(enrich_matches(changes_between(stored, wanted, _KEY), summarizer), done)
+        enriched.merge(enrich_matches(differing, summarizer), done)
 
 
 def update_search_index(warehouse: Warehouse) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tramline.operators.changes import DELETED, compare
-from tramline.operators.joins import with_keys, without_keys
+from tramline.operators.joins import without_keys
 from tramline.search.corpus import DOCUMENT_COLUMNS, FILTERABLE
 from tramline.search.embedders import HASHED_TOKENS, Embedder
 from tramline.search.vectors import nearest_documents
@@ -72,9 +72,7 @@ class SearchIndex:
                 corpus = corpus.unionByName(others.drop("embedding"))
             self.build(corpus, properties)
             return
-        stored = self.table.read()
-        if touched is not None:
-            stored = with_keys(stored, touched, _KEY)
+        stored = self.table.read(keys=touched)
         differing = compare(stored, corpus, _KEY, DOCUMENT_COLUMNS[1:]).where("row_state != 'kept'")
         same_text = F.expr("before.match_summary <=> after.match_summary")
         new_vector = self.embedder.embed(F.when(~same_text, F.col("after.match_summary")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tramline.operators.changes import DELETED, SEQUENCE, drop_superseded
-from tramline.operators.joins import without_keys
+from tramline.operators.joins import with_keys, within_range, without_keys
 from tramline.operators.ranking import first_per_group
 from tramline.operators.sizing import fits_broadcast
 from tramline.session import limit_generated_methods
@@ -91,10 +91,13 @@ class Table:
         """Whether the table was ever written."""
         return self.version.number > 0
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of the newest version, or of an earlier one."""
+    def read(self, version: Version | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of the newest version or of an earlier one; with `keys`, only those rows.
+
+        Passing keys is cheaper than joining to them afterwards, as it comes before the patches.
+        """
         version = version or self.version
-        rows = self._rows(version)
+        rows = self._rows(version, keys=keys)
         if version.merged_in:
             rows = rows.where(~F.col(DELETED))
         return rows.drop(*_BOOKKEEPING)
@@ -169,17 +172,21 @@ class Table:
         names = [name for name in self._folder.names() if name.startswith("rows-")]
         return [f"{self.path}/{name}" for name in names if name not in used]
 
-    def _rows(self, version: Version, after: int = 0) -> DataFrame:
+    def _rows(self, version: Version, after: int = 0, keys: DataFrame | None = None) -> DataFrame:
         """The current rows and deletion marks, skipping folders up to version `after`."""
         if not version.number:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         rows = self._scan(_written_after(version.parts, after), version.schema)
+        if keys is not None:
+            rows = with_keys(within_range(rows, keys, self.key[0]), keys, self.key)
         if not version.patches:
             return rows
         self._require_key()
+        patches = self._patches(version, after)
+        if keys is not None:
+            patches = with_keys(patches, keys, self.key)
         patched = self._scan(version.patches, version.schema)
-        unpatched = drop_superseded(rows, patched, self.key, _WRITTEN_IN)
-        return unpatched.unionByName(self._patches(version, after))
+        return drop_superseded(rows, patched, self.key, _WRITTEN_IN).unionByName(patches)
 
     def _patches(self, version: Version, after: int = 0) -> DataFrame:
         names = _written_after(version.patches, after)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tramline.operators.changes import live_rows
+from tramline.operators.changes import content_hash
+from tramline.operators.joins import within_range
 from tramline.operators.ranking import best_score_first, first_per_group
 from tramline.search.corpus import FILTERABLE, story_corpus
 from tramline.search.index import SearchIndex
@@ -24,7 +26,8 @@ def watch_searches(
 
     def handle(delivery: Delivery) -> None:
         if not delivery.is_in(index.table):
-            index.add(story_corpus(delivery.rows, matches), delivery.receipt)
+            described = within_range(matches, delivery.rows, "row_id")
+            index.add(story_corpus(delivery.rows, described), delivery.receipt)
         update_best_hits(index, best_hits, requests)
 
     stories = feed.read(best_hits.spark, schemas.STORIES).select("row_id", "story")
@@ -34,17 +37,21 @@ def watch_searches(
 def update_best_hits(index: SearchIndex, best_hits: Table, requests: DataFrame) -> None:
     """Store `row_id` and `score` of each request's best document, or nulls if it has none.
 
-    As long as the index has only grown, just its new documents challenge the stored hits.
+    While the index only grows and the requests stay the same, just the new documents challenge
+    the stored hits. Otherwise the whole index is searched again.
     """
-    version, seen = index.table.version, best_hits.version.properties.get("index_version", 0)
-    if seen == version.number:
+    digest = F.bit_xor(content_hash(["request_id", "question", *FILTERABLE])["low"])
+    version, state = index.table.version, best_hits.version.properties
+    done = {"index_version": version.number, "requests": requests.agg(digest).first()[0] or 0}
+    if done == state:
         return
-    if version.only_grew_since(seen):
-        documents, standing = live_rows(index.table.changes_since(seen)), best_hits.read()
+    seen = state["index_version"] if state.get("requests") == done["requests"] else 0
+    if seen and version.only_grew_since(seen):
+        documents, standing = index.table.changes_since(seen), best_hits.read()
     else:
         documents, standing = index.documents(), requests.select("request_id")
     vectors = documents.select("row_id", "embedding", *FILTERABLE)
     found = nearest_documents(index.embed_requests(requests), vectors, k=1)
-    rivals = found.select("request_id", "row_id", "score").unionByName(standing, True)
-    best = first_per_group(rivals, ["request_id"], [best_score_first(), "row_id"])
-    best_hits.replace(best, {"index_version": version.number})
+    challengers = found.select("request_id", "row_id", "score")
+    rivals = challengers.unionByName(standing, allowMissingColumns=True)
+    best_hits.replace(first_per_group(rivals, ["request_id"], [best_score_first(), "row_id"]), done)

@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tramline.model.appearances import PLAYING_ORDER, appearances
 from tramline.model.cleaning import clean_matches
-from tramline.operators.joins import with_keys
 from tramline.operators.ranking import top_per_group
 from tramline.plans.metric_tables import MetricTable
 from tramline.semantic.metrics import Metric
@@ -103,7 +102,7 @@ class PlayerRecords:
         if not self.table.exists():
             return records
         records = materialize(records)
-        both = records.unionByName(with_keys(self.table.read(), records, ["player_id"]))
+        both = records.unionByName(self.table.read(keys=records))
         latest = "sort_array(flatten(collect_list(latest)), false)"
         return both.groupBy("player_id").agg(
             F.expr("sum(wins) AS wins"),
