@@ -1,5 +1,7 @@
 """The ready-made queries against their SQL statements."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql, database
@@ -28,9 +30,30 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+def run_together(check, names):
+    """Each query's outcome as a future. A single small query would leave most cores idle."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+@pytest.fixture(scope="module", params=["small_data", "awkward_data"])
+def comparisons(spark, request):
+    folder = request.getfixturevalue(request.param)
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, folder), folder, statements.statement(name))
+
+    return run_together(compare, STATED)
+
+
+@pytest.fixture(scope="module")
+def results_without_data(spark, empty_data):
+    return run_together(lambda name: QUERIES[name](spark, empty_data).collect(), QUERIES)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_statement_says(spark, any_data, name):
-    assert_matches_sql(QUERIES[name](spark, any_data), any_data, statements.statement(name))
+def test_query_returns_what_its_statement_says(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_JOINS)
@@ -69,5 +92,5 @@ def test_open_ended_query_answers_every_awkward_row_once(spark, awkward_data, na
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_data, name):
-    assert len(QUERIES[name](spark, empty_data).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_query_copes_with_empty_tables(results_without_data, name):
+    assert len(results_without_data[name].result()) == ROWS_WITHOUT_DATA.get(name, 0)
