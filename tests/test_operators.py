@@ -1,4 +1,5 @@
 import random
+import threading
 from collections import Counter, defaultdict
 from itertools import accumulate, groupby
 
@@ -15,6 +16,7 @@ from tramline.operators.inference import apply_model
 from tramline.operators.joins import lookup
 from tramline.operators.neighbors import approximate_neighbors, exact_neighbors
 from tramline.operators.sequences import longest_runs, number_copies, running_totals
+from tramline.session import side_by_side
 
 
 def test_lookup_spreads_hot_and_null_keys(spark, no_broadcast, many_partitions):
@@ -126,3 +128,15 @@ def test_row_states_ignore_the_deletion_of_an_absent_key(spark):
     )
     states = row_states(before, changes, ["id"])
     assert_same_rows(states, [(1, "removed"), (2, "changed"), (4, "added")])
+
+
+def test_concurrent_jobs_inherit_local_properties_without_sharing_them(spark):
+    context, both_have_written = spark.sparkContext, threading.Barrier(2, timeout=60)
+
+    def job(name):
+        context.setLocalProperty("owner", f"{context.getLocalProperty('owner')} {name}")
+        both_have_written.wait()
+        return context.getLocalProperty("owner")
+
+    context.setLocalProperty("owner", "caller")
+    assert side_by_side(spark, lambda: job("a"), lambda: job("b")) == ["caller a", "caller b"]

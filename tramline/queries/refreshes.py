@@ -98,7 +98,7 @@ def refresh_all_tables(
 ) -> DataFrame:
     """After a full build, run the daily refresh and report how each table changed."""
     sources, warehouse = SourceFolder(spark, data_dir), warehouse_in(spark, output_dir)
-    if not warehouse.quality_results.exists():
+    if not warehouse.search_index.table.exists():
         runs.build_all(warehouse, sources.matches, sources.players)
     return runs.refresh_all(warehouse, sources.match_changes, sources.players_reload)
 

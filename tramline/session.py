@@ -1,9 +1,11 @@
-"""The Spark session settings that the jobs are tuned for."""
+"""The Spark session: the settings that the jobs are tuned for, and concurrent use of it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Cleaning dozens of columns makes Spark generate one very long method. HotSpot never compiles a
@@ -15,8 +17,6 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,3 +37,14 @@ def limit_generated_methods(spark: SparkSession) -> None:
     name, value = _METHOD_LIMIT
     if spark.conf.get(name, None) is None:
         spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent jobs at once, so that a small one does not leave the cluster idle.
+
+    Waits for all of them, then returns their results or raises the first one's error.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        # Each job gets its own copy of the caller's job group and other local properties.
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]
