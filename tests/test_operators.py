@@ -64,16 +64,16 @@ def test_number_copies_handles_empty_and_long_ranges(spark):
     assert_same_rows(result, [(4, 1, 1, 4), (1, 250_001, 250_001, 250_001)])
 
 
-@pytest.mark.parametrize("finish_below", [0, 10_000])
-def test_components_of_a_long_chain_a_star_and_loners(spark, finish_below):
-    edges = [(n, n + 1) for n in range(400)] + [(1000, 1001 + n) for n in range(300)]
+def test_components_of_a_long_chain_a_star_and_loners(spark, many_partitions, no_broadcast):
+    chain = random.Random(3).sample(range(401), 401)
+    edges = list(zip(chain, chain[1:])) + [(1300, 1000 + n) for n in range(300)]
     edges += [(-7, -7), (2000, 2001), (2001, 2000)]
-    table = frame(spark, "source bigint, target bigint", edges)
+    table = frame(spark, "source bigint, target bigint", edges).repartition(8)
     members = defaultdict(list)
-    for node, component in connected_components(table, finish_below).collect():
+    for node, component in sorted(connected_components(table).collect()):
         members[component].append(node)
     expected = [[-7], list(range(401)), list(range(1000, 1301)), [2000, 2001]]
-    assert sorted(map(sorted, members.values())) == expected
+    assert members == {nodes[0]: nodes for nodes in expected}
 
 
 def test_a_model_must_answer_every_text(spark):

@@ -184,7 +184,7 @@ def circuits(matches: DataFrame) -> DataFrame:
         "bigint(coalesce(winner_id, loser_id)) AS source",
         "bigint(coalesce(loser_id, winner_id)) AS target",
     )
-    members = materialize(connected_components(links))
+    members = connected_components(links)
     groups = members.groupBy("component").agg(
         F.expr("string(min(node)) AS circuit_id"), F.expr("count(*) AS circuit_size")
     )

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import copy
+import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramline.operators.joins import HotKeys, lookup
 from tramline.sources.scratch import materialize
 
-_EDGES_FOR_ONE_TASK = 200_000
+_LINKS_AT_ONCE = 1_000_000
 
 
 class Edges:
@@ -37,56 +40,69 @@ class Edges:
         return rows
 
 
-def connected_components(edges: DataFrame, finish_below: int = _EDGES_FOR_ONE_TASK) -> DataFrame:
-    """`node` and `component`, the id of some node of the component, for every end of an edge.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """`node` and `component`, the smallest node that it can reach, for every end of an edge.
 
-    Each pass lets every node join whichever of itself and its neighbours has the lowest hash,
-    and merges each group into one node. That shrinks any graph, even a long chain, by a constant
-    factor (Bögeholz et al., "In-database connected component analysis", 2020). Once no more than
-    `finish_below` edges remain, one task resolves them in place of many tiny passes.
+    In each pass a task replaces its share of the links by links to the smallest node that they
+    connect, and a join then moves every link on to its parent's parent. That about halves the
+    longest path, until each component is a star. A hub leaves a task with one link of its own,
+    and is salted in the join, so it never gathers its neighbours in one place.
     """
-    moves = []
-    edges = materialize(_undirected(edges, "source", "target"))
-    while not moves or edges.count() > finish_below:
-        moves.append(materialize(_lowest_neighbour(edges, seed=len(moves))))
-        between = Edges(edges).with_ends(moves[-1], "component").where("at_source != at_target")
-        edges = materialize(_undirected(between, "at_source", "at_target"))
-    labels = _resolve_in_one_task(edges)
-    for move in reversed(moves):
-        later = materialize(labels).selectExpr("node AS component", "component AS final")
-        labels = lookup(move, later, ["component"], ["node"]).selectExpr(
-            "node", "coalesce(final, component) AS component"
+    links = edges.selectExpr("bigint(source) AS node", "bigint(target) AS parent")
+    while True:
+        links = materialize(links.mapInArrow(_contract, "node bigint, parent bigint"))
+        nodes = materialize(_describe_nodes(links))
+        if nodes.where("has_two_parents OR is_inner").isEmpty():
+            return nodes.select("node", "component")
+        inner = nodes.where("is_inner").selectExpr("node AS parent", "component")
+        links = (
+            lookup(links, inner, ["parent"], ["node"])
+            .selectExpr("node", "coalesce(component, parent) AS parent")
+            .repartition("node")
+            .sortWithinPartitions("node")
         )
-    return labels
 
 
-def _undirected(rows: DataFrame, one: str, other: str) -> DataFrame:
-    ends = f"least({one}, {other}) AS source", f"greatest({one}, {other}) AS target"
-    return rows.selectExpr(*ends).distinct()
-
-
-def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    source_wins = f"xxhash64(source, {seed}) < xxhash64(target, {seed})"
-    offers = edges.selectExpr(
-        "explode(array(source, target)) AS node", f"if({source_wins}, source, target) AS offer"
+def smallest_reachable(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ends of a bounded block of edges, and the smallest end that each can reach."""
+    nodes, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
+    ends, parent = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(parent, above := parent[parent]):
+            parent = above
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return nodes, nodes[parent]
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        return pa.record_batch(list(smallest_reachable(*ends)), names=["node", "parent"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if sum(map(len, held)) >= _LINKS_AT_ONCE:
+            yield stars(held)
+            # One link overlaps, so that the parents of a node on the border still meet.
+            held = [held[-1][-1:]]
+        held.append(batch)
+    if held:
+        yield stars(held)
+
+
+def _describe_nodes(links: DataFrame) -> DataFrame:
+    ends = links.selectExpr(
+        "inline(array(struct(node, parent, false AS has_child),"
+        " struct(parent AS node, parent, parent < node AS has_child)))"
+    )
+    return ends.groupBy("node").agg(
+        F.expr("min(parent) AS component"),
+        F.expr("min(parent) < max(if(parent < node, parent, NULL)) AS has_two_parents"),
+        F.expr("any(has_child) AND min(parent) < node AS is_inner"),
     )
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64(offer, {seed})) component"))
-
-
-def _resolve_in_one_task(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while (above := parent.setdefault(node, node)) != node:
-                parent[node] = parent[above]
-                node = above
-            return node
 
-        for batch in batches:
-            for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
-                parent[root(source)] = root(target)
-        columns = {"node": list(parent), "component": [root(node) for node in parent]}
-        yield pa.record_batch({name: pa.array(ids, pa.int64()) for name, ids in columns.items()})
 
-    return edges.coalesce(1).mapInArrow(union_find, "node bigint, component bigint")
+# Tasks get this module's code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

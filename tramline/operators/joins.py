@@ -15,7 +15,6 @@ from tramline.operators.sizing import fits_broadcast, shuffle_partitions
 _SALT = "_salt"
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 5
-_MAX_HOT_KEYS = 1000
 
 
 def join_on(
@@ -66,9 +65,10 @@ class HotKeys:
         hashes = self._rows.select(F.xxhash64(*self._on).alias("key"))
         counts = hashes.sample(_SAMPLE_FRACTION, seed=0).rollup("key").count()
         ranked = counts.orderBy(F.desc("count"), F.asc_nulls_first("key"))
-        largest = dict(ranked.take(_MAX_HOT_KEYS + 1))
+        half_partitions = 2 * shuffle_partitions(self._rows)
+        largest = dict(ranked.take(half_partitions + 1))
         total = largest.pop(None, 0)
-        piece = max(_MIN_SAMPLED_ROWS, total / shuffle_partitions(self._rows) / 2)
+        piece = max(_MIN_SAMPLED_ROWS, total / half_partitions)
         return {key: math.ceil(count / piece) for key, count in largest.items() if count > piece}
 
 

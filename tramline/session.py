@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -39,6 +40,19 @@ def limit_generated_methods(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the session has its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent jobs at once, so that a small one does not leave the cluster idle.
 

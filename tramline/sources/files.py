@@ -18,6 +18,10 @@ class Folder:
     def _child(self, name: str):
         return self._path_of(self._root, name)
 
+    def uri(self) -> str:
+        """The folder's address with its file system, for readers other than Spark."""
+        return self._system.makeQualified(self._root).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry called `name`."""
         return self._system.exists(self._child(name))

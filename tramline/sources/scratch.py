@@ -8,6 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tramline.session import setting
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -37,3 +41,12 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     path = new_folder(spark, "step")
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """`materialize` the result of a large shuffle, and have Spark drop the shuffle's files at once.
+
+    They would otherwise fill the executors' disks until the plan happens to be garbage collected.
+    """
+    with setting(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
+        return materialize(rows)
