@@ -50,6 +50,7 @@ _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?\s*([a-z]+)""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?\s*([a-z]+)""",
 )
+_MAIN_CONTENT = r"(?is)<(article|main)\b.*?(?:</\1\s*>|\z)"
 # Comments, code, and the frame of a page, which is often in the language of its site instead.
 _NOT_CONTENT = (
     r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|[^<>]*>)"
@@ -58,12 +59,16 @@ _NOT_CONTENT = (
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """The input of `identify_languages` for `page_id`, `url` and `html`, any of them malformed."""
+    """The input of `identify_languages` for `page_id`, `url` and `html`, any of them malformed.
+
+    The text is that of the page's `article` and `main` elements, or of all of it if it has none.
+    """
+    marked = F.array_join(F.regexp_extract_all("html", F.lit(_MAIN_CONTENT), 0), " ")
     pages = one_per_id(pages.select("page_id", "url", "html"), "page_id", "html")
     declarations = (F.nullif(F.regexp_extract("html", one, 1), F.lit("")) for one in _DECLARATIONS)
-    return pages.select(
+    return pages.withColumn("marked", marked).select(
         F.col("page_id").alias("id"),
-        F.regexp_replace("html", _NOT_CONTENT, " ").alias("text"),
+        F.regexp_replace(F.expr("if(marked = '', html, marked)"), _NOT_CONTENT, " ").alias("text"),
         F.coalesce(*declarations).alias("declared"),
         F.regexp_extract(F.lower("url"), _HOST, 1).alias("host"),
     )
