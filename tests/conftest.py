@@ -1,13 +1,12 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from tests import samples
 from tests.models import Recorder
-from tramline.session import get_session
+from tramline.session import get_session, setting
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -27,19 +26,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -67,24 +72,24 @@ def encoder(tmp_path):
     return Recorder(tmp_path / "encoder")
 
 
-@contextmanager
-def _setting(spark, name, value):
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
+@pytest.fixture
+def plan_of(capsys):
+    def explained(rows, mode="formatted"):
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return explained
 
 
 @pytest.fixture
 def no_broadcast(spark):
     """Makes joins take the path that they take on tables too large to broadcast."""
-    with _setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
 
 
 @pytest.fixture
 def many_partitions(spark):
     """Keeps small shuffles in several partitions, so that groups straddle their borders."""
-    with _setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         yield

@@ -26,6 +26,7 @@ SCHEMAS = {
     "match_stories": schemas.STORIES,
     "story_changes": schemas.STORY_CHANGES,
     "chat_questions": schemas.CHAT_QUESTIONS,
+    "analyst_questions": schemas.ANALYST_QUESTIONS,
     "search_requests": schemas.SEARCH_REQUESTS,
     "metric_requests": schemas.METRIC_REQUESTS,
     "model_terms": schemas.MODEL_TERMS,
@@ -285,5 +286,6 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "chat_questions": with_repeats([question(number) for number in range(40)]),
         "search_requests": [search_request(number) for number in range(40)],
         "metric_requests": [metric_request(number) for number in range(60)],
+        "analyst_questions": with_repeats([question(number) for number in range(20)]),
         "model_terms": [dict(zip(schemas.MODEL_TERMS.names, term)) for term in terms],
     }

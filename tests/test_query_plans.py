@@ -4,19 +4,14 @@ import re
 
 import pytest
 
+from tests import samples
 from tramline.narrative.summarizers import enrich_matches
+from tramline.plans import runs
+from tramline.plans.warehouse import Warehouse
 from tramline.queries.catalog import QUERIES
 from tramline.queries.inputs import matches_in, players_in
 from tramline.semantic.query import Field, SemanticModel
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explained(rows):
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explained
+from tramline.sources.readers import SourceFolder
 
 
 def steps(plan, name):
@@ -59,3 +54,30 @@ def test_rankings_are_trimmed_before_the_shuffle_and_pair_nothing(spark, small_d
     plan = plan_of(QUERIES[name](spark, small_data))
     assert re.search(r"row_number\(\), 10, Partial", plan)
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_keyword_scores_are_trimmed_where_the_documents_lie(spark, small_data, plan_of):
+    plan = plan_of(QUERIES["keyword_search"](spark, small_data))
+    assert steps(plan, "Exchange") == 1 and steps(plan, "Generate") == 0
+
+
+def test_selective_requests_push_their_filters_into_the_fallback(spark, medium_data, plan_of):
+    plan = plan_of(QUERIES["approximate_vector_search"](spark, medium_data))
+    assert re.search(r"/by_filters/.*\nPushedFilters: .*Or\(.*tournament_name", plan)
+
+
+def test_a_refresh_leaves_the_stored_rows_in_place_and_unshuffled(
+    spark, medium_data, tmp_path, no_broadcast, plan_of
+):
+    sources, warehouse = SourceFolder(spark, medium_data), Warehouse(spark, str(tmp_path))
+    runs.build_all(warehouse, sources.matches, sources.players)
+    built = [table.version.parts for table in warehouse.derived_tables]
+    row_id = warehouse.search_index.documents().first().row_id
+    runs.refresh_all(warehouse, samples.changes(spark, samples.change(1, row_id, "delete")))
+    reopened = Warehouse(spark, warehouse.root)
+    assert [table.version.parts for table in reopened.derived_tables] == built
+    for table in (reopened.matches_clean, reopened.matches_enriched, reopened.search_index.table):
+        plan = plan_of(table.read())
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", re.sub(r"#\d+L?", "", plan))
+        assert shuffled == ["row_id, _version"] and "Bucketed: true" in plan
+        assert steps(plan, "Sort") == 0 and table.read().where(f"row_id = {row_id}").isEmpty()

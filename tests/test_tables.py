@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.samples import frame
+from tramline.sources import tables
 from tramline.sources.files import Folder
-from tramline.sources.tables import MAX_PATCHES, Table
+from tramline.sources.tables import MAX_FOLDERS, Table
 
 ROWS = "id bigint, value string"
 CHANGES = f"{ROWS}, _deleted boolean"
@@ -112,19 +113,48 @@ def test_a_row_that_arrives_after_its_own_changes_is_left_out(spark, table):
 
 
 def test_patches_do_not_pile_up(spark, table):
-    for number in range(MAX_PATCHES + 2):
-        table.merge(frame(spark, ROWS, [(1 + number % 2, str(number))]))
+    for number in range(MAX_FOLDERS + 2):
+        table.merge(frame(spark, ROWS, [([None, 2][number % 2], str(number))]))
     reopened = Table(spark, table.path, ["id"])
-    assert len(reopened.version.patches) == 2
-    assert_same_rows(reopened.changes_since(1), [(1, "16", False), (2, "17", False)])
+    assert len(reopened.version.patches) <= MAX_FOLDERS
+    assert_same_rows(reopened.changes_since(1), [(None, "8", False), (2, "9", False)])
+    assert_same_rows(reopened.read(), [(None, "8"), (1, "a"), (2, "9")])
     with pytest.raises(ValueError, match="with its key"):
         Table(spark, table.path).read()
 
 
-def test_rows_can_be_read_by_key(spark, table, capsys):
+def test_appends_do_not_pile_up(spark, table):
+    for number in range(10, 60):
+        table.append(frame(spark, ROWS, [(number, "new")]))
+        assert len(table.version.parts) <= MAX_FOLDERS
+        if number == 29:
+            seen = table.version.number
+    assert table.read().count() == 53 and table.version.only_grew_since(seen)
+    assert_same_rows(table.changes_since(seen).select("id"), [(n,) for n in range(30, 60)])
+
+
+def test_a_table_is_compacted_by_its_patched_share_alone(spark, tmp_path, no_broadcast, monkeypatch):
+    def rows(count):
+        return spark.range(0, count, 1, 1).selectExpr("id", f"md5(string(id * {count})) AS value")
+
+    monkeypatch.setattr(tables, "_NEGLIGIBLE_BYTES", 0)
+    table = Table(spark, str(tmp_path / "a table"), ["id"])
+    table.replace(rows(20_000))
+    table.append(rows(21_000).where("id >= 20000"))
+    table.merge(rows(2000))
+    assert len(table.version.patches) == 1 and table.version.parts[0].written_in == 1
+    assert all(part.buckets for part in table.version.parts)
+    table.merge(rows(8000))
+    assert not table.version.patches
+    assert Table(spark, table.path, ["id"]).read().count() == 21_000
+
+
+def test_rows_can_be_read_by_key(spark, table, plan_of):
     table.merge(frame(spark, CHANGES, [(2, None, True), (3, "c", False), (4, "d", False)]))
     keys = frame(spark, "id bigint", [(1,), (2,), (4,), (4,)])
     assert_same_rows(table.read(keys=keys), [(1, "a"), (4, "d")])
     assert table.read(keys=keys.limit(0)).isEmpty()
-    table.read(keys=keys).explain("formatted")
-    assert "GreaterThanOrEqual(id,1), LessThanOrEqual(id,4)" in capsys.readouterr().out
+    assert "In(id, [1,2,4])" in plan_of(table.read(keys=keys))
+    many = table.read(keys=spark.range(3, 900))
+    assert_same_rows(many, [(3, "c"), (4, "d")])
+    assert "GreaterThanOrEqual(id,3), LessThanOrEqual(id,899)" in plan_of(many)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramline.functions.sql import all_of, first_label
-from tramline.operators.joins import with_keys, without_keys
+from tramline.operators.joins import without_keys
 from tramline.operators.ranking import first_per_group
 
 DELETED = "_deleted"
@@ -36,21 +36,25 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
     return without_keys(rows, changes, key).unionByName(live_rows(changes))
 
 
-def drop_superseded(rows: DataFrame, others: DataFrame, key: Sequence[str], by: str) -> DataFrame:
-    """The rows for whose key none of `others` has an equal or higher value in the column `by`."""
-    same_key = [f"own.`{name}` <=> other.`{name}`" for name in key]
+def drop_superseded(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], by: str, null_safe: bool = True
+) -> DataFrame:
+    """The rows for whose key none of `others` has an equal or higher value in the column `by`.
+
+    Only a join that need not match null keys can make use of buckets.
+    """
+    same_key = [f"own.`{name}` {'<=>' if null_safe else '='} other.`{name}`" for name in key]
     superseded = F.expr(all_of([*same_key, f"other.{by} >= own.{by}"]))
     return rows.alias("own").join(others.alias("other"), superseded, "left_anti")
 
 
 def row_states(before: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that changes affect, each with `row_state` "added", "changed" or "removed"."""
-    existing = with_keys(before, changes, key).selectExpr(*key, "true AS existed")
+    """The changes that affect `before`, each with `row_state` "added", "changed" or "removed"."""
     state = first_label({DELETED: "removed", "existed": "changed", "true": "added"})
     return (
-        changes.join(existing, list(key), "left")
+        changes.join(before.selectExpr(*key, "true AS existed"), list(key), "left")
         .where(f"existed OR NOT {DELETED}")
-        .selectExpr(*key, f"{state} AS row_state")
+        .selectExpr(f"* EXCEPT (existed, {DELETED})", f"{state} AS row_state")
     )
 
 
@@ -68,6 +72,9 @@ def compare(
         return rows.selectExpr(*key, f"struct({others}) AS {name}")
 
     def compared(name: str) -> str:
+        # Dozens of named fields would make the optimizer's inferred constraints multiply.
+        if before.columns == after.columns == [*key, *columns]:
+            return name
         return f"struct({', '.join(f'{name}.`{column}`' for column in columns)})"
 
     pairs = packed(before, "before").join(packed(after, "after"), list(key), "full")
@@ -82,7 +89,7 @@ def compare(
 def changes_between(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The fewest changes that turn `before` into `after`, going by the columns of `after`."""
     columns = [name for name in after.columns if name not in key]
-    pairs = compare(before.select(*key, *columns), after, key, columns)
+    pairs = compare(before.select(*key, *columns), after.select(*key, *columns), key, columns)
     return pairs.where("row_state != 'kept'").selectExpr(
         *key, "after.*", f"after IS NULL AS {DELETED}"
     )

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramline.functions.sql import all_of
@@ -15,6 +15,7 @@ from tramline.operators.sizing import fits_broadcast, shuffle_partitions
 _SALT = "_salt"
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 5
+_MAX_LISTED_KEYS = 200
 
 
 def join_on(
@@ -33,14 +34,21 @@ def with_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     return join_on(rows, keys.select(*on), on, "left_semi")
 
 
-def within_range(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """The rows between the least and the greatest of `keys`.
+def among(keys: DataFrame, column: str) -> Column:
+    """A condition that holds for all values of `column` in `keys`, and maybe for others.
 
-    Unlike a join, this filter reaches the Parquet reader. Ids grow with time and most changes
-    concern recent rows, so it usually skips most of a table.
+    Unlike a join, it reaches the Parquet reader. A few values are listed, which skips whole
+    buckets and pages. For many it is their range, since most changes concern recent ids.
     """
-    least, greatest = keys.agg(F.min(column), F.max(column)).first()
-    return rows.where(F.col(column).between(least, greatest))
+    values = [row[0] for row in keys.select(column).take(_MAX_LISTED_KEYS + 1)]
+    if len(values) <= _MAX_LISTED_KEYS:
+        return F.col(column).isin(values)
+    return F.col(column).between(*keys.agg(F.min(column), F.max(column)).first())
+
+
+def as_hash_table(rows: DataFrame) -> DataFrame:
+    """Have a join look the other side up in `rows`, so that the other side is not sorted."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("shuffle_hash")
 
 
 def without_keys(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-_BYTES_WORTH_A_TASK = 128 * 1024
+BYTES_WORTH_A_TASK = 128 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -34,7 +34,7 @@ def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    tasks = min(cores, size // BYTES_WORTH_A_TASK)
     is_small = size < cores * _settings(rows).filesOpenCostInBytes()
     if is_small and tasks > max(1, len(rows.inputFiles())):
         return rows.repartition(tasks, *key)

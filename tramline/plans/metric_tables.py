@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramline.functions.sql import any_of
+from tramline.model.cleaning import MATCH_COLUMNS
 from tramline.model.percentages import with_percentages
 from tramline.operators.changes import DELETED, live_rows
 from tramline.operators.joins import lookup
@@ -17,6 +20,9 @@ from tramline.sources.tables import Properties, Table
 
 _UPSTREAM = "upstream_version"
 _ROWS = Metric("rows", "count", "1")
+# The dates between which a group has ever had matches, so that it can be found again cheaply.
+_SPAN = Metric("first_date", "min", "match_date"), Metric("last_date", "max", "match_date")
+_MAX_LISTED_GROUPS = 100
 _IS_EMPTY = f"({_ROWS.from_parts} = 0)"
 
 
@@ -29,7 +35,7 @@ class MetricTable:
         self.table = Table(spark, path, list(by))
         self.metrics = list(metrics)
         self.by = dict(by)
-        self._stored = [_ROWS, *metrics]
+        self._stored = [_ROWS, *_SPAN, *metrics]
 
     def read(self) -> DataFrame:
         """The current value of each metric per group."""
@@ -72,10 +78,23 @@ class MetricTable:
         sound, stale = groups.where("NOT stale").drop("stale", *lost), groups.where("stale")
         if stale.isEmpty():
             return sound
-        by, rows = list(self.by), self._grouped(matches.read())
+        by, rows = list(self.by), self._grouped(matches.read().where(self._covering(stale)))
         affected = lookup(rows, stale.select(by), by, matches.key, "left_semi", null_safe=True)
         return sound.unionByName(partial_results(affected, self._stored, by))
 
+    def _covering(self, groups: DataFrame) -> Column:
+        """A condition for the Parquet reader that lets at least the matches of `groups` through."""
+        listed = groups.take(_MAX_LISTED_GROUPS + 1)
+        if len(listed) > _MAX_LISTED_GROUPS:
+            return F.lit(True)
+        day, tests = F.col("match_date"), []
+        for group in listed:
+            test = day.isNull() | day.between(*(group[end.from_parts] for end in _SPAN))
+            for name in set(self.by) & set(MATCH_COLUMNS):
+                test &= F.expr(self.by[name]).eqNullSafe(group[name])
+            tests.append(test)
+        return reduce(or_, tests)
+
     @property
     def _extremes(self) -> dict[str, str]:
         parts = (item for metric in self.metrics for item in metric.parts.items())
@@ -90,10 +109,10 @@ class MetricTable:
 
     def _retracted(self, partials: DataFrame) -> DataFrame:
         """Negate sums and counts, and set extremes aside in columns named `lost_*`."""
-        additive = partials.drop(*self.by, *self._extremes).columns
+        additive = partials.drop(*self.by, *self._extremes, *(end.from_parts for end in _SPAN))
         return partials.selectExpr(
             *self.by,
-            *(f"-{name} AS {name}" for name in additive),
+            *(f"-{name} AS {name}" for name in additive.columns),
             *(f"{name} AS lost_{name}" for name in self._extremes),
         )
 

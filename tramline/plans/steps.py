@@ -17,7 +17,9 @@ from tramline.quality.conversions import match_failures, player_failures, requir
 from tramline.quality.history import latest_measurement, record_measurement
 from tramline.quality.measure import quality_report
 from tramline.search.corpus import summary_corpus
-from tramline.sources.tables import Properties
+from tramline.search.index import SearchIndex
+from tramline.sources.scratch import materialize
+from tramline.sources.tables import Properties, Table
 
 _UPSTREAM = "upstream_version"
 _KEY = ["row_id"]
@@ -47,12 +49,12 @@ def merge_match_changes(warehouse: Warehouse, feed: DataFrame) -> None:
     warehouse.matches_clean.merge(clean_matches(changes, keep=[*_KEY, DELETED, SEQUENCE]))
 
 
-def load_players(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Make `players_clean` equal to a full load of the register, writing only what differs."""
+def load_players(warehouse: Warehouse, raw: DataFrame, replace: bool = False) -> None:
+    """Make `players_clean` equal to a full load, writing only what differs unless `replace`."""
     if warehouse.strict:
         require_none(player_failures(raw))
     table, players = warehouse.players_clean, clean_players(raw)
-    if table.exists():
+    if table.exists() and not replace:
         table.merge(changes_between(table.read(), players, table.key))
     else:
         table.replace(players)
@@ -69,26 +71,33 @@ def update_enriched(warehouse: Warehouse) -> None:
     reusable = state.get("summarizer") == summarizer.name
     changes = clean.changes_since(state[_UPSTREAM]) if reusable else None
     if not reusable:
-        enriched.replace(enrich_matches(clean.read(), summarizer), done)
+        enriched.replace(enrich_matches(clean.read(), summarizer), done, like=clean)
     elif clean.version.only_grew_since(state[_UPSTREAM]):
         enriched.append(enrich_matches(live_rows(changes), summarizer), done)
     else:
         wanted = clean.read() if changes is None else live_rows(changes)
-        differing = changes_between(enriched.read(keys=changes), wanted, _KEY)
+        differing = materialize(changes_between(enriched.read(keys=changes), wanted, _KEY))
         # A deletion's values are all null, so it has no prompt and costs no model call.
         enriched.merge(enrich_matches(differing, summarizer), done)
 
 
 def update_search_index(warehouse: Warehouse) -> None:
-    """Bring the search index in line with the summaries in `matches_enriched`."""
+    """Bring the search index, and its cells if it has any, in line with `matches_enriched`."""
     warehouse.protect_stored_models()
-    enriched, index = warehouse.matches_enriched, warehouse.search_index
+    _update_documents(warehouse.search_index, warehouse.matches_enriched)
+    if warehouse.search_index.cells.centres.exists():
+        warehouse.search_index.update_cells()
+
+
+def _update_documents(index: SearchIndex, enriched: Table) -> None:
     seen = index.table.version.properties.get(_UPSTREAM) if index.has_own_vectors() else None
     done = {_UPSTREAM: enriched.version.number}
     if seen == enriched.version.number:
         return
     changes = enriched.changes_since(seen) if seen else None
-    if changes is None:
+    if not index.has_own_vectors():
+        index.build(summary_corpus(enriched.read()), done, like=enriched)
+    elif changes is None:
         index.update(summary_corpus(enriched.read()), properties=done)
     elif enriched.version.only_grew_since(seen):
         index.add(summary_corpus(changes), done)
@@ -104,12 +113,14 @@ def update_existing(warehouse: Warehouse) -> None:
             update_search_index(warehouse)
 
 
-def record_quality(warehouse: Warehouse, restart: bool = False) -> DataFrame:
+def record_quality(
+    warehouse: Warehouse, restart: bool = False, properties: Properties | None = None
+) -> DataFrame:
     """Measure the clean tables, add the results to `quality_results` and return the new ones.
 
     With `restart`, as after a full build, the history begins anew.
     """
     tables = warehouse.matches_clean, warehouse.players_clean
     report = quality_report({table.name: table.read() for table in tables})
-    record_measurement(warehouse.quality_results, report, restart)
+    record_measurement(warehouse.quality_results, report, restart, properties)
     return latest_measurement(warehouse.quality_results)

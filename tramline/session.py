@@ -5,19 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Cleaning dozens of columns makes Spark generate one very long method. HotSpot never compiles a
-# method above 8,000 bytes and optimizes poorly well before that, which costs up to five times the
-# time. Above this size Spark uses many short methods instead. Results are the same either way.
-_METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "4500")
-
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Cleaning dozens of columns makes Spark generate one very long method. HotSpot never compiles
+    # one above 8,000 bytes and optimizes poorly well before that, which costs up to five times the
+    # time. Above this size Spark uses many short methods instead, with the same results.
+    "spark.sql.codegen.hugeMethodLimit": "4500",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,13 +33,6 @@ def get_session(
     return builder.getOrCreate()
 
 
-def limit_generated_methods(spark: SparkSession) -> None:
-    """Keep generated code small enough to be compiled, unless the session sets its own limit."""
-    name, value = _METHOD_LIMIT
-    if spark.conf.get(name, None) is None:
-        spark.conf.set(name, value)
-
-
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a setting a value for the length of a block, unless the session has its own."""
@@ -60,5 +53,6 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """
     with ThreadPoolExecutor(len(jobs)) as pool:
         # Each job gets its own copy of the caller's job group and other local properties.
-        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = map(inheritable_thread_target(spark), jobs)
+        started = [pool.submit(copy_context().run, target) for target in targets]
     return [job.result() for job in started]

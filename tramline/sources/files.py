@@ -22,6 +22,10 @@ class Folder:
         """The folder's address with its file system, for readers other than Spark."""
         return self._system.makeQualified(self._root).toUri().toASCIIString()
 
+    def path_of(self, name: str) -> str:
+        """The full path of an entry, which means the same whatever the working folder is."""
+        return self._system.makeQualified(self._child(name)).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry called `name`."""
         return self._system.exists(self._child(name))
@@ -54,3 +58,7 @@ class Folder:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._child(name)):
             raise FileExistsError(f"{self._child(name).toString()} was written by another job")
+
+    def remove(self, name: str) -> None:
+        """Delete an entry with all that it holds."""
+        self._system.delete(self._child(name), True)

@@ -17,7 +17,6 @@ from pyspark.sql.types import (
 )
 
 from tramline.functions.conversions import compact_date
-from tramline.session import limit_generated_methods
 from tramline.sources import schemas
 
 _FORMAT_OPTIONS = {"csv": {"header": "true", "escape": '"'}}
@@ -33,7 +32,6 @@ def conform(rows: DataFrame, schema: StructType, source: str = "the source") ->
     Names match in any case, since feeds spell them differently (`w_1stIn`). Undeclared columns
     are dropped. A missing column is an error rather than a column of nulls.
     """
-    limit_generated_methods(rows.sparkSession)
     found = {field.name.lower(): field for field in rows.schema}
     missing = [name for name in schema.names if name not in found]
     if missing:
@@ -79,7 +77,6 @@ def read_arrivals(
 
     A stream would read a missing column as nulls, so a file that is already there is checked.
     """
-    limit_generated_methods(spark)
     try:
         read_source(spark, folder, schema)
     except AnalysisException as error:
@@ -106,6 +103,7 @@ class SourceFolder:
     stories = _source("match_stories", schemas.STORIES)
     story_changes = _source("story_changes", schemas.STORY_CHANGES)
     chat_questions = _source("chat_questions", schemas.CHAT_QUESTIONS)
+    analyst_questions = _source("analyst_questions", schemas.ANALYST_QUESTIONS)
     search_requests = _source("search_requests", schemas.SEARCH_REQUESTS)
     metric_requests = _source("metric_requests", schemas.METRIC_REQUESTS)
     model_terms = _source("model_terms", schemas.MODEL_TERMS)

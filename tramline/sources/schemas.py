@@ -80,6 +80,7 @@ STORY_CHANGES = _schema(
     change_id=_LONG, row_id=_LONG, change_kind=_TEXT, story=_TEXT, loaded_at=_TIME
 )
 CHAT_QUESTIONS = _schema(question_id=_LONG, asked_at=_TIME, question=_TEXT, tool=_TEXT)
+ANALYST_QUESTIONS = _schema(question_id=_LONG, asked_at=_TIME, question=_TEXT)
 SEARCH_REQUESTS = _schema(
     request_id=_LONG,
     question=_TEXT,

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tramline.session import setting
+from tramline.sources.files import Folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MADE_IN_BLOCK: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,10 +44,17 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
+    _MADE_IN_BLOCK.get([]).append(path)
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def read_together(steps: Sequence[DataFrame]) -> DataFrame:
+    """The union of one or more like results of `materialize`, as a single scan."""
+    folders = {unquote(name.rsplit("/", 1)[0]) for step in steps for name in step.inputFiles()}
+    return steps[0].sparkSession.read.schema(steps[0].schema).parquet(*folders)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """`materialize` the result of a large shuffle, and have Spark drop the shuffle's files at once.
 
@@ -50,3 +62,18 @@ def settle(rows: DataFrame) -> DataFrame:
     """
     with setting(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
         return materialize(rows)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
+    """Delete what `materialize` makes inside a block when it ends, but maybe for its last result."""
+    made: list[str] = []
+    token = _MADE_IN_BLOCK.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_BLOCK.reset(token)
+        if keep_last and made:
+            _MADE_IN_BLOCK.get([]).append(made.pop())
+        for parent, name in (path.rsplit("/", 1) for path in made):
+            Folder(spark, parent).remove(name)

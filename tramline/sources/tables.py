@@ -2,48 +2,73 @@
 
 A write puts its rows in a new subfolder and then publishes a numbered JSON file listing the
 subfolders that make up the table. Nothing is overwritten or deleted, so a job that stops midway
-leaves the earlier version readable, and a running query keeps the version it opened. A merge
-writes only the changed rows, as a patch that `read` lays over the rest with an anti join.
+leaves the earlier version readable, and a running query keeps the version it opened.
+
+A merge writes only the changed rows, as a patch that `read` lays over the rest with an anti join.
+The rest lies in hash buckets of the key, so that join moves the patched keys and never the table.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tramline.operators.changes import DELETED, SEQUENCE, drop_superseded
-from tramline.operators.joins import with_keys, within_range, without_keys
+from tramline.functions.sql import any_of
+from tramline.operators.changes import (
+    DELETED,
+    SEQUENCE,
+    changes_between,
+    drop_superseded,
+    row_states,
+)
+from tramline.operators.joins import among, as_hash_table, with_keys, without_keys
 from tramline.operators.ranking import first_per_group
-from tramline.operators.sizing import fits_broadcast
-from tramline.session import limit_generated_methods
+from tramline.operators.sizing import estimated_bytes, shuffle_partitions
+from tramline.sources.buckets import bucket_count, read_buckets, write_buckets
 from tramline.sources.files import Folder
 
 Properties = Mapping[str, object]
 
-MAX_PATCHES = 16
+# The most parts, and the most patches, that a read has to open.
+MAX_FOLDERS = 8
+# Patches are worked into the table once they reach this share of its size.
+PATCHED_SHARE = 0.3
+_NEGLIGIBLE_BYTES = 64 << 20
 _WRITTEN_IN = "_version"
 _BOOKKEEPING = (DELETED, SEQUENCE, _WRITTEN_IN)
 
 
+@dataclass(frozen=True)
+class Part:
+    """A subfolder. None of its rows is newer than the version `written_in`."""
+
+    name: str
+    written_in: int
+    size: int
+    buckets: int = 0
+    has_null_key: bool = False
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table.
 
-    `parts` and `patches` map subfolders to the version that wrote them. `replaced_in` and
-    `merged_in` are the numbers of the last replacement and of the last merge after it.
+    `replaced_in` and `merged_in` are the numbers of the last replacement and of the last merge
+    after it.
     """
 
     number: int = 0
     replaced_in: int = 0
     merged_in: int = 0
-    parts: dict[str, int] = field(default_factory=dict)
-    patches: dict[str, int] = field(default_factory=dict)
+    parts: tuple[Part, ...] = ()
+    patches: tuple[Part, ...] = ()
     properties: dict[str, object] = field(default_factory=dict)
     schema: dict | None = None
 
@@ -55,18 +80,29 @@ class Version:
 class Table:
     """A table in the folder `path`, with one writer at a time. Merges need a unique `key`.
 
+    Rows are sorted by `order` within their buckets, by default by the key. A `clustered` table is
+    sorted by it as a whole instead, which suits one that is only read under a filter on `order`.
+
     Each write takes `properties`, which are published in the same step as its rows. Jobs record
     there what they have consumed, which is what makes their reruns safe.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
-        limit_generated_methods(spark)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        order: Sequence[str] = (),
+        clustered: bool = False,
+    ) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.name = self.path.rsplit("/", 1)[-1]
         self.key = list(key)
+        self._order, self._clustered = list(order or key), clustered
         self._folder = Folder(spark, self.path)
         self._known = Version()
+        self._opened: dict[str, DataFrame] = {}
 
     @property
     def version(self) -> Version:
@@ -85,7 +121,9 @@ class Table:
         """The published version with that number."""
         if number == self._known.number:
             return self._known
-        return Version(**json.loads(self._folder.read_text(_version_file(number))))
+        stored = json.loads(self._folder.read_text(_version_file(number)))
+        folders = {kind: tuple(Part(**one) for one in stored[kind]) for kind in ("parts", "patches")}
+        return Version(**stored | folders)
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -94,7 +132,7 @@ class Table:
     def read(self, version: Version | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The rows of the newest version or of an earlier one; with `keys`, only those rows.
 
-        Passing keys is cheaper than joining to them afterwards, as it comes before the patches.
+        Passing keys is cheaper than joining to them afterwards, as they meet the buckets.
         """
         version = version or self.version
         rows = self._rows(version, keys=keys)
@@ -113,10 +151,32 @@ class Table:
         rows = self._rows(version, after=number).where(F.col(_WRITTEN_IN) > number)
         return rows.drop(SEQUENCE, _WRITTEN_IN)
 
-    def replace(self, rows: DataFrame, properties: Properties | None = None) -> None:
-        """Create the table, or replace all its rows."""
+    def states_since(self, number: int) -> DataFrame:
+        """The rows "added", "changed" or "removed" after version `number`, with that `row_state`."""
+        if not number:
+            return self.read().withColumn("row_state", F.lit("added"))
+        changes = self.changes_since(number)
+        earlier = self.read(self.version_at(number), keys=changes)
+        if changes is None:
+            alike = [name for name, kind in self.read().dtypes if (name, kind) in earlier.dtypes]
+            changes = changes_between(earlier, self.read().select(alike), self.key)
+        return row_states(earlier, changes, self.key)
+
+    def unchanged_since(self, number: int) -> DataFrame:
+        """The current rows that version `number` already had."""
+        rows = self._rows(self.version).where(f"{_WRITTEN_IN} <= {number} AND NOT {DELETED}")
+        return rows.drop(*_BOOKKEEPING)
+
+    def replace(
+        self, rows: DataFrame, properties: Properties | None = None, like: Table | None = None
+    ) -> None:
+        """Create the table, or replace all its rows.
+
+        Rows that come from the table `like` keep its buckets, which saves their shuffle.
+        """
         old = self.version
-        self._create(rows, old, properties, replaced_in=old.number + 1, merged_in=0)
+        buckets = like.version.parts[0].buckets if like else 0
+        self._create(rows, old, properties, buckets, replaced_in=old.number + 1, merged_in=0)
 
     def append(self, rows: DataFrame, properties: Properties | None = None) -> None:
         """Add rows whose keys the table does not hold, creating it if need be.
@@ -129,8 +189,8 @@ class Table:
             return
         if old.merged_in:
             rows = without_keys(rows, self._sequenced(old), self.key, null_safe=True)
-        part = self._write_unless_empty(rows, old)
-        self._publish(old, properties, parts=old.parts | part)
+        self._publish(old, properties, parts=old.parts + self._write_unless_empty(rows, old))
+        self._tidy()
 
     def merge(self, changes: DataFrame, properties: Properties | None = None) -> None:
         """Insert or overwrite one row per key, or delete it where `_deleted` is true.
@@ -145,30 +205,31 @@ class Table:
         if not old.number:
             self._create(changes, old, properties, merged_in=1)
         elif patch := self._write_unless_empty(changes, old):
-            self._publish(old, properties, merged_in=old.number + 1, patches=old.patches | patch)
+            self._publish(old, properties, merged_in=old.number + 1, patches=old.patches + patch)
         else:
             self._publish(old, properties)
-        if len(self.version.patches) > MAX_PATCHES:
-            self._fold_patches()
+        self._tidy()
+
+    def record(self, properties: Properties) -> None:
+        """Publish properties without changing any row."""
+        self._publish(self.version, properties)
 
     def needs_compaction(self) -> bool:
-        """Whether the patched keys are too many to broadcast, so that every read must shuffle."""
+        """Whether patches make up so much of the table that rewriting it pays."""
         version = self.version
-        if not version.patches:
-            return False
-        return not fits_broadcast(self._scan(version.patches, version.schema).select(self.key))
+        return _size(version.patches) > max(PATCHED_SHARE * _size(version.parts), _NEGLIGIBLE_BYTES)
 
     def compact(self) -> None:
         """Rewrite the table as one part. Its rows and its pending changes stay the same."""
         old = self.version
-        if len(old.parts | old.patches) > 1:
-            part, _ = self._write(self._rows(old), old)
-            self._publish(old, None, parts=part, patches={})
+        if len(folders := old.parts + old.patches) > 1:
+            part, _ = self._write(self._rows(old), old, bucket_count(self.spark, _size(folders)))
+            self._publish(old, None, parts=(part,), patches=())
 
     def unused_folders(self) -> list[str]:
         """Subfolders that the newest version does not need, for the owner's retention policy."""
         version = self.version
-        used = version.parts | version.patches
+        used = {part.name for part in version.parts + version.patches}
         names = [name for name in self._folder.names() if name.startswith("rows-")]
         return [f"{self.path}/{name}" for name in names if name not in used]
 
@@ -176,48 +237,83 @@ class Table:
         """The current rows and deletion marks, skipping folders up to version `after`."""
         if not version.number:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        rows = self._scan(_written_after(version.parts, after), version.schema)
-        if keys is not None:
-            rows = with_keys(within_range(rows, keys, self.key[0]), keys, self.key)
-        if not version.patches:
-            return rows
-        self._require_key()
-        patches = self._patches(version, after)
+        parts = _written_after(version.parts, after)
+        # A part much smaller than the patches has too few buckets to take their keys.
+        least = _size(version.patches) / 2
+        large = [part for part in parts if self.key and part.buckets and part.size >= least]
+        scans = [self._scan_buckets(part, version.schema) for part in large]
+        if len(parts) > len(large) or not parts:
+            scans.append(self._scan([part for part in parts if part not in large], version.schema))
+        newer = _written_after(version.patches, after)
+        patches = [self._latest(newer, version.schema)] if newer else []
         if keys is not None:
-            patches = with_keys(patches, keys, self.key)
-        patched = self._scan(version.patches, version.schema)
-        return drop_superseded(rows, patched, self.key, _WRITTEN_IN).unionByName(patches)
-
-    def _patches(self, version: Version, after: int = 0) -> DataFrame:
-        names = _written_after(version.patches, after)
-        rows = self._scan(names, version.schema)
-        return first_per_group(rows, self.key, [F.desc(_WRITTEN_IN)]) if len(names) > 1 else rows
+            is_near, wanted = among(keys, self.key[0]), as_hash_table(keys.select(self.key))
+            scans, patches = (
+                [with_keys(rows.where(is_near), wanted, self.key) for rows in group]
+                for group in (scans, patches)
+            )
+        if version.patches:
+            self._require_key()
+            patched = self._scan(version.patches, version.schema).select(*self.key, _WRITTEN_IN)
+            patched, nulls = as_hash_table(patched), any(p.has_null_key for p in version.patches)
+            scans = [drop_superseded(rows, patched, self.key, _WRITTEN_IN, nulls) for rows in scans]
+            scans += patches
+        return reduce(DataFrame.unionByName, scans)
+
+    def _latest(self, patches: Sequence[Part], schema: dict) -> DataFrame:
+        rows = self._scan(patches, schema)
+        return first_per_group(rows, self.key, [F.desc(_WRITTEN_IN)]) if len(patches) > 1 else rows
 
     def _sequenced(self, version: Version) -> DataFrame:
         return self._rows(version, after=version.replaced_in).where(f"{SEQUENCE} IS NOT NULL")
 
-    def _scan(self, names: Iterable[str], schema: dict) -> DataFrame:
-        columns, paths = StructType.fromJson(schema), [f"{self.path}/{name}" for name in names]
+    def _scan(self, parts: Sequence[Part], schema: dict) -> DataFrame:
+        columns, paths = StructType.fromJson(schema), [f"{self.path}/{one.name}" for one in parts]
         if not paths:
             return self.spark.createDataFrame([], columns).limit(0)
         return self.spark.read.schema(columns).parquet(*paths)
 
+    def _scan_buckets(self, part: Part, schema: dict) -> DataFrame:
+        if part.name not in self._opened:
+            path, columns = self._folder.path_of(part.name), StructType.fromJson(schema)
+            self._opened[part.name] = read_buckets(self.spark, path, columns, self.key, part.buckets)
+        return self._opened[part.name]
+
     def _require_key(self) -> None:
         if not self.key:
             raise ValueError(f"{self.path} must be opened with its key to work with merges")
 
+    def _tidy(self) -> None:
+        """Keep reads cheap: few folders, and no large part outside buckets under a patch."""
+        if self.needs_compaction():
+            self.compact()
+        old = self.version
+        if len(old.patches) > MAX_FOLDERS:
+            folded = _newest_run(old.patches)
+            patch, _ = self._write(self._latest(folded, old.schema), old)
+            patch = replace(patch, has_null_key=any(one.has_null_key for one in folded))
+            self._publish(old, None, patches=(*old.patches[: -len(folded)], patch))
+        old = self.version
+        folded = [part for part in old.parts if old.patches and not part.buckets]
+        if self._clustered or _size(folded) < _NEGLIGIBLE_BYTES:
+            folded = _newest_run(old.parts) if len(old.parts) > MAX_FOLDERS else []
+        if folded:
+            buckets = bucket_count(self.spark, _size(folded))
+            part, _ = self._write(self._scan(folded, old.schema), old, buckets)
+            self._publish(old, None, parts=(*(p for p in old.parts if p not in folded), part))
+
     def _create(
-        self, rows: DataFrame, old: Version, properties: Properties | None, **marks: int
+        self, rows: DataFrame, old: Version, properties: Properties | None, buckets=0, **marks: int
     ) -> None:
-        part, schema = self._write(rows, old)
-        self._publish(old, properties, schema=schema, parts=part, patches={}, **marks)
-
-    def _fold_patches(self) -> None:
-        old = self.version
-        patch, _ = self._write(self._patches(old), old)
-        self._publish(old, None, patches=patch)
+        # The size of a join is wildly overestimated, so the session's own layout is the limit.
+        guess = buckets or min(
+            bucket_count(self.spark, estimated_bytes(rows)), shuffle_partitions(rows)
+        )
+        part, schema = self._write(rows, old, guess if self._order else 0)
+        self._publish(old, properties, schema=schema, parts=(part,), patches=(), **marks)
 
-    def _write(self, rows: DataFrame, old: Version) -> tuple[dict[str, int], dict]:
+    def _write(self, rows: DataFrame, old: Version, files: int = 0) -> tuple[Part, dict]:
+        """Write the rows as they are, or with `files` in the table's layout."""
         number = old.number + 1
         defaults = {DELETED: "false", SEQUENCE: "bigint(NULL)", _WRITTEN_IN: f"int({number})"}
         present = rows.columns
@@ -225,30 +321,52 @@ class Table:
             "*", *(f"{value} AS {name}" for name, value in defaults.items() if name not in present)
         )
         name = f"rows-{number:06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{name}")
-        return {name: number}, rows.schema.jsonValue()
+        path, buckets = self._folder.path_of(name), 0
+        if files and self._clustered:
+            in_order = rows.repartitionByRange(files, *self._order, *self.key)
+            in_order.sortWithinPartitions(self._order).write.parquet(path)
+        elif files and self.key:
+            stored, buckets = write_buckets(rows, path, self.key, files, self._order), files
+            self._opened = {name: stored} if rows.sparkSession is self.spark else {}
+        else:
+            (rows.coalesce(files) if files else rows).write.parquet(path)
+        return Part(name, number, self._folder.size(name), buckets), rows.schema.jsonValue()
 
-    def _write_unless_empty(self, rows: DataFrame, old: Version) -> dict[str, int]:
+    def _write_unless_empty(self, rows: DataFrame, old: Version) -> tuple[Part, ...]:
         given, stored = _column_types(rows.schema), _column_types(StructType.fromJson(old.schema))
         if given != stored:
             raise ValueError(f"columns differ from those of {self.path}: {sorted(given ^ stored)}")
         part, schema = self._write(rows, old)
-        return {} if self._scan(part, schema).isEmpty() else part
+        lacks_key = any_of(f"`{name}` IS NULL" for name in self.key)
+        has_null_key = self._scan([part], schema).selectExpr(f"any({lacks_key})").first()[0]
+        return () if has_null_key is None else (replace(part, has_null_key=has_null_key),)
 
     def _publish(self, old: Version, properties: Properties | None, **changed) -> None:
-        new = asdict(old) | changed | {"properties": old.properties | dict(properties or {})}
-        if new != asdict(old):
-            new["number"] += 1
-            self._folder.publish_text(_version_file(new["number"]), json.dumps(new))
-            self._known = Version(**new)
+        new = replace(old, properties=old.properties | dict(properties or {}), **changed)
+        if new != old:
+            new = replace(new, number=old.number + 1)
+            self._folder.publish_text(_version_file(new.number), json.dumps(asdict(new)))
+            self._known = new
 
 
 def _version_file(number: int) -> str:
     return f"version-{number:06d}.json"
 
 
-def _written_after(folders: Mapping[str, int], number: int) -> list[str]:
-    return [name for name, written_in in folders.items() if written_in > number]
+def _written_after(parts: Sequence[Part], number: int) -> list[Part]:
+    return [part for part in parts if part.written_in > number]
+
+
+def _size(parts: Sequence[Part]) -> int:
+    return sum(part.size for part in parts)
+
+
+def _newest_run(parts: Sequence[Part]) -> Sequence[Part]:
+    """The newest two or more, up to one that outweighs them, so large ones are rarely rewritten."""
+    count = 2
+    while count < len(parts) and parts[-count - 1].size <= _size(parts[-count:]):
+        count += 1
+    return parts[-count:]
 
 
 def _column_types(schema: StructType) -> set[str]:

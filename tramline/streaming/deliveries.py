@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tramline.sources.files import Folder
 from tramline.sources.readers import read_arrivals
+from tramline.sources.scratch import temporary_steps
 from tramline.sources.tables import Table
 
 
@@ -65,7 +66,8 @@ class Feed:
         checkpoint = Folder(stream.sparkSession, self.checkpoint)
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            handle(Delivery(rows, number, json.loads(checkpoint.read_text("metadata"))["id"]))
+            with temporary_steps(stream.sparkSession):
+                handle(Delivery(rows, number, json.loads(checkpoint.read_text("metadata"))["id"]))
 
         writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
         if self.keep_running:

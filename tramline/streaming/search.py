@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tramline.operators.changes import content_hash
-from tramline.operators.joins import within_range
+from tramline.operators.joins import among
 from tramline.operators.ranking import best_score_first, first_per_group
 from tramline.search.corpus import FILTERABLE, story_corpus
 from tramline.search.index import SearchIndex
@@ -26,7 +26,7 @@ def watch_searches(
 
     def handle(delivery: Delivery) -> None:
         if not delivery.is_in(index.table):
-            described = within_range(matches, delivery.rows, "row_id")
+            described = matches.where(among(delivery.rows, "row_id"))
             index.add(story_corpus(delivery.rows, described), delivery.receipt)
         update_best_hits(index, best_hits, requests)
 
