@@ -11,7 +11,7 @@ from tests.samples import change, match, player
 from tramline.narrative.summarizers import enrich_matches
 from tramline.plans import runs, steps
 from tramline.plans.metric_tables import MetricTable
-from tramline.plans.snapshots import SnapshotMatches
+from tramline.plans.snapshots import SnapshotLoader
 from tramline.plans.warehouse import Warehouse
 from tramline.queries import refreshes
 from tramline.queries.statements import statement
@@ -146,15 +146,16 @@ def test_a_metric_table_forgets_a_deleted_maximum_and_an_emptied_group(spark, tm
 def test_snapshots_keep_every_copy_and_summarize_only_new_content(spark, tmp_path, writer):
     def load(*minutes):
         rows = [match(minutes=value) for value in minutes]
-        changed = table.refresh(samples.raw_matches(spark, *rows).drop("row_id", "loaded_at"))
+        changed = loader.load_matches(samples.raw_matches(spark, *rows).drop("row_id", "loaded_at"))
         expected = enrich_matches(samples.matches(spark, *rows)).drop("row_id", "match_summary")
-        assert_same_rows(table.read().drop("match_summary"), expected)
+        assert_same_rows(table.read().drop("row_id", "match_summary"), expected)
         return changed.select("match_duration_minutes", "copies_before", "copies_after")
 
     def summaries():
         return Counter(table.read().select("match_duration_minutes", "match_summary").collect())
 
-    table = SnapshotMatches(spark, str(tmp_path / "snapshot"), writer.summarizer())
+    warehouse = Warehouse(spark, str(tmp_path / "snapshot"), writer.summarizer())
+    loader, table = SnapshotLoader(warehouse), warehouse.matches_enriched
     assert_same_rows(load(60, 70, 70, 70, 80, 90), [(60, 0, 1), (70, 0, 3), (80, 0, 1), (90, 0, 1)])
     assert len(writer.new_texts()) == 4
     earlier = summaries()
@@ -168,6 +169,33 @@ def test_snapshots_keep_every_copy_and_summarize_only_new_content(spark, tmp_pat
     assert_same_rows(load(70, 70, 80).where("copies_after > 0"), [(70, 1, 2), (80, 0, 1)])
 
     writer.new_texts()
-    table = SnapshotMatches(spark, str(tmp_path / "snapshot"), writer.summarizer("new"))
+    loader = SnapshotLoader(Warehouse(spark, warehouse.root, writer.summarizer("new")))
     assert_same_rows(load(70, 70, 80, 80), [(80, 1, 2)])
     assert len(writer.new_texts()) == 2
+
+
+def test_keyless_loads_reach_every_table_and_survive_a_stop(spark, tmp_path, writer, encoder):
+    def load(*minutes):
+        raw = samples.raw_matches(spark, *(match(minutes=value) for value in minutes))
+        report = loader.load(raw.drop("row_id", "loaded_at"), samples.raw_players(spark, player()))
+        return {row.measure: row.value for row in report.collect() if row[1] == "search_index"}
+
+    warehouse = Warehouse(spark, str(tmp_path / "tables"), writer.summarizer(), encoder.embedder())
+    loader = SnapshotLoader(warehouse)
+    assert load(60, 60, 70, None) == {"rows": 3, "added": 3, "removed": 0}
+    assert len(writer.new_texts()) == len(encoder.new_texts()) == 2
+
+    encoder.fail_on("summary")
+    with pytest.raises(Exception, match="the model is down"):
+        load(60, 70, 70, 80, 80, None, None)
+    assert warehouse.search_index.documents().count() == 3
+    encoder.fail_on(None)
+    assert load(60, 70, 70, 80, 80, None, None) == {"rows": 5, "added": 3, "removed": 1}
+    assert len(writer.new_texts()) == len(encoder.new_texts()) == 1
+    assert _summaries(warehouse.search_index.table) == _summaries(warehouse.matches_enriched)
+    assert warehouse.search_index.search("summary", k=9).count() == 5
+
+    versions = [table.version for table in warehouse.derived_tables]
+    assert load(None, 80, 70, 60, 70, 80, None) == {"rows": 5, "added": 0, "removed": 0}
+    assert [table.version for table in warehouse.derived_tables] == versions
+    assert warehouse.quality_results.read().count() == 27

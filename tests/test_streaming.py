@@ -23,9 +23,10 @@ from tramline.semantic.metrics import METRICS
 from tramline.semantic.query import Field, SemanticModel
 from tramline.sources import schemas
 from tramline.sources.readers import SchemaError, SourceFolder
+from tramline.sources.scratch import shared_folder
 from tramline.streaming.deliveries import Feed
 from tramline.streaming.matches import merge_changes, refresh_matches
-from tramline.streaming.quality import monitor_quality
+from tramline.streaming.quality import monitor_changes, monitor_quality
 from tramline.streaming.search import update_best_hits, watch_searches
 from tramline.streaming.statistics import LiveMetrics, PlayerRecords
 
@@ -103,6 +104,42 @@ def test_the_quality_history_gains_one_measurement_per_delivery(awkward_data, wa
     assert all(len(series) == 3 and series == sorted(series) for series in values.values())
 
 
+def test_corrections_resolve_violations_and_no_measurement_is_doubled(spark, warehouse, feed):
+    rounds = [match(1, round="R64"), match(2, round="RR"), match(3)]
+    steps.load_matches(warehouse, samples.raw_matches(spark, *rounds))
+    steps.load_players(warehouse, samples.raw_players(spark, samples.player(hand="U")))
+    for _ in range(2):
+        warehouse.monitor.measure({"occasion": "first load"})
+    changes = [change(5, 1), change(6, 2, "delete"), change(7, 3, round="BR"), change(8, 4)]
+    arrive(feed, samples.arrow(schemas.MATCH_CHANGES, changes))
+    with pytest.raises(StreamingQueryException, match="crash"):
+        monitor_changes(warehouse, CrashingFeed(feed.folder, feed.checkpoint)).awaitTermination()
+    steps.load_players(warehouse, samples.raw_players(spark, samples.player()), replace=True)
+    arrive(feed, samples.arrow(schemas.MATCH_CHANGES, [change(4, 1, round="RR"), changes[2]]))
+    monitor_changes(warehouse, feed).awaitTermination()
+    series = defaultdict(list)
+    for row in warehouse.monitor.history.read().orderBy("measurement").collect():
+        series[row.expectation].append((row.value, row.opened, row.resolved, row.passed))
+    assert series["valid_round"] == [(2, 2, 0, False), (1, 1, 2, False), (1, 0, 0, False)]
+    assert series["valid_winner_hand"] == [(1, 1, 0, False), (1, 0, 0, False), (0, 0, 1, True)]
+    assert len(series) == 9
+
+
+def test_a_monitor_left_running_measures_even_if_nothing_arrives(spark, warehouse, feed):
+    steps.load_matches(warehouse, samples.raw_matches(spark, match()))
+    steps.load_players(warehouse, samples.raw_players(spark))
+    running = replace(feed, keep_running=True, interval=timedelta(milliseconds=200))
+    query, history = monitor_changes(warehouse, running), warehouse.table("quality_movements")
+    try:
+        deadline = time.monotonic() + 120
+        while history.version.number < 2:
+            assert query.isActive and time.monotonic() < deadline
+            time.sleep(0.1)
+    finally:
+        query.stop()
+    assert_same_rows(history.read().select("rows_measured").distinct(), [(0,), (1,)])
+
+
 def test_live_metrics_equal_a_batch_query(spark, awkward_data, tmp_path, feed):
     by = [Field("country", "winner"), Field("date", grain="year"), "surface"]
     players = players_in(spark, awkward_data)
@@ -114,7 +151,10 @@ def test_live_metrics_equal_a_batch_query(spark, awkward_data, tmp_path, feed):
 
 def test_player_records_put_late_matches_in_playing_order(spark, awkward_data, tmp_path, feed):
     records = PlayerRecords(spark, str(tmp_path / "records"))
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    earlier_steps = set(scratch.glob("*/step-*"))
     replay(awkward_data, "matches_raw", feed, records.follow)
+    assert set(scratch.glob("*/step-*")) == earlier_steps
     results, last_date = defaultdict(str), {}
     for row in sorted(stated_rows(awkward_data, "appearances"), key=lambda row: row.turn):
         results[row.player_id] += "W" if row.won else "L"

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tramline.plans import runs, steps
+from tramline.plans.snapshots import SnapshotLoader
 from tramline.plans.warehouse import Warehouse
 from tramline.queries.catalog import QUERIES
 from tramline.search.corpus import FILTERABLE
@@ -24,11 +25,12 @@ from tramline.sources import schemas
 from tramline.sources.readers import read_source
 from tramline.streaming.deliveries import Feed
 from tramline.streaming.matches import merge_changes, refresh_matches
-from tramline.streaming.quality import monitor_quality
+from tramline.streaming.quality import monitor_changes, monitor_quality
 
 _STREAMS = {
     "matches": refresh_matches,
     "changes": merge_changes,
+    "monitored-changes": monitor_changes,
     "quality": lambda warehouse, feed: monitor_quality(warehouse.table("quality_history"), feed),
 }
 
@@ -60,6 +62,13 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return runs.build_all(_warehouse(spark, options), matches, players)
 
 
+def _reload(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Build or refresh every table from a full load whose matches have no row ids."""
+    matches = read_source(spark, options.matches, schemas.MATCH_FIELDS, options.format)
+    players = read_source(spark, options.players, schemas.PLAYERS, options.format)
+    return SnapshotLoader(_warehouse(spark, options)).load(matches, players)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Apply match changes and a new register, and update everything downstream."""
     sources = [
@@ -128,7 +137,10 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Find the match summaries closest to a question."""
     where = {name: getattr(options, name) for name in FILTERABLE}
     index = _warehouse(spark, options).search_index
-    return index.search(options.question, options.top, **where).orderBy("position")
+    if options.approximate:
+        index.update_cells()
+    hits = index.search(options.question, options.top, options.approximate, **where)
+    return hits.orderBy("position")
 
 
 def _quality(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -166,10 +178,11 @@ def _parser() -> argparse.ArgumentParser:
     formats = dict(default="parquet", choices=["parquet", "orc", "json", "csv", "table"])
     repeated = dict(action="append", default=[])
 
-    option = command(_build)
-    option("--matches", required=True)
-    option("--players", required=True)
-    option("--format", **formats)
+    for full_load in (_build, _reload):
+        option = command(full_load)
+        option("--matches", required=True)
+        option("--players", required=True)
+        option("--format", **formats)
 
     option = command(_refresh)
     option("--changes")
@@ -197,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_search)
     option("question")
     option("--top", type=int, default=1, metavar="K")
+    option("--approximate", action="store_true", help="visit only the cells near the question")
     for name in FILTERABLE:
         option(f"--{name.replace('_', '-')}")
 

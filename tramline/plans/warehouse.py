@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tramline.model.access import visible_to
 from tramline.narrative.summarizers import RULE_BASED, Summarizer
+from tramline.quality.monitor import TableMonitor
 from tramline.search.embedders import HASHED_TOKENS, Embedder
 from tramline.search.index import SearchIndex
 from tramline.semantic.query import SemanticModel
@@ -42,6 +43,8 @@ class Warehouse:
         self.matches_enriched = self.table("matches_enriched", "row_id")
         self.search_index = SearchIndex(spark, f"{self.root}/search_index", self.embedder)
         self.quality_results = self.table("quality_results")
+        clean_tables = self.matches_clean, self.players_clean
+        self.monitor = TableMonitor(clean_tables, self.table("quality_movements"))
         self._chosen = {"summarizer": summarizer, "embedder": embedder}
 
     def table(self, name: str, *key: str) -> Table:

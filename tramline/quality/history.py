@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from tramline.operators.changes import live_rows
 from tramline.sources.tables import Table
 
 
@@ -14,17 +15,21 @@ def record_measurement(
     results: DataFrame,
     restart: bool = False,
     properties: Mapping[str, object] | None = None,
+    first: int = 1,
 ) -> None:
-    """Append results with their time and a running number. `restart` begins the history anew."""
-    number = 1 if restart else history.version.properties.get("measurement", 0) + 1
+    """Append results with their time and a number from `first` on. `restart` begins anew."""
+    version = history.version
+    number = first if restart else version.properties.get("measurement", first - 1) + 1
     stamped = results.selectExpr(
         "*", "current_timestamp() AS measured_at", f"{number} AS measurement"
     )
     write = history.replace if restart else history.append
-    write(stamped, {**(properties or {}), "measurement": number})
+    write(stamped, {**(properties or {}), "measurement": number, "measured_after": version.number})
 
 
 def latest_measurement(history: Table) -> DataFrame:
-    """The results that were recorded last."""
-    version = history.version
-    return history.read(version).where(f"measurement = {version.properties['measurement']}")
+    """The results that were recorded last, without opening the folders of earlier ones."""
+    state = history.version.properties
+    recent = history.changes_since(state["measured_after"])
+    rows = history.read() if recent is None else live_rows(recent)
+    return rows.where(f"measurement = {state['measurement']}")

@@ -33,12 +33,17 @@ def verdicts(
         f"{literal(', '.join(one.metric.columns))}, `{one.name}`"
         for one in expectations
     )
-    tests = " ".join(f"WHEN {literal(one.name)} THEN {one.passes}" for one in expectations)
     return values.selectExpr(
         *by,
         f"stack({len(expectations)}, {listed}) AS (expectation, metric, measured_columns, value)",
         "rows_measured",
-    ).selectExpr("*", f"(CASE expectation {tests} END) IS TRUE AS passed")
+    ).selectExpr("*", f"{passed(expectations)} AS passed")
+
+
+def passed(expectations: Sequence[Expectation]) -> str:
+    """The verdict on a row with `expectation`, `value` and `rows_measured`."""
+    tests = " ".join(f"WHEN {literal(one.name)} THEN {one.passes}" for one in expectations)
+    return f"(CASE expectation {tests} END) IS TRUE"
 
 
 def measure(
@@ -62,7 +67,7 @@ def quality_report(
 
 def violating_rows(rows: DataFrame, expectations: Sequence[Expectation], key: str) -> DataFrame:
     """`expectation` and `record_id`, the value of `key`, for each row and rule that it breaks."""
-    conditions = _violations(expectations)
+    conditions = violations(expectations)
     broken = ", ".join(f"if({test}, {literal(name)}, NULL)" for name, test in conditions.items())
     listed = f"explode(if({any_of(conditions.values())}, array({broken}), NULL)) AS expectation"
     return rows.selectExpr(listed, f"{key} AS record_id").where("expectation IS NOT NULL")
@@ -87,14 +92,15 @@ def measurement_history(
     timed = rows.selectExpr(
         "*", f"cast(date({arrival}) AS timestamp_ntz) + {since_midnight} AS measured_at"
     )
-    names = ["rows_measured", *_violations(expectations)]
+    names = ["rows_measured", *violations(expectations)]
     arrived = metric_values(timed, expectations, ["measured_at"])
     return running_totals(arrived, [], ["measured_at"], names).selectExpr(
         "measured_at", *(f"`running_{name}` AS `{name}`" for name in names)
     )
 
 
-def _violations(expectations: Sequence[Expectation]) -> dict[str, str]:
+def violations(expectations: Sequence[Expectation]) -> dict[str, str]:
+    """The condition under which a row breaks each expectation. All must be ones that count rows."""
     others = [one.name for one in expectations if one.metric.violation is None]
     if others:
         raise ValueError(f"these expectations do not count rows: {', '.join(others)}")

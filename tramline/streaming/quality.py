@@ -1,4 +1,4 @@
-"""Monitoring data quality as matches arrive."""
+"""Monitoring data quality as matches and their corrections arrive."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql.streaming import StreamingQuery
 
 from tramline.model.cleaning import clean_matches
+from tramline.plans import steps
+from tramline.plans.warehouse import Warehouse
 from tramline.quality.expectations import MATCH_EXPECTATIONS, Expectation
 from tramline.quality.history import record_measurement
 from tramline.quality.measure import MEASURING_INTERVAL, metric_values, verdicts
@@ -33,3 +35,23 @@ def monitor_quality(
 
     matches = clean_matches(feed.read(history.spark, schemas.MATCHES))
     return feed.start(metric_values(matches, expectations), handle, MEASURING_INTERVAL)
+
+
+def monitor_changes(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
+    """Merge each delivery of match changes, then measure both clean tables with `warehouse.monitor`.
+
+    Left running, it measures at every interval even if nothing arrived, and so also notices a
+    reload of the players.
+    """
+    spark, monitor = warehouse.spark, warehouse.monitor
+
+    def handle(delivery: Delivery) -> None:
+        steps.merge_match_changes(warehouse, delivery.rows.where("change_id IS NOT NULL"))
+        steps.update_existing(warehouse)
+        monitor.measure(delivery.receipt)
+
+    changes = feed.read(spark, schemas.MATCH_CHANGES)
+    if feed.keep_running:
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        changes = changes.unionByName(ticks.select(), allowMissingColumns=True)
+    return feed.start(changes, handle, MEASURING_INTERVAL)
