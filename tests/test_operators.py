@@ -14,7 +14,12 @@ from tramline.operators.changes import row_states
 from tramline.operators.graphs import connected_components
 from tramline.operators.inference import apply_model
 from tramline.operators.joins import lookup
-from tramline.operators.neighbors import approximate_neighbors, exact_neighbors
+from tramline.operators.neighbors import (
+    BLOCK_SIZE,
+    approximate_neighbors,
+    choose_leaders,
+    exact_neighbors,
+)
 from tramline.operators.sequences import longest_runs, number_copies, running_totals
 from tramline.session import side_by_side
 
@@ -121,6 +126,27 @@ def test_approximate_neighbors_with_too_many_leaders_to_broadcast_and_many_copie
     assert np.mean([hit.score >= third_best[hit.query_id] - 1e-6 for hit in hits]) > 0.95
 
 
+def test_approximate_neighbors_stay_accurate_with_leaders_of_leaders(spark):
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(30, 64))
+    for children, spread in ((50, 0.6), (24, 0.3)):
+        points = np.repeat(points, children, axis=0)
+        points += spread * rng.normal(size=points.shape)
+    items = _vectors(spark, "item_id", points, [None] * len(points))
+    queries = items.where("item_id % 100 = 0").withColumnRenamed("item_id", "query_id")
+    assert choose_leaders(items, cell_size=8).count() > BLOCK_SIZE
+    hits = approximate_neighbors(queries, items, k=6, cell_size=8).collect()
+    sixth_best = np.sort(_cosines(points[::100], points), axis=1)[:, -6]
+    assert len(hits) == 6 * len(sixth_best)
+    assert np.mean([hit.score >= sixth_best[hit.query_id // 100] - 1e-6 for hit in hits]) >= 0.85
+
+
+def test_each_level_of_leaders_is_a_small_part_of_the_one_below(spark):
+    items = spark.range(200_000).selectExpr("array(double(id), 1D) AS embedding")
+    leaders = choose_leaders(items)
+    assert 0 < choose_leaders(leaders, level=1).count() < leaders.count() / 50
+
+
 def test_row_states_ignore_the_deletion_of_an_absent_key(spark):
     before = frame(spark, "id int", [(1,), (2,), (3,)])
     changes = frame(

@@ -6,8 +6,8 @@ import pytest
 
 from tests import samples
 from tests.comparing import assert_matches_sql, assert_same_rows, database, stated_rows
-from tramline.queries import search, summaries
-from tramline.queries.statements import statement
+from tramline.queries import refreshes, search, summaries
+from tramline.queries.statements import statement, with_dependencies
 from tramline.search.corpus import DOCUMENT_COLUMNS
 from tramline.search.index import SearchIndex
 from tramline.search.vectors import recall
@@ -139,6 +139,16 @@ def test_learned_word_vectors_find_a_paraphrase_without_shared_words(spark, tmp_
     assert index.search("underdog").first().row_id == 2
 
 
+def test_no_word_is_too_rare_to_be_learned_and_indexed(spark, tmp_path):
+    stories = spark.range(50_500).selectExpr(
+        "id AS row_id",
+        "concat('word', id) AS story",
+        "transform(sequence(0, 63), axis -> float(axis = id % 64)) AS embedding",
+    )
+    embedder = word_vector_embedder(learn_word_vectors(stories))
+    assert embedder.add_vectors(stories.drop("embedding"), "story").dropna().count() == 50_500
+
+
 def test_learned_word_vectors_beat_hashed_tokens_on_unseen_questions(spark, medium_data):
     meaning = {row[:2]: row.score for row in stated_rows(medium_data, "vector_scores")}
 
@@ -167,3 +177,51 @@ def test_recall_counts_ties_as_found_and_missing_hits_as_lost(spark):
     exact = samples.frame(spark, hits, [(1, 0.9), (1, 0.8), (2, 0.5), (3, 0.1)])
     found = samples.frame(spark, hits, [(1, 0.8), (1, 0.7), (2, 0.5)])
     assert_same_rows(recall(found, exact), [(1, 2, 1, 0.5), (2, 1, 1, 1.0), (3, 1, 0, 0.0)])
+
+
+def test_recall_is_reported_for_every_request_that_has_hits(spark, medium_data):
+    exact = Counter(row.request_id for row in stated_rows(medium_data, "vector_search"))
+    rows = search.approximate_search_recall(spark, medium_data).collect()
+    assert {row.request_id: row.hits for row in rows} == exact
+    assert np.mean([row.recall for row in rows]) >= 0.9
+
+
+def test_cells_take_changed_documents_without_a_rebuild(spark, tmp_path, encoder, monkeypatch):
+    def hits():
+        found = index.search("fff", k=2, approximate=True).orderBy("position")
+        return [hit.row_id for hit in found.collect()]
+
+    texts = [(n, "a" * (1 + n % 9) + "b" * (n // 9 % 9) + "c" * (n // 81)) for n in range(700)]
+    index = SearchIndex(spark, str(tmp_path / "index"), encoder.embedder())
+    index.build(corpus(spark, *texts, (1000, "f"), (1001, "fa")))
+    index.update_cells()
+    built = index.cells.members.version.parts
+    index.update(corpus(spark, *texts[1:], (0, "ffa"), (1001, "a"), (1002, "ff")))
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(index.cells.by_filters, "merge", lambda changes: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            index.update_cells()
+    assert hits() == [1000, 1001]
+    index.update_cells()
+    assert hits() == [1002, 0] and index.cells.members.version.parts == built
+    version = index.cells.centres.version
+    index.update_cells()
+    assert index.cells.centres.version == version
+
+
+def test_a_refreshed_approximate_index_finds_nearly_the_exact_hits(spark, large_data):
+    rows = refreshes.refresh_approximate_index(spark, large_data).collect()
+    changed = "changed_matches AS matches_raw, changed_stories AS match_stories, "
+    for stage, sources in (("before", ""), ("after", changed)):
+        ranking = f"-- uses: {sources}hashed_search_ranking\n"
+        ranking += "SELECT request_id, position, row_id, score FROM hashed_search_ranking"
+        ranked = database(large_data).execute(with_dependencies(ranking)).fetchall()
+        true_score = {(request, row_id): score for request, _, row_id, score in ranked}
+        exact = sorted(row for row in ranked if row[1] <= 10)
+        lowest = {request: score for request, *_, score in exact}
+        hits = [row[1:] for row in rows if row.stage == stage]
+        assert_ranked(hits)
+        assert Counter(hit[0] for hit in hits) == Counter(row[0] for row in exact)
+        assert all(abs(hit[3] - true_score[hit[0], hit[2]]) < 1e-9 for hit in hits)
+        assert np.mean([score >= lowest[request] - 1e-6 for request, *_, score in hits]) >= 0.9

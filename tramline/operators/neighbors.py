@@ -9,13 +9,16 @@ and only each block's best hits ever become rows.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import and_, or_
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -41,17 +44,15 @@ def exact_neighbors(
 ) -> DataFrame:
     """Each query's `k` best items.
 
-    Up to `block_size` queries are broadcast and the items stay where they are. More queries are
-    cut into blocks, which are shuffled to meet blocks of items.
+    Up to `block_size` queries are broadcast, their filters reach the scan, and the items stay
+    where they are. More queries are shuffled in blocks to meet the items that pass their filters.
     """
     queries = queries.select("query_id", "embedding", *filters)
     few = _at_most(queries, block_size)
     if few is None:
-        one_cell = [side.withColumn("cell", F.lit(0)) for side in (queries, items)]
-        return _ranked(_search_cells(*one_cell, k, filters, block_size), k)
-    for name in filters:
-        if not few[name].null_count:
-            items = items.where(F.col(name).isin(few[name].unique().to_pylist()))
+        sides = _in_cells_by_filter(queries, items, filters)
+        return _ranked(_search_cells(*sides, k, filters, block_size), k)
+    items = items.where(_wanted_by_any(few, filters))
     shared = items.sparkSession.sparkContext.broadcast(few)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,45 +67,63 @@ def approximate_neighbors(
     queries: DataFrame,
     items: DataFrame,
     k: int,
+    filters: Sequence[str] = (),
     cell_size: int = CELL_SIZE,
     probes: int = PROBES,
     block_size: int = BLOCK_SIZE,
+    level: int = 0,
 ) -> DataFrame:
     """Nearly each query's `k` best items, for two sides of any size, in O(n log n) comparisons.
 
     This is cluster pruning (Chierichetti et al., "Finding near neighbors through cluster
-    pruning", 2007). Of many equal vectors only the `k` lowest ids can ever be returned, so only
-    those enter the cells.
+    pruning", 2007), applied to its own leaders one `level` up until all cells of a level are
+    probed. Of many equal vectors only the `k` lowest ids can ever be returned, so only those
+    enter the cells. `block_size` affects the layout but not the result.
     """
-    items = top_per_group(items, [F.xxhash64("embedding"), F.hash("embedding")], ["item_id"], k)
-    items = materialize(items.drop("position"))
-    leaders = materialize(choose_leaders(items, cell_size))
-    members = materialize(assign_cells(items, leaders, block_size))
-    return probe_cells(queries, leaders, members, k, probes=probes, block_size=block_size)
-
-
-def choose_leaders(items: DataFrame, cell_size: int = CELL_SIZE) -> DataFrame:
-    """About one in `cell_size` distinct vectors, chosen by hash, as `cell` and `embedding`."""
-    hashed = items.select(F.xxhash64("embedding").alias("cell"), "embedding")
+    copies = [F.xxhash64("embedding"), F.hash("embedding"), *filters]
+    items = materialize(top_per_group(items, copies, ["item_id"], k).drop("position"))
+    leaders = materialize(choose_leaders(items, cell_size, level))
+    options = {"probes": probes, "block_size": block_size, "level": level}
+    members = materialize(assign_cells(items, leaders, **options))
+    return probe_cells(queries, leaders, members, k, filters, **options)
+
+
+def choose_leaders(items: DataFrame, cell_size: int = CELL_SIZE, level: int = 0) -> DataFrame:
+    """About one in `cell_size` distinct vectors, as `cell` and `embedding`, by a hash per level."""
+    cell = F.xxhash64("embedding", *[F.lit(0)] * level)
+    hashed = items.select(cell.alias("cell"), "embedding")
     chosen = hashed.where(F.pmod("cell", F.lit(cell_size)) == 0)
     return first_per_group(chosen, ["cell"], ["embedding"])
 
 
-def assign_cells(items: DataFrame, leaders: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def assign_cells(
+    items: DataFrame,
+    leaders: DataFrame,
+    probes: int = PROBES,
+    block_size: int = BLOCK_SIZE,
+    level: int = 0,
+) -> DataFrame:
     """Add `cell`, that of the item's nearest leader; null if there are no leaders."""
-    nearest = _with_nearest_cells(items, "item_id", leaders, 1, block_size)
+    nearest = _with_nearest_cells(items, "item_id", leaders, 1, probes, block_size, level)
     return nearest.withColumn("cell", F.get("cells", 0)).drop("cells")
 
 
 def cell_centres(members: DataFrame) -> DataFrame:
-    """The mean direction of each cell's dense vectors, a better guide to it than its leader."""
+    """The mean direction of each cell's vectors, a better guide to it than its leader."""
+    members = members.where("cell IS NOT NULL")
+    if isinstance(members.schema["embedding"].dataType, StructType):
+        components = "inline(arrays_zip(embedding.indices, embedding.values)) AS (axis, value)"
+        return (
+            members.selectExpr("cell", "embedding.size", components)
+            .groupBy("cell", "size", "axis")
+            .agg(F.expr("struct(axis, sum(value) AS value) AS part"))
+            .groupBy("cell", "size")
+            .agg(F.expr("sort_array(collect_list(part)) AS parts"))
+            .selectExpr("cell", "struct(size, parts.axis indices, parts.value values) embedding")
+        )
     direction = array_to_vector(F.expr(vectors.unit("embedding")))
-    return (
-        members.where("cell IS NOT NULL")
-        .groupBy("cell")
-        .agg(vector_to_array(Summarizer.mean(direction)).alias("embedding"))
-        .where(f"{vectors.length('embedding')} > 0")
-    )
+    means = members.groupBy("cell").agg(vector_to_array(Summarizer.mean(direction)))
+    return means.toDF("cell", "embedding").where(f"{vectors.length('embedding')} > 0")
 
 
 def probe_cells(
@@ -116,15 +135,19 @@ def probe_cells(
     probes: int = PROBES,
     min_candidates: int = 0,
     block_size: int = BLOCK_SIZE,
+    level: int = 0,
+    by_filters: DataFrame | None = None,
 ) -> DataFrame:
     """Search only the members of each query's nearest cells.
 
     A query that finds fewer than `k` or `min_candidates` qualifying members there, as happens
     under a selective filter, is searched exactly instead. No query gets fewer rows than an exact
-    search would give it.
+    search would give it. That search reads `by_filters`, the members sorted by those, if given.
     """
     queries = queries.select("query_id", "embedding", *filters)
-    probing = materialize(_with_nearest_cells(queries, "query_id", leaders, probes, block_size))
+    probing = materialize(
+        _with_nearest_cells(queries, "query_id", leaders, probes, probes, block_size, level)
+    )
     visits = probing.withColumn("cell", F.explode("cells")).drop("cells")
     wanted = max(k, min_candidates)
     visited = _visited(members, visits, block_size)
@@ -133,7 +156,8 @@ def probe_cells(
     hits = hits.where(F.col("position") <= k)
     if unsure.isEmpty():
         return hits
-    exact = exact_neighbors(unsure, members.drop("cell"), k, filters, block_size)
+    items = members.drop("cell") if by_filters is None else by_filters
+    exact = exact_neighbors(unsure, items, k, filters, block_size)
     return without_keys(hits, unsure, ["query_id"]).unionByName(exact)
 
 
@@ -143,6 +167,34 @@ def _at_most(rows: DataFrame, limit: int) -> pa.Table | None:
     return head if len(head) <= limit else None
 
 
+def _wanted_by_any(queries: pa.Table, filters: Sequence[str]) -> Column:
+    """A condition for the scan, with one alternative for each set of filters in use."""
+    asked = defaultdict(lambda: defaultdict(set))
+    for query in queries.select(["query_id", *filters]).to_pylist():
+        values = asked[names := tuple(name for name in filters if query[name] is not None)]
+        for name in names:
+            values[name].add(query[name])
+    alternatives = (
+        reduce(and_, (F.col(name).isin(one) for name, one in values.items()), F.lit(True))
+        for values in asked.values()
+    )
+    return reduce(or_, alternatives, F.lit(False))
+
+
+def _in_cells_by_filter(
+    queries: DataFrame, items: DataFrame, filters: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """A cell per combination of asked values. An item joins one for each set of filters in use."""
+
+    def cell(used: Sequence[bool]) -> Column:
+        values = (F.col(name) if is_used else F.lit(None) for name, is_used in zip(filters, used))
+        return F.xxhash64(F.lit(0), *(part for one in values for part in (one, one.isNull())))
+
+    in_use = queries.select(*(F.isnotnull(name) for name in filters)).distinct().collect()
+    cells = F.explode(F.array_distinct(F.array(*map(cell, in_use))))
+    return queries.withColumn("cell", cell([True] * len(filters))), items.withColumn("cell", cells)
+
+
 def _visited(members: DataFrame, visits: DataFrame, limit: int) -> DataFrame:
     """Skip the files of unvisited cells, if the visited ones are few enough to list."""
     cells = _at_most(visits.select("cell").distinct(), limit)
@@ -152,14 +204,19 @@ def _visited(members: DataFrame, visits: DataFrame, limit: int) -> DataFrame:
 
 
 def _with_nearest_cells(
-    rows: DataFrame, key: str, leaders: DataFrame, count: int, block_size: int
+    rows: DataFrame, key: str, leaders: DataFrame, count: int, probes: int, block_size: int, level: int
 ) -> DataFrame:
-    """Add `cells`, those of the nearest leaders. Many leaders get cells of their own in turn."""
-    few = _at_most(leaders, block_size)
+    """Add `cells`, those of the nearest leaders, which are sought through cells of their own.
+
+    Where that would probe all of those cells, the leaders are compared directly to the same end.
+    """
+    probes_all = choose_leaders(leaders, level=level + 1).limit(probes + 1).count() <= probes
+    few = _at_most(leaders, block_size) if probes_all else None
     if few is None:
         queries = rows.select(F.col(key).alias("query_id"), "embedding")
         items = leaders.withColumnRenamed("cell", "item_id")
-        hits = approximate_neighbors(queries, items, count, block_size=block_size)
+        options = {"probes": probes, "block_size": block_size, "level": level + 1}
+        hits = approximate_neighbors(queries, items, count, **options)
         cells = hits.groupBy("query_id").agg(F.collect_list("item_id"))
         return rows.join(cells.toDF(key, "cells"), key)
     if not len(few):

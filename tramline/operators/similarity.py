@@ -34,18 +34,25 @@ def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def best_pairs(
-    queries: np.ndarray, items: np.ndarray, k: int, wanted: Sequence[tuple] = ()
+    queries: np.ndarray,
+    items: np.ndarray,
+    k: int,
+    wanted: Sequence[tuple] = (),
+    above: float | None = None,
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield query rows, item rows and scores of each query's `k` best items, best first.
 
     Ties go to the earlier item. Each entry of `wanted` is a pair of code arrays, for queries and
-    for items: an item qualifies if its code is the query's, or the query's is negative.
+    for items: an item qualifies if its code is the query's, or the query's is negative. With
+    `above`, it must also score more than that.
     """
     count = len(items)
     k, step = min(k, count), max(1, _SCORES_AT_ONCE // count)
     for start in range(0, len(queries), step):
         scores = queries[start : start + step] @ items.T
         order = np.arange(count) - np.floor(scores * 10**SCORE_DECIMALS + 0.5) * count
+        if above is not None:
+            order[scores <= above] = np.inf
         for query_codes, item_codes in wanted:
             codes = query_codes[start : start + step, None]
             order[(codes >= 0) & (codes != item_codes)] = np.inf
@@ -64,7 +71,7 @@ def best_items(
     if not len(queries) or not len(items):
         return
     items = items.sort_by("item_id")
-    wanted = [_filter_codes(queries[name], items[name]) for name in filters]
+    wanted = [filter_codes(queries[name], items[name]) for name in filters]
     matrices = unit_matrix(queries["embedding"]), unit_matrix(items["embedding"])
     for query_rows, item_rows, scores in best_pairs(*matrices, k, wanted):
         hits = items.drop_columns("embedding").take(item_rows)
@@ -72,7 +79,8 @@ def best_items(
         yield hits.append_column("score", pa.array(scores))
 
 
-def _filter_codes(asked: pa.ChunkedArray, held: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def filter_codes(asked: pa.ChunkedArray, held: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """An entry of `wanted`: both sides' values as numbers, with -1 for null and the unasked."""
     values = asked.drop_null().unique()
     return tuple(pc.index_in(side, values).fill_null(-1).to_numpy() for side in (asked, held))
 

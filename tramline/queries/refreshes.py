@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tramline.model.cleaning import PLAYER_COLUMNS, clean_matches
 from tramline.narrative.summarizers import Summarizer
-from tramline.operators.changes import apply_changes, compare, net_changes, row_states
+from tramline.operators.changes import apply_changes, compare, net_changes
 from tramline.operators.joins import with_keys
 from tramline.plans import runs, steps
 from tramline.plans.metric_tables import MetricTable
 from tramline.queries.inputs import warehouse_in
 from tramline.search.corpus import story_corpus
-from tramline.search.index import index_changes
+from tramline.search.index import SearchIndex, index_changes
 from tramline.semantic.metrics import METRICS
 from tramline.sources.readers import SourceFolder
 from tramline.sources.scratch import materialize
@@ -48,11 +48,11 @@ def refresh_enriched_matches(
     enriched = warehouse.matches_enriched
     steps.load_matches(warehouse, sources.matches)
     steps.update_enriched(warehouse)
-    before = enriched.version
+    before = enriched.version.number
     steps.merge_match_changes(warehouse, sources.match_changes)
     steps.update_enriched(warehouse)
-    states = row_states(enriched.read(before), enriched.changes_since(before.number), enriched.key)
-    rows = enriched.read().join(materialize(states), "row_id", "left").fillna({"row_state": "kept"})
+    kept = enriched.unchanged_since(before).selectExpr("*", "'kept' AS row_state")
+    rows = kept.unionByName(enriched.states_since(before).where("row_state != 'removed'"))
     return rows.selectExpr("row_id", "row_state", "* EXCEPT (row_id, row_state)")
 
 
@@ -75,16 +75,9 @@ def refresh_search_index(
 ) -> DataFrame:
     """Update the story index after stories and matches change, embedding only altered texts."""
     sources, index = SourceFolder(spark, data_dir), warehouse_in(spark, output_dir).search_index
-    stories, raw_matches = sources.stories.drop("embedding"), sources.matches.drop("loaded_at")
-    index.build(story_corpus(stories, clean_matches(raw_matches)))
+    index.build(story_corpus(sources.stories, clean_matches(sources.matches)))
     before = index.documents()
-
-    key = index.table.key
-    touched = sources.story_changes.select(key).union(sources.match_changes.select(key)).distinct()
-    stories = apply_changes(stories, net_changes(sources.story_changes, key), key)
-    raw_matches = apply_changes(raw_matches, net_changes(sources.match_changes, key), key)
-    corpus = story_corpus(with_keys(stories, touched, key), clean_matches(raw_matches))
-    index.update(corpus, touched)
+    _apply_story_changes(index, sources)
     after = index.documents().selectExpr(
         "* EXCEPT (embedding)",
         "bigint(size(embedding.indices)) AS buckets",
@@ -93,6 +86,35 @@ def refresh_search_index(
     return index_changes(before, after).drop("match_summary")
 
 
+def refresh_approximate_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each saved question's ten hits in an approximate index, before and after stories change."""
+    sources, index = SourceFolder(spark, data_dir), warehouse_in(spark, output_dir).search_index
+
+    def hits(stage: str) -> DataFrame:
+        index.update_cells()
+        found = index.search_cells(sources.search_requests, k=10)
+        return found.selectExpr(f"'{stage}' AS stage", "request_id", "position", "row_id", "score")
+
+    index.build(story_corpus(sources.stories, clean_matches(sources.matches)))
+    before = hits("before")
+    _apply_story_changes(index, sources)
+    return before.union(hits("after"))
+
+
+def _apply_story_changes(index: SearchIndex, sources: SourceFolder) -> None:
+    key = index.table.key
+    loaded = sources.stories.drop("embedding"), sources.matches.drop("loaded_at")
+    feeds = sources.story_changes, sources.match_changes
+    touched = materialize(feeds[0].select(key).union(feeds[1].select(key)).distinct())
+    stories, matches = (
+        apply_changes(with_keys(rows, touched, key), net_changes(feed, key), key)
+        for rows, feed in zip(loaded, feeds)
+    )
+    index.update(story_corpus(stories, clean_matches(matches)), touched)
+
+
 def refresh_all_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
@@ -23,13 +23,17 @@ _SPARSE_VECTOR = "struct<size: int, indices: array<int>, values: array<double>>"
 
 @dataclass(frozen=True)
 class Embedder:
-    """`embed` maps a text column to vectors, null for a null text or one without meaning.
+    """`add_vectors(rows, text)` adds `embedding`, null for a null text or one without meaning.
 
     Vectors are compared and reused only under the same `name`, so change it with the model.
     """
 
     name: str
-    embed: Callable[[Column], Column]
+    add_vectors: Callable[[DataFrame, str], DataFrame]
+
+
+def _by_column(name: str, embed: Callable[[str], Column]) -> Embedder:
+    return Embedder(name, lambda rows, text: rows.withColumn("embedding", embed(text)))
 
 
 def model_embedder(name: str, load_model: ModelLoader) -> Embedder:
@@ -42,7 +46,7 @@ def model_embedder(name: str, load_model: ModelLoader) -> Embedder:
             for vector in model(texts)
         ]
 
-    return Embedder(name, lambda text: apply_model(text, load_checked, ArrayType(FloatType())))
+    return _by_column(name, lambda text: apply_model(text, load_checked, ArrayType(FloatType())))
 
 
 def hashing_embedder(buckets: int = 256) -> Embedder:
@@ -77,7 +81,7 @@ def hashing_embedder(buckets: int = 256) -> Embedder:
         return pa.StructArray.from_arrays(fields.values(), list(fields), mask=without_tokens)
 
     # Non-deterministic, or a filter on the result would make Spark embed every text twice.
-    return Embedder(
+    return _by_column(
         f"hashed-tokens-{buckets}",
         lambda text: F.arrow_udf(embed, _SPARSE_VECTOR).asNondeterministic()(text),
     )

@@ -12,7 +12,7 @@ from tramline.operators.changes import DELETED, compare
 from tramline.operators.joins import without_keys
 from tramline.search.corpus import DOCUMENT_COLUMNS, FILTERABLE
 from tramline.search.embedders import HASHED_TOKENS, Embedder
-from tramline.search.vectors import nearest_documents
+from tramline.search.vectors import LEXICAL_PROBES, CellIndex, nearest_documents
 from tramline.sources.tables import Properties, Table
 
 _KEY = ["row_id"]
@@ -22,7 +22,9 @@ class SearchIndex:
     """The index in the folder `path`, written and searched with one embedder."""
 
     def __init__(self, spark: SparkSession, path: str, embedder: Embedder = HASHED_TOKENS) -> None:
-        self.table = Table(spark, path, _KEY)
+        # Sorted within each file, so that a filtered search skips most pages of vectors.
+        self.table = Table(spark, path, _KEY, order=["tournament_level", "match_round"])
+        self.cells = CellIndex(spark, f"{path}/cells")
         self.embedder = embedder
 
     def has_own_vectors(self) -> bool:
@@ -42,10 +44,12 @@ class SearchIndex:
         pairs = "posexplode(embedding)" if dense else sparse_pairs
         return documents.selectExpr("row_id", f"{pairs} AS (bucket, weight)").where("weight != 0")
 
-    def build(self, corpus: DataFrame, properties: Properties | None = None) -> None:
+    def build(
+        self, corpus: DataFrame, properties: Properties | None = None, like: Table | None = None
+    ) -> None:
         """Embed a corpus and replace the whole index. Texts without a vector are left out."""
         properties = {**(properties or {}), "embedder": self.embedder.name}
-        self.table.replace(self._documents_of(corpus), properties)
+        self.table.replace(self._embedded(corpus, "match_summary"), properties, like)
 
     def add(self, corpus: DataFrame, properties: Properties | None = None) -> None:
         """Embed and append documents that the index does not hold yet."""
@@ -53,7 +57,7 @@ class SearchIndex:
             self.build(corpus, properties)
             return
         self._require_own_vectors()
-        self.table.append(self._documents_of(corpus), properties)
+        self.table.append(self._embedded(corpus, "match_summary"), properties)
 
     def update(
         self,
@@ -75,10 +79,12 @@ class SearchIndex:
         stored = self.table.read(keys=touched)
         differing = compare(stored, corpus, _KEY, DOCUMENT_COLUMNS[1:]).where("row_state != 'kept'")
         same_text = F.expr("before.match_summary <=> after.match_summary")
-        new_vector = self.embedder.embed(F.when(~same_text, F.col("after.match_summary")))
-        vector = F.when(same_text, F.col("before.embedding")).otherwise(new_vector)
+        texts = differing.withColumn("text", F.when(~same_text, F.col("after.match_summary")))
+        vector = F.when(same_text, F.col("before.embedding")).otherwise(F.col("embedding"))
+        vector = F.when(F.col("row_state") != "removed", vector)
         changes = (
-            differing.select("row_id", "after.*", vector.alias("embedding"), "row_state")
+            self.embedder.add_vectors(texts, "text")
+            .select("row_id", "after.*", vector.alias("embedding"), "row_state")
             .withColumn(DELETED, F.isnull("embedding"))
             .where(f"NOT ({DELETED} AND row_state = 'added')")
         )
@@ -92,17 +98,34 @@ class SearchIndex:
         """The `k` best documents for each request's question, among those passing its filters."""
         return nearest_documents(self.embed_requests(requests), self.documents(), k)
 
+    def update_cells(self) -> None:
+        """Create the approximate index of the stored documents, or carry their changes into it."""
+        self.cells.follow(self.table)
+
+    def search_cells(
+        self, requests: DataFrame, k: int = 10, probes: int = LEXICAL_PROBES
+    ) -> DataFrame:
+        """`search_many` in the approximate index, as it was after the last `update_cells`."""
+        self._require_own_vectors()
+        return self.cells.search(self.embed_requests(requests), k, probes)
+
     def best_answers(self, requests: DataFrame) -> DataFrame:
         """Exactly one row per request: its best document, or nulls if it has none."""
         hits = self.search_many(requests).drop("position")
         return requests.select("request_id").join(hits, "request_id", "left")
 
-    def search(self, question: str, k: int = 1, **where: str) -> DataFrame:
+    def search(
+        self, question: str, k: int = 1, approximate: bool = False, **where: str
+    ) -> DataFrame:
         """The `k` best documents for one question, as in `search(text, 5, match_round="F")`."""
-        return self.search_scopes(question, {"": where}, k).drop("scope")
+        return self.search_scopes(question, {"": where}, k, approximate).drop("scope")
 
     def search_scopes(
-        self, question: str, scopes: Mapping[str, Mapping[str, str]], k: int = 1
+        self,
+        question: str,
+        scopes: Mapping[str, Mapping[str, str]],
+        k: int = 1,
+        approximate: bool = False,
     ) -> DataFrame:
         """`search` under several named sets of filters, with one scan of the index."""
         refused = sorted({name for where in scopes.values() for name in where} - set(FILTERABLE))
@@ -117,16 +140,11 @@ class SearchIndex:
             for scope, where in scopes.items()
         ]
         table = self.table.spark.range(0, 1, 1, 1).select(F.inline(F.array(*requests)))
-        return self.search_many(table, k).withColumnRenamed("request_id", "scope")
-
-    def _documents_of(self, corpus: DataFrame) -> DataFrame:
-        """Sorted within each file, so that a filtered search skips most pages of vectors."""
-        clustered = corpus.sortWithinPartitions("tournament_level", "match_round")
-        return self._embedded(clustered, "match_summary")
+        search = self.search_cells if approximate else self.search_many
+        return search(table, k).withColumnRenamed("request_id", "scope")
 
     def _embedded(self, rows: DataFrame, text: str) -> DataFrame:
-        vectors = rows.withColumn("embedding", self.embedder.embed(F.col(text)))
-        return vectors.where("embedding IS NOT NULL")
+        return self.embedder.add_vectors(rows, text).where("embedding IS NOT NULL")
 
     def _require_own_vectors(self) -> None:
         maker = self.table.version.properties.get("embedder", self.embedder.name)

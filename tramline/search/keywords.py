@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tramline.functions.sql import all_of
 from tramline.functions.text import tokens
 from tramline.operators.joins import lookup
 from tramline.operators.ranking import best_score_first, top_per_group
+from tramline.operators.similarity import best_pairs, filter_codes
 from tramline.operators.sizing import use_all_cores
 from tramline.search.corpus import FILTERABLE
 from tramline.sources.scratch import materialize
@@ -16,56 +25,78 @@ from tramline.sources.scratch import materialize
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
-# A term that no text contains. Every document is posted under it, so its statistics are those
-# of the whole corpus, and the texts need to be read only once.
-_EVERY_DOCUMENT = "''"
+# The size of a matrix of requests or documents by terms that a task works on.
+_CELLS_AT_ONCE = 4_000_000
 
 
 def keyword_hits(requests: DataFrame, corpus: DataFrame, k: int = 10) -> DataFrame:
-    """Each request's `k` best documents that share a word with it and pass its filters."""
-    asked = materialize(
-        requests.selectExpr(
-            "request_id",
-            f"explode(array_distinct({tokens('question')})) AS term",
-            *(f"{name} AS wanted_{name}" for name in FILTERABLE),
-        )
+    """Each request's `k` best documents that share a word with it and pass its filters.
+
+    Only a count per word and task is shuffled. The requests then go to the documents in bounded
+    blocks, and each task returns no more than its own best hits.
+    """
+    documents = materialize(
+        use_all_cores(corpus, "row_id")
+        .selectExpr("row_id", *FILTERABLE, f"{tokens('match_summary')} AS words")
+    ).where("size(words) > 0")
+    count, mean_length = documents.agg(F.count("*"), F.avg(F.size("words"))).first()
+    rarity = materialize(
+        documents.selectExpr("explode(array_distinct(words)) AS term")
+        .groupBy("term")
+        .agg(F.expr(f"ln(1 + ({count} - count(*) + 0.5D) / (count(*) + 0.5D)) AS rarity"))
     )
-    postings = materialize(_postings(corpus, asked))
-    everything = postings.where(f"term = {_EVERY_DOCUMENT}")
-    documents, mean_length = everything.agg(F.count("*"), F.avg("length")).first()
-    rarity = (
-        postings.groupBy("term")
-        .count()
-        .selectExpr("term", f"ln(1 + ({documents} - count + 0.5D) / (count + 0.5D)) AS rarity")
+    terms = requests.selectExpr(
+        "request_id", *FILTERABLE, f"explode(array_distinct({tokens('question')})) AS term"
     )
-    relative_length = f"{1 - LENGTH_WEIGHT}D + {LENGTH_WEIGHT}D * length / {mean_length or 1}D"
-    saturated = f"frequency * {SATURATION + 1}D / (frequency + {SATURATION}D * ({relative_length}))"
-    # With a document's postings together, its scores are summed without a further shuffle.
-    by_document = postings.selectExpr("*", f"{saturated} AS weight").repartition("row_id")
-    scores = (
-        lookup(by_document, materialize(asked.join(rarity, "term")), ["term"], ["row_id"], "inner")
-        .where(all_of(f"wanted_{name} IS NULL OR wanted_{name} = {name}" for name in FILTERABLE))
-        .groupBy("request_id", "row_id")
-        .agg(F.expr("sum(rarity * weight) AS score"))
+    asked = (
+        lookup(terms, rarity, ["term"], ["request_id"], "inner")
+        .groupBy("request_id", *FILTERABLE)
+        .agg(F.expr("collect_list(struct(term, rarity)) AS terms"))
     )
-    ranked = top_per_group(scores, ["request_id"], [best_score_first(), "row_id"], k)
+    ids = (rows.schema[0].simpleString() for rows in (asked, documents))
+    schema = f"struct<{', '.join(ids)}, score: double>"
+    hits = (documents.mapInArrow(partial(_score, one, mean_length, k), schema) for one in _blocks(asked))
+    best_first = [best_score_first(), "row_id"]
+    ranked = top_per_group(reduce(DataFrame.union, hits), ["request_id"], best_first, k)
     return ranked.select("request_id", "position", "row_id", "score")
 
 
-def _postings(corpus: DataFrame, asked: DataFrame) -> DataFrame:
-    """How often each document holds each term that some request asks for."""
-    vocabulary = asked.selectExpr(f"explode(array(term, {_EVERY_DOCUMENT})) AS term").distinct()
-    words = use_all_cores(corpus, "row_id").selectExpr(
-        "row_id", *FILTERABLE, f"{tokens('match_summary')} AS words"
-    )
-    occurrences = words.selectExpr(
-        "row_id",
-        *FILTERABLE,
-        "size(words) AS length",
-        f"explode(if(size(words) > 0, array_append(words, {_EVERY_DOCUMENT}), words)) AS term",
-    )
-    return (
-        lookup(occurrences, vocabulary, ["term"], ["row_id"], "left_semi")
-        .groupBy("row_id", "term", "length", *FILTERABLE)
-        .agg(F.expr("count(*) AS frequency"))
-    )
+def _blocks(asked: DataFrame) -> Iterator[pa.Table]:
+    """The requests in at least one block, each with a bounded matrix of requests by terms."""
+    schema, block, terms = to_arrow_schema(asked.schema), [], set()
+    for request in asked.toLocalIterator():
+        if len(block) * len(terms) > _CELLS_AT_ONCE:
+            yield pa.Table.from_pylist(block, schema)
+            block, terms = [], set()
+        block.append(request.asDict(recursive=True))
+        terms.update(one.term for one in request.terms)
+    yield pa.Table.from_pylist(block, schema)
+
+
+def _score(
+    requests: pa.Table, mean_length: float, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    if not len(requests):
+        return
+    lists = requests["terms"].combine_chunks()
+    terms, rarity = lists.flatten().flatten()
+    terms = terms.dictionary_encode()
+    width = len(terms.dictionary)
+    asked = np.zeros((len(requests), width))
+    asked[lists.value_parent_indices(), terms.indices] = rarity
+    for batch in batches:
+        for some in pa.table(batch).sort_by("row_id").to_batches(1 + _CELLS_AT_ONCE // width):
+            lengths = some["words"].value_lengths().to_numpy()
+            term = pc.index_in(some["words"].flatten(), terms.dictionary).fill_null(-1).to_numpy()
+            cells = (np.repeat(np.arange(len(some)), lengths) * width + term)[term >= 0]
+            counts = np.bincount(cells, minlength=len(some) * width).reshape(-1, width)
+            damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / mean_length)
+            weights = counts * (SATURATION + 1) / (counts + damping[:, None])
+            wanted = [filter_codes(requests[name], some[name]) for name in FILTERABLE]
+            for request, document, scores in best_pairs(asked, weights, k, wanted, above=0):
+                found = requests["request_id"].take(request), some["row_id"].take(document), scores
+                yield from pa.table(list(found), ["request_id", "row_id", "score"]).to_batches()
+
+
+# Tasks get this module's code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

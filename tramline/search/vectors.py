@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramline.operators import neighbors
+from tramline.operators.changes import DELETED
 from tramline.operators.ranking import top_per_group
 from tramline.search.corpus import FILTERABLE
 from tramline.sources.scratch import materialize
-from tramline.sources.tables import Table
+from tramline.sources.tables import Properties, Table
 
 # A question lies farther from its best documents than those lie from each other, so it must
 # visit more cells than a document that looks for its neighbours.
 QUESTION_PROBES = 16
+# Hashed token counts form looser cells than the vectors of a language model.
+LEXICAL_PROBES = 32
 # A filtered request trusts its probed cells only if they hold this many candidates per hit.
 _CANDIDATES_PER_HIT = 5
+_UPSTREAM = "upstream_version"
 
 
 def _as_queries(requests: DataFrame) -> DataFrame:
@@ -43,33 +47,73 @@ def nearest_documents(requests: DataFrame, documents: DataFrame, k: int = 10) ->
 
 
 class CellIndex:
-    """Stored vectors grouped into cells, so that a request reads only the cells near it."""
+    """Stored vectors grouped into cells, so that a request reads only the cells near it.
+
+    A second copy is sorted by the filterable attributes, for requests whose filters leave too few
+    candidates in those cells. The centres are published last and name the versions of both
+    copies, so a stop leaves the earlier index searchable.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.members = Table(spark, f"{path}/members")
+        by_filters = ["tournament_level", "tournament_name", "match_round"]
+        self.members = Table(spark, f"{path}/members", ["item_id"], ["cell"], clustered=True)
+        self.by_filters = Table(spark, f"{path}/by_filters", ["item_id"], by_filters, clustered=True)
         self.centres = Table(spark, f"{path}/centres")
 
-    def build(self, documents: DataFrame, cell_size: int = neighbors.CELL_SIZE) -> None:
-        """Replace the index. Members are sorted by cell, so a search can skip the other cells.
+    def build(
+        self,
+        documents: DataFrame,
+        cell_size: int = neighbors.CELL_SIZE,
+        properties: Properties | None = None,
+    ) -> None:
+        """Replace the index. Documents gather around leaders, then move to the nearest centre."""
+        items = materialize(_as_items(documents))
+        led = neighbors.assign_cells(items, materialize(neighbors.choose_leaders(items, cell_size)))
+        centres = materialize(neighbors.cell_centres(led))
+        self.members.replace(materialize(neighbors.assign_cells(items, centres)))
+        self.by_filters.replace(items)
+        self.centres.replace(neighbors.cell_centres(self.members.read()), self._state(properties))
+
+    def update(self, changes: DataFrame, properties: Properties | None = None) -> None:
+        """Put new and changed documents in their nearest cells, and remove those `_deleted`.
 
-        The centres are published last and name their members, so a stop leaves the old index.
+        The cells stay as they are, so `build` again once the index has grown severalfold.
         """
-        items = materialize(_as_items(documents))
-        members = neighbors.assign_cells(items, neighbors.choose_leaders(items, cell_size))
-        self.members.replace(members.hint("rebalance", "cell").sortWithinPartitions("cell"))
-        centres = neighbors.cell_centres(self.members.read())
-        self.centres.replace(centres, {"members_version": self.members.version.number})
+        changes = _as_items(changes)
+        placed = neighbors.assign_cells(changes.where(f"NOT {DELETED}"), self.centres.read())
+        self.members.merge(placed.unionByName(changes.where(DELETED), allowMissingColumns=True))
+        self.by_filters.merge(changes)
+        self.centres.record(self._state(properties))
+
+    def follow(self, documents: Table) -> None:
+        """Catch up with a stored table of embedded documents, writing only what changed there."""
+        seen = self.centres.version.properties.get(_UPSTREAM)
+        done = {_UPSTREAM: documents.version.number}
+        if seen == documents.version.number:
+            return
+        changes = documents.changes_since(seen) if seen else None
+        if changes is None:
+            self.build(documents.read(), properties=done)
+        else:
+            self.update(changes, done)
 
     def search(self, requests: DataFrame, k: int = 10, probes: int = QUESTION_PROBES) -> DataFrame:
         """Nearly the `k` best documents per request, with true scores and as many rows as exist."""
         version = self.centres.version
         centres = self.centres.read(version)
-        members = self.members.read(self.members.version_at(version.properties["members_version"]))
-        hits = neighbors.probe_cells(
-            _as_queries(requests), centres, members, k, FILTERABLE, probes, k * _CANDIDATES_PER_HIT
+        members, by_filters = (
+            table.read(table.version_at(version.properties[table.name]))
+            for table in (self.members, self.by_filters)
         )
+        options = {"min_candidates": k * _CANDIDATES_PER_HIT, "by_filters": by_filters}
+        queries = _as_queries(requests)
+        hits = neighbors.probe_cells(queries, centres, members, k, FILTERABLE, probes, **options)
         return _as_results(hits)
 
+    def _state(self, properties: Properties | None) -> Properties:
+        versions = {table.name: table.version.number for table in (self.members, self.by_filters)}
+        return {**(properties or {}), **versions}
+
 
 def similar_documents(documents: DataFrame, k: int = 5) -> DataFrame:
     """Nearly the `k` closest other documents of every document."""
