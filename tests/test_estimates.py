@@ -5,8 +5,10 @@ from collections import defaultdict
 from datetime import date
 from statistics import mean, median
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests import samples
 from tests.comparing import assert_same_rows, stated_rows
 from tramline.analytics import estimates, predictions
 from tramline.queries import matches, players
@@ -76,6 +78,16 @@ def test_every_eligible_later_match_gets_a_probability(spark, any_data):
     assert all(0 < row.probability_a < 1 for row in rows)
 
 
+def test_a_few_matches_are_enough_to_learn_from_but_none_are_not(spark):
+    upsets = [samples.match(n, tourney_date=date(2000, 1, 1), winner_rank=90.0) for n in range(3)]
+    later = samples.match(9, winner_rank=90.0)
+    scored = predictions.win_probabilities(samples.matches(spark, *upsets, later), CUTOFF)
+    assert 0.5 < scored.first().probability_a < 0.99
+    for model in (predictions.win_probabilities, predictions.estimated_durations):
+        with pytest.raises(ValueError, match="to learn from"):
+            model(samples.matches(spark, later), CUTOFF)
+
+
 def test_win_probabilities_do_not_know_later_results(spark, small_data):
     played = matches_in(spark, small_data)
     later = F.col("match_date") >= CUTOFF

@@ -1,5 +1,4 @@
 import re
-from collections import Counter
 
 import pytest
 
@@ -85,37 +84,16 @@ def test_drafts_that_break_the_brief_are_replaced(spark):
     assert all("was a domination" in row.match_summary for row in rows[1:])
 
 
-def test_the_story_model_writes_varied_and_truthful_summaries(spark, medium_data):
-    matches, moods, data = (
-        _by_row_id(stated_rows(medium_data, name))
-        for name in ("clean_matches", "classify_matches", "match_data")
-    )
-    rows = summaries.model_written_summaries(spark, medium_data).collect()
-    assert {row.row_id: row.match_summary is None for row in rows} == {
-        row_id: row.match_data is None for row_id, row in data.items()
-    }
-    written = [row for row in rows if row.match_summary]
-    assert Counter(row.rejection for row in written)[None] > 0.95 * len(written)
-    assert len({row.match_summary for row in written}) > 0.9 * len(written)
-    for row in written:
-        facts = matches[row.row_id]
-        prose = row.match_summary.replace(facts.tournament_name, "")
-        assert "clay" not in prose or facts.tournament_surface == "Clay"
-        assert "upset" not in prose or facts.winner_rank > facts.loser_rank
-        assert "comeback" not in prose or moods[row.row_id].comeback
-        assert "tiebreak" not in prose or moods[row.row_id].tight_sets
-
-
 def test_a_stopped_completion_job_resumes_without_repeating_stored_calls(spark, tmp_path, writer):
     def prompts(texts):
         return samples.frame(spark, "row_id bigint, prompt string", list(enumerate(texts)))
 
     def run(texts, model="upper"):
-        return complete_prompts(prompts(texts), table, model, writer.loader(str.upper), 10)
+        return complete_prompts(prompts(texts), table, model, writer.loader(str.upper))
 
     table = Table(spark, str(tmp_path / "completions"), ["row_id"])
     texts = [f"prompt <{number}>" for number in range(39)] + [None]
-    last = prompts(texts).dropna().where("pmod(hash(row_id), 4) = 3").first().prompt
+    last = prompts(texts).dropna().where("pmod(xxhash64(row_id), 5) = 4").first().prompt
     writer.fail_on(last)
     with pytest.raises(Exception, match="the model is down"):
         run(texts)
@@ -130,3 +108,5 @@ def test_a_stopped_completion_job_resumes_without_repeating_stored_calls(spark,
     texts[0] = "edited"
     assert run(texts).count() == 40 and writer.new_texts() == ["edited"]
     assert run(texts, "another model").count() == 40 and len(writer.new_texts()) == 39
+    assert_same_rows(run(texts[:2], "another model"), [(0, "EDITED"), (1, "PROMPT <1>")])
+    assert not writer.new_texts()

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 _LEAST_PROBABILITY = 1e-6
 # Durations this many times above or below the typical pace are taken to be recording errors.
 _PLAUSIBLE_PACE = 2.0
-# Minutes per point, used only when no earlier match has a duration.
-_UNTRAINED_PACE = 0.65
 
 # What is known of a player before the match. The model sees each as A's value minus B's.
 _STANDING = (
@@ -22,16 +20,14 @@ _STANDING = (
     "if({side}_seed > 0, 1 / sqrt({side}_seed), 0)",
     "if({side}_age BETWEEN 10 AND 60, abs({side}_age - 25) / 10, NULL)",
 )
-# Without enough results to learn from, the odds are the square root of the ratio of the ranks.
-_UNTRAINED_WEIGHTS = (-0.5, 0.0, 0.0, 0.0)
-_MIN_TRAINING_ROWS = 100
 
 
 def win_probabilities(matches: DataFrame, cutoff: date) -> DataFrame:
     """The chance that the player with the lower id wins, for matches from `cutoff` on.
 
     A logistic regression is fitted to the earlier matches. It has no intercept and its features
-    change sign with the players, so it cannot tell from their order who won.
+    change sign with the players, so it cannot tell from their order who won. It is an error
+    if there are matches to score but none to learn from.
     """
     leads = [
         f"zeroifnull({standing.format(side='winner')} - {standing.format(side='loser')})"
@@ -42,17 +38,12 @@ def win_probabilities(matches: DataFrame, cutoff: date) -> DataFrame:
         .selectExpr("*", "bigint(winner_id) < bigint(loser_id) AS a_won")
         .selectExpr("*", f"array({', '.join(f'if(a_won, 1, -1) * {x}' for x in leads)}) AS leads")
     )
-    earlier = rows.where(F.col("match_date") < cutoff)
-    weights = _UNTRAINED_WEIGHTS
-    if earlier.limit(_MIN_TRAINING_ROWS).count() == _MIN_TRAINING_ROWS:
-        examples = earlier.select(
-            array_to_vector("leads").alias("features"), F.expr("double(a_won) AS label")
-        )
-        regression = LogisticRegression(fitIntercept=False, regParam=1e-3, maxIter=25, tol=1e-5)
-        weights = regression.fit(examples).coefficients.toArray().tolist()
+    is_earlier = F.col("match_date") < cutoff
+    earlier, later = rows.where(is_earlier), rows.where(~is_earlier)
+    weights = [0.0] * len(_STANDING) if later.isEmpty() else _fitted_weights(earlier)
     margin = " + ".join(f"{weight!r}D * leads[{index}]" for index, weight in enumerate(weights))
     chance = f"{_LEAST_PROBABILITY}D + {1 - 2 * _LEAST_PROBABILITY}D / (1 + exp(-({margin})))"
-    return rows.where(F.col("match_date") >= cutoff).selectExpr(
+    return later.selectExpr(
         "row_id",
         "if(a_won, winner_id, loser_id) AS player_a",
         "if(a_won, loser_id, winner_id) AS player_b",
@@ -61,11 +52,26 @@ def win_probabilities(matches: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _fitted_weights(matches: DataFrame) -> list[float]:
+    """Each match is shown from both players' sides. The fewer there are, the more weights shrink."""
+    count = matches.count()
+    if not count:
+        raise ValueError("no match before the cutoff has two ranked players to learn from")
+    sides = "stack(2, leads, a_won, transform(leads, x -> -x), NOT a_won) AS (leads, won)"
+    examples = matches.selectExpr(sides).select(
+        array_to_vector("leads").alias("features"), F.expr("double(won) AS label")
+    )
+    penalty = 1e-3 + 1 / count
+    regression = LogisticRegression(fitIntercept=False, regParam=penalty, maxIter=25, tol=1e-5)
+    return regression.fit(examples).coefficients.toArray().tolist()
+
+
 def estimated_durations(matches: DataFrame, cutoff: date) -> DataFrame:
     """Each match's duration as estimated from its points, and the recorded one with gaps filled.
 
     A line is fitted to the matches before `cutoff` whose pace, in minutes per point, is near the
-    median pace. That leaves out durations given in seconds and similar errors.
+    median pace. That leaves out durations given in seconds and similar errors. It is an error if
+    there are matches to estimate but none to learn from.
     """
     rows = matches.where("winner_service_points > 0 AND loser_service_points > 0").selectExpr(
         "row_id",
@@ -75,7 +81,9 @@ def estimated_durations(matches: DataFrame, cutoff: date) -> DataFrame:
     )
     earlier = rows.where(F.col("match_date") < cutoff).where("recorded_minutes > 0")
     pace = F.expr("recorded_minutes / points")
-    typical = earlier.agg(F.percentile_approx(pace, 0.5)).first()[0] or _UNTRAINED_PACE
+    typical = earlier.agg(F.percentile_approx(pace, 0.5)).first()[0] or 0.0
+    if not typical and not rows.isEmpty():
+        raise ValueError("no match before the cutoff has a duration to learn from")
     plausible = earlier.where(pace.between(typical / _PLAUSIBLE_PACE, typical * _PLAUSIBLE_PACE))
     slope, intercept = plausible.selectExpr(
         "regr_slope(recorded_minutes, points)", "regr_intercept(recorded_minutes, points)"

@@ -6,7 +6,6 @@ pair beforehand, and is written to shared storage, so a lost executor costs at m
 
 from __future__ import annotations
 
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from tramline.model.appearances import SEASON
 from tramline.operators.graphs import Edges, connected_components
 from tramline.operators.joins import lookup
 from tramline.quality.expectations import EARLIEST_DATE
-from tramline.sources.scratch import materialize
+from tramline.sources.scratch import materialize, read_together
 
 INITIAL_RATING = 1500
 K_FACTOR = 32
@@ -49,12 +48,12 @@ def season_elo(matches: DataFrame) -> DataFrame:
     events = results.unionByName(farewells, allowMissingColumns=True)
     events = materialize(events.hint("rebalance", "season"), partition_by=["season"])
     state = events.selectExpr("source AS node", "season", "0L AS played", "0D AS rating").limit(0)
-    edges, ends, columns = Edges(events), [state], state.columns
+    edges, ends, history = Edges(events), [], state
     for (season,) in sorted(events.select("season").distinct().collect()):
         closing = materialize(_play_season(edges.where(f"season = {season}"), state))
-        ends.append(closing.select(columns))
+        ends.append(closing)
         state = closing.where("NOT retires")
-    history = reduce(DataFrame.union, ends).where("played > 0")
+    history = (read_together(ends) if ends else history).where("played > 0")
     return history.selectExpr("string(node) AS player_id", "season", "played", "rating")
 
 

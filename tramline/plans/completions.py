@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tramline.operators.changes import DELETED
 from tramline.operators.inference import ModelLoader, apply_model
 from tramline.operators.joins import without_keys
+from tramline.operators.sizing import use_all_cores
 from tramline.sources.scratch import materialize
 from tramline.sources.tables import Table
 
-ROWS_PER_COMMIT = 5_000_000
-_MAX_COMMITS = 200
+ROWS_PER_COMMIT = 1_000_000
+MIN_COMMITS = 5
 
 
 def complete_prompts(
@@ -23,29 +25,34 @@ def complete_prompts(
     model_name: str,
     load_model: ModelLoader,
     rows_per_commit: int = ROWS_PER_COMMIT,
+    min_commits: int = MIN_COMMITS,
 ) -> DataFrame:
     """Store the model's `completion` of each row's `prompt` under the table's key.
 
-    A row is sent only if the table lacks an answer by this model to this very prompt. Large
-    jobs are committed in portions, so a stop loses one portion at most. Returns the stored rows.
+    A row is sent only if the table lacks an answer by this model to this very prompt, and stored
+    rows whose key is gone from `prompts` are deleted. The work is committed in at least
+    `min_commits` portions of about `rows_per_commit` rows at most, so a stop loses one portion.
+    Returns the stored rows.
     """
     key = completions.key
     request = F.xxhash64(F.lit(model_name), "prompt").alias("request_hash")
     pending = prompts.select(*key, "prompt", request)
     first_run = not completions.exists()
     if not first_run:
-        pending = without_keys(pending, completions.read(), [*key, "request_hash"])
+        stored = completions.read().drop("completion")
+        gone = without_keys(stored, prompts, key)
+        completions.merge(gone.selectExpr("*", "string(NULL) AS completion", f"true AS {DELETED}"))
+        pending = without_keys(pending, stored, [*key, "request_hash"])
     store = completions.append if first_run else completions.merge
-    for portion in _portions(pending, key, rows_per_commit):
+    for portion in _portions(pending, key, rows_per_commit, min_commits):
         answer = apply_model("prompt", load_model, StringType()).alias("completion")
         store(portion.select(*key, answer, "request_hash"))
-    return completions.read().drop("request_hash")
+    return completions.read().select(*key, "completion")
 
 
-def _portions(rows: DataFrame, key: list[str], size: int) -> list[DataFrame]:
-    count = min(math.ceil(rows.count() / size), _MAX_COMMITS)
-    if count <= 1:
-        return [rows]
-    dealt = rows.withColumn("portion", F.pmod(F.hash(*key), F.lit(count)))
-    stored = materialize(dealt, partition_by=["portion"])
-    return [stored.where(F.col("portion") == number) for number in range(count)]
+def _portions(rows: DataFrame, key: list[str], size: int, fewest: int) -> list[DataFrame]:
+    total = rows.count()
+    count = max(math.ceil(total / size), min(fewest, total), 1)
+    dealt = rows.withColumn("portion", F.pmod(F.xxhash64(*key), F.lit(count)))
+    stored = materialize(dealt.hint("rebalance", "portion"), partition_by=["portion"])
+    return [use_all_cores(stored.where(f"portion = {number}"), *key) for number in range(count)]

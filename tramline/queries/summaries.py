@@ -10,8 +10,6 @@ from tramline.model import sets
 from tramline.narrative.claims import unsupported_claims
 from tramline.narrative.prompts import with_prompts
 from tramline.narrative.rules import with_rule_based_summary
-from tramline.narrative.story_model import learn_trigrams, trigram_summarizer
-from tramline.narrative.summarizers import Summarizer, with_vetted_summary
 from tramline.operators.inference import ModelLoader, per_text
 from tramline.plans import completions
 from tramline.queries.inputs import matches_in, warehouse_in
@@ -44,12 +42,16 @@ def complete_prompts(
     output_dir: str | None = None,
     model_name: str = "sha-256",
     load_model: ModelLoader = _DIGEST_MODEL,
+    rows_per_commit: int = completions.ROWS_PER_COMMIT,
+    min_commits: int = completions.MIN_COMMITS,
 ) -> DataFrame:
     """Store a model's output for each match's data, calling it only for rows not yet stored."""
     matches = with_prompts(matches_in(spark, data_dir, spread=True))
     prompts = matches.selectExpr("row_id", "match_data AS prompt")
     table = warehouse_in(spark, output_dir).table("completions", "row_id")
-    return completions.complete_prompts(prompts, table, model_name, load_model)
+    return completions.complete_prompts(
+        prompts, table, model_name, load_model, rows_per_commit, min_commits
+    )
 
 
 def rule_based_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,25 +61,6 @@ def rule_based_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_written_summaries(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    writer: Summarizer | None = None,
-) -> DataFrame:
-    """Store a language model's paragraph on each match, replacing drafts that break its brief.
-
-    Without a `writer`, a trigram model is trained on the delivered stories.
-    """
-    if writer is None:
-        stories = SourceFolder(spark, data_dir).stories
-        writer = trigram_summarizer(learn_trigrams(stories, matches_in(spark, data_dir)))
-    summaries = with_vetted_summary(matches_in(spark, data_dir, spread=True), writer)
-    table = warehouse_in(spark, output_dir).table("model_summaries", "row_id")
-    table.replace(summaries.select("row_id", "match_summary", "rejection"), {"writer": writer.name})
-    return table.read()
-
-
 def unsupported_story_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered stories that claim a mood which the score does not show."""
     return unsupported_claims(SourceFolder(spark, data_dir).stories, matches_in(spark, data_dir))

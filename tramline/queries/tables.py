@@ -12,7 +12,7 @@ from tramline.model.access import visible_to
 from tramline.narrative.summarizers import Summarizer
 from tramline.plans import runs, steps
 from tramline.plans.ingestion import LineLoader
-from tramline.queries.inputs import EXAMPLE_ROLES, matches_in, players_in, warehouse_in
+from tramline.queries.inputs import EXAMPLE_ROLES, players_in, warehouse_in
 from tramline.sources.readers import SourceFolder
 from tramline.sources.scratch import new_folder
 
@@ -27,7 +27,7 @@ def clean_matches(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def clean_players(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the player register with decoded hands and parsed birthdates."""
     warehouse = warehouse_in(spark, output_dir)
-    steps.load_players(warehouse, SourceFolder(spark, data_dir).players)
+    steps.load_players(warehouse, SourceFolder(spark, data_dir).players, replace=True)
     return warehouse.players_clean.read()
 
 
@@ -71,6 +71,9 @@ def players_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, views)
 
 
-def match_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most recent matches, as a quick check that the data reads back."""
-    return latest_matches(matches_in(spark, data_dir))
+def match_preview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The ten most recent matches of the stored enriched table, which is built if it is missing."""
+    stored = (warehouse := warehouse_in(spark, output_dir)).matches_enriched
+    if not stored.exists():
+        enrich_matches(spark, data_dir, warehouse.root)
+    return latest_matches(stored.read())
