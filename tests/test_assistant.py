@@ -1,112 +1,185 @@
-"""All questions in this file are made up for the tests."""
+"""Apart from the model's one verified question, the questions here are made up for the tests."""
 
+import json
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 from statistics import mean
 
 import pytest
 
 from tests import samples
-from tests.comparing import database
+from tests.comparing import assert_same_rows, database, stated_rows
 from tests.samples import match, player
-from tramline.assistant.answers import answer_questions, with_statistics
+from tramline.assistant.answers import answer_questions, run_requests, with_statistics
 from tramline.assistant.routing import TOOLS, Router
-from tramline.assistant.translation import REQUEST_COLUMNS, translate
+from tramline.assistant.translation import metric_requests, read_clauses
 from tramline.queries import questions
+from tramline.queries.inputs import matches_in, players_in
 from tramline.search.corpus import story_corpus
 from tramline.search.index import SearchIndex
+from tramline.semantic.query import Condition, Field, SemanticModel
 from tramline.sources import schemas
+from tramline.sources.readers import SourceFolder
+from tramline.sources.scratch import materialize
 
-# Made-up chat questions, with the requests that they mean.
-TRANSLATIONS = {
+ASKED = "question_id bigint, question string, asked_at timestamp_ntz, predicted_tool string"
+
+
+def seasons(first, last):
+    return [Condition("date", ">=", date(first, 1, 1)), Condition("date", "<", date(last + 1, 1, 1))]
+
+
+# Questions with the arguments of the query that they mean.
+MEANINGS = {
     "what is the average breakpoint conversion in hard courts?": dict(
-        metric_name="winner_break_point_conversion_rate", filter_names=["hard_court_matches"]
+        metrics=["break point conversion"], filters=["hard court"]
     ),
     "SHOCK SHARE PER THE LOSER'S NATIONALITY IN FINALS ON CLAY": dict(
-        metric_name="upset_percentage",
-        dimension_name="country",
-        player_side="loser",
-        filter_names=["clay_court_matches", "final_round_matches"],
+        metrics=["upset rate"], by=[Field("country", "loser")], filters=["finals", "clay court"]
     ),
-    "Total aces per match round last season.": dict(
-        metric_name="total_aces", dimension_name="match_round", season=2020
+    "total aces not on clay": dict(
+        metrics=["total aces"], where=[Condition("surface", "!=", "Clay")]
     ),
-    "the numbr of matches by handedness at the Grass Lane Cup in 2021": dict(
-        metric_name="total_matches",
-        dimension_name="hand",
-        player_side="winner",
-        tournament_name="Grass Lane Cup",
-        season=2021,
+    "total aces not on clay or grass": dict(
+        metrics=["total aces"], where=[Condition("surface", "!=", x) for x in ("Clay", "Grass")]
     ),
-    "Describe long rallies on clay and show the winner first serve %": dict(
-        metric_name="winner_first_serve_percentage"
+    "upset rate on clay and grass": dict(
+        metrics=["upset rate"], where=[Condition("surface", "in", ["Clay", "Grass"])]
+    ),
+    "total aces and upset rate by surface": dict(
+        metrics=["total aces", "upset rate"], by=["surface"]
+    ),
+    "Rank the shortest match by surface and by round": dict(
+        metrics=["shortest match"], by=["surface", "round"]
+    ),
+    "the numbr of matches in semifinals": dict(
+        metrics=["match count"], where=[Condition("round", "=", "SF")]
     ),
-    "match count at the Hill 1999 Trophy": dict(
-        metric_name="total_matches", tournament_name="Hill 1999 Trophy"
+    "total aces from 2010 to 2015": dict(metrics=["total aces"], where=seasons(2010, 2015)),
+    "match count in 1901": dict(metrics=["match count"], where=seasons(1901, 1901)),
+    "Longest match last season.": dict(metrics=["longest match"], where=seasons(2021, 2021)),
+    "upsets, left-handed losers, not winner rank under 50, winner aces over 3": dict(
+        metrics=["upsets"],
+        where=[
+            Condition(Field("hand", "loser"), "=", "Left"),
+            Condition("winner rank", ">=", 50),
+            Condition("winner aces", ">", 3),
+        ],
+    ),
+    "Describe long rallies on clay and show the winner first serve %": dict(
+        metrics=["winner first serve percentage"]
     ),
-    "Find a fierce battle on grass": {},
-    "": {},
-    None: {},
 }
+REFUSALS = {
+    "match count for players from USA": "not_understood",
+    "total aces except on clay": "not_understood",
+    "total aces not by surface": "not_understood",
+    "total aces in matches won by Nobody": "unknown_name",
+    "Find a match with a surprising upset": "no_metric",
+    "": "no_metric",
+    None: "no_metric",
+}
+
+
+def asked(spark, texts, tools=()):
+    rows = [(n, text, datetime(2022, 5, 1), *tools[n : n + 1]) for n, text in enumerate(texts)]
+    return samples.frame(spark, ASKED, rows)
+
+
+def answered(spark, texts, synonyms, matches, players, role=None):
+    requests = metric_requests(read_clauses(asked(spark, texts), synonyms, matches, players))
+    rows = with_statistics(requests, run_requests(requests, matches, players, role)).collect()
+    return {text: [row for row in rows if row.question_id == n] for n, text in enumerate(texts)}
+
+
+@pytest.fixture(scope="module")
+def stored(spark, small_data):
+    return materialize(matches_in(spark, small_data)), players_in(spark, small_data)
+
+
+@pytest.fixture(scope="module")
+def answers(spark, small_data, stored):
+    texts = [*MEANINGS, *REFUSALS, "total aces by season"]
+    return answered(spark, texts, SourceFolder(spark, small_data).model_terms, *stored)
 
 
 @pytest.fixture
 def tables(spark):
-    synonyms = samples.frame(
-        spark, schemas.MODEL_TERMS, [("shock share", "metric", "upset_percentage")]
-    )
     matches = samples.matches(
         spark,
         match(1, tourney_name="Grass Lane Cup", tourney_date=date(2021, 6, 1)),
         match(2, tourney_name="Hill 1999 Trophy", winner_id=2, w_ace=17.0, round="F"),
         match(3, winner_id=2, surface="Clay", round="F", winner_rank=99.0),
     )
-    return synonyms, matches, samples.players(spark, player(1), player(2, country="ESP"))
+    players = samples.players(spark, player(1), player(2, country="ESP", name_first="Eva"))
+    return samples.frame(spark, schemas.MODEL_TERMS, []), matches, players
 
 
-def asked(spark, *texts):
-    return samples.frame(spark, "question_id bigint, question string", list(enumerate(texts)))
+@pytest.mark.parametrize("question", MEANINGS)
+def test_a_question_gets_every_group_of_the_query_that_it_means(answers, stored, question):
+    result = SemanticModel(*stored).query(**MEANINGS[question])
+    depth = len(MEANINGS[question].get("by", ()))
+    expected = [
+        ("ok", name, *row[:depth], None if row[name] is None else float(row[name]))
+        for row in result.collect()
+        for name in result.columns[depth:]
+    ]
+    rows = [(row.status, row.metric_name, *row.group_values, row.value) for row in answers[question]]
+    assert_same_rows(rows, expected)
 
 
-def test_questions_become_requests(spark, tables):
-    rows = translate(asked(spark, *TRANSLATIONS), *tables[:2]).collect()
-    found = {
-        row.question: {name: row[name] for name in REQUEST_COLUMNS if row[name]} for row in rows
-    }
-    assert found == TRANSLATIONS
+def test_seasons_can_be_asked_for_as_groups(answers, stored):
+    years = SemanticModel(*stored).query(["total aces"], [Field("date", grain="year")]).collect()
+    found = {row.group_values[0]: row.value for row in answers["total aces by season"]}
+    assert found == {day and str(day.year): aces for day, aces in years}
 
 
-@pytest.mark.parametrize(
-    "role, by_country", [(None, ("ESP", 30.0)), ("USA_PLAYERS_VIEWERS", ("USA", 10.0))]
-)
-def test_requests_are_answered_within_their_scope_and_role(spark, tables, role, by_country):
-    expected = {
-        "total aces by country": (40.0, 2, *by_country),
-        "total aces last season": (30.0, 0, None, None),
-        "total aces in finals on hard courts by round": (20.0, 1, "F", 20.0),
-        "match count on grass at the Lakeside Open": (0.0, 0, None, None),
-        "hello": (None, None, None, None),
-    }
-    translated = translate(asked(spark, *expected), *tables[:2])
-    rows = with_statistics(translated, *tables[1:], role).collect()
-    assert {row.question: row[-4:] for row in rows} == expected
+@pytest.mark.parametrize("question", REFUSALS)
+def test_no_other_question_is_answered_in_place_of_one_not_understood(answers, question):
+    assert [(row.status, row.value) for row in answers[question]] == [(REFUSALS[question], None)]
 
 
-def test_a_reply_names_the_tools_that_it_used(spark, tables, tmp_path):
-    labels = {
-        "upset rate": "analyst", "find a battle": "search", "find a battle; upset rate": "both"
+@pytest.mark.parametrize("role, other", [(None, "ESP"), ("USA_PLAYERS_VIEWERS", None)])
+def test_requests_are_answered_within_their_scope_and_role(spark, tables, role, other):
+    expected = {
+        "total aces by country": {("USA",): 10, (other,): 30},
+        "total aces in matches won by Eva Roe": {(): other and 30},
+        "match count at the Hill 1999 Trophy or at the grass lane cup": {(): 2},
+        "match count on grass at the Lakeside Open": {(): 0},
     }
-    router = Router.fit(samples.frame(spark, "question string, tool string", [*labels.items()] * 5))
+    found = answered(spark, list(expected), *tables, role)
+    assert {
+        text: {tuple(row.group_values): row.value for row in rows} for text, rows in found.items()
+    } == expected
+
+
+def test_a_reply_follows_the_routing_and_names_the_tools_that_it_used(spark, tables, tmp_path):
+    cases = [
+        ("total aces by round", "analyst", "analyst", None),
+        ("find a battle; upset rate", "both", "analyst, search", 2),
+        ("find a battle with upsets", "search", "search", 2),
+        ("find a battle at the Lakeside Open", "search", "search", 3),
+        ("find a battle not in finals", "search", "search", 1),
+        ("find a battle at the Unheard Cup", "search", None, None),
+        (None, "analyst", None, None),
+    ]
+    texts, tools, *_ = zip(*cases)
+    stories = [(1, "Routine stuff."), (2, "A real battle."), (3, "Over quickly.")]
     index = SearchIndex(spark, str(tmp_path))
-    stories = samples.frame(spark, schemas.STORIES, [(1, "Routine stuff."), (2, "A real battle.")])
-    index.build(story_corpus(stories, tables[1]))
-    rows = sorted(answer_questions(asked(spark, *labels, None), router, *tables, index).collect())
-    assert [row.tools_used for row in rows] == ["analyst", "search", "analyst, search", None]
-    assert rows[2].reply == (
+    index.build(story_corpus(samples.frame(spark, schemas.STORIES, stories), tables[1]))
+    rows = sorted(answer_questions(asked(spark, texts, tools), *tables, index).replies.collect())
+    assert [(row.tools_used, row.row_id) for row in rows] == [case[2:] for case in cases]
+    assert rows[0].reply.endswith("total aces by match round is F: 30; QF: 10.")
+    assert rows[1].reply == (
         "The statistics tool finds that upset percentage is 33.33%. "
         "The summary search suggests this match. A real battle."
     )
-    assert rows[3].reply.startswith("I found neither")
+    assert all(row.reply.startswith("I found no") for row in rows[-2:])
+
+
+def test_most_questions_of_analysts_are_understood(spark, small_data):
+    statuses = questions.answer_analyst_questions(spark, small_data).select("question_id", "status")
+    assert mean(status == "ok" for _, status in statuses.distinct().collect()) >= 0.8
 
 
 def test_routing_is_accurate_on_later_questions(spark, medium_data):
@@ -128,14 +201,31 @@ def test_routing_answers_every_later_question_once_by_its_text_alone(spark, awkw
 @pytest.mark.parametrize("tool", TOOLS)
 def test_routing_copes_with_a_single_label(spark, tool):
     router = Router.fit(samples.frame(spark, "question string, tool string", [("anything", tool)]))
-    assert router.route(asked(spark, "something else")).first().predicted_tool == tool
+    assert router.route(asked(spark, ["something else"]).drop("predicted_tool")).first().predicted_tool == tool
 
 
-def test_replies_mostly_use_the_labelled_tools(spark, medium_data):
-    labelled = "SELECT question_id, tool FROM chat_questions"
-    labels = database(medium_data).execute(labelled).fetchall()
-    wanted = {key: tool and tool.replace("both", "analyst, search") for key, tool in labels}
+def test_routing_without_any_label_fails_clearly(spark):
+    router = Router.fit(samples.frame(spark, "question string, tool string", [("anything", None)]))
+    with pytest.raises(ValueError, match="no labelled question"):
+        router.route(asked(spark, ["something else"]))
+
+
+def test_replies_to_held_out_questions_use_the_labelled_tools_and_obey_filters(spark, medium_data):
+    labelled = "SELECT question_id, tool, lower(coalesce(question, '')) FROM chat_questions"
+    labels = {key: rest for key, *rest in database(medium_data).execute(labelled).fetchall()}
+    matches = {row.row_id: row for row in stated_rows(medium_data, "search_corpus")}
     rows = questions.answer_chat_questions(spark, medium_data).collect()
-    assert sorted(row.question_id for row in rows) == sorted(wanted)
-    assert all(row.reply for row in rows)
-    assert mean(row.tools_used == wanted[row[0]] for row in rows if wanted[row[0]]) >= 0.9
+    assert sorted(row.question_id for row in rows) == sorted(labels)
+    agreements, obeyed = [], []
+    for row in rows:
+        tool, text = labels[row.question_id]
+        assert row.reply
+        if tool:
+            agreements.append(row.tools_used == tool.replace("both", "analyst, search"))
+        if row.predicted_tool == "search":
+            assert json.loads(row.request_ids) == []
+            if " in finals" in text:
+                obeyed.append(matches[row.row_id].match_round == "F")
+            if " at the vessamor resort series" in text:
+                obeyed.append("vessamor" in matches[row.row_id].tournament_name.lower())
+    assert mean(agreements) >= 0.9 and len(obeyed) > 100 and all(obeyed)

@@ -7,7 +7,6 @@ import pytest
 from tests.comparing import assert_matches_sql, database
 from tramline.queries import statements
 from tramline.queries.catalog import QUERIES
-from tramline.semantic import batches
 
 STATED = [name for name in statements.names() if name in QUERIES]
 WITH_JOINS = [
@@ -68,20 +67,10 @@ def test_result_is_the_same_when_groups_span_blocks(spark, awkward_data, many_pa
     assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, statements.statement(name))
 
 
-def test_very_many_metric_requests_are_shuffled_to_the_same_result(
-    spark, awkward_data, no_broadcast, monkeypatch
-):
-    monkeypatch.setattr(batches, "_MAX_BROADCAST_REQUESTS", 0)
-    name = "answer_metric_requests"
-    assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, statements.statement(name))
-
-
 @pytest.mark.parametrize(
     "name, key, table",
     [
-        ("model_written_summaries", "row_id", "matches_raw"),
         ("search_match_summaries", "request_id", "search_requests"),
-        ("questions_to_metric_requests", "question_id", "chat_questions"),
         ("answer_chat_questions", "question_id", "chat_questions"),
     ],
 )
@@ -91,6 +80,12 @@ def test_open_ended_query_answers_every_awkward_row_once(spark, awkward_data, na
     assert sorted(answered) == sorted(expected)
 
 
+def test_every_awkward_question_gets_its_groups_or_a_status(spark, awkward_data):
+    asked = database(awkward_data).execute("SELECT question_id FROM chat_questions").fetchall()
+    rows = QUERIES["questions_to_metric_requests"](spark, awkward_data).collect()
+    assert {row[:1] for row in rows} == set(asked) and len(set(rows)) == len(rows)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_tables(results_without_data, name):
     assert len(results_without_data[name].result()) == ROWS_WITHOUT_DATA.get(name, 0)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tramline.model.appearances import SEASON
 from tramline.queries.inputs import EXAMPLE_ROLES, matches_in, players_in
 from tramline.semantic import metrics, reports
+from tramline.semantic.catalog import dimension_values
 from tramline.semantic.query import Condition, Field, SemanticModel, fact_metric
 from tramline.semantic.requests import answer_requests
 from tramline.sources.readers import SourceFolder
@@ -174,3 +175,8 @@ def answer_metric_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = SourceFolder(spark, data_dir)
     matches, players = matches_in(spark, data_dir, spread=True), players_in(spark, data_dir)
     return answer_requests(sources.metric_requests, sources.model_terms, matches, players)
+
+
+def dimension_value_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values of every declared dimension, and the stray spellings that a filter would miss."""
+    return dimension_values(matches_in(spark, data_dir), players_in(spark, data_dir))

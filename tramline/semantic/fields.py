@@ -33,13 +33,15 @@ NUMERIC_FACTS = (
 MATCH_FACTS = (*NUMERIC_FACTS, "match_score")
 PLAYER_FACTS = ("player_age",)
 
-FILTERS = {
-    "clay_court_matches": "tournament_surface = 'Clay'",
-    "final_round_matches": "match_round = 'F'",
-    "grand_slam_matches": "tournament_level = 'Grand Slam'",
-    "grass_court_matches": "tournament_surface = 'Grass'",
-    "hard_court_matches": "tournament_surface = 'Hard'",
+# Each named filter with the column that it tests and the value that it keeps.
+FILTERED_VALUES = {
+    "clay_court_matches": ("tournament_surface", "Clay"),
+    "final_round_matches": ("match_round", "F"),
+    "grand_slam_matches": ("tournament_level", "Grand Slam"),
+    "grass_court_matches": ("tournament_surface", "Grass"),
+    "hard_court_matches": ("tournament_surface", "Hard"),
 }
+FILTERS = {name: f"{column} = '{value}'" for name, (column, value) in FILTERED_VALUES.items()}
 
 DECLARED = {
     "metric": tuple(METRICS),

@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramline.functions.sql import all_of, is_one_of
-from tramline.model.access import PLAYER_POLICY
 from tramline.model.cleaning import SIDES
-from tramline.semantic.batches import RequestBatch
-from tramline.semantic.fields import DECLARED, PLAYER_DIMENSIONS
+from tramline.semantic.batches import CONDITION, answer_batch
+from tramline.semantic.fields import DECLARED, FILTERED_VALUES, PLAYER_DIMENSIONS
 from tramline.sources.scratch import materialize
 
 
 def resolve_requests(requests: DataFrame, synonyms: DataFrame) -> DataFrame:
     """Check each request's terms against the declared fields and a table of synonyms.
 
-    Adds `metric_name`, `dimension_name`, `filter_names` and `valid`. `player_side` and
-    `restricted_role` are left non-null only where they change the answer.
+    Adds `valid`, and the request in the form that `answer_batch` takes.
     """
     for kind in ("metric", "dimension", "filter"):
         requests = _with_declared_name(requests, synonyms, kind)
@@ -30,14 +28,17 @@ def resolve_requests(requests: DataFrame, synonyms: DataFrame) -> DataFrame:
             f"NOT {of_player} OR coalesce({is_one_of('player_side', SIDES)}, false)",
         ]
     )
-    restricted = f"{of_player} AND {is_one_of('caller_role', PLAYER_POLICY)}"
-    return requests.withColumns(
-        {
-            "valid": F.expr(valid),
-            "filter_names": F.expr("array_compact(array(filter_name))"),
-            "player_side": F.expr(f"if({of_player}, player_side, NULL)"),
-            "restricted_role": F.expr(f"if({restricted}, caller_role, NULL)"),
-        }
+    field = f"if({of_player}, concat(player_side, '_', dimension_name), dimension_name)"
+    tests = " ".join(
+        f"WHEN '{name}' THEN struct('{column}', '=', false, array('{value}'))"
+        for name, (column, value) in FILTERED_VALUES.items()
+    )
+    return requests.selectExpr(
+        "*",
+        f"{valid} AS valid",
+        "caller_role AS role",
+        f"array_compact(array({field})) AS dimensions",
+        f"array_compact(array(cast(CASE filter_name {tests} END AS {CONDITION}))) AS conditions",
     )
 
 
@@ -59,7 +60,9 @@ def answer_requests(
 ) -> DataFrame:
     """One row per request and group, or one row with status "rejected" for an invalid request."""
     resolved = materialize(resolve_requests(requests, synonyms))
-    answers = RequestBatch(resolved.where("valid"), matches, players).values()
-    accepted = answers.selectExpr("request_id", "'ok' AS status", "group_value", "value")
+    answers = answer_batch(resolved.where("valid"), matches, players)
+    accepted = answers.selectExpr(
+        "request_id", "'ok' AS status", "get(group_values, 0) AS group_value", "value"
+    )
     rejected = resolved.where("NOT valid").selectExpr("request_id", "'rejected' AS status")
     return accepted.unionByName(rejected, allowMissingColumns=True)
