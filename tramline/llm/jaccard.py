@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from tramline.llm.arrays import bounds_of, chunks, from_lists, to_lists
 from tramline.llm.documents import one_per_id, texts_of, total_bytes
 from tramline.llm.partenum import PartEnum, shingle_sets
 from tramline.llm.shared_keys import count_shared_keys
+from tramline.operators.changes import content_hash
 from tramline.operators.graphs import connected_components, smallest_reachable
 from tramline.operators.joins import lookup
 from tramline.sources.scratch import materialize, settle
@@ -39,6 +41,17 @@ _MIN_WEIGHT = 128
 _COLUMNS_AT_ONCE = 2048
 
 
+class Join(NamedTuple):
+    """The result of a self-join.
+
+    `members` gives each `doc_id` its `n_shingles` and `class_id`, the smallest id with the same
+    non-empty set. `pairs` has every two similar classes as `doc_id` < `other_id`, with `jaccard`.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def near_duplicate_groups(
     documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5
 ) -> DataFrame:
@@ -50,15 +63,14 @@ def near_duplicate_groups(
     is linked to nothing. Ids follow `one_per_id`. Thresholds below about 0.7 are just as exact,
     but signatures then rule out few pairs.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
-    scheme = PartEnum(Fraction(threshold).limit_denominator(10_000))
+    scheme = _scheme(threshold, shingle_words)
     sets = _sets(texts_of(documents), scheme, shingle_words)
     suspects = sets.where("shared >= required")
     groups = connected_components(_links_to_leaders(suspects, scheme.threshold))
     unsettled = _unsettled(_with_groups(suspects, groups), scheme.threshold)
     if not unsettled.isEmpty():
-        links = _links_between_groups(unsettled, scheme.threshold)
+        connect = partial(_connecting_links, threshold=scheme.threshold)
+        links = settle(_tiles(unsettled).mapInArrow(connect, "source long, target long"))
         groups = groups if links.isEmpty() else connected_components(links.union(groups))
     return _with_groups(sets, groups).selectExpr("doc_id", "n_shingles", "owner AS component_id")
 
@@ -71,6 +83,32 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     return documents.join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
 
 
+def similar_pairs(documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> Join:
+    """All the links behind `near_duplicate_groups`, without expanding exact copies into pairs.
+
+    Unlike the groups, the links grow with the square of the number of different near copies.
+    """
+    scheme = _scheme(threshold, shingle_words)
+    sets = _sets(texts_of(documents), scheme, shingle_words)
+    suspects = sets.where("shared >= required")
+    digests = materialize(suspects.select("doc_id", content_hash(["shingles"]).alias("digest")))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id"))
+    classes = materialize(lookup(digests, firsts, ["digest"], ["doc_id"]).drop("digest"))
+    different = _with_groups(suspects, classes).where("doc_id = owner")
+    pairs = _tiles(_unsettled(different, scheme.threshold)).mapInArrow(
+        partial(_all_links, threshold=scheme.threshold),
+        "doc_id long, other_id long, jaccard double",
+    )
+    members = _with_groups(sets, classes).selectExpr("doc_id", "n_shingles", "owner AS class_id")
+    return Join(members, pairs)
+
+
+def _scheme(threshold: float, shingle_words: int) -> PartEnum:
+    if not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
+    return PartEnum(Fraction(threshold).limit_denominator(10_000))
+
+
 def _sets(texts: DataFrame, scheme: PartEnum, shingle_words: int) -> DataFrame:
     """Every document's size, and the shingles and signatures of those that may have a partner."""
 
@@ -120,7 +158,8 @@ def _links_to_leaders(suspects: DataFrame, threshold: Fraction) -> DataFrame:
 
     The leader is the holder with the largest share of shared signatures, most likely the original.
     """
-    quick = f"array_append(slice(sort_array(signatures), 1, {_QUICK_SIGNATURES}), xxhash64(shingles))"
+    smallest = f"slice(sort_array(signatures), 1, {_QUICK_SIGNATURES})"
+    quick = f"array_append({smallest}, xxhash64(shingles))"
     holders = materialize(
         suspects.selectExpr(
             "doc_id", "-shared / size(signatures) AS oddness", f"explode({quick}) AS signature"
@@ -162,8 +201,8 @@ def _unsettled(suspects: DataFrame, threshold: Fraction) -> DataFrame:
     return settle(suspects.join(ids.select("doc_id"), "doc_id", "left_semi"))
 
 
-def _links_between_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links that connect all groups with a similar pair between them.
+def _tiles(sets: DataFrame) -> DataFrame:
+    """Two bounded lists of sets per row, such that similar sets of two groups meet in one row.
 
     Signatures are joined between parties rather than documents, so that a signature which many
     alike documents hold yields few rows. Only then are large parties cut into chunks.
@@ -194,8 +233,7 @@ def _links_between_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     one, other = ["party", "chunk"], ["other_party", "other_chunk"]
     tiles = lookup(tiles, sides, one, spread_by=other, how="inner")
     tiles = lookup(tiles, sides.toDF(*other, "other_side"), other, spread_by=one, how="inner")
-    verify = partial(_verify_tiles, threshold=threshold)
-    return settle(tiles.select("side", "other_side").mapInArrow(verify, "source long, target long"))
+    return tiles.select("side", "other_side")
 
 
 def _contested_signatures(sets: DataFrame) -> DataFrame:
@@ -252,19 +290,33 @@ def _in_parties(rows: DataFrame) -> DataFrame:
     return with_chunks(parties, "party")
 
 
-def _verify_tiles(
-    batches: Iterator[pa.RecordBatch], threshold: Fraction
-) -> Iterator[pa.RecordBatch]:
+def _verified(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[tuple]:
+    """For each tile, both owners and the Jaccard similarity of its similar pairs, each once."""
     shared, whole = threshold.as_integer_ratio()
     for batch in batches:
-        similar = [np.zeros((2, 0), np.int64)]
-        for side, other_side in zip(batch["side"], batch["other_side"]):
-            (owners, sets), (others, other_sets) = side.values.flatten(), other_side.values.flatten()
-            sizes = np.add.outer(sets.value_lengths(), other_sets.value_lengths(), dtype=np.int64)
-            one, other = np.nonzero((shared + whole) * _overlaps(sets, other_sets) >= shared * sizes)
-            similar.append(smallest_reachable(owners.to_numpy()[one], others.to_numpy()[other]))
-        source, target = np.concatenate(similar, axis=1)
-        yield pa.record_batch({"source": source, "target": target}).filter(source != target)
+        for sides in zip(batch["side"], batch["other_side"]):
+            (owners, sets), (others, other_sets) = (side.values.flatten() for side in sides)
+            common = _overlaps(sets, other_sets)
+            if owners == others and sets == other_sets:
+                common = np.triu(common, 1)
+            union = np.add.outer(sets.value_lengths(), other_sets.value_lengths()) - common
+            similar = np.nonzero(whole * common >= shared * union)
+            one, other = (ids.to_numpy()[at] for ids, at in zip((owners, others), similar))
+            yield one, other, common[similar] / union[similar]
+
+
+def _connecting_links(
+    batches: Iterator[pa.RecordBatch], threshold: Fraction
+) -> Iterator[pa.RecordBatch]:
+    for one, other, _ in _verified(batches, threshold):
+        if (one != other).any():
+            yield pa.record_batch(list(smallest_reachable(one, other)), ["source", "target"])
+
+
+def _all_links(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    for one, other, jaccard in _verified(batches, threshold):
+        columns = [np.minimum(one, other), np.maximum(one, other), jaccard]
+        yield pa.record_batch(columns, ["doc_id", "other_id", "jaccard"])
 
 
 def _overlaps(sets: pa.Array, other_sets: pa.Array) -> np.ndarray:
