@@ -109,7 +109,8 @@ def fit_class_model(
             word_class = class_of_unit[lexicon.find(batch["word"])[1]]
             yield batch.append_column("word_class", pa.array(word_class))
 
-    vocabulary = materialize(vocabulary.mapInArrow(classify, "word string, n long, word_class long"))
+    classified = vocabulary.mapInArrow(classify, "word string, n long, word_class long")
+    vocabulary = materialize(classified)
     class_words = np.zeros(classes)
     for word_class, count in vocabulary.groupBy("word_class").count().collect():
         class_words[word_class] = count

@@ -85,7 +85,8 @@ def flag_leaks(documents: DataFrame, benchmark: DataFrame, **options) -> DataFra
     """
     leaks = find_leaks(documents, benchmark, **options).groupBy("doc_id")
     leaks = leaks.agg(
-        F.expr("count(*) AS n_items"), F.expr("min(struct(NOT is_whole, distance, item_id)) AS best")
+        F.expr("count(*) AS n_items"),
+        F.expr("min(struct(NOT is_whole, distance, item_id)) AS best"),
     )
     ids = documents.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct()
     return ids.join(leaks, "doc_id", "left").selectExpr(
@@ -187,7 +188,8 @@ class _Pieces:
         for first in range(0, len(pieces), step):
             piece = pieces[first : first + step]
             end = np.repeat(ends[first : first + step], self._counts[piece])
-            passage, offset, group = self._places[ranges(self._firsts[piece], self._counts[piece])].T
+            places = ranges(self._firsts[piece], self._counts[piece])
+            passage, offset, group = self._places[places].T
             is_close = self._group_is_close(symbols, group, end - offset)
             row = np.searchsorted(starts, end, "right") - 1
             found = np.stack([row, passage, end - offset - starts[row]], axis=1)[is_close]

@@ -36,7 +36,7 @@ def cluster(
     # Place 2i of a shard holds what follows its i-th word, and place 2i + 1 what precedes it.
     shards = settle(
         bigrams.selectExpr("n", "stack(2, previous, 0, word, word, 1, previous) (own, side, other)")
-        .selectExpr(f"own % {count} AS shard", f"2 * (own div {count}) + side AS place", "other", "n")
+        .selectExpr(f"own % {count} shard", f"2 * (own div {count}) + side place", "other", "n")
         .groupBy("shard")
         .applyInArrow(_pack_shard, "shard long, entries binary")
     )
@@ -116,7 +116,7 @@ def _exchange(
     pairs: np.ndarray,
     sweep: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Each shard's words with their new classes. A move takes the shard's earlier ones into account."""
+    """Each shard's words with their new classes. A move knows of the shard's earlier ones."""
     for words, entries, contexts in _contexts(batches, shards, class_of, len(pairs)):
         inner = entries[entries["neighbour"] % shards == words[0]]
         between = np.zeros((len(words), 2, len(words)))

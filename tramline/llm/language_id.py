@@ -143,7 +143,9 @@ def _score(
         yield chunk.drop_columns("text").append_column("by_text", by_text)
 
 
-def _corpus_statistics(scored: DataFrame, size: int, weight: float) -> tuple[np.ndarray, np.ndarray]:
+def _corpus_statistics(
+    scored: DataFrame, size: int, weight: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The share of each language, and P(declared | language) with no declaration in row 0."""
     counts = np.zeros((size, size))
     for declared, sums in scored.groupBy("declared").agg(_sums("by_text", size)).collect():

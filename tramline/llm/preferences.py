@@ -51,9 +51,10 @@ def format_preferences(
     if turns_per_part < 1:
         raise ValueError(f"turns_per_part must be at least 1, not {turns_per_part}")
     turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
+    in_order = "sort_array(collect_set(if(side = '{}', turn, NULL)))"
     parts = (
         turns.groupBy("conv_id", F.expr(f"greatest(turn.number, 0) div {turns_per_part} AS part"))
-        .agg(*(F.expr(f"sort_array(collect_set(if(side = '{s}', turn, NULL))) {s}") for s in _SIDES))
+        .agg(*(F.expr(in_order.format(side)).alias(side) for side in _SIDES))
         .withColumn("agreements", F.expr("zip_with(chosen, rejected, (a, b) -> a <=> b)"))
         .selectExpr(
             "conv_id",

@@ -32,8 +32,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it quotes a benchmark item with up to a tenth of it edited."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return flag_leaks(documents, benchmark)
+    documents = read_table(spark, data_dir, "documents")
+    return flag_leaks(documents, read_table(spark, data_dir, "benchmark"))
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,9 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     return packing_report(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
