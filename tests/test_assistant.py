@@ -26,7 +26,8 @@ ASKED = "question_id bigint, question string, asked_at timestamp_ntz, predicted_
 
 
 def seasons(first, last):
-    return [Condition("date", ">=", date(first, 1, 1)), Condition("date", "<", date(last + 1, 1, 1))]
+    start, end = date(first, 1, 1), date(last, 12, 31)
+    return [Condition("date", ">=", start), Condition("date", "<=", end)]
 
 
 # Questions with the arguments of the query that they mean.
@@ -124,7 +125,8 @@ def test_a_question_gets_every_group_of_the_query_that_it_means(answers, stored,
         for row in result.collect()
         for name in result.columns[depth:]
     ]
-    rows = [(row.status, row.metric_name, *row.group_values, row.value) for row in answers[question]]
+    found = answers[question]
+    rows = [(row.status, row.metric_name, *row.group_values, row.value) for row in found]
     assert_same_rows(rows, expected)
 
 
@@ -201,7 +203,8 @@ def test_routing_answers_every_later_question_once_by_its_text_alone(spark, awkw
 @pytest.mark.parametrize("tool", TOOLS)
 def test_routing_copes_with_a_single_label(spark, tool):
     router = Router.fit(samples.frame(spark, "question string, tool string", [("anything", tool)]))
-    assert router.route(asked(spark, ["something else"]).drop("predicted_tool")).first().predicted_tool == tool
+    question = asked(spark, ["something else"]).drop("predicted_tool")
+    assert router.route(question).first().predicted_tool == tool
 
 
 def test_routing_without_any_label_fails_clearly(spark):

@@ -133,7 +133,7 @@ def test_appends_do_not_pile_up(spark, table):
     assert_same_rows(table.changes_since(seen).select("id"), [(n,) for n in range(30, 60)])
 
 
-def test_a_table_is_compacted_by_its_patched_share_alone(spark, tmp_path, no_broadcast, monkeypatch):
+def test_only_the_patched_share_leads_to_compaction(spark, tmp_path, no_broadcast, monkeypatch):
     def rows(count):
         return spark.range(0, count, 1, 1).selectExpr("id", f"md5(string(id * {count})) AS value")
 

@@ -53,7 +53,7 @@ def win_probabilities(matches: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _fitted_weights(matches: DataFrame) -> list[float]:
-    """Each match is shown from both players' sides. The fewer there are, the more weights shrink."""
+    """Each match is shown from both sides. The fewer there are, the more the weights shrink."""
     count = matches.count()
     if not count:
         raise ValueError("no match before the cutoff has two ranked players to learn from")

@@ -204,7 +204,13 @@ def _visited(members: DataFrame, visits: DataFrame, limit: int) -> DataFrame:
 
 
 def _with_nearest_cells(
-    rows: DataFrame, key: str, leaders: DataFrame, count: int, probes: int, block_size: int, level: int
+    rows: DataFrame,
+    key: str,
+    leaders: DataFrame,
+    count: int,
+    probes: int,
+    block_size: int,
+    level: int,
 ) -> DataFrame:
     """Add `cells`, those of the nearest leaders, which are sought through cells of their own.
 

@@ -49,10 +49,11 @@ class TableMonitor:
             carried = "table_name", "expectation", "value", "rows_measured", "0L", "0L"
             lines.append(latest_measurement(self.history).selectExpr(*carried))
         every = [one for table in self.tables for one in self._expectations[table.name]]
-        totals = (F.sum(name).alias(name) for name in ("value", "rows_measured", "opened", "resolved"))
+        totals = (F.sum(name).alias(name) for name in lines[0].columns[2:])
         results = reduce(DataFrame.union, lines).groupBy("table_name", "expectation").agg(*totals)
         results = results.selectExpr("*", f"{passed(every)} AS passed")
-        record_measurement(self.history, results, properties={**(properties or {}), _SEEN: seen}, first=0)
+        done = {**(properties or {}), _SEEN: seen}
+        record_measurement(self.history, results, properties=done, first=0)
 
     def _movement(self, table: Table, seen: int) -> DataFrame:
         """Per expectation, by how much each number has changed since version `seen`."""

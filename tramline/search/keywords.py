@@ -55,7 +55,8 @@ def keyword_hits(requests: DataFrame, corpus: DataFrame, k: int = 10) -> DataFra
     )
     ids = (rows.schema[0].simpleString() for rows in (asked, documents))
     schema = f"struct<{', '.join(ids)}, score: double>"
-    hits = (documents.mapInArrow(partial(_score, one, mean_length, k), schema) for one in _blocks(asked))
+    scorers = (partial(_score, block, mean_length, k) for block in _blocks(asked))
+    hits = (documents.mapInArrow(scorer, schema) for scorer in scorers)
     best_first = [best_score_first(), "row_id"]
     ranked = top_per_group(reduce(DataFrame.union, hits), ["request_id"], best_first, k)
     return ranked.select("request_id", "position", "row_id", "score")

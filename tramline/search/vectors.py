@@ -55,9 +55,9 @@ class CellIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        by_filters = ["tournament_level", "tournament_name", "match_round"]
+        order = ["tournament_level", "tournament_name", "match_round"]
         self.members = Table(spark, f"{path}/members", ["item_id"], ["cell"], clustered=True)
-        self.by_filters = Table(spark, f"{path}/by_filters", ["item_id"], by_filters, clustered=True)
+        self.by_filters = Table(spark, f"{path}/by_filters", ["item_id"], order, clustered=True)
         self.centres = Table(spark, f"{path}/centres")
 
     def build(

@@ -53,6 +53,6 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """
     with ThreadPoolExecutor(len(jobs)) as pool:
         # Each job gets its own copy of the caller's job group and other local properties.
-        targets = map(inheritable_thread_target(spark), jobs)
+        targets = [inheritable_thread_target(spark)(job) for job in jobs]
         started = [pool.submit(copy_context().run, target) for target in targets]
     return [job.result() for job in started]

@@ -66,7 +66,7 @@ def settle(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary_steps(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
-    """Delete what `materialize` makes inside a block when it ends, but maybe for its last result."""
+    """When a block ends, delete what `materialize` made in it, but for the last if asked."""
     made: list[str] = []
     token = _MADE_IN_BLOCK.set(made)
     try:

@@ -122,8 +122,9 @@ class Table:
         if number == self._known.number:
             return self._known
         stored = json.loads(self._folder.read_text(_version_file(number)))
-        folders = {kind: tuple(Part(**one) for one in stored[kind]) for kind in ("parts", "patches")}
-        return Version(**stored | folders)
+        for kind in ("parts", "patches"):
+            stored[kind] = tuple(Part(**one) for one in stored[kind])
+        return Version(**stored)
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -152,7 +153,7 @@ class Table:
         return rows.drop(SEQUENCE, _WRITTEN_IN)
 
     def states_since(self, number: int) -> DataFrame:
-        """The rows "added", "changed" or "removed" after version `number`, with that `row_state`."""
+        """The rows "added", "changed" or "removed" after version `number`, by `row_state`."""
         if not number:
             return self.read().withColumn("row_state", F.lit("added"))
         changes = self.changes_since(number)
@@ -276,7 +277,8 @@ class Table:
     def _scan_buckets(self, part: Part, schema: dict) -> DataFrame:
         if part.name not in self._opened:
             path, columns = self._folder.path_of(part.name), StructType.fromJson(schema)
-            self._opened[part.name] = read_buckets(self.spark, path, columns, self.key, part.buckets)
+            rows = read_buckets(self.spark, path, columns, self.key, part.buckets)
+            self._opened[part.name] = rows
         return self._opened[part.name]
 
     def _require_key(self) -> None:

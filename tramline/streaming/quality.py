@@ -38,7 +38,7 @@ def monitor_quality(
 
 
 def monitor_changes(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
-    """Merge each delivery of match changes, then measure both clean tables with `warehouse.monitor`.
+    """Merge each delivery of match changes, then let `warehouse.monitor` measure both tables.
 
     Left running, it measures at every interval even if nothing arrived, and so also notices a
     reload of the players.
