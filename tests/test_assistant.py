@@ -162,6 +162,7 @@ def test_a_reply_follows_the_routing_and_names_the_tools_that_it_used(spark, tab
         ("find a battle with upsets", "search", "search", 2),
         ("find a battle at the Lakeside Open", "search", "search", 3),
         ("find a battle not in finals", "search", "search", 1),
+        ("a battle in finals, not at the Hill 1999 Trophy", "search", "search", 3),
         ("find a battle at the Unheard Cup", "search", None, None),
         (None, "analyst", None, None),
     ]
