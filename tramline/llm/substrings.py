@@ -39,7 +39,7 @@ from tramline.llm.arrays import (
 from tramline.llm.documents import texts_of
 from tramline.llm.words import Words, gram_hashes
 from tramline.operators.joins import lookup
-from tramline.sources.scratch import materialize, settle
+from tramline.sources.scratch import materialize, settle, temporary_steps
 
 _PASSAGE = ["doc_id", "start", "n_words"]
 _SOURCE_PASSAGE = ["source_id", "source_start", "n_words"]
@@ -84,16 +84,19 @@ def _repeats(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
         partial(_winnow, min_words=min_words, anchor_words=anchor_words),
         "anchor long, doc_id long, position long, start long, windows long",
     )
-    seeds = _join_to_first(materialize(anchors), ["anchor"], "position")
-    seeds = seeds.withColumn("section", F.expr(f"start div {_WINDOWS_PER_PASSAGE}"))
-    chains = settle(_chain(seeds, min_words, ["section"], F.collect_list("position").alias("seeds")))
-    extended = settle(
-        _with_words(chains, texts).mapInArrow(
-            partial(_extend, min_words=min_words),
-            "doc_id long, start long, windows long, source_id long, shift long,"
-            " hash_high long, hash_low long",
+    with temporary_steps(texts.sparkSession, keep_last=True):
+        with temporary_steps(texts.sparkSession, keep_last=True):
+            seeds = _join_to_first(materialize(anchors), ["anchor"], "position")
+            seeds = seeds.withColumn("section", F.expr(f"start div {_WINDOWS_PER_PASSAGE}"))
+            positions = F.collect_list("position").alias("seeds")
+            chains = settle(_chain(seeds, min_words, ["section"], positions))
+        extended = settle(
+            _with_words(chains, texts).mapInArrow(
+                partial(_extend, min_words=min_words),
+                "doc_id long, start long, windows long, source_id long, shift long,"
+                " hash_high long, hash_low long",
+            )
         )
-    )
     unmatched = extended.where("source_id IS NULL").drop("source_id", "shift")
     among_themselves = _join_to_first(unmatched, ["hash_high", "hash_low"], "start")
     return _chain(extended.where("source_id IS NOT NULL").unionByName(among_themselves), min_words)
@@ -184,7 +187,7 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = np.append(words.hashes(), np.uint64(0))
         texts, starts, sizes = _spans(chunk["wanted"])
         portions = run_starts(bounds_of(sizes)[:-1] // len(hashes))[1:]
-        for text, start, size in zip(*(np.split(part, portions) for part in (texts, starts, sizes))):
+        for text, start, size in np.split(np.stack([texts, starts, sizes]), portions, axis=1):
             places, owner = ranges(start, size), np.repeat(text, size)
             is_inside = (places >= 0) & (places < words.counts[owner])
             found = hashes[np.where(is_inside, places + words.bounds[owner], -1)]
