@@ -16,6 +16,7 @@ from tramline.operators.joins import HotKeys, lookup
 from tramline.sources.scratch import materialize
 
 _LINKS_AT_ONCE = 1_000_000
+_STARS = "node bigint, parent bigint, has_child boolean"
 
 
 class Edges:
@@ -45,18 +46,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass a task replaces its share of the links by links to the smallest node that they
     connect, and a join then moves every link on to its parent's parent. That about halves the
-    longest path, until each component is a star. A hub leaves a task with one link of its own,
+    longest path, until each component is a star. A hub leaves a task with at most one link
     and is salted in the join, so it never gathers its neighbours in one place.
     """
     links = edges.selectExpr("bigint(source) AS node", "bigint(target) AS parent")
     while True:
-        links = materialize(links.mapInArrow(_contract, "node bigint, parent bigint"))
+        links = materialize(links.mapInArrow(_contract, _STARS))
         nodes = materialize(_describe_nodes(links))
         if nodes.where("has_two_parents OR is_inner").isEmpty():
             return nodes.select("node", "component")
         inner = nodes.where("is_inner").selectExpr("node AS parent", "component")
         links = (
-            lookup(links, inner, ["parent"], ["node"])
+            lookup(links.where("NOT has_child"), inner, ["parent"], ["node"])
             .selectExpr("node", "coalesce(component, parent) AS parent")
             .repartition("node")
             .sortWithinPartitions("node")
@@ -79,7 +80,9 @@ def smallest_reachable(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray,
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
-        return pa.record_batch(list(smallest_reachable(*ends)), names=["node", "parent"])
+        nodes, parents = smallest_reachable(*ends)
+        has_child = np.isin(nodes, parents[parents < nodes])
+        return pa.record_batch({"node": nodes, "parent": parents, "has_child": has_child})
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -93,11 +96,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _describe_nodes(links: DataFrame) -> DataFrame:
-    ends = links.selectExpr(
-        "inline(array(struct(node, parent, false AS has_child),"
-        " struct(parent AS node, parent, parent < node AS has_child)))"
-    )
-    return ends.groupBy("node").agg(
+    return links.groupBy("node").agg(
         F.expr("min(parent) AS component"),
         F.expr("min(parent) < max(if(parent < node, parent, NULL)) AS has_two_parents"),
         F.expr("any(has_child) AND min(parent) < node AS is_inner"),
