@@ -71,7 +71,10 @@ def near_duplicate_groups(
     if not unsettled.isEmpty():
         connect = partial(_connecting_links, threshold=scheme.threshold)
         links = settle(_tiles(unsettled).mapInArrow(connect, "source long, target long"))
-        groups = groups if links.isEmpty() else connected_components(links.union(groups))
+        if not links.isEmpty():
+            merged = connected_components(links).toDF("component", "merged")
+            members = lookup(groups.where("node != component"), merged, ["component"], ["node"])
+            groups = members.selectExpr("node", "coalesce(merged, component)").union(merged)
     return _with_groups(sets, groups).selectExpr("doc_id", "n_shingles", "owner AS component_id")
 
 

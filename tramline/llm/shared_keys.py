@@ -33,7 +33,7 @@ def count_shared_keys(rows: DataFrame, column: str, keys_of: KeysOf, all_keys: i
     eight rows of one chunk hold is taken as shared. Such a key is sent to its bucket once per
     chunk while its other occurrences are spread, so no key can overfill a bucket.
     """
-    buckets = max(4 * shuffle_partitions(rows), all_keys // _KEYS_PER_BUCKET)
+    buckets = max(2 * shuffle_partitions(rows), all_keys // _KEYS_PER_BUCKET)
     # Sorted, so that a task that is run again forms the same chunks and routes its keys alike.
     packed = (
         rows.select("doc_id", "owner", column)
