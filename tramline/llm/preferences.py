@@ -64,7 +64,8 @@ def format_preferences(
             "array_contains(agreements, false) AS differs",
         )
     )
-    parts = _end_prompts_at_first_difference(settle(parts))
+    if not turns.where(F.col("turn.number") >= turns_per_part).isEmpty():
+        parts = _end_prompts_at_first_difference(settle(parts))
     rest = {side: F.slice(side, F.col("shared") + 1, F.size(side)) for side in _SIDES}
     return parts.select(
         "conv_id",
