@@ -9,7 +9,6 @@ from tramline.functions.sql import all_of, is_one_of
 from tramline.model.cleaning import SIDES
 from tramline.semantic.batches import CONDITION, answer_batch
 from tramline.semantic.fields import DECLARED, FILTERED_VALUES, PLAYER_DIMENSIONS
-from tramline.sources.scratch import materialize
 
 
 def resolve_requests(requests: DataFrame, synonyms: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ def answer_requests(
     requests: DataFrame, synonyms: DataFrame, matches: DataFrame, players: DataFrame
 ) -> DataFrame:
     """One row per request and group, or one row with status "rejected" for an invalid request."""
-    resolved = materialize(resolve_requests(requests, synonyms))
+    resolved = resolve_requests(requests, synonyms)
     answers = answer_batch(resolved.where("valid"), matches, players)
     accepted = answers.selectExpr(
         "request_id", "'ok' AS status", "get(group_values, 0) AS group_value", "value"
