@@ -47,13 +47,14 @@ def remove_common_lines(
         {"lines": F.split("text", "\n"), "dropped": F.expr("coalesce(dropped, array())")}
     )
     kept = "array_except(sequence(0, size(lines) - 1), dropped)"
-    return split.selectExpr(
-        "doc_id",
-        "bigint(size(lines)) AS n_lines",
-        "bigint(size(dropped)) AS n_dropped",
-        f"array_join(transform({kept}, position -> lines[position]), '\\n') AS text",
-        *(["carried.*"] if keep else []),
+    results = (
+        "bigint(size(lines)) AS n_lines, bigint(size(dropped)) AS n_dropped,"
+        f" array_join(transform({kept}, position -> lines[position]), '\\n') AS text"
     )
+    # A filter on the text cannot pass `inline`, below which it would split the text once per line.
+    reassembled = split.drop("text").selectExpr("*", f"inline(array(struct({results})))")
+    others = ["carried.*"] if keep else []
+    return reassembled.select("doc_id", "n_lines", "n_dropped", "text", *others)
 
 
 def _hashed_lines(texts: DataFrame, min_length: int) -> DataFrame:
