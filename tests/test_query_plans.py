@@ -35,6 +35,11 @@ def test_players_are_joined_only_for_the_sides_in_use(spark, small_data, plan_of
         assert steps(plan_of(model.query(["upsets"], by)), r"\w+Join") == joins
 
 
+def test_matches_go_from_their_requests_straight_into_the_aggregation(spark, small_data, plan_of):
+    plan = plan_of(QUERIES["answer_metric_requests"](spark, small_data))
+    assert re.search(r"HashAggregate .*\n.* Project .*\n.* BroadcastHashJoin Inner", plan)
+
+
 def test_a_large_player_table_is_not_broadcast(spark, small_data, no_broadcast, plan_of):
     assert "Broadcast" not in plan_of(QUERIES["matches_with_players"](spark, small_data))
 

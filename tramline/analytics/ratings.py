@@ -6,7 +6,6 @@ pair beforehand, and is written to shared storage, so a lost executor costs at m
 
 from __future__ import annotations
 
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
