@@ -48,9 +48,23 @@ def format_preferences(
     without an id or a number cannot be placed and take no part. A null role is `unknown` and a
     null text empty. Repeated rows count once; turns with one number are ordered by role and text.
     """
+    chosen, rejected = (
+        rows.select("conv_id", "turn", "role", "text", F.lit(side).alias("side"))
+        for rows, side in zip((chosen, rejected), _SIDES)
+    )
+    return format_sided_turns(chosen.union(rejected), template, turns_per_part)
+
+
+def format_sided_turns(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
+) -> DataFrame:
+    """`format_preferences` for one table whose column `side` says "chosen" or "rejected".
+
+    A turn with any other side, null included, takes no part.
+    """
     if turns_per_part < 1:
         raise ValueError(f"turns_per_part must be at least 1, not {turns_per_part}")
-    turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
+    turns = _placed(turns)
     in_order = "sort_array(collect_set(if(side = '{}', turn, NULL)))"
     parts = (
         turns.groupBy("conv_id", F.expr(f"greatest(turn.number, 0) div {turns_per_part} AS part"))
@@ -78,10 +92,11 @@ def format_preferences(
     ).withColumn("usable", F.expr("size(chosen_mask) > 0 AND size(rejected_mask) > 0"))
 
 
-def _turns(rows: DataFrame, side: str) -> DataFrame:
-    return rows.where("conv_id IS NOT NULL AND turn IS NOT NULL").selectExpr(
+def _placed(turns: DataFrame) -> DataFrame:
+    sided = turns.where(F.col("side").isin(*_SIDES))
+    return sided.where("conv_id IS NOT NULL AND turn IS NOT NULL").selectExpr(
         "conv_id",
-        f"'{side}' AS side",
+        "side",
         "struct(bigint(turn) AS number, coalesce(string(role), 'unknown') AS role,"
         " coalesce(string(text), '') AS text) AS turn",
     )
@@ -90,7 +105,9 @@ def _turns(rows: DataFrame, side: str) -> DataFrame:
 def _end_prompts_at_first_difference(parts: DataFrame) -> DataFrame:
     """Turns that agree again in a later part belong to the completions."""
     forks = parts.where("differs").groupBy("conv_id").agg(F.min("part").alias("fork"))
-    later = lookup(parts.where("part > 0"), forks, ["conv_id"], spread_by=["part"])
+    # Only keys meet by conversation, so the texts of a long one stay spread over the tasks.
+    later, key = parts.where("part > 0"), ["conv_id", "part"]
+    later = later.join(lookup(later.select(key), forks, ["conv_id"], spread_by=["part"]), key)
     later = later.withColumn("shared", F.expr("if(fork < part, 0, shared)")).drop("fork")
     return parts.where("part = 0").unionByName(later)
 
