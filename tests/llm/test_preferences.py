@@ -2,7 +2,7 @@
 
 from tests.llm.corpora import with_clashing_columns
 from tests.samples import frame
-from tramline.llm.preferences import ChatTemplate, format_preferences
+from tramline.llm.preferences import ChatTemplate, format_preferences, format_sided_turns
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 BRACKETS = ChatTemplate(opening="[", after_role=":", closing="]", separator=" ")
@@ -64,3 +64,11 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
     for column in ("prompt", "chosen", "rejected"):
         assert "".join(row[column] for row in parts) == whole[column]
     assert [text for row in parts for text in trained(row, "chosen")] == trained(whole, "chosen")
+
+
+def test_one_table_with_both_sides_gives_the_same_pairs(spark):
+    chosen, rejected = chat(1, "q", "a") + chat(2, "q"), chat(1, "q", "b")
+    sides = {"chosen": chosen, "rejected": rejected, "draft": chat(3, "q"), None: chat(1, "x")}
+    rows = [(*turn, side) for side, turns in sides.items() for turn in turns]
+    found = format_sided_turns(frame(spark, f"{TURNS}, side string", rows))
+    assert sorted(found.collect()) == formatted(spark, chosen, rejected)
