@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tramline.llm.arrays import bounds_of, chunks, ranges
 from tramline.llm.documents import one_per_id, texts_of
-from tramline.sources.scratch import materialize
+from tramline.sources.scratch import materialize, read_together
 
 _MATCHES = "doc_id long, item_id long, is_whole boolean, distance long, error_budget long"
 _WORD_BITS = 64
@@ -69,10 +69,9 @@ def find_leaks(
         materialize(texts.mapInArrow(partial(_search, passages=block), _MATCHES))
         for block in _blocks(passages, block_chars)
     ]
-    nothing = texts.sparkSession.createDataFrame([], _MATCHES).limit(0)
+    matches = read_together(found) if found else texts.sparkSession.createDataFrame([], _MATCHES)
     return (
-        reduce(DataFrame.union, found, nothing)
-        .groupBy("doc_id", "item_id")
+        matches.groupBy("doc_id", "item_id")
         .agg(F.expr("min(struct(NOT is_whole, distance, error_budget, is_whole)) AS best"))
         .select("doc_id", "item_id", "best.is_whole", "best.distance", "best.error_budget")
     )
