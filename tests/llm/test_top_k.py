@@ -2,11 +2,14 @@ import math
 import random
 from operator import mul
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import with_clashing_columns
 from tests.samples import frame
+from tramline.llm import top_k
 from tramline.llm.top_k import quantize, top_inner_products
 
 LEFT_OUT = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 0.0], [1e30, 1.0]]
@@ -40,3 +43,13 @@ def test_hits_are_those_of_brute_force(spark, spread, block_queries):
 @pytest.mark.parametrize("vectors", [{0: [1.0]}, {0: [1.0], 1: [-1.0], 2: [0.5]}, {0: [], 1: []}])
 def test_fewer_candidates_than_asked_for_are_all_returned(spark, vectors):
     assert_same_rows(search(spark, vectors, "true"), brute_force(vectors, vectors, 10))
+
+
+def test_a_task_returns_k_rows_per_query_however_many_copies_it_reads():
+    ids = np.random.default_rng(3).permutation(5000).reshape(-1, 50)
+    batches = [pa.record_batch({"vec_id": some, "vector": [[2, 1]] * 50}) for some in ids]
+    queries, kth_scores = np.array([[2, 1], [0, 3]]), np.array([5, 3])
+    search = top_k._Search(np.array([1, 9000]), queries, kth_scores, np.array([3, 3]), 0)
+    kept = pa.Table.from_batches(top_k._keep_best(search, batches)).to_pylist()
+    expected = [(1, 0, 5), (1, 2, 5), (1, 3, 5), (9000, 0, 3), (9000, 1, 3), (9000, 2, 3)]
+    assert [tuple(row.values()) for row in kept] == expected

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tramline.llm.arrays import from_lists, ranges
 from tramline.llm.documents import one_per_id
 from tramline.operators.ranking import top_per_group
-from tramline.sources.scratch import materialize
+from tramline.sources.scratch import materialize, read_together
 
 _HITS = "query_id long, vec_id long, score long"
 _BIN_BITS = 8
@@ -69,8 +69,7 @@ def top_inner_products(
         while search.range_bits:
             search = _narrow(search, candidates)
         hits.append(materialize(candidates.mapInArrow(partial(_keep_best, search), _HITS)))
-    nothing = candidates.sparkSession.createDataFrame([], _HITS).limit(0)
-    found = reduce(DataFrame.union, hits, nothing)
+    found = read_together(hits) if hits else candidates.sparkSession.createDataFrame([], _HITS)
     ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -102,6 +101,16 @@ class _Search:
                 heights[self.ids[:, None] == ids] = -1
                 yield ids, heights
 
+    def is_needed(self, query: np.ndarray) -> np.ndarray:
+        """Which entries of ascending query numbers are among the first `needed` of their query."""
+        counts = np.bincount(query, minlength=len(self.ids))
+        return ranges(np.zeros_like(counts), counts) < self.needed[query]
+
+    def hits(self, query: np.ndarray, ids: np.ndarray, heights: np.ndarray) -> pa.RecordBatch:
+        """Result rows for query numbers, each with a candidate's id and height."""
+        score = heights + self.low[query]
+        return pa.record_batch({"query_id": self.ids[query], "vec_id": ids, "score": score})
+
 
 def _narrow(search: _Search, candidates: DataFrame) -> _Search:
     """One pass: the search confined to the bin that holds each query's k-th score."""
@@ -139,13 +148,22 @@ def _histograms(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _keep_best(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The scores above the k-th, and of those equal to it the few with the smallest ids."""
+    """The scores above the k-th, and of the task's ties with it the few with the smallest ids.
+
+    A task thus returns at most k rows per query, however many copies of a vector it reads.
+    """
+    tied = tied_ids = np.zeros(0, np.int64)
     for ids, heights in search.heights(batches):
-        is_tie = heights == 0
-        is_kept = (heights > 0) | is_tie & (is_tie.cumsum(axis=1) <= search.needed[:, None])
-        query, place = np.nonzero(is_kept)
-        score = heights[query, place] + search.low[query]
-        yield pa.record_batch({"query_id": search.ids[query], "vec_id": ids[place], "score": score})
+        query, place = np.nonzero(heights > 0)
+        yield search.hits(query, ids[place], heights[query, place])
+        query, place = np.nonzero(heights == 0)
+        is_needed = search.is_needed(query)
+        tied = np.append(tied, query[is_needed])
+        tied_ids = np.append(tied_ids, ids[place[is_needed]])
+        order = np.lexsort([tied_ids, tied])
+        kept = order[search.is_needed(tied[order])]
+        tied, tied_ids = tied[kept], tied_ids[kept]
+    yield search.hits(tied, tied_ids, np.zeros_like(tied))
 
 
 def _blocks(queries: DataFrame, block_queries: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
