@@ -22,6 +22,7 @@ KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _KEYS_PER_BUCKET = 500_000
 _CROWD = 8
+_MOST_HOLDERS = 1 << 16
 
 
 def count_shared_keys(rows: DataFrame, column: str, keys_of: KeysOf, all_keys: int) -> DataFrame:
@@ -29,9 +30,11 @@ def count_shared_keys(rows: DataFrame, column: str, keys_of: KeysOf, all_keys: i
 
     `keys_of` turns a chunk of `column` into well-mixed 64-bit keys and the row of each, and
     `all_keys` estimates their number. The count is meant for filters and is never too low. It can
-    be too high, as keys are compared by their bucket and 31 more bits, and as a key that over
-    eight rows of one chunk hold is taken as shared. Such a key is sent to its bucket once per
-    chunk while its other occurrences are spread, so no key can overfill a bucket.
+    be too high, as keys are compared by their bucket and 31 more bits, and as a key is taken as
+    shared if over eight rows of one chunk, or 65,536 in all, hold it.
+
+    A key that crowds a chunk is sent to its bucket once while its other occurrences are spread,
+    and a bucket is read in portions. So a task's memory does not grow with any key's frequency.
     """
     buckets = max(2 * shuffle_partitions(rows), all_keys // _KEYS_PER_BUCKET)
     # Sorted, so that a task that is run again forms the same chunks and routes its keys alike.
@@ -75,16 +78,46 @@ def _scatter(
         )
 
 
-def _holders_of_shared_keys(bucket: pa.Table) -> pa.Table:
-    tags, _ = unpack(bucket["tags"], np.uint32)
+def _holders_of_shared_keys(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read a bucket in portions, holding back only the entries of keys that are not yet shared."""
+    known = tags = np.zeros(0, np.uint32)
+    doc_ids = owners = np.zeros(0, np.int64)
+    is_shared = np.zeros(0, bool)
+    for portion in _portions(bucket):
+        known = np.union1d(known, tags[is_shared] >> 1)
+        arrived, _ = unpack(portion["tags"], np.uint32)
+        tags = np.append(tags[~is_shared], arrived | np.isin(arrived >> 1, known))
+        doc_ids = np.append(doc_ids[~is_shared], unpack(portion["doc_ids"], np.int64)[0])
+        owners = np.append(owners[~is_shared], unpack(portion["owners"], np.int64)[0])
+        is_shared = _has_shared_key(tags, owners)
+        yield pa.record_batch({"doc_id": doc_ids[is_shared]})
+
+
+def _portions(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches put together up to twice a bucket's expected size, so that most have one portion."""
+    batches, entries = [], 0
+    for batch in bucket:
+        batches.append(batch)
+        entries += len(unpack(batch["tags"], np.uint32)[0])
+        if entries >= 2 * _KEYS_PER_BUCKET:
+            yield pa.Table.from_batches(batches)
+            batches, entries = [], 0
+    if entries:
+        yield pa.Table.from_batches(batches)
+
+
+def _has_shared_key(tags: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For each entry, whether its key has two owners, the mark of a crowd, or too many holders."""
     order = _order(tags)
-    tags, owners = tags[order], unpack(bucket["owners"], np.int64)[0][order]
+    tags, owners = tags[order], owners[order]
     continues = np.append(False, tags[1:] >> 1 == tags[:-1] >> 1)
     is_proof = (tags & 1 == 1) | continues & (owners != np.roll(owners, 1))
     key = np.cumsum(~continues)
-    is_shared = np.zeros(key[-1] + 1, bool)
+    is_shared = np.bincount(key) > _MOST_HOLDERS
     is_shared[key[is_proof]] = True
-    return pa.table({"doc_id": unpack(bucket["doc_ids"], np.int64)[0][order[is_shared[key]]]})
+    found = np.zeros(len(order), bool)
+    found[order[is_shared[key]]] = True
+    return found
 
 
 def _order(values: np.ndarray) -> np.ndarray:
