@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from urllib.parse import unquote
 
@@ -55,12 +55,17 @@ def read_together(steps: Sequence[DataFrame]) -> DataFrame:
     return steps[0].sparkSession.read.schema(steps[0].schema).parquet(*folders)
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """`materialize` the result of a large shuffle, and have Spark drop the shuffle's files at once.
+def dropping_shuffle_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, have Spark drop the shuffle files of each write as soon as it ends.
 
     They would otherwise fill the executors' disks until the plan happens to be garbage collected.
     """
-    with setting(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
+    return setting(spark, _DROP_SHUFFLE_FILES, "true")
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """`materialize` the result of a large shuffle, and drop the shuffle's files at once."""
+    with dropping_shuffle_files(rows.sparkSession):
         return materialize(rows)
 
 
