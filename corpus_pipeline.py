@@ -18,7 +18,8 @@ from tramline.llm.language_id import document_evidence, identify_languages
 from tramline.llm.language_profiles import fit_profiles
 from tramline.llm.lines import remove_common_lines
 from tramline.llm.queries import packing_report, read_table
-from tramline.sources.scratch import settle
+from tramline.llm.stages import StagedCorpus
+from tramline.sources.scratch import new_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -65,9 +66,11 @@ STAGES = [
 ]
 
 
+def staged(spark: SparkSession, sf_dir: str, output_dir: str) -> StagedCorpus:
+    """The pipeline with its results below `output_dir`, from which a later run resumes."""
+    return StagedCorpus(spark, STAGES, sf_dir, output_dir, side_tables=["benchmark"])
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    return staged(spark, sf_dir, new_folder(spark, "corpus")).run()
