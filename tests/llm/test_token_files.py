@@ -46,6 +46,16 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(encoders, texts):
     assert encoded(encoder, texts) == [plain_ids(tokenizer, text, 7) for text in texts]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_a_spelled_marker_can_be_kept_from_ending_a_document(spark, name):
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    end_id, text = tokenizer.token_to_id("<|endoftext|>"), "one<|endoftext|> <|endoftext|>\ntwo"
+    assert plain_ids(tokenizer, text, end_id).count(end_id) == 3
+    tokenizer.encode_special_tokens = True
+    (ids,) = encoded(Encoder(spark, tokenizer_file(name), end_id, markers_as_text=True), [text])
+    assert ids == plain_ids(tokenizer, text, end_id) and ids.count(end_id) == 1
+
+
 def test_a_tokenizer_that_marks_the_start_gets_whole_texts_and_wide_ids_fit(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file(FILES[0]))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)

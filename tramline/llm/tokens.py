@@ -41,13 +41,18 @@ class Encoder:
 
     The file is read here and broadcast, so executors do not need it. Its truncation and padding
     are turned off. A tokenizer for which cutting at white space changes the ids gets whole texts.
+
+    A text that spells out a special token gets its id, as the library has it. `markers_as_text`
+    encodes the spelling like any other text, so that a crawled page cannot forge a document's end.
     """
 
-    def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int) -> None:
+    def __init__(
+        self, spark: SparkSession, tokenizer_file: str, end_id: int, markers_as_text: bool = False
+    ) -> None:
         tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.end_id = end_id
+        self.end_id, self._markers_as_text = end_id, markers_as_text
         greatest_id = max(end_id, *tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if greatest_id < 2**16 else "<u4")
         self.cuts_texts = all(self._can_cut(tokenizer, text) for text in _PROBES)
@@ -58,7 +63,9 @@ class Encoder:
         """Inside a task, encode batches of `doc_id` and non-null `text`, keeping their order."""
         state = self._worker_state.value
         if "memory" not in state:
-            state["memory"] = _Memory(Tokenizer.from_str(state["definition"]), self.dtype)
+            tokenizer = Tokenizer.from_str(state["definition"])
+            tokenizer.encode_special_tokens = self._markers_as_text
+            state["memory"] = _Memory(tokenizer, self.dtype)
         for chunk in chunks(batches, limit=8 * MEGABYTE):
             pieces, first_pieces = _cut(chunk["text"], self.cuts_texts)
             pieces = pieces.dictionary_encode()
