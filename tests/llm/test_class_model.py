@@ -10,7 +10,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, lower_ascii, numbered, words_of
 from tramline.llm.class_model import fit_class_model, score_documents
-from tramline.llm.exchange import joining_gains, log_likelihood
+from tramline.llm.exchange import joining_gains, log_likelihood, moving_gains
 
 # A made-up grammar: every sentence takes one word of each kind, in this order.
 KINDS = [
@@ -37,7 +37,7 @@ def training():
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    options = {"clustered_words": 13, "endings": 8, "broadcast_words": 14}
+    options = {"endings": 8, "broadcast_words": 14}
     return fit_class_model(documents(spark, training), CLASSES, **options)
 
 
@@ -57,6 +57,44 @@ def test_gains_equal_the_change_in_likelihood():
     assert np.allclose(gains - gains[0], np.array(likelihoods) - likelihoods[0])
 
 
+def test_gains_of_a_block_equal_those_of_each_word_alone():
+    rng = np.random.default_rng(1)
+    text, class_of = rng.zipf(1.3, 900) % 30, rng.integers(0, 7, 30)
+    counts, members = np.zeros((30, 30)), np.eye(7)[class_of]
+    np.add.at(counts, (np.roll(text, 1), text), 1)
+    contexts = np.stack([counts @ members, counts.T @ members], axis=1)
+    gains = moving_gains(members.T @ counts @ members, contexts, counts.diagonal(), class_of)
+    for word in range(30):
+        rest = members * (np.arange(30) != word)[:, None]
+        sides = counts[word] @ rest, counts[:, word] @ rest, counts[word, word]
+        assert np.allclose(gains[word], joining_gains(rest.T @ counts @ rest, *sides))
+
+
+@pytest.mark.parametrize("options", [{}, {"broadcast_words": 2000}])
+def test_thousands_of_words_with_one_ending_are_told_apart(spark, no_broadcast, options):
+    # Made-up words that all end alike, so that only their neighbours show their kind.
+    nouns, verbs = ([f"{kind}{n}ing" for n in [*range(3000), "x" * 70]] for kind in "nv")
+    lines = [f"the {a} {b} now" for k in range(5) for a, b in zip(nouns, verbs[k:] + verbs[:k])]
+    texts = numbered(lines)
+    model = fit_class_model(documents(spark, texts), 16, **options)
+    class_of = dict(model.vocabulary.select("word", "word_class").collect())
+    assert not {class_of[word] for word in nouns} & {class_of[word] for word in verbs}
+
+    paths = np.array([[0, *map(class_of.get, tokens_of(text))] for text in texts.values()])
+    pairs = np.zeros((16, 16))
+    np.add.at(pairs, (paths[:, :-1], paths[:, 1:]), 1)
+    assert np.array_equal(model.class_pairs, pairs)
+
+    sizes = pairs.sum(axis=1)
+    steps = (pairs[paths[:, :-1], paths[:, 1:]] + 0.1) / (sizes[paths[:, :-1]] + 0.1 * 16)
+    mass = (sizes + 0.1 * (model.class_words + 1))[paths[:, 1:-1]]
+    emissions = (np.array([len(lines), 5, 5, len(lines)]) + 0.1) / mass
+    scored = score_documents(documents(spark, texts), model)
+    scores = dict(scored.select("doc_id", "score").collect())
+    expected = np.log10(steps).sum(axis=1) + np.log10(emissions).sum(axis=1)
+    assert np.allclose([scores[doc_id] for doc_id in texts], expected)
+
+
 def test_no_class_mixes_the_kinds_of_a_grammar(model):
     class_of = dict(model.vocabulary.select("word", "word_class").collect())
     used = [{class_of[word] for word in kind} for kind in KINDS]
@@ -67,6 +105,7 @@ def test_scores_follow_from_plain_counts_and_the_classes(spark, model, training)
     texts = numbered(["The cat runs", "runs cat the", "the unseen naps", *training.values()], 1)
     words = sorted({word for text in texts.values() for word in tokens_of(text)})
     class_of = dict(zip(words, model.class_of_unit[model.lexicon.find(pa.array(words))[1]]))
+    class_of |= dict(model.vocabulary.select("word", "word_class").collect())
     seen = [tokens_of(text) for text in training.values()]
     counts = Counter(word for tokens in seen for word in tokens)
     pairs = Counter(pair for tokens in seen for pair in pairwise(map(class_of.get, ["", *tokens])))

@@ -3,36 +3,42 @@
     P(word | previous) = P(class of word | class of previous) * P(word | class of word)
 
 Tokens are the words of a text with A-Z lower-cased, and then an end token, written as the empty
-word. Exchange clustering assigns frequent words to classes one by one. A rarer word has too few
-neighbours to be judged alone, so it moves together with the words that end like it, which also
-gives unseen words a class. Every word keeps its own exact count over all training texts.
+word. Exchange clustering places every word that reaches a minimum count by its own bigrams. A rarer
+word has too few neighbours to be judged alone, so it moves together with the rare words that end
+like it, which also gives unseen words a class. Every word keeps its own exact count.
 
 The vocabulary grows with the corpus and stays a table. Tasks get its most frequent words, and the
-counts of the others are joined in.
+numbers, classes and counts of the others are joined in.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramline.llm import exchange
 from tramline.llm.arrays import MEGABYTE, bounds_of, chunks, pack, scramble, to_lists, unpack
 from tramline.llm.documents import texts_of
 from tramline.llm.words import Words
-from tramline.operators.joins import lookup
-from tramline.sources.scratch import materialize, settle
+from tramline.operators.joins import HotKeys, lookup
+from tramline.session import setting
+from tramline.sources.scratch import materialize, settle, temporary_steps
 
 _ENDING_BYTES = 3
 _LONGEST_FREQUENT_WORD = 64
+_NUMBERED_TOGETHER = 4096
+_CHUNKS_COUNTED_TOGETHER = 10
+_RARE = "rare array<struct<word string, own int, previous_word string, previous int, next int>>"
 
 
 @dataclass(frozen=True)
@@ -40,7 +46,8 @@ class Lexicon:
     """The most frequent `words` with their `counts`, the end token first.
 
     It maps any word to a unit of clustering: its own place among the first `clustered` words, or
-    else one of `endings` further units, by the hash of its last bytes.
+    else one of `endings` further units, by the hash of its last bytes. For a word that it does not
+    list, the vocabulary may hold a unit of the word's own, which then takes precedence.
     """
 
     words: pa.Array
@@ -77,40 +84,39 @@ class ClassModel:
 def fit_class_model(
     documents: DataFrame,
     classes: int = 64,
-    clustered_words: int = 4096,
+    min_count: int = 5,
     endings: int = 1024,
     sweeps: int = 8,
     broadcast_words: int = 1 << 17,
 ) -> ClassModel:
     """Count all words and bigrams of the documents, and cluster the words into `classes`.
 
-    The `clustered_words` most frequent words are placed one by one and the others in `endings`
+    Every word seen `min_count` times or more is placed on its own, and the others in `endings`
     sets. A sweep of the exchange algorithm visits half of them. `broadcast_words` bounds the
-    words, of up to 64 bytes, that tasks hold; it changes the cost of scoring but no score.
+    words, of up to 64 bytes, that tasks hold; it changes the cost and the order in which words are
+    visited, but not which words are clustered.
     A null text is empty, ids follow `one_per_id`, and no documents give a uniform model.
     """
-    if classes < 2 or endings < 1 or clustered_words + endings >= exchange.MAX_WORDS:
-        raise ValueError(f"needs two classes, an ending, and under {exchange.MAX_WORDS} units")
-    texts = texts_of(documents)
-    counted = texts.mapInArrow(_count_words, "word string, n long")
-    vocabulary = settle(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    lexicon = _lexicon(vocabulary, clustered_words, endings, broadcast_words)
-    units = lexicon.clustered + endings
-    bigrams = (
-        texts.mapInArrow(partial(_count_bigrams, lexicon=lexicon), "pair long, n long")
-        .groupBy("pair")
-        .agg(F.sum("n").alias("n"))
-        .selectExpr(f"pair div {units} AS previous", f"pair % {units} AS word", "n")
-    )
-    class_of_unit, class_pairs = exchange.cluster(bigrams, units, classes, sweeps)
-
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word_class = class_of_unit[lexicon.find(batch["word"])[1]]
-            yield batch.append_column("word_class", pa.array(word_class))
-
-    classified = vocabulary.mapInArrow(classify, "word string, n long, word_class long")
-    vocabulary = materialize(classified)
+    if classes < 2 or endings < 1 or min_count < 1:
+        raise ValueError("needs two classes, an ending, and a minimum count of 1 or more")
+    spark, texts = documents.sparkSession, texts_of(documents)
+    with temporary_steps(spark, keep_last=True), _small_batches(spark):
+        counted = texts.mapInArrow(_count_words, "word string, n long")
+        vocabulary = settle(counted.groupBy("word").agg(F.sum("n").alias("n")))
+        lexicon = _lexicon(vocabulary, min_count, endings, broadcast_words)
+        numbered, units = _number_unlisted(vocabulary.where(F.col("n") >= min_count), lexicon)
+        shards = exchange.shard_count(units, vocabulary.agg(F.sum("n")).first()[0] or 0)
+        pieces = _count_bigrams(texts, lexicon, numbered, shards)
+        class_of_unit, class_pairs = exchange.cluster(pieces, units, shards, classes, sweeps)
+
+        def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                unit = pc.coalesce(batch["code"], pa.array(lexicon.find(batch["word"])[1]))
+                word_class = pa.array(class_of_unit[unit.to_numpy()], pa.int64())
+                yield batch.select(["word", "n"]).append_column("word_class", word_class)
+
+        coded = vocabulary.join(numbered.hint("shuffle_hash"), "word", "left")
+        vocabulary = settle(coded.mapInArrow(classify, "word string, n long, word_class long"))
     class_words = np.zeros(classes)
     for word_class, count in vocabulary.groupBy("word_class").count().collect():
         class_words[word_class] = count
@@ -133,20 +139,22 @@ def score_documents(documents: DataFrame, model: ClassModel, smoothing: float =
     unigram_mass = model.class_pairs.sum() + smoothing * (model.class_words.sum() + 1)
     # A token's probability is its smoothed count times a factor that depends on classes alone.
     log_factors = np.log10(transitions / class_mass)
-    score = partial(_score_frequent, model.lexicon, model.class_of_unit, log_factors, smoothing)
-    partly = materialize(
-        texts_of(documents).mapInArrow(
-            score,
-            "doc_id long, n_tokens long, by_class double, by_count double, rare array<string>",
-        )
-    )
-    rare = partly.selectExpr("doc_id", "explode(rare) AS word")
+    classes = model.class_of_unit[: model.lexicon.clustered + model.lexicon.endings]
+    score = partial(_score_frequent, model.lexicon, classes, log_factors, smoothing)
+    sums = "doc_id long, n_tokens long, by_class double, by_count double"
+    with _small_batches(documents.sparkSession):
+        partly = materialize(texts_of(documents).mapInArrow(score, f"{sums}, {_RARE}"))
+    factors = F.split(F.lit(" ".join(map(str, log_factors.flat))), " ").cast("array<double>")
+    into = F.get(factors, F.col("previous") * len(log_factors) + F.col("own"))
+    out_of = F.get(factors, F.col("own") * len(log_factors) + F.col("next"))
+    known = model.vocabulary.selectExpr("word", "n", "int(word_class) AS code")
     rare = (
-        lookup(rare, model.vocabulary.select("word", "n"), ["word"], ["doc_id"])
+        _with_codes(partly.selectExpr("doc_id", "inline(rare)"), known)
         .groupBy("doc_id")
         .agg(
             F.count_if(F.isnull("n")).alias("n_unknown"),
             F.sum(F.log10(F.zeroifnull("n") + smoothing)).alias("by_rare_count"),
+            F.sum(into + F.zeroifnull(out_of)).alias("by_rare_class"),
         )
     )
     by_count = F.col("by_count") + F.zeroifnull("by_rare_count")
@@ -156,21 +164,43 @@ def score_documents(documents: DataFrame, model: ClassModel, smoothing: float =
             "doc_id",
             "n_tokens",
             (F.col("n_tokens") - F.zeroifnull("n_unknown")).alias("n_known"),
-            (by_count + F.col("by_class")).alias("score"),
+            (by_count + F.col("by_class") + F.zeroifnull("by_rare_class")).alias("score"),
             (by_count - F.col("n_tokens") * math.log10(unigram_mass)).alias("base_score"),
         )
         .withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
     )
 
 
-def _lexicon(vocabulary: DataFrame, clustered: int, endings: int, size: int) -> Lexicon:
-    size = max(size, clustered)
+def _small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send tasks a chunk at a time, since each batch is held several times outside the heap."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(3 * MEGABYTE))
+
+
+def _lexicon(vocabulary: DataFrame, min_count: int, endings: int, size: int) -> Lexicon:
     short = vocabulary.where(f"octet_length(word) BETWEEN 1 AND {_LONGEST_FREQUENT_WORD}")
     frequent = short.orderBy(F.desc("n"), "word").limit(size).toArrow()
     texts = vocabulary.where("word = ''").agg(F.sum("n")).first()[0] or 0
     words = pa.concat_arrays([pa.array([b""]), *frequent["word"].cast(pa.binary()).chunks])
     counts = np.append(texts, frequent["n"].to_numpy())
-    return Lexicon(words, counts, min(clustered + 1, len(words)), endings)
+    return Lexicon(words, counts, 1 + int((counts[1:] >= min_count).sum()), endings)
+
+
+def _number_unlisted(words: DataFrame, lexicon: Lexicon) -> tuple[DataFrame, int]:
+    """Each `word` that the lexicon lacks with a new unit as `code`, and the number of all units."""
+
+    def unlisted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(lexicon.find(batch["word"])[0] < 0)
+
+    groups = words.count() // _NUMBERED_TOGETHER + 1
+    words = words.select("word").mapInArrow(unlisted, "word string")
+    words = materialize(words.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(groups))))
+    sizes = words.groupBy("part").count().toArrow().sort_by("part")
+    firsts = lexicon.clustered + lexicon.endings + bounds_of(sizes["count"].to_numpy())
+    starts = pa.table({"part": sizes["part"].to_numpy(), "start": firsts[:-1]})
+    placed = words.join(F.broadcast(words.sparkSession.createDataFrame(starts)), "part")
+    code = F.col("start") + F.row_number().over(Window.partitionBy("part").orderBy("word")) - 1
+    return settle(placed.select("word", code.cast("int").alias("code"))), int(firsts[-1])
 
 
 def _tokens(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]:
@@ -184,24 +214,94 @@ def _tokens(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array, np.ndar
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        counts = pa.concat_tables(
-            pa.table({"word": distinct, "n": np.bincount(tokens)})
-            for _, distinct, tokens, _ in _tokens(batch)
-        )
+    counted = (
+        pa.table({"word": distinct, "n": np.bincount(tokens)})
+        for batch in batches
+        for _, distinct, tokens, _ in _tokens(batch)
+    )
+    while some := list(islice(counted, _CHUNKS_COUNTED_TOGETHER)):
+        counts = pa.concat_tables(some)
         totals = counts.group_by("word", use_threads=False).aggregate([("n", "sum")])
         yield from pa.table({"word": totals["word"], "n": totals["n_sum"]}).to_batches()
 
 
-def _count_bigrams(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
-    """A text starts as if after an end token, which is also the last token of a chunk."""
-    for batch in filter(len, batches):
-        pairs = []
-        for _, distinct, tokens, _ in _tokens(batch):
-            units = lexicon.find(distinct)[1].astype(np.uint32)[tokens]
-            pairs.append(np.roll(units, 1) * (lexicon.clustered + lexicon.endings) + units)
-        pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
-        yield pa.record_batch({"pair": pairs.astype(np.int64), "n": counts})
+def _count_bigrams(
+    texts: DataFrame, lexicon: Lexicon, numbered: DataFrame, shards: int
+) -> DataFrame:
+    """All bigrams of units, in pieces. Only those with a word outside the lexicon need a join.
+
+    A text starts as if after an end token, which is also the last token of a chunk.
+    """
+
+    def listed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for _, distinct, tokens, _ in _tokens(batch):
+                place, units = lexicon.find(distinct)
+                units = np.where(place < 0, -1, units).astype(np.int32)[tokens]
+                previous = np.roll(units, 1)
+                listed = (previous >= 0) & (units >= 0)
+                yield previous[listed], units[listed]
+
+    def unlisted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_ids, distinct, tokens, bounds in _tokens(batch):
+                place, units = lexicon.find(distinct)
+                rare = _unlisted_tokens(distinct, tokens, bounds, place < 0, units)
+                yield pa.record_batch({"doc_id": doc_ids, "rare": rare})
+
+    def joined_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            yield batch["previous"].to_numpy(), batch["own"].to_numpy()
+            followed = batch.drop_null()
+            yield followed["own"].to_numpy(), followed["next"].to_numpy()
+
+    def counted(rows: DataFrame, pairs: Callable) -> DataFrame:
+        return rows.mapInArrow(
+            lambda batches: exchange.count_pieces(pairs(batches), shards), exchange.PIECES
+        )
+
+    rare = materialize(texts.mapInArrow(unlisted, f"doc_id long, {_RARE}"))
+    joined = _with_codes(rare.selectExpr("doc_id", "inline(rare)"), numbered)
+    joined = joined.select("previous", "own", "next")
+    return counted(texts, listed_pairs).union(counted(joined, joined_pairs))
+
+
+def _unlisted_tokens(
+    distinct: pa.Array,
+    tokens: np.ndarray,
+    bounds: np.ndarray,
+    is_unlisted: np.ndarray,
+    codes: np.ndarray,
+) -> pa.Array:
+    """Each text's tokens outside the lexicon, with their own and their neighbours' `codes`.
+
+    A code is a unit or a class. A bigram of two such tokens belongs to the second, which names the
+    first as `previous_word`; the first then has no `next`.
+    """
+    at, codes = np.flatnonzero(is_unlisted[tokens]), codes.astype(np.int32)
+    previous, own, following = (tokens.take(at + step, mode="wrap") for step in (-1, 0, 1))
+    fields = {
+        "word": distinct.take(own),
+        "own": codes[own],
+        "previous_word": distinct.take(pa.array(previous, mask=~is_unlisted[previous])),
+        "previous": codes[previous],
+        "next": pa.array(codes[following], mask=is_unlisted[following]),
+    }
+    return to_lists(pa.record_batch(fields).to_struct_array(), np.searchsorted(at, bounds))
+
+
+def _with_codes(tokens: DataFrame, words: DataFrame) -> DataFrame:
+    """Join unlisted tokens to `words`, whose `code` replaces the one that an ending gave."""
+
+    def recoded(rows: DataFrame, table: DataFrame, word: str, code: str, like: DataFrame):
+        table = table.withColumnRenamed("word", word)
+        joined = lookup(rows, table, [word], ["doc_id"], hot_keys=HotKeys(like, [word]))
+        return joined.withColumn(code, F.coalesce("code", code)).drop("code")
+
+    second = tokens.where("previous_word IS NOT NULL")
+    second = recoded(second, words.select("word", "code"), "previous_word", "previous", second)
+    both = tokens.where("previous_word IS NULL").unionByName(second).drop("previous_word")
+    return recoded(both, words, "word", "own", like=tokens)
 
 
 def _score_frequent(
@@ -211,20 +311,21 @@ def _score_frequent(
     smoothing: float,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's score but for the counts of its `rare` words, which the lexicon lacks."""
+    """Each text's score but for the counts and bigrams of `rare` words, which the lexicon lacks."""
     log_counts = np.append(np.log10(lexicon.counts + smoothing), 0)
     for batch in batches:
         for doc_ids, distinct, tokens, bounds in _tokens(batch):
             place, units = lexicon.find(distinct)
-            place = np.where(lexicon.counts[place] > 0, place, -1)[tokens]
-            classes, rare = class_of_unit[units][tokens], np.flatnonzero(place < 0)
-            factors = log_factors[np.roll(classes, 1), classes]
+            place, classes = np.where(lexicon.counts[place] > 0, place, -1), class_of_unit[units]
+            rare = _unlisted_tokens(distinct, tokens, bounds, place < 0, classes)
+            listed, classes = (place >= 0)[tokens], classes[tokens]
+            factors = log_factors[np.roll(classes, 1), classes] * (listed & np.roll(listed, 1))
             yield pa.record_batch(
                 {
                     "doc_id": doc_ids,
                     "n_tokens": np.diff(bounds),
                     "by_class": np.add.reduceat(factors, bounds[:-1]),
-                    "by_count": np.add.reduceat(log_counts[place], bounds[:-1]),
-                    "rare": to_lists(distinct.take(tokens[rare]), np.searchsorted(rare, bounds)),
+                    "by_count": np.add.reduceat(log_counts[place][tokens], bounds[:-1]),
+                    "rare": rare,
                 }
             )

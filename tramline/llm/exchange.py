@@ -3,53 +3,83 @@
 The exchange algorithm (Kneser and Ney, 1993) moves one word at a time to the class in which the
 training text becomes most likely. As in Uszkoreit and Brants (2008), the bigram counts stay on
 the cluster in shards of words. In each sweep every shard moves half of its words against the same
-class counts, which are then counted anew.
+class counts, which are then counted anew. All that shards share is those counts and the class of
+each word number, which takes one byte for up to 256 classes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from tramline.llm.arrays import scramble, unpack
+from tramline.llm.arrays import bounds_of, pack, rows_of, run_starts, scramble, unpack
 from tramline.sources.scratch import settle
 
-_WORDS_PER_SHARD = 160
-_ENTRY = np.dtype([("place", "<u2"), ("neighbour", "<u2"), ("n", "<i8")])
-MAX_WORDS = 1 << 16
+PIECES = "shard long, side long, places binary, neighbours binary, counts binary"
+_SIDES = [[f"{side}_{part}" for part in ("sizes", "words", "n")] for side in ("after", "before")]
+_WORDS_PER_SHARD = 4096
+_TOKENS_PER_SHARD = 1 << 19
+_SHARDS_PER_FILE = 4
+_PAIRS_AT_ONCE = 1 << 20
+# Words that move at once are at most so many, and make up about this share of the text at most.
+_BLOCK_WORDS = 256
+_BLOCK_SHARE = 1 / 1024
+
+
+def shard_count(words: int, tokens: int) -> int:
+    """Shards depend only on the size of the text, so the result is the same on any cluster."""
+    if words >= 1 << 31:
+        raise OverflowError(f"the numbers of {words} words do not fit 31 bits")
+    return min(words, max(-(-words // _WORDS_PER_SHARD), tokens // _TOKENS_PER_SHARD))
+
+
+def count_pieces(
+    bigrams: Iterable[tuple[np.ndarray, np.ndarray]], shards: int
+) -> Iterator[pa.RecordBatch]:
+    """Count arrays of first and second word numbers into rows of `PIECES`."""
+    stacked = (np.array(pair, np.uint32) for pair in bigrams)
+    for held in stacked:
+        while held.shape[1] < _PAIRS_AT_ONCE and (more := next(stacked, None)) is not None:
+            held = np.hstack([held, more])
+        pa.default_memory_pool().release_unused()
+        yield _pieces(held[0], held[1], 0, shards)
+        yield _pieces(held[1], held[0], 1, shards)
 
 
 def cluster(
-    bigrams: DataFrame, words: int, classes: int, sweeps: int
+    pieces: DataFrame, words: int, shards: int, classes: int, sweeps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each word, and the counts of class pairs, for the likeliest clustering seen.
 
-    `bigrams` has `previous`, `word` and their count `n`, with words numbered from 0 up to `words`.
-    Word 0 marks the borders of texts and keeps class 0 to itself. Shards depend only on the
-    number of words, so the result is the same on any cluster.
+    `pieces` has the rows of `count_pieces`, with words numbered from 0 up to `words`. Word 0 marks
+    the borders of texts and keeps class 0 to itself.
     """
-    count = -(-words // _WORDS_PER_SHARD)
-    # Place 2i of a shard holds what follows its i-th word, and place 2i + 1 what precedes it.
-    shards = settle(
-        bigrams.selectExpr("n", "stack(2, previous, 0, word, word, 1, previous) (own, side, other)")
-        .selectExpr(f"own % {count} shard", f"2 * (own div {count}) + side place", "other", "n")
-        .groupBy("shard")
-        .applyInArrow(_pack_shard, "shard long, entries binary")
-    )
+    context = pieces.sparkSession.sparkContext
+    columns = ", ".join(f"{name} binary" for side in _SIDES for name in side)
+    files = max(shards // _SHARDS_PER_FILE, min(shards, context.defaultParallelism))
+    by_shard = pieces.repartition(files, "shard").groupBy("shard")
+    stored = settle(by_shard.applyInArrow(_pack_shard, f"shard long, {columns}"))
     class_of = np.append(0, 1 + np.arange(words - 1) % (classes - 1))
-    pairs = _count_class_pairs(shards, count, class_of, classes)
+    class_of = class_of.astype(np.min_scalar_type(classes - 1))
+    shared = context.broadcast(class_of)
+    pairs = _count_class_pairs(stored, shards, shared, classes)
     best = class_of, pairs
     for sweep in range(sweeps):
-        exchange = partial(_exchange, shards=count, class_of=class_of, pairs=pairs, sweep=sweep)
-        moves = shards.mapInArrow(exchange, "word long, class long").toArrow()
+        exchange = partial(_exchange, shards=shards, shared=shared, pairs=pairs, sweep=sweep)
+        moves = stored.mapInArrow(exchange, "shard long, classes binary").collect()
         class_of = class_of.copy()
-        class_of[moves["word"].to_numpy()] = moves["class"].to_numpy()
-        pairs = _count_class_pairs(shards, count, class_of, classes)
+        for shard, chosen in moves:
+            class_of[shard::shards] = np.frombuffer(chosen, class_of.dtype)
+        shared.unpersist()
+        shared = context.broadcast(class_of)
+        pairs = _count_class_pairs(stored, shards, shared, classes)
         best = max(best, (class_of, pairs), key=lambda state: log_likelihood(state[1]))
+    shared.unpersist()
     return best
 
 
@@ -74,65 +104,160 @@ def joining_gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, twic
     return gains - 2 * (_x_log_x(sizes + after.sum() + twice) - _x_log_x(sizes))
 
 
+def moving_gains(
+    pairs: np.ndarray, contexts: np.ndarray, twice: np.ndarray, old: np.ndarray
+) -> np.ndarray:
+    """The `joining_gains` of many words, each as if it alone had left its class in `old`.
+
+    `contexts` counts neighbours by word, side and class, and every word has some. Both it and
+    `pairs` include all of a word's bigrams.
+    """
+    each, own, sizes = np.arange(len(old)), pairs.diagonal(), pairs.sum(axis=1)
+    n, others = contexts[:, 0].sum(axis=1), contexts.copy()
+    after_old, before_old = contexts[each, :, old].T - twice
+    others[each, :, old] = 0
+    after, before = others[:, 0], others[:, 1]
+    # Most counts are zero or small, so each distinct one is worked out once per class and side.
+    cells, flat = np.vstack([pairs.T, pairs]), others.reshape(len(old), -1)
+    word, cell = np.nonzero(contexts.reshape(flat.shape))
+    cases = flat[word, cell].astype(np.int64) * len(cells) + cell
+    cases, case = np.unique(cases, return_inverse=True)
+    rises = _rise(cells[cases % len(cells)], cases[:, None] // len(cells))
+    gains = np.add.reduceat(np.ascontiguousarray(rises.T).take(case, 1), run_starts(word), 1).T
+    row, column = pairs[old] - after, pairs.T[old] - before
+    gains += _rise(column, after_old[:, None]) + _rise(row, before_old[:, None])
+    gains += _rise(own + after, before + twice[:, None]) - _rise(own, before)
+    gains -= 2 * _rise(sizes, n[:, None])
+    inside = after_old + before_old + twice
+    staying = (_rise(row, after) + _rise(column, before)).sum(axis=1)
+    gains[each, old] = staying + _rise(own[old] - inside, inside) - 2 * _rise(sizes[old] - n, n)
+    return gains
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _pack_shard(rows: pa.Table) -> pa.Table:
-    entries = np.empty(len(rows), _ENTRY)
-    for field, column in zip(_ENTRY.names, ("place", "other", "n")):
-        entries[field] = rows[column].to_numpy()
-    return pa.table({"shard": [rows["shard"][0].as_py()], "entries": [entries.tobytes()]})
+def _rise(counts: np.ndarray, more: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + more) - _x_log_x(counts)
+
+
+def _pieces(own: np.ndarray, other: np.ndarray, side: int, shards: int) -> pa.RecordBatch:
+    """Side 0 holds what follows each word of a shard, and side 1 what precedes it."""
+    width = int(own.max(initial=0)) // shards + 1
+    keys = (own % shards * width + own // shards).astype(np.uint64) << 32 | other
+    keys.sort()
+    starts = run_starts(keys)
+    keys, counts = keys[starts], np.diff(starts, append=len(keys)).astype(np.uint32)
+    shard, place = np.divmod((keys >> 32).astype(np.uint32), width)
+    starts = run_starts(shard)
+    bounds = np.append(starts, len(keys))
+    return pa.record_batch(
+        {
+            "shard": shard[starts].astype(np.int64),
+            "side": np.full(len(starts), side),
+            "places": pack(place.astype(np.uint16), bounds),
+            "neighbours": pack(keys.astype(np.uint32), bounds),
+            "counts": pack(counts, bounds),
+        }
+    )
 
 
-def _contexts(
-    batches: Iterator[pa.RecordBatch], shards: int, class_of: np.ndarray, classes: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each shard's words, its entries, and its counts by word, side and neighbouring class."""
+def _pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum a shard's pieces into one row. Counts take the narrowest type that holds them."""
+    totals = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(_SIDES)
     for batch in batches:
-        for row, shard in enumerate(batch["shard"].to_pylist()):
-            words = np.arange(shard, len(class_of), shards)
-            entries = np.frombuffer(batch["entries"][row].as_buffer(), _ENTRY)
-            cells = entries["place"].astype(np.int64) * classes + class_of[entries["neighbour"]]
-            counts = np.bincount(cells, entries["n"], 2 * len(words) * classes)
-            yield words, entries, counts.reshape(len(words), 2, classes)
+        # Pieces wait until they outweigh the totals, so that large totals are rarely sorted again.
+        held, least = [batch], sum(keys.nbytes for keys, _ in totals)
+        while sum(one.nbytes for one in held) < least and (more := next(batches, None)) is not None:
+            held.append(more)
+        pieces = pa.Table.from_batches(held)
+        row, sides = {"shard": [batch["shard"][0].as_py()]}, pieces["side"].to_numpy()
+        for side in np.unique(sides):
+            some, (keys, counts) = pieces.filter(sides == side), totals[side]
+            places = unpack(some["places"], np.uint16)[0].astype(np.int64)
+            keys = np.append(keys, places << 32 | unpack(some["neighbours"], np.uint32)[0])
+            counts = np.append(counts, unpack(some["counts"], np.uint32)[0])
+            order = keys.argsort(kind="stable")
+            starts = run_starts(keys := keys[order])
+            totals[side] = keys[starts], np.add.reduceat(counts[order], starts)
+    for names, (keys, counts) in zip(_SIDES, totals):
+        narrow = counts.astype(np.min_scalar_type(counts.max()))
+        parts = np.bincount(keys >> 32), keys.astype(np.uint32), narrow
+        row |= {name: [part.tobytes()] for name, part in zip(names, parts)}
+    yield pa.record_batch(row)
 
 
-def _count_class_pairs(shards: DataFrame, count: int, class_of: np.ndarray, classes: int):
+def _entries(batch: pa.RecordBatch, row: int, side: int) -> tuple[np.ndarray, ...]:
+    """The bigrams on one side of a shard's words: the word's place, its neighbour and the count."""
+    sizes, neighbours, counts = (batch[name][row].as_buffer() for name in _SIDES[side])
+    neighbours = np.frombuffer(neighbours, np.uint32)
+    counts = np.frombuffer(counts, f"u{counts.size // len(neighbours)}")
+    return rows_of(np.frombuffer(sizes, np.int64)), neighbours, counts
+
+
+def _count_class_pairs(stored: DataFrame, shards: int, shared: Broadcast, classes: int):
     def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, _, contexts in _contexts(batches, count, class_of, classes):
-            pairs = np.zeros((classes, classes))
-            np.add.at(pairs, class_of[words], contexts[:, 0])
-            yield pa.record_batch({"pairs": [pairs.tobytes()]})
+        class_of, pairs = shared.value, np.zeros(classes * classes)
+        for batch in batches:
+            for row, shard in enumerate(batch["shard"].to_pylist()):
+                places, neighbours, n = _entries(batch, row, 0)
+                firsts = class_of[shard::shards].astype(np.int64) * classes
+                pairs += np.bincount(firsts[places] + class_of.take(neighbours), n, len(pairs))
+        yield pa.record_batch({"pairs": [pairs.tobytes()]})
 
-    parts, _ = unpack(shards.mapInArrow(by_class, "pairs binary").toArrow()["pairs"], np.float64)
+    counted = stored.select("shard", *_SIDES[0]).mapInArrow(by_class, "pairs binary")
+    parts, _ = unpack(counted.toArrow()["pairs"], np.float64)
     return parts.reshape(-1, classes, classes).sum(axis=0)
 
 
 def _exchange(
-    batches: Iterator[pa.RecordBatch],
-    shards: int,
-    class_of: np.ndarray,
-    pairs: np.ndarray,
-    sweep: int,
+    batches: Iterator[pa.RecordBatch], shards: int, shared: Broadcast, pairs: np.ndarray, sweep: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each shard's words with their new classes. A move knows of the shard's earlier ones."""
-    for words, entries, contexts in _contexts(batches, shards, class_of, len(pairs)):
-        inner = entries[entries["neighbour"] % shards == words[0]]
-        between = np.zeros((len(words), 2, len(words)))
-        between[inner["place"] // 2, inner["place"] % 2, inner["neighbour"] // shards] = inner["n"]
-        counts, classes = pairs.copy(), class_of[words]
-        turn = scramble(words.view(np.uint64) + (sweep // 2 << 32)) % 2
-        for place in np.flatnonzero((turn == sweep % 2) & (words > 0) & contexts.any(axis=(1, 2))):
-            (after, before), twice = contexts[place], between[place, 0, place]
-            old = classes[place]
-            contexts[:, :, old] -= between[:, :, place]
-            counts[old] -= after
-            counts[:, old] -= before
-            counts[old, old] -= twice
-            classes[place] = new = 1 + joining_gains(counts, after, before, twice)[1:].argmax()
-            counts[new] += after
-            counts[:, new] += before
-            counts[new, new] += twice
-            contexts[:, :, new] += between[:, :, place]
-        yield pa.record_batch({"word": words, "class": classes})
+    """Each shard with the new classes of its words."""
+    class_of, width = shared.value, len(pairs)
+    for batch in batches:
+        for row, shard in enumerate(batch["shard"].to_pylist()):
+            words = np.arange(shard, len(class_of), shards)
+            contexts, links = np.zeros((len(words), 2, width)), []
+            for side in range(2):
+                places, neighbours, n = _entries(batch, row, side)
+                cells = places * width + class_of.take(neighbours)
+                contexts[:, side] = np.bincount(cells, n, len(words) * width).reshape(-1, width)
+                others = neighbours // shards
+                inner = np.flatnonzero(others * shards + shard == neighbours)
+                link = places[inner], np.full(len(inner), side), others[inner], n[inner]
+                links.append(np.array(link, np.int64))
+            turn = scramble(words.view(np.uint64) + (sweep // 2 << 32)) % 2
+            due = np.flatnonzero((turn == sweep % 2) & (words > 0) & contexts.any(axis=(1, 2)))
+            classes = class_of[words]
+            _move(due, classes, pairs.copy(), contexts, np.hstack(links))
+            yield pa.record_batch({"shard": [shard], "classes": [classes.tobytes()]})
+
+
+def _move(
+    due: np.ndarray, classes: np.ndarray, pairs: np.ndarray, contexts: np.ndarray, links: np.ndarray
+) -> None:
+    """Give each `due` word of a shard its best class, keeping `pairs` and `contexts` up to date.
+
+    Frequent words move one by one and rarer ones, which hardly change the counts, in blocks.
+    `links` has place, side, neighbour's place and count of the bigrams within the shard.
+    """
+    place, side, other, n = links[:, links[2].argsort()]
+    twice = np.bincount(place, n * ((place == other) & (side == 0)), len(classes))
+    shares = bounds_of(contexts[due, 0].sum(axis=1).astype(np.int64))[:-1] / pairs.sum()
+    starts = run_starts(shares // _BLOCK_SHARE + np.arange(len(due)) // _BLOCK_WORDS)
+    for block in np.split(due, starts)[1:]:
+        old = classes.copy()
+        gains = moving_gains(pairs, contexts[block], twice[block], old[block])
+        classes[block] = 1 + gains[:, 1:].argmax(axis=1)
+        moved = block[classes[block] != old[block]]
+        change = np.zeros((len(pairs), len(moved)))
+        change[classes[moved], np.arange(len(moved))] = 1
+        change[old[moved], np.arange(len(moved))] = -1
+        # First words change class before second ones, which also suits a pair of moved words.
+        pairs += change @ contexts[moved, 0]
+        near = slice(*np.searchsorted(other, [block[0], block[-1] + 1]))
+        np.subtract.at(contexts, (place[near], side[near], old[other[near]]), n[near])
+        np.add.at(contexts, (place[near], side[near], classes[other[near]]), n[near])
+        pairs += (change @ contexts[moved, 1]).T
