@@ -12,7 +12,7 @@ from tests.samples import frame
 from tramline.llm import top_k
 from tramline.llm.top_k import quantize, top_inner_products
 
-LEFT_OUT = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 0.0], [1e30, 1.0]]
+LEFT_OUT = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 0.0]]
 
 
 def brute_force(vectors, query_ids, k):
@@ -45,6 +45,18 @@ def test_fewer_candidates_than_asked_for_are_all_returned(spark, vectors):
     assert_same_rows(search(spark, vectors, "true"), brute_force(vectors, vectors, 10))
 
 
+@pytest.mark.parametrize("large", [2e6, 8e12])
+def test_a_very_long_vector_is_a_query_and_a_candidate(spark, large):
+    vectors = {0: [large, 1.0], 1: [1.0, 0.5], 2: [-1.0, 0.25], 3: [0.001, -1.0]}
+    assert_same_rows(search(spark, vectors, "true", k=2), brute_force(vectors, vectors, 2))
+
+
+@pytest.mark.parametrize("vectors", [{0: [1e30, 1.0], 1: [1.0]}, {0: [3e6], 1: [-3e6]}])
+def test_what_exceeds_64_bits_is_an_error(spark, vectors):
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        search(spark, vectors, "true").collect()
+
+
 def test_a_task_returns_k_rows_per_query_however_many_copies_it_reads():
     ids = np.random.default_rng(3).permutation(5000).reshape(-1, 50)
     batches = [pa.record_batch({"vec_id": some, "vector": [[2, 1]] * 50}) for some in ids]

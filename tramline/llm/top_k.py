@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramline.llm.arrays import from_lists, ranges
@@ -27,23 +27,27 @@ _HITS = "query_id long, vec_id long, score long"
 _BIN_BITS = 8
 _BINS = 1 << _BIN_BITS
 _VALUES_AT_ONCE = 1 << 21
-# Squared lengths below this keep every inner product, and its distance from any other, in a long.
-_MAX_SQUARED_LENGTH = 2.0**61
+_LONG_LIMIT = 2**63
 _EXACT_IN_DOUBLES = 2**53
 
 
 def quantize(vectors: DataFrame, scale: float = 1024.0) -> DataFrame:
     """Store `vec_id` and `vector`, which has floor(scale * x) for each x of `embedding`.
 
-    Integers make scores exact, and so ties well defined. A vector is left out if it is null,
-    holds a null or non-finite value, or is so long (above 1.5e9 once scaled) that its scores
-    might not fit 64 bits. Ids follow `one_per_id`.
+    Integers make scores exact, and so ties well defined. A vector is left out only if it is null
+    or holds a null or non-finite value. A value that does not fit 64 bits once scaled is an
+    error. Ids follow `one_per_id`.
     """
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS x")
-    scaled = F.transform("x", lambda x: x * float(scale))
-    rows = one_per_id(rows, "vec_id", "x").withColumn("x", scaled)
-    usable = rows.where(_squared_length("x") < _MAX_SQUARED_LENGTH)
-    return materialize(usable.selectExpr("vec_id", "transform(x, one -> floor(one)) AS vector"))
+    finite = one_per_id(rows, "vec_id", "x").where("forall(x, one -> abs(one) < double('inf'))")
+    too_large = F.format_string("a scaled value of vector %d does not fit 64 bits", "vec_id")
+
+    def whole(x: Column) -> Column:
+        scaled = x * float(scale)
+        fits = (scaled >= -float(_LONG_LIMIT)) & (scaled < float(_LONG_LIMIT))
+        return F.when(fits, F.floor(scaled)).otherwise(F.raise_error(too_large))
+
+    return materialize(finite.select("vec_id", F.transform("x", whole).alias("vector")))
 
 
 def top_inner_products(
@@ -53,7 +57,7 @@ def top_inner_products(
 
     Both inputs are rows of `quantize`. Returns `query_id`, `rank` from 1, `vec_id` and `score`.
     Ties go to the smaller `vec_id`. The candidate with the query's own id is skipped, and a
-    shorter vector counts as filled up with zeros.
+    shorter vector counts as filled up with zeros. A score that does not fit 64 bits is an error.
 
     Queries reach the tasks in blocks of at most `block_queries` and two million values.
     """
@@ -64,8 +68,9 @@ def top_inner_products(
     hits = []
     for ids, matrix in _blocks(queries, block_queries):
         matrix = matrix.astype(np.float64 if bound < _EXACT_IN_DOUBLES else np.int64)
-        low, needed = np.full(len(ids), -bound), np.full(len(ids), k)
-        search = _Search(ids, matrix, low, needed, range_bits=(2 * bound).bit_length())
+        low, needed = np.full(len(ids), -min(bound, _LONG_LIMIT)), np.full(len(ids), k)
+        range_bits = min((2 * bound).bit_length(), 64)
+        search = _Search(ids, matrix, low, needed, range_bits, may_overflow=bound >= _LONG_LIMIT)
         while search.range_bits:
             search = _narrow(search, candidates)
         hits.append(materialize(candidates.mapInArrow(partial(_keep_best, search), _HITS)))
@@ -83,13 +88,14 @@ class _Search:
     low: np.ndarray
     needed: np.ndarray
     range_bits: int
+    may_overflow: bool = False
 
     @property
     def bin_bits(self) -> int:
         return max(self.range_bits - _BIN_BITS, 0)
 
-    def heights(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ascending ids of some candidates, and how far their scores lie above each `low`."""
+    def scores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Ascending ids of some candidates, their scores, and which of those reach each `low`."""
         width = self.matrix.shape[1]
         step = max(1, _VALUES_AT_ONCE // max(self.matrix.shape))
         for batch in batches:
@@ -97,19 +103,31 @@ class _Search:
                 some = batch.slice(first, step).sort_by("vec_id")
                 ids = some["vec_id"].to_numpy()
                 vectors = _matrix(some["vector"], width).astype(self.matrix.dtype)
-                heights = (self.matrix @ vectors.T).astype(np.int64) - self.low[:, None]
-                heights[self.ids[:, None] == ids] = -1
-                yield ids, heights
+                scores = (self.matrix @ vectors.T).astype(np.int64)
+                is_other = self.ids[:, None] != ids
+                if self.may_overflow:
+                    self._require_fit(ids, vectors, is_other)
+                yield ids, scores, is_other & (scores >= self.low[:, None])
+
+    def _require_fit(self, ids: np.ndarray, vectors: np.ndarray, is_other: np.ndarray) -> None:
+        """Sums of longs wrap around, so a score is right whenever its true value fits."""
+        most = np.abs(self.matrix.astype(np.float64)) @ np.abs(vectors.astype(np.float64)).T
+        for query, place in zip(*np.nonzero(is_other & (most >= _LONG_LIMIT / 2))):
+            score = self.matrix[query].astype(object) @ vectors[place].astype(object)
+            if not -_LONG_LIMIT <= score < _LONG_LIMIT:
+                raise OverflowError(
+                    f"the score of vectors {self.ids[query]} and {ids[place]} does not fit 64 bits;"
+                    " quantize with a smaller scale"
+                )
 
     def is_needed(self, query: np.ndarray) -> np.ndarray:
         """Which entries of ascending query numbers are among the first `needed` of their query."""
         counts = np.bincount(query, minlength=len(self.ids))
         return ranges(np.zeros_like(counts), counts) < self.needed[query]
 
-    def hits(self, query: np.ndarray, ids: np.ndarray, heights: np.ndarray) -> pa.RecordBatch:
-        """Result rows for query numbers, each with a candidate's id and height."""
-        score = heights + self.low[query]
-        return pa.record_batch({"query_id": self.ids[query], "vec_id": ids, "score": score})
+    def hits(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+        """Result rows for query numbers, each with a candidate's id and score."""
+        return pa.record_batch({"query_id": self.ids[query], "vec_id": ids, "score": scores})
 
 
 def _narrow(search: _Search, candidates: DataFrame) -> _Search:
@@ -138,8 +156,10 @@ def _histograms(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[
     """A task's counts, without the bins that its own higher scores already rule out."""
     counts = np.zeros((len(search.ids), _BINS + 2), np.int64)
     first_bins = np.arange(len(search.ids))[:, None] * (_BINS + 2) + 1
-    for _, heights in search.heights(batches):
-        bins = np.clip(heights >> search.bin_bits, -1, _BINS) + first_bins
+    for _, scores, reached in search.scores(batches):
+        heights = (scores - search.low[:, None]).view(np.uint64)
+        bins = np.minimum(heights >> search.bin_bits, _BINS).view(np.int64)
+        bins = np.where(reached, bins, -1) + first_bins
         counts += np.bincount(bins.ravel(), minlength=counts.size).reshape(counts.shape)
     counts = counts[:, 1:-1]
     above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
@@ -153,17 +173,18 @@ def _keep_best(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     A task thus returns at most k rows per query, however many copies of a vector it reads.
     """
     tied = tied_ids = np.zeros(0, np.int64)
-    for ids, heights in search.heights(batches):
-        query, place = np.nonzero(heights > 0)
-        yield search.hits(query, ids[place], heights[query, place])
-        query, place = np.nonzero(heights == 0)
+    for ids, scores, reached in search.scores(batches):
+        is_tied = scores == search.low[:, None]
+        query, place = np.nonzero(reached & ~is_tied)
+        yield search.hits(query, ids[place], scores[query, place])
+        query, place = np.nonzero(reached & is_tied)
         is_needed = search.is_needed(query)
         tied = np.append(tied, query[is_needed])
         tied_ids = np.append(tied_ids, ids[place[is_needed]])
         order = np.lexsort([tied_ids, tied])
         kept = order[search.is_needed(tied[order])]
         tied, tied_ids = tied[kept], tied_ids[kept]
-    yield search.hits(tied, tied_ids, np.zeros_like(tied))
+    yield search.hits(tied, tied_ids, search.low[tied])
 
 
 def _blocks(queries: DataFrame, block_queries: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
