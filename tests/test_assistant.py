@@ -10,9 +10,15 @@ import pytest
 from tests import samples
 from tests.comparing import assert_same_rows, database, stated_rows
 from tests.samples import match, player
-from tramline.assistant.answers import answer_questions, run_requests, with_statistics
+from tramline.assistant.answers import (
+    answer_questions,
+    closest_summaries,
+    run_requests,
+    with_statistics,
+)
 from tramline.assistant.routing import TOOLS, Router
 from tramline.assistant.translation import metric_requests, read_clauses
+from tramline.operators.neighbors import approximate_neighbors
 from tramline.queries import questions
 from tramline.queries.inputs import matches_in, players_in
 from tramline.search.corpus import story_corpus
@@ -180,6 +186,33 @@ def test_a_reply_follows_the_routing_and_names_the_tools_that_it_used(spark, tab
     assert all(row.reply.startswith("I found no") for row in rows[-2:])
 
 
+def test_excluding_a_tournament_spares_one_whose_name_hashes_alike(spark, tables, tmp_path):
+    names = spark.range(100, 165).selectExpr("concat('Hill ', id, ' Trophy') AS name")
+    alike = names.selectExpr("name", "pmod(hash(name), 64) AS bucket").groupBy("bucket")
+    one, other, *_ = max((row[1] for row in alike.agg({"name": "collect_list"}).collect()), key=len)
+    matches = samples.matches(spark, match(1, tourney_name=one), match(2, tourney_name=other))
+    stories = samples.frame(spark, schemas.STORIES, [(1, "A real battle."), (2, "A long battle.")])
+    index = SearchIndex(spark, str(tmp_path))
+    index.build(story_corpus(stories, matches))
+    texts = [f"find a battle not at the {name}" for name in (one, other)]
+    texts.append(f"find a battle not at the {one}, not at the {other}")
+    clauses = read_clauses(asked(spark, texts), tables[0], matches, tables[2])
+    found = closest_summaries(clauses, index).select("question_id", "row_id")
+    assert_same_rows(found, [(0, 2), (1, 1)])
+
+
+def test_refusals_hold_in_the_cells_and_in_the_shuffled_exact_search(spark):
+    rows = [(n, [1.0, n / 10], "near") for n in range(12)]
+    rows += [(12, [-1.0, 1.0], "far"), (13, [-1.0, 0.0], None)]
+    items = samples.frame(spark, "item_id bigint, embedding array<double>, name string", rows)
+    refused = [None, [], ["other"], ["near"], ["near", "other"], ["near", "far", None]]
+    rows = [(n, [1.0, 0.0], names) for n, names in enumerate(refused)]
+    columns = "query_id bigint, embedding array<double>, name array<string>"
+    options = {"cell_size": 3, "probes": 1, "block_size": 2, "refusals": ["name"]}
+    hits = approximate_neighbors(samples.frame(spark, columns, rows), items, 1, **options)
+    assert_same_rows(hits.select("query_id", "item_id"), enumerate([0, 0, 0, 12, 12, 13]))
+
+
 def test_most_questions_of_analysts_are_understood(spark, small_data):
     statuses = questions.answer_analyst_questions(spark, small_data).select("question_id", "status")
     assert mean(status == "ok" for _, status in statuses.distinct().collect()) >= 0.8

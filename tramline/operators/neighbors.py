@@ -1,7 +1,8 @@
 """Nearest neighbours by cosine, exact or approximate.
 
 Queries have `query_id` and `embedding`; items have `item_id` and `embedding`. Both have the
-columns named in `filters`, where a query's non-null value must equal the item's. A search
+columns named in `filters`, where a query's non-null value must equal the item's, and those named
+in `refusals`, where a query has an array of values that the item's must not be among. A search
 returns `query_id`, `position`, `score` and the item's columns but its vector, ordered by score
 at six decimals and then by `item_id`. Vectors are compared block against block inside a task,
 and only each block's best hits ever become rows.
@@ -41,23 +42,24 @@ def exact_neighbors(
     k: int,
     filters: Sequence[str] = (),
     block_size: int = BLOCK_SIZE,
+    refusals: Sequence[str] = (),
 ) -> DataFrame:
     """Each query's `k` best items.
 
     Up to `block_size` queries are broadcast, their filters reach the scan, and the items stay
     where they are. More queries are shuffled in blocks to meet the items that pass their filters.
     """
-    queries = queries.select("query_id", "embedding", *filters)
+    queries = queries.select("query_id", "embedding", *filters, *refusals)
     few = _at_most(queries, block_size)
     if few is None:
         sides = _in_cells_by_filter(queries, items, filters)
-        return _ranked(_search_cells(*sides, k, filters, block_size), k)
+        return _ranked(_search_cells(*sides, k, filters, block_size, refusals), k)
     items = items.where(_wanted_by_any(few, filters))
     shared = items.sparkSession.sparkContext.broadcast(few)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for hits in best_items(shared.value, pa.table(batch), k, filters):
+            for hits in best_items(shared.value, pa.table(batch), k, filters, refusals):
                 yield from hits.to_batches()
 
     return _ranked(items.mapInArrow(scan, _hit_schema(queries, items)), k)
@@ -72,6 +74,7 @@ def approximate_neighbors(
     probes: int = PROBES,
     block_size: int = BLOCK_SIZE,
     level: int = 0,
+    refusals: Sequence[str] = (),
 ) -> DataFrame:
     """Nearly each query's `k` best items, for two sides of any size, in O(n log n) comparisons.
 
@@ -80,12 +83,12 @@ def approximate_neighbors(
     probed. Of many equal vectors only the `k` lowest ids can ever be returned, so only those
     enter the cells. `block_size` affects the layout but not the result.
     """
-    copies = [F.xxhash64("embedding"), F.hash("embedding"), *filters]
+    copies = [F.xxhash64("embedding"), F.hash("embedding"), *filters, *refusals]
     items = materialize(top_per_group(items, copies, ["item_id"], k).drop("position"))
     leaders = materialize(choose_leaders(items, cell_size, level))
     options = {"probes": probes, "block_size": block_size, "level": level}
     members = materialize(assign_cells(items, leaders, **options))
-    return probe_cells(queries, leaders, members, k, filters, **options)
+    return probe_cells(queries, leaders, members, k, filters, refusals=refusals, **options)
 
 
 def choose_leaders(items: DataFrame, cell_size: int = CELL_SIZE, level: int = 0) -> DataFrame:
@@ -137,6 +140,7 @@ def probe_cells(
     block_size: int = BLOCK_SIZE,
     level: int = 0,
     by_filters: DataFrame | None = None,
+    refusals: Sequence[str] = (),
 ) -> DataFrame:
     """Search only the members of each query's nearest cells.
 
@@ -144,20 +148,21 @@ def probe_cells(
     under a selective filter, is searched exactly instead. No query gets fewer rows than an exact
     search would give it. That search reads `by_filters`, the members sorted by those, if given.
     """
-    queries = queries.select("query_id", "embedding", *filters)
+    queries = queries.select("query_id", "embedding", *filters, *refusals)
     probing = materialize(
         _with_nearest_cells(queries, "query_id", leaders, probes, probes, block_size, level)
     )
     visits = probing.withColumn("cell", F.explode("cells")).drop("cells")
     wanted = max(k, min_candidates)
     visited = _visited(members, visits, block_size)
-    hits = materialize(_ranked(_search_cells(visits, visited, wanted, filters, block_size), wanted))
+    found = _search_cells(visits, visited, wanted, filters, block_size, refusals)
+    hits = materialize(_ranked(found, wanted))
     unsure = without_keys(probing, hits.where(F.col("position") == wanted), ["query_id"])
     hits = hits.where(F.col("position") <= k)
     if unsure.isEmpty():
         return hits
     items = members.drop("cell") if by_filters is None else by_filters
-    exact = exact_neighbors(unsure, items, k, filters, block_size)
+    exact = exact_neighbors(unsure, items, k, filters, block_size, refusals)
     return without_keys(hits, unsure, ["query_id"]).unionByName(exact)
 
 
@@ -242,7 +247,12 @@ def _with_nearest_cells(
 
 
 def _search_cells(
-    queries: DataFrame, items: DataFrame, k: int, filters: Sequence[str], block_size: int
+    queries: DataFrame,
+    items: DataFrame,
+    k: int,
+    filters: Sequence[str],
+    block_size: int,
+    refusals: Sequence[str],
 ) -> DataFrame:
     """Compare queries and items of the same `cell`, cutting a crowded cell into a grid of tasks."""
     sides = queries.selectExpr("cell", "true AS asks").union(items.selectExpr("cell", "false"))
@@ -270,7 +280,7 @@ def _search_cells(
     item_columns, no_hits = items.drop("cell").columns, to_arrow_schema(schema).empty_table()
 
     def search(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
-        hits = list(best_items(query_block, item_block.select(item_columns), k, filters))
+        hits = list(best_items(query_block, item_block.select(item_columns), k, filters, refusals))
         return pa.concat_tables(hits or [no_hits])
 
     grid = in_grid(queries, "query", "item").cogroup(in_grid(items, "item", "query"))

@@ -39,12 +39,14 @@ def best_pairs(
     k: int,
     wanted: Sequence[tuple] = (),
     above: float | None = None,
+    refused: Sequence[tuple] = (),
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield query rows, item rows and scores of each query's `k` best items, best first.
 
     Ties go to the earlier item. Each entry of `wanted` is a pair of code arrays, for queries and
     for items: an item qualifies if its code is the query's, or the query's is negative. With
-    `above`, it must also score more than that.
+    `above`, it must also score more than that. Each entry of `refused` has query rows, a code that
+    each of them rules out, and the items' codes.
     """
     count = len(items)
     k, step = min(k, count), max(1, _SCORES_AT_ONCE // count)
@@ -56,6 +58,12 @@ def best_pairs(
         for query_codes, item_codes in wanted:
             codes = query_codes[start : start + step, None]
             order[(codes >= 0) & (codes != item_codes)] = np.inf
+        for refusing, codes, item_codes in refused:
+            here = (refusing >= start) & (refusing < start + step)
+            if here.any():
+                ruled_out = np.zeros((len(scores), item_codes.max() + 1), bool)
+                ruled_out[refusing[here] - start, codes[here]] = True
+                order[ruled_out[:, item_codes]] = np.inf
         rows = np.arange(len(scores))[:, None]
         best = np.argpartition(order, k - 1, axis=1)[:, :k]
         best = best[rows, np.argsort(order[rows, best], axis=1)]
@@ -65,15 +73,16 @@ def best_pairs(
 
 
 def best_items(
-    queries: pa.Table, items: pa.Table, k: int, filters: Sequence[str]
+    queries: pa.Table, items: pa.Table, k: int, filters: Sequence[str], refusals: Sequence[str] = ()
 ) -> Iterator[pa.Table]:
     """Yield `query_id`, `score` and the item's other columns for each query's `k` best items."""
     if not len(queries) or not len(items):
         return
     items = items.sort_by("item_id")
     wanted = [filter_codes(queries[name], items[name]) for name in filters]
+    refused = [refusal_codes(queries[name], items[name]) for name in refusals]
     matrices = unit_matrix(queries["embedding"]), unit_matrix(items["embedding"])
-    for query_rows, item_rows, scores in best_pairs(*matrices, k, wanted):
+    for query_rows, item_rows, scores in best_pairs(*matrices, k, wanted, refused=refused):
         hits = items.drop_columns("embedding").take(item_rows)
         hits = hits.append_column("query_id", queries["query_id"].take(query_rows))
         yield hits.append_column("score", pa.array(scores))
@@ -85,5 +94,13 @@ def filter_codes(asked: pa.ChunkedArray, held: pa.ChunkedArray) -> tuple[np.ndar
     return tuple(pc.index_in(side, values).fill_null(-1).to_numpy() for side in (asked, held))
 
 
+def refusal_codes(lists: pa.ChunkedArray, held: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
+    """An entry of `refused`, for queries that each list values. A null refuses nothing."""
+    lists, values = lists.combine_chunks(), held.unique()
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+    codes = pc.index_in(lists.flatten(), values, skip_nulls=True).fill_null(-1).to_numpy()
+    return rows[codes >= 0], codes[codes >= 0], pc.index_in(held, values).to_numpy()
+
+
 # Tasks get this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
