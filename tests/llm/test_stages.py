@@ -70,6 +70,14 @@ def test_each_document_is_traced_to_the_stage_that_dropped_it(corpus):
     assert sorted(fates) == [(1, "large"), (2, "odd"), (3, None), (4, "odd"), (5, None)]
 
 
+def test_a_stage_is_stored_as_plain_parquet_with_only_its_own_columns(corpus, started, tmp_path):
+    staged = corpus(odd="doc_id % 2 = 1", none="false")
+    assert ids(staged.run()) == []
+    (folder,) = (tmp_path / "out" / "odd").glob("rows-*")
+    assert pq.read_table(folder).to_pydict() == {"doc_id": [1, 3, 5]}
+    assert ids(staged.read("odd")) == [1, 3, 5] and started == ["odd", "none"]
+
+
 def test_two_stages_cannot_share_a_name(spark):
     with pytest.raises(ValueError, match="name of its own"):
         StagedCorpus(spark, 2 * [("same", None)], "data", "out")

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tramline.sources.files import Folder
 from tramline.sources.scratch import dropping_shuffle_files
-from tramline.sources.tables import Table
 
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
-_MADE_FROM = "made_from"
-
 
 class StagedCorpus:
-    """The documents of `data_dir` after each named stage, as one table each below `folder`.
+    """The documents of `data_dir` after each named stage, as plain Parquet below `folder`.
 
     `side_tables` names the other tables of `data_dir` that the stages read.
     """
@@ -36,31 +35,24 @@ class StagedCorpus:
         self._inputs = [f"{data_dir}/{name}.parquet" for name in ("documents", *side_tables)]
         self._folder = folder
 
-    def table(self, stage: str) -> Table:
-        """The stored result of one stage."""
-        return Table(self._spark, f"{self._folder}/{stage}")
+    def read(self, stage: str) -> DataFrame:
+        """The stored result of one stage, which is run first if it is not yet done."""
+        if stage not in self._stages:
+            raise KeyError(f"no stage is called {stage}")
+        return next(rows for name, rows in zip(self._stages, self._results()) if name == stage)
 
     def run(self) -> DataFrame:
         """Run the stages that are not yet done, and return the rows of the last.
 
-        A stage is done if its table was made from the present result of the stage before it, or
+        A stage is done if its rows were made from the present result of the stage before it, or
         from input files of the present names, sizes and times. Its code is known by name alone:
         rename a stage to redo it and all that follow. Earlier results are never deleted.
         """
-        documents, origin = self._documents(), self._input_fingerprint()
-        for name, stage in self._stages.items():
-            table = self.table(name)
-            if table.version.properties.get(_MADE_FROM) != origin:
-                kept = stage(self._spark, documents, self._data_dir)
-                with dropping_shuffle_files(self._spark):
-                    table.replace(kept, {_MADE_FROM: origin})
-            documents, origin = table.read(), table.version.parts[0].name
-        return documents
+        return [self._documents(), *self._results()][-1]
 
     def fates(self) -> DataFrame:
         """Finish the run, and give each `doc_id` the stage that it was `dropped_by`, or null."""
-        self.run()
-        states = [self._documents(), *(self.table(name).read() for name in self._stages)]
+        states = [self._documents(), *self._results()]
         sightings = (
             rows.selectExpr("bigint(doc_id) AS doc_id", f"{passed} AS passed").dropna()
             for passed, rows in enumerate(states)
@@ -68,6 +60,21 @@ class StagedCorpus:
         dropped_by = F.get(F.lit(list(self._stages)), F.max("passed")).alias("dropped_by")
         return reduce(DataFrame.union, sightings).groupBy("doc_id").agg(dropped_by)
 
+    def _results(self) -> Iterator[DataFrame]:
+        """Each stage's rows. A marker file, published once they are whole, names their folder."""
+        documents, origin = self._documents(), self._input_fingerprint()
+        for name, stage in self._stages.items():
+            folder, marker = Folder(self._spark, f"{self._folder}/{name}"), f"made-from-{origin}"
+            if not folder.has(marker):
+                kept = stage(self._spark, documents, self._data_dir)
+                written = f"rows-{uuid.uuid4().hex}"
+                with dropping_shuffle_files(self._spark):
+                    kept.write.parquet(folder.path_of(written))
+                folder.publish_text(marker, written)
+            origin = folder.read_text(marker)
+            documents = self._spark.read.parquet(folder.path_of(origin))
+            yield documents
+
     def _documents(self) -> DataFrame:
         return self._spark.read.parquet(self._inputs[0])
 
