@@ -65,3 +65,9 @@ def test_a_task_returns_k_rows_per_query_however_many_copies_it_reads():
     kept = pa.Table.from_batches(top_k._keep_best(search, batches)).to_pylist()
     expected = [(1, 0, 5), (1, 2, 5), (1, 3, 5), (9000, 0, 3), (9000, 1, 3), (9000, 2, 3)]
     assert [tuple(row.values()) for row in kept] == expected
+
+
+@pytest.mark.parametrize("largest", [300, 5000, 1_000_000])
+def test_scores_just_above_the_last_range_are_not_counted_twice(spark, largest):
+    vectors = {0: [1 / 1024]} | {n: [(largest - 7 * n) / 1024] for n in range(1, 30)}
+    assert_same_rows(search(spark, vectors, "vec_id = 0"), brute_force(vectors, [0], 10))

@@ -161,7 +161,8 @@ def _histograms(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[
         bins = np.minimum(heights >> search.bin_bits, _BINS).view(np.int64)
         bins = np.where(reached, bins, -1) + first_bins
         counts += np.bincount(bins.ravel(), minlength=counts.size).reshape(counts.shape)
-    counts = counts[:, 1:-1]
+    # A narrow range fills only the first bins. What lies above it was counted in earlier passes.
+    counts = counts[:, 1 : 1 + min(_BINS, 1 << search.range_bits)]
     above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
     query, bins = np.nonzero((counts > 0) & (above < search.needed[:, None]))
     yield pa.record_batch({"query": query, "bin": bins, "n": counts[query, bins]})
