@@ -23,6 +23,7 @@ from tramline.queries import questions
 from tramline.queries.inputs import matches_in, players_in
 from tramline.search.corpus import story_corpus
 from tramline.search.index import SearchIndex
+from tramline.semantic import batches
 from tramline.semantic.query import Condition, Field, SemanticModel
 from tramline.sources import schemas
 from tramline.sources.readers import SourceFolder
@@ -161,6 +162,27 @@ def test_requests_are_answered_within_their_scope_and_role(spark, tables, role,
     } == expected
 
 
+def test_a_match_is_shuffled_only_to_cuts_that_can_use_it(spark, tables, no_broadcast, monkeypatch):
+    offers, lookup = [], batches.lookup
+
+    def watched(rows, table, on, *options):
+        if "anchor" in on:
+            offers.append(rows.where("row_id IS NOT NULL").count())
+        return lookup(rows, table, on, *options)
+
+    monkeypatch.setattr(batches, "lookup", watched)
+    anchors = [("tournament_name", "Grass Lane Cup"), ("match_round", "F"), ("season", "1901")]
+    rows = [
+        (n, "total_aces", None, [], [(field, "=", False, [value])])
+        for n, (field, value) in enumerate(anchors)
+    ]
+    columns = "request_id int, metric_name string, role string, dimensions array<string>"
+    requests = samples.frame(spark, f"{columns}, conditions array<{batches.CONDITION}>", rows)
+    found = batches.answer_batch(requests, *tables[1:]).select("request_id", "value")
+    assert_same_rows(found, [(0, 10.0), (1, 30.0), (2, None)])
+    assert sum(offers) == 3
+
+
 def test_a_reply_follows_the_routing_and_names_the_tools_that_it_used(spark, tables, tmp_path):
     cases = [
         ("total aces by round", "analyst", "analyst", None),
