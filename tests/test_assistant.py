@@ -11,6 +11,8 @@ from tests import samples
 from tests.comparing import assert_same_rows, database, stated_rows
 from tests.samples import match, player
 from tramline.assistant.answers import (
+    _contenders,
+    _worded,
     answer_questions,
     closest_summaries,
     run_requests,
@@ -208,6 +210,24 @@ def test_a_reply_follows_the_routing_and_names_the_tools_that_it_used(spark, tab
     assert all(row.reply.startswith("I found no") for row in rows[-2:])
 
 
+def test_few_of_many_groups_are_sorted_for_a_reply(spark):
+    columns = "question_id int, request_id bigint, status string, metric_name string"
+    columns += f", dimensions array<string>, conditions array<{batches.CONDITION}>"
+    rows = [(0, 0, "ok", "total_aces", [], []), (1, 1, "ok", "min_match_duration", [], [])]
+    requests = samples.frame(spark, f"{columns}, unexplained string", rows)
+    statistics = spark.range(1000, 9000).selectExpr(
+        "id % 2 AS request_id",
+        "array(string(id)) AS group_values",
+        "if(id % 7 = 0, NULL, double(id DIV 10)) AS value",
+    )
+    assert _contenders(requests, statistics, 2).count() < 100
+    figures = [row.figures for row in sorted(_worded(requests, statistics, 2).collect())]
+    assert [text.split(" is ")[1] for text in figures] == [
+        "8990: 899; 8992: 899 and 3998 more in the statistics table.",
+        "1003: 100; 1005: 100 and 3998 more in the statistics table.",
+    ]
+
+
 def test_excluding_a_tournament_spares_one_whose_name_hashes_alike(spark, tables, tmp_path):
     names = spark.range(100, 165).selectExpr("concat('Hill ', id, ' Trophy') AS name")
     alike = names.selectExpr("name", "pmod(hash(name), 64) AS bucket").groupBy("bucket")
