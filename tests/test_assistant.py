@@ -260,6 +260,20 @@ def test_most_questions_of_analysts_are_understood(spark, small_data):
     assert mean(status == "ok" for _, status in statuses.distinct().collect()) >= 0.8
 
 
+def test_groups_are_put_into_words_before_they_meet_their_questions(spark, tmp_path, plan_of):
+    question = {"question": "total aces by round on clay", "asked_at": datetime(2022, 5, 1)}
+    given = {
+        "matches_raw": [match(1, surface="Clay"), match(2, surface="Clay", round="F")],
+        "chat_questions": [question | {"question_id": n} for n in (1, 2)],
+    }
+    result = questions.questions_to_metric_requests(spark, samples.write_folder(tmp_path, given))
+    plan = plan_of(result)
+    assert "array_join" not in plan and "json" not in plan.lower()
+    request = "ok", None, "total_aces", "match_round", "tournament_surface = Clay"
+    groups = '["F"]', '["QF"]'
+    assert_same_rows(result, [(n, *request, group, 10.0) for n in (1, 2) for group in groups])
+
+
 def test_routing_is_accurate_on_later_questions(spark, medium_data):
     rows = questions.route_questions(spark, medium_data).collect()
     assert mean(row.tool == row.predicted_tool for row in rows if row.tool in TOOLS) >= 0.94
