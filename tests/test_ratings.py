@@ -1,5 +1,6 @@
 """The iterative jobs against plain single-machine versions."""
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,6 +10,7 @@ from tests import samples
 from tests.comparing import assert_same_rows, stated_rows
 from tests.samples import match
 from tramline.analytics import ratings
+from tramline.operators import graphs
 from tramline.queries import players
 
 
@@ -71,6 +73,26 @@ def test_strengths_settle_on_lopsided_rivalries_and_chains(spark):
     assert_strengths(ratings.strengths(matches).collect(), [(str(w), str(l)) for w, l in results])
 
 
+def test_passes_over_many_tiles_move_neither_results_nor_history(
+    spark, no_broadcast, monkeypatch, plan_of
+):
+    written, write = [], graphs.write_buckets
+
+    def watched(rows, *layout):
+        written.append(rows)
+        return write(rows, *layout)
+
+    monkeypatch.setattr(graphs, "write_buckets", watched)
+    monkeypatch.setattr(graphs, "_EDGES_PER_TILE", 20)
+    monkeypatch.setattr(graphs, "_EDGES_PER_BLOCK", 20)
+    results = [(1, other) for other in range(2, 30)] + [(n + 1, n) for n in range(1, 40)] * 2
+    matches = samples.matches(spark, *(match(winner_id=w, loser_id=l) for w, l in results))
+    assert_strengths(ratings.strengths(matches).collect(), [(str(w), str(l)) for w, l in results])
+    plan = re.sub(r"#\d+L?", "", plan_of(written[-1]))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert len(shuffled) == 2 and all(one.endswith("nodes, values") for one in shuffled)
+
+
 def test_circuits(spark, any_data):
     circuit_of = {}
     for row in stated_rows(any_data, "clean_matches"):

@@ -6,12 +6,14 @@ pair beforehand, and is written to shared storage, so a lost executor costs at m
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramline.model.appearances import SEASON
-from tramline.operators.graphs import Edges, connected_components
+from tramline.operators.graphs import EdgeGrid, Edges, State, connected_components
 from tramline.operators.joins import lookup
 from tramline.quality.expectations import EARLIEST_DATE
 from tramline.sources.scratch import materialize, read_together
@@ -88,85 +90,72 @@ def strengths(matches: DataFrame, tolerance: float = 0.005, max_passes: int = 20
     comparisons", 2023) to all players at once, and Anderson acceleration mixes the latest
     updates, which cuts the passes to about a dozen. Only a few sums leave the cluster per pass.
     """
-    edges = Edges(materialize(_results(matches)))
-    players = materialize(
-        edges.rows.selectExpr("stack(2, source, wins, 0L, target, 0L, wins) AS (node, won, lost)")
-        .groupBy("node")
-        .agg(F.expr("sum(won) AS wins"), F.expr("sum(lost) AS losses"))
+    grid = EdgeGrid(materialize(_results(matches)).withColumnRenamed("wins", "weight"))
+    records = grid.step(
+        [],
+        value=lambda _: 0.0,
+        terms=lambda wins, *_: [wins],
+        update=lambda _, won, lost: [*won, *lost],
+        columns=["wins", "losses"],
     )
-    state = players.selectExpr(
-        "*",
-        f"ln((wins + {PRIOR_RESULTS}) / (losses + {PRIOR_RESULTS})) AS level",
-        "cast(array() AS array<struct<level: double, step: double>>) AS history",
-    )
-    depth = 0
+    history, shares = [], []
     for _ in range(max_passes):
-        depth = min(depth + 1, _REMEMBERED_STEPS)
-        state = materialize(_propose_steps(edges, state, depth))
-        error, products = _progress(state, depth)
+        newest = _propose_steps(grid, history or [records], shares)
+        history = [newest, *history][:_REMEMBERED_STEPS]
+        error, products = _progress(newest, depth := len(history))
         if error <= tolerance:
-            return state.selectExpr(
-                "string(node) AS player_id", "wins", "losses", "exp(level) AS strength"
+            return grid.per_node(records, newest.select("block", "level")).selectExpr(
+                "string(node) AS player_id",
+                "bigint(wins) AS wins",
+                "bigint(losses) AS losses",
+                "exp(level) AS strength",
             )
         # If mixing made the update much larger, forget the history and take a plain step.
         if depth > 1 and products[0, 0] > 4 * products.diagonal()[1:].min():
             depth = 1
-        shares = _mixing_shares(products[:depth, :depth])
-        mixed = " + ".join(
-            f"{share!r}D * (history[{age}].level + history[{age}].step)"
-            for age, share in enumerate(shares)
-        )
-        state = state.withColumn("level", F.expr(mixed))
+        history, shares = history[:depth], _mixing_shares(products[:depth, :depth])
     raise RuntimeError(f"the strengths did not settle in {max_passes} passes")
 
 
-def _propose_steps(edges: Edges, state: DataFrame, depth: int) -> DataFrame:
-    """Put each player's `level` (log strength) and its update at the front of `history`.
+def _propose_steps(
+    grid: EdgeGrid, earlier: Sequence[DataFrame], shares: Sequence[float]
+) -> DataFrame:
+    """Each player's `level` (log strength) and its update `step`, with the block's progress.
 
+    The levels mix the `earlier` passes by `shares`, or without any start from wins and losses.
     At the solution, a player's unexpected wins and unexpected losses balance. The imbalance
     divided by the prior's curvature bounds the distance from it: raising all levels by the
     largest such ratio leaves every match's odds alone and tips every balance.
     """
-    games = edges.with_ends(state, "level").selectExpr(
-        "*", "1 / (1 + exp(at_source - at_target)) AS doubt"
-    )
-    sums = (
-        games.selectExpr("*", "wins * doubt AS surprise")
-        .selectExpr("stack(2, source, true, target, false) AS (node, won)", "surprise", "doubt")
-        .groupBy("node")
-        .agg(
-            F.expr("sum(if(won, surprise, 0)) AS up"),
-            F.expr("sum(if(won, 0, surprise)) AS down"),
-            F.expr("sum(surprise * (1 - doubt)) AS curvature"),
-        )
-    )
-    balanced = sums.join(state, "node").selectExpr(
-        "*",
-        f"up + {PRIOR_RESULTS} / (1 + exp(level)) AS credit",
-        f"down + {PRIOR_RESULTS} / (1 + exp(-level)) AS debit",
-        f"{PRIOR_RESULTS} / (1 + cosh(level)) AS prior_curvature",
-    )
-    newest = "struct(level, ln(credit / debit) AS step)"
-    return balanced.selectExpr(
-        "node",
-        "wins",
-        "losses",
-        "level",
-        f"slice(array_prepend(history, {newest}), 1, {depth}) AS history",
-        "curvature + prior_curvature AS weight",
-        "abs(credit - debit) / prior_curvature AS error",
-    )
+
+    def levels(states: list[State]) -> np.ndarray:
+        if shares:
+            return sum(share * (one["level"] + one["step"]) for share, one in zip(shares, states))
+        return np.log((states[0]["wins"] + PRIOR_RESULTS) / (states[0]["losses"] + PRIOR_RESULTS))
+
+    def surprises(wins: np.ndarray, winner: np.ndarray, loser: np.ndarray) -> list[np.ndarray]:
+        doubt = 1 / (1 + np.exp(winner - loser))
+        return [wins * doubt, wins * doubt * (1 - doubt)]
+
+    def balance(states: list[State], won: np.ndarray, lost: np.ndarray) -> list[np.ndarray]:
+        level = levels(states)
+        credit = won[0] + PRIOR_RESULTS / (1 + np.exp(level))
+        debit = lost[0] + PRIOR_RESULTS / (1 + np.exp(-level))
+        prior_curvature = PRIOR_RESULTS / (1 + np.cosh(level))
+        remembered = states[: min(len(shares), _REMEMBERED_STEPS - 1)]
+        steps = np.array([np.log(credit / debit), *(one["step"] for one in remembered)])
+        products = (steps * (won[1] + lost[1] + prior_curvature)) @ steps.T
+        error = (np.abs(credit - debit) / prior_curvature).max(keepdims=True)
+        return [level, steps[0], error, products.ravel()]
+
+    return grid.step(earlier, levels, surprises, balance, ["level", "step", "error", "products"])
 
 
 def _progress(state: DataFrame, depth: int) -> tuple[float, np.ndarray]:
     """The bound on the error, and the weighted inner products of the remembered updates."""
-    pairs = [(i, j) for i in range(depth) for j in range(i + 1)]
-    sums = [f"zeroifnull(sum(weight * history[{i}].step * history[{j}].step))" for i, j in pairs]
-    error, *values = state.selectExpr("zeroifnull(max(error))", *sums).first()
-    products = np.zeros((depth, depth))
-    for (i, j), value in zip(pairs, values):
-        products[i, j] = products[j, i] = value
-    return error, products
+    sums = [f"zeroifnull(sum(products[{place}]))" for place in range(depth * depth)]
+    error, *products = state.selectExpr("zeroifnull(max(error[0]))", *sums).first()
+    return error, np.reshape(products, (depth, depth))
 
 
 def _mixing_shares(products: np.ndarray) -> list[float]:

@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 import copy
+import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramline.operators.joins import HotKeys, lookup
-from tramline.sources.scratch import materialize
+from tramline.sources.buckets import write_buckets
+from tramline.sources.scratch import materialize, new_folder
 
 _LINKS_AT_ONCE = 1_000_000
 _STARS = "node bigint, parent bigint, has_child boolean"
+_EDGES_WORTH_A_TASK = 10_000
+_EDGES_PER_TILE = 1_000_000
+_EDGES_PER_BLOCK = 200_000
+_MESSAGE = "block int, tile int, is_source boolean, nodes array<bigint>, values array<double>"
+
+# What a step of an `EdgeGrid` stored for one block of nodes.
+State = dict[str, np.ndarray]
 
 
 class Edges:
@@ -41,6 +51,126 @@ class Edges:
         return rows
 
 
+class EdgeGrid:
+    """Edges of `source`, `target` and `weight`, laid out once to be summed over many times.
+
+    Nodes are hashed into blocks, each one row of arrays. Edges lie in a square grid of tiles by
+    the blocks of their ends, which spreads a hub over a row and a column of it. A step moves
+    neither edges nor earlier results, only a node's value to the tiles that need it and their
+    sums back.
+    """
+
+    def __init__(self, edges: DataFrame) -> None:
+        count = max(1, edges.count())
+        busy = min(edges.sparkSession.sparkContext.defaultParallelism, count / _EDGES_WORTH_A_TASK)
+        side = math.ceil(math.sqrt(max(busy, count / _EDGES_PER_TILE)))
+        self._count = side * math.ceil(count / side / _EDGES_PER_BLOCK)
+        tile = f"pmod(hash(source), {side}) * {side} + pmod(hash(target), {side}) AS tile"
+        self._tiles = _stored(edges.selectExpr("source", "target", "weight", tile), "tile", side**2)
+        blocks = (
+            self._tiles.selectExpr("tile", "stack(2, source, true, target, false)")
+            .toDF("tile", "node", "is_source")
+            .groupBy("tile", "is_source", F.expr(f"pmod(hash(node), {self._count}) AS block"))
+            .agg(F.expr("sort_array(collect_set(node)) AS nodes"))
+            .groupBy("block")
+            .agg(F.expr("collect_list(struct(tile, is_source, nodes)) AS routes"))
+            .selectExpr("*", "sort_array(array_distinct(flatten(routes.nodes))) AS nodes")
+        )
+        self._blocks = _stored(blocks, "block", self._count)
+
+    def step(
+        self,
+        earlier: Sequence[DataFrame],
+        value: Callable[[list[State]], np.ndarray | float],
+        terms: Callable[[np.ndarray, np.ndarray, np.ndarray], Sequence[np.ndarray]],
+        update: Callable[[list[State], np.ndarray, np.ndarray], Sequence[np.ndarray]],
+        columns: Sequence[str],
+    ) -> DataFrame:
+        """Store a row per block with arrays of doubles as `columns`, given `earlier` such results.
+
+        `value(states)` gives the value of each node of a block, and `terms(weight, at_source,
+        at_target)` some numbers for each edge. `update(states, as_source, as_target)` makes the
+        arrays from the sums of each term over the edges that leave and that reach each node.
+        """
+        names = [f"state_{place}" for place in range(len(earlier))]
+        blocks = self._blocks
+        for name, state in zip(names, earlier):
+            packed = state.select("block", F.struct(*state.drop("block").columns).alias(name))
+            blocks = blocks.join(packed.hint("shuffle_hash"), "block")
+
+        def states(block: pa.Table | pa.RecordBatch) -> list[State]:
+            return [{key: _flat(one) for key, one in block[name][0].items()} for name in names]
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+                nodes = _flat(block["nodes"][0])
+                values = np.broadcast_to(value(states(block)), nodes.shape)
+                routes = pa.Table.from_struct_array(block["routes"][0].values)
+                routes = routes.add_column(0, "block", pa.repeat(block["block"][0], len(routes)))
+                wanted = [values[np.searchsorted(nodes, _flat(some))] for some in routes["nodes"]]
+                yield from _with_values(routes, wanted).to_batches()
+
+        def answer(edges: pa.Table, messages: pa.Table) -> pa.Table:
+            return _sum_in_tile(edges, messages, terms)
+
+        def receive(block: pa.Table, messages: pa.Table) -> pa.Table:
+            arrays = update(states(block), *_sum_in_block(_flat(block["nodes"][0]), messages))
+            lists = [pa.array([one], pa.list_(pa.float64())) for one in arrays]
+            return pa.table([block["block"], *lists], ["block", *columns])
+
+        sent = blocks.mapInArrow(send, _MESSAGE).groupBy("tile")
+        sums = self._tiles.groupBy("tile").cogroup(sent).applyInArrow(answer, _MESSAGE)
+        both = blocks.drop("routes").groupBy("block").cogroup(sums.groupBy("block"))
+        schema = ", ".join(["block int", *(f"{name} array<double>" for name in columns)])
+        return _stored(both.applyInArrow(receive, schema), "block", self._count)
+
+    def per_node(self, *results: DataFrame) -> DataFrame:
+        """A row per `node`, from columns of steps that hold one value for each."""
+        blocks = self._blocks.selectExpr("block", "nodes AS node")
+        for result in results:
+            blocks = blocks.join(result.hint("shuffle_hash"), "block")
+        return blocks.select(F.inline(F.arrays_zip(*blocks.drop("block").columns)))
+
+
+def _stored(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    return write_buckets(rows, new_folder(rows.sparkSession, "grid"), [key], buckets, [key])
+
+
+def _flat(values: pa.ListScalar) -> np.ndarray:
+    return values.values.to_numpy()
+
+
+def _with_values(routes: pa.Table, values: Sequence[np.ndarray]) -> pa.Table:
+    return routes.append_column("values", pa.array(values, pa.list_(pa.float64())))
+
+
+def _sum_in_tile(edges: pa.Table, messages: pa.Table, terms: Callable) -> pa.Table:
+    """The messages with each node's value replaced by its sum of every term."""
+    sides, at_ends = [], []
+    for end in ("source", "target"):
+        own = messages.filter(messages["is_source"].to_numpy() == (end == "source"))
+        nodes, values = (own[name].combine_chunks().flatten() for name in ("nodes", "values"))
+        places = pc.index_in(edges[end], nodes).to_numpy()
+        sides.append((own.drop_columns("values"), places))
+        at_ends.append(values.to_numpy()[places])
+    numbers, answers = terms(edges["weight"].to_numpy(), *at_ends), []
+    for own, places in sides:
+        sums = np.column_stack([np.bincount(places, one) for one in numbers])
+        borders = np.cumsum(pc.list_value_length(own["nodes"]).to_numpy())[:-1]
+        answers.append(_with_values(own, [some.ravel() for some in np.split(sums, borders)]))
+    return pa.concat_tables(answers)
+
+
+def _sum_in_block(nodes: np.ndarray, messages: pa.Table) -> np.ndarray:
+    """The tiles' sums added up, by end of the edges, term and node."""
+    count = len(messages["values"][0]) // len(messages["nodes"][0])
+    sums = np.zeros((2, count, len(nodes)))
+    for is_source, some, values in zip(*messages.select(["is_source", "nodes", "values"]).columns):
+        of_end = sums[0 if is_source.as_py() else 1]
+        of_end[:, np.searchsorted(nodes, _flat(some))] += _flat(values).reshape(-1, count).T
+    return sums
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node that it can reach, for every end of an edge.
 
