@@ -10,10 +10,10 @@ from pyspark.sql.types import StringType
 
 from tests.comparing import assert_same_rows
 from tests.samples import frame
-from tramline.operators.changes import row_states
+from tramline.operators.changes import apply_changes, row_states
 from tramline.operators.graphs import connected_components
 from tramline.operators.inference import apply_model
-from tramline.operators.joins import lookup
+from tramline.operators.joins import lookup, sift
 from tramline.operators.neighbors import (
     BLOCK_SIZE,
     approximate_neighbors,
@@ -34,6 +34,23 @@ def test_lookup_spreads_hot_and_null_keys(spark, no_broadcast, many_partitions):
     assert max(sizes) < 60_000 / 4
 
 
+def test_sifting_loses_no_key_and_moves_no_row(spark, no_broadcast, plan_of):
+    rows = spark.range(100_000).selectExpr("nullif(id, 7) AS id")
+    suspects, others = sift(rows, spark.range(0, 100_000, 10), ["id"])
+    assert suspects.where("id % 10 = 0").count() == 10_000
+    assert 89_900 < others.count() == 100_000 - suspects.count()
+    assert "hashpartitioning" not in plan_of(suspects.union(others))
+
+
+@pytest.mark.parametrize("kind", ["bigint", "int"])
+def test_changes_apply_exactly_through_a_crowded_sieve(spark, no_broadcast, monkeypatch, kind):
+    monkeypatch.setattr("tramline.operators.joins._SIEVE_WORDS", 1)
+    rows = frame(spark, "id bigint", [(None,), (99,), *((n,) for n in range(100))])
+    changes = frame(spark, f"id {kind}, _deleted boolean", [(n, n > 0) for n in range(-1, 40)])
+    expected = [(n,) for n in (None, -1, 0, 99, *range(40, 100))]
+    assert_same_rows(apply_changes(rows, changes, ["id"]), expected)
+
+
 def test_running_totals_cross_block_borders(spark, many_partitions):
     rng = random.Random(1)
     rows = [(rng.choice(["hot"] * 6 + ["cold", None]), n, rng.randint(-5, 9)) for n in range(900)]
