@@ -17,10 +17,12 @@ from tramline.operators.joins import lookup, sift
 from tramline.operators.neighbors import (
     BLOCK_SIZE,
     approximate_neighbors,
+    assign_cells,
     choose_leaders,
     exact_neighbors,
 )
 from tramline.operators.sequences import longest_runs, number_copies, running_totals
+from tramline.operators.similarity import leader_tree, nearest_leaders
 from tramline.session import side_by_side
 
 
@@ -158,6 +160,22 @@ def test_approximate_neighbors_stay_accurate_with_leaders_of_leaders(spark):
     assert np.mean([hit.score >= sixth_best[hit.query_id // 100] - 1e-6 for hit in hits]) >= 0.85
 
 
+def test_items_find_the_same_cells_among_many_leaders_without_being_shuffled(spark, plan_of):
+    points = np.random.default_rng(4).normal(size=(5500, 16))
+    leaders = _vectors(spark, "cell", points[:5000], [None] * 5000).drop("colour")
+    items = _vectors(spark, "item_id", points[5000:], [None] * 500)
+    in_place = assign_cells(items, leaders)
+    assert "Exchange" not in plan_of(in_place)
+    assert_same_rows(in_place, assign_cells(items, leaders, block_size=200))
+
+
+def test_a_query_whose_cells_hold_too_few_leaders_meets_them_all():
+    angles = np.array([0.0, 0.1, 0.2, 1.5, 3.0, 3.1])
+    points = np.column_stack([np.cos(angles), np.sin(angles)])
+    tree = leader_tree([points, points[[0, 3, 4]]], probes=1)
+    assert nearest_leaders(points[[3, 0]], tree, 3, probes=1).tolist() == [[3, 2, 1], [0, 1, 2]]
+
+
 def test_each_level_of_leaders_is_a_small_part_of_the_one_below(spark):
     items = spark.range(200_000).selectExpr("array(double(id), 1D) AS embedding")
     leaders = choose_leaders(items)

@@ -27,11 +27,20 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from tramline.functions import vectors
 from tramline.operators.joins import lookup, without_keys
 from tramline.operators.ranking import best_score_first, first_per_group, top_per_group
-from tramline.operators.similarity import SCORE_DECIMALS, best_items, best_pairs, unit_matrix
+from tramline.operators.similarity import (
+    SCORE_DECIMALS,
+    best_items,
+    leader_tree,
+    nearest_leaders,
+    unit_matrix,
+)
+from tramline.operators.sizing import bounded_tasks, shuffle_partitions
 from tramline.sources.scratch import materialize
 
-# The most vectors that are ever broadcast, or that one side of a block holds on average.
+# The most queries that are ever broadcast, or vectors that one side of a block holds on average.
 BLOCK_SIZE = 4096
+# A task compares a vector with only a few cells of leaders, so it can hold this many blocks.
+_LEADER_BLOCKS = 16
 CELL_SIZE = 128
 PROBES = 8
 
@@ -219,10 +228,10 @@ def _with_nearest_cells(
 ) -> DataFrame:
     """Add `cells`, those of the nearest leaders, which are sought through cells of their own.
 
-    Where that would probe all of those cells, the leaders are compared directly to the same end.
+    While the leaders are few enough to broadcast, tasks do that where the rows lie. Beyond that
+    the rows are shuffled to those cells, to the same end.
     """
-    probes_all = choose_leaders(leaders, level=level + 1).limit(probes + 1).count() <= probes
-    few = _at_most(leaders, block_size) if probes_all else None
+    few = _at_most(leaders, _LEADER_BLOCKS * block_size)
     if few is None:
         queries = rows.select(F.col(key).alias("query_id"), "embedding")
         items = leaders.withColumnRenamed("cell", "item_id")
@@ -232,20 +241,26 @@ def _with_nearest_cells(
         return rows.join(cells.toDF(key, "cells"), key)
     if not len(few):
         return rows.withColumn("cells", F.array().cast("array<bigint>"))
-    few = few.sort_by("cell")
-    context = rows.sparkSession.sparkContext
-    shared = context.broadcast((few["cell"].to_numpy(), unit_matrix(few["embedding"])))
-    count = min(count, len(few))
+    levels = [one.sort_by("cell") for one in (few, *_levels_above(leaders, probes, level))]
+    tree = leader_tree([unit_matrix(one["embedding"]) for one in levels], probes)
+    shared = rows.sparkSession.sparkContext.broadcast((levels[0]["cell"].to_numpy(), tree))
 
     def nearest(batch: pa.Array) -> pa.Array:
-        names, matrix = shared.value
-        found = [item_rows for _, item_rows, _ in best_pairs(unit_matrix(batch), matrix, count)]
-        offsets = np.arange(len(batch) + 1, dtype=np.int32) * count
-        return pa.ListArray.from_arrays(offsets, names[np.concatenate(found)])
+        names, held = shared.value
+        found = nearest_leaders(unit_matrix(batch), held, count, probes)
+        offsets = np.arange(len(batch) + 1, dtype=np.int32) * found.shape[1]
+        return pa.ListArray.from_arrays(offsets, names[found.ravel()])
 
     return rows.withColumn("cells", F.arrow_udf(nearest, "array<bigint>")("embedding"))
 
 
+def _levels_above(leaders: DataFrame, probes: int, level: int) -> list[pa.Table]:
+    """The leaders of few leaders and so on, short of a level whose cells would all be probed."""
+    above = choose_leaders(leaders, level=level + 1)
+    rows = above.toArrow()
+    return [rows, *_levels_above(above, probes, level + 1)] if len(rows) > probes else []
+
+
 def _search_cells(
     queries: DataFrame,
     items: DataFrame,
@@ -264,17 +279,17 @@ def _search_cells(
         )
         .where("query_blocks > 1 OR item_blocks > 1")
     )
+    tasks, key = bounded_tasks(sides), ("cell", "query_block", "item_block")
 
     def in_grid(rows: DataFrame, own: str, other: str) -> GroupedData:
-        return (
-            lookup(rows, crowded, ["cell"], [f"{own}_id"])
-            .selectExpr(
-                *rows.columns,
-                f"pmod(hash({own}_id), greatest({own}_blocks, 1)) AS {own}_block",
-                f"explode(sequence(0, greatest({other}_blocks, 1) - 1)) AS {other}_block",
-            )
-            .groupBy("cell", "query_block", "item_block")
+        placed = lookup(rows, crowded, ["cell"], [f"{own}_id"]).selectExpr(
+            *rows.columns,
+            f"pmod(hash({own}_id), greatest({own}_blocks, 1)) AS {own}_block",
+            f"explode(sequence(0, greatest({other}_blocks, 1) - 1)) AS {other}_block",
         )
+        if tasks > shuffle_partitions(rows):
+            placed = placed.repartition(tasks, *key)
+        return placed.groupBy(*key)
 
     schema = _hit_schema(queries, items.drop("cell"))
     item_columns, no_hits = items.drop("cell").columns, to_arrow_schema(schema).empty_table()

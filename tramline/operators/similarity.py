@@ -17,6 +17,9 @@ from pyspark import cloudpickle
 SCORE_DECIMALS = 6
 _SCORES_AT_ONCE = 2_000_000
 
+# For each level, its vectors and their rows in the cell of each vector of the next level.
+Tree = list[tuple[np.ndarray, list[np.ndarray]]]
+
 
 def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Non-null, non-zero vectors of one size as the rows of a matrix, scaled to length 1."""
@@ -72,6 +75,48 @@ def best_pairs(
         yield query_rows + start, item_rows, scores[query_rows, item_rows]
 
 
+def leader_tree(levels: Sequence[np.ndarray], probes: int) -> Tree:
+    """Group each level of unit vectors into cells around those of the next, smaller level."""
+    vectors, *higher = levels
+    if not higher:
+        return [(vectors, [])]
+    above = leader_tree(higher, probes)
+    cells = _rows_naming(nearest_leaders(vectors, above, 1, probes), len(higher[0]))
+    return [(vectors, cells), *above]
+
+
+def nearest_leaders(queries: np.ndarray, tree: Tree, k: int, probes: int) -> np.ndarray:
+    """For each query, the rows of the lowest level's `k` best vectors in its nearest cells.
+
+    A query that finds fewer there is compared with the whole level.
+    """
+    (vectors, cells), *above = tree
+    k, hits = min(k, len(vectors)), []
+    if above:
+        visits = _rows_naming(nearest_leaders(queries, above, probes, probes), len(cells))
+        for visitors, members in zip(visits, cells):
+            if len(visitors) and len(members):
+                pairs = best_pairs(queries[visitors], vectors[members], k)
+                hits += [(visitors[one], members[other], scores) for one, other, scores in pairs]
+    best, is_sure = np.empty((len(queries), k), np.int64), np.zeros(len(queries), bool)
+    if hits:
+        asking, found, scores = map(np.concatenate, zip(*hits))
+        found = found[np.lexsort([found, -np.floor(scores * 10**SCORE_DECIMALS + 0.5), asking])]
+        counts = np.bincount(asking, minlength=len(queries))
+        is_sure = counts >= k
+        best[is_sure] = found[(counts.cumsum() - counts)[is_sure, None] + np.arange(k)]
+    unsure = np.flatnonzero(~is_sure)
+    for asking, found, _ in best_pairs(queries[unsure], vectors, k):
+        best[unsure[asking[::k]]] = found.reshape(-1, k)
+    return best
+
+
+def _rows_naming(choices: np.ndarray, count: int) -> list[np.ndarray]:
+    """For each number below `count`, the rows of `choices` that hold it, in ascending order."""
+    rows = np.argsort(choices, axis=None, kind="stable") // choices.shape[1]
+    return np.split(rows, np.bincount(choices.ravel(), minlength=count).cumsum()[:-1])
+
+
 def best_items(
     queries: pa.Table, items: pa.Table, k: int, filters: Sequence[str], refusals: Sequence[str] = ()
 ) -> Iterator[pa.Table]:
