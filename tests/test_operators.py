@@ -1,4 +1,5 @@
 import random
+import re
 import threading
 from collections import Counter, defaultdict
 from itertools import accumulate, groupby
@@ -81,6 +82,13 @@ def test_longest_runs_cross_block_borders(spark, many_partitions, win_rate):
     assert_same_rows(longest_runs(table, ["g"], ["n"], "flag", "n"), expected)
 
 
+def test_runs_in_a_larger_source_are_found_by_more_tasks(spark, plan_of):
+    rows = spark.range(20 << 20).where("id < 600").selectExpr("0 AS g", "id", "id != 500 AS flag")
+    runs = longest_runs(rows, ["g"], ["id"], "flag", "id")
+    assert re.findall(r"Exchange .*, (\d+)\), [A-Z]", plan_of(runs, "simple")) == ["20"] * 3
+    assert_same_rows(runs, [(0, 500, 0, 499, 99)])
+
+
 def test_number_copies_handles_empty_and_long_ranges(spark):
     ranges = frame(spark, "low bigint, high bigint", [(3, 2), (4, 4), (1, 250_001)])
     counts = number_copies(ranges, "low", "low", "high", "n").groupBy("low")

@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramline.operators.joins import join_on
+from tramline.operators.sizing import bounded_tasks, shuffle_partitions
 from tramline.sources.scratch import materialize
 
 _BLOCK = "_block"
 _NUMBERS_PER_TASK = 100_000
 
 
-def _in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _in_blocks(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
     """Number the rows by range partition: a lower block holds only earlier rows."""
-    return rows.repartitionByRange(*order).withColumn(_BLOCK, F.spark_partition_id())
+    ranges = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
+    return ranges.withColumn(_BLOCK, F.spark_partition_id())
 
 
 def running_totals(
@@ -64,7 +66,12 @@ def longest_runs(
     Returns the group, the lengths `longest` and `final`, and the `label` of the first and last
     row of the earliest longest run as `first_label` and `last_label`.
     """
-    pieces = _open_and_best_pieces(rows, group, order, flag, label)
+    # A fixed number of tasks, since Spark would merge them by their compressed size.
+    tasks = max(shuffle_partitions(rows), bounded_tasks(rows))
+    blocks = _in_blocks(rows, [*group, *order], tasks).repartitionById(tasks, F.col(_BLOCK))
+    pieces = _open_and_best_pieces(blocks, group, order, flag, label)
+    if group:
+        pieces = pieces.repartition(tasks, *group)
     # Piece 0 of a block continues the previous block's last piece; any other starts a new run.
     in_order = Window.partitionBy(*group).orderBy(_BLOCK, "piece")
     filled_block = f"if(length > 0, {_BLOCK}, NULL)"
@@ -88,12 +95,12 @@ def longest_runs(
 
 
 def _open_and_best_pieces(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], flag: str, label: str
+    blocks: DataFrame, group: Sequence[str], order: Sequence[str], flag: str, label: str
 ) -> DataFrame:
     """Cut each block at its false rows, and keep its first, its last and its longest piece."""
     block = Window.partitionBy(*group, _BLOCK)
     so_far = block.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = _in_blocks(rows, [*group, *order]).withColumns(
+    numbered = blocks.withColumns(
         {
             "piece": F.count_if(~F.col(flag)).over(so_far),
             "place": F.when(F.col(flag), F.row_number().over(so_far)),

@@ -2,14 +2,33 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 BYTES_WORTH_A_TASK = 128 * 1024
+# Rows that a task sorts take twenty to forty times the room that they take in Parquet.
+STORED_BYTES_PER_TASK = 8 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which for a scan derives from the sizes of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _bytes_of(rows._jdf.queryExecution().optimizedPlan())
+
+
+def bounded_tasks(rows: DataFrame) -> int:
+    """How many tasks can each sort their share of `rows` in memory, going by what these read.
+
+    Sources of unknown size do not count.
+    """
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (_bytes_of(sources.apply(place)) for place in range(sources.size()))
+    unknown = _settings(rows).defaultSizeInBytes()
+    return math.ceil(sum(size for size in sizes if size != unknown) / STORED_BYTES_PER_TASK)
+
+
+def _bytes_of(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def _settings(rows: DataFrame):
