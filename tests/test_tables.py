@@ -158,3 +158,15 @@ def test_rows_can_be_read_by_key(spark, table, plan_of):
     many = table.read(keys=spark.range(3, 900))
     assert_same_rows(many, [(3, "c"), (4, "d")])
     assert "GreaterThanOrEqual(id,3), LessThanOrEqual(id,899)" in plan_of(many)
+
+
+@pytest.fixture(scope="module")
+def from_a_large_source(spark, tmp_path_factory):
+    """A few rows that Spark takes for 160 MB."""
+    stored = Table(spark, str(tmp_path_factory.mktemp("large")), ["id"])
+    stored.replace(spark.range(20 << 20).where("id % 10000 = 0"))
+    return stored
+
+
+def test_buckets_grow_in_number_beyond_the_shuffle_partitions(from_a_large_source):
+    assert from_a_large_source.version.parts[0].buckets >= 20

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tramline.functions.sql import literal
-from tramline.operators.sizing import BYTES_WORTH_A_TASK
+from tramline.operators.sizing import BYTES_WORTH_A_TASK, STORED_BYTES_PER_TASK
 
-_BYTES_PER_BUCKET = 128 << 20
 # Spark's default for `spark.sql.sources.bucketing.maxBuckets`.
 _MAX_BUCKETS = 100_000
 
@@ -25,7 +24,7 @@ _MAX_BUCKETS = 100_000
 def bucket_count(spark: SparkSession, size: int) -> int:
     """The number of buckets for `size` bytes: enough to use the cores, and none of them large."""
     busy = min(spark.sparkContext.defaultParallelism, size // BYTES_WORTH_A_TASK)
-    return min(max(1, busy, math.ceil(size / _BYTES_PER_BUCKET)), _MAX_BUCKETS)
+    return min(max(1, busy, math.ceil(size / STORED_BYTES_PER_TASK)), _MAX_BUCKETS)
 
 
 def write_buckets(

@@ -30,7 +30,7 @@ from tramline.operators.changes import (
 )
 from tramline.operators.joins import among, as_hash_table, with_keys, without_keys
 from tramline.operators.ranking import first_per_group
-from tramline.operators.sizing import estimated_bytes, shuffle_partitions
+from tramline.operators.sizing import bounded_tasks, estimated_bytes, shuffle_partitions
 from tramline.sources.buckets import bucket_count, read_buckets, write_buckets
 from tramline.sources.files import Folder
 
@@ -307,9 +307,10 @@ class Table:
     def _create(
         self, rows: DataFrame, old: Version, properties: Properties | None, buckets=0, **marks: int
     ) -> None:
-        # The size of a join is wildly overestimated, so the session's own layout is the limit.
+        # The size of a join is wildly overestimated, so the limit is set by what the rows read.
         guess = buckets or min(
-            bucket_count(self.spark, estimated_bytes(rows)), shuffle_partitions(rows)
+            bucket_count(self.spark, estimated_bytes(rows)),
+            max(shuffle_partitions(rows), bounded_tasks(rows)),
         )
         part, schema = self._write(rows, old, guess if self._order else 0)
         self._publish(old, properties, schema=schema, parts=(part,), patches=(), **marks)
