@@ -170,3 +170,16 @@ def from_a_large_source(spark, tmp_path_factory):
 
 def test_buckets_grow_in_number_beyond_the_shuffle_partitions(from_a_large_source):
     assert from_a_large_source.version.parts[0].buckets >= 20
+
+
+def test_a_derived_table_is_written_a_bucket_per_task_without_a_shuffle(
+    spark, from_a_large_source, tmp_path, monkeypatch, no_broadcast
+):
+    rows = from_a_large_source.read().withColumn("task", F.spark_partition_id())
+    derived = Table(spark, str(tmp_path), ["id"])
+    monkeypatch.setattr(type(rows), "repartition", lambda *_: pytest.fail("the rows were moved"))
+    derived.replace(rows, like=from_a_large_source)
+    stored, buckets = derived.read(), from_a_large_source.version.parts[0].buckets
+    assert stored.select("task").distinct().count() == len(stored.inputFiles()) == buckets
+    keys = spark.range(0, 20 << 20, 10000)
+    assert_same_rows(derived.read(keys=keys).select("id"), keys)

@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 
 from tramline.functions.sql import literal
 from tramline.operators.sizing import BYTES_WORTH_A_TASK, STORED_BYTES_PER_TASK
+from tramline.session import setting
 
+_MERGE_BUCKETS_ON_READ = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
 # Spark's default for `spark.sql.sources.bucketing.maxBuckets`.
 _MAX_BUCKETS = 100_000
 
@@ -28,13 +30,23 @@ def bucket_count(spark: SparkSession, size: int) -> int:
 
 
 def write_buckets(
-    rows: DataFrame, path: str, key: Sequence[str], count: int, order: Sequence[str]
+    rows: DataFrame,
+    path: str,
+    key: Sequence[str],
+    count: int,
+    order: Sequence[str],
+    in_place: bool = False,
 ) -> DataFrame:
-    """Write a new folder with each bucket sorted by `order`, and return its rows."""
-    writer = rows.repartition(count, *key).write.bucketBy(count, *key).sortBy(*order)
-    with _external_table(rows.sparkSession) as name:
+    """Write a new folder with each bucket sorted by `order`, and return its rows.
+
+    Rows that are read from the same buckets can be written `in_place`, a bucket per task. Any
+    others among them still reach their buckets, at the cost of more files.
+    """
+    spark, dealt = rows.sparkSession, rows if in_place else rows.repartition(count, *key)
+    writer = dealt.write.bucketBy(count, *key).sortBy(*order)
+    with _external_table(spark) as name, setting(spark, _MERGE_BUCKETS_ON_READ, "false"):
         writer.saveAsTable(name, format="parquet", path=path)
-        return rows.sparkSession.table(name)
+        return spark.table(name)
 
 
 def read_buckets(

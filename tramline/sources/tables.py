@@ -177,7 +177,16 @@ class Table:
         """
         old = self.version
         buckets = like.version.parts[0].buckets if like else 0
-        self._create(rows, old, properties, buckets, replaced_in=old.number + 1, merged_in=0)
+        in_place = bool(like and like.buckets_read_by(rows))
+        marks = {"replaced_in": old.number + 1, "merged_in": 0}
+        self._create(rows, old, properties, buckets, in_place, **marks)
+
+    def buckets_read_by(self, rows: DataFrame) -> int:
+        """The number of buckets if they hold the whole table and `rows` scan them, else 0."""
+        version = self.version
+        part, *others = version.parts + version.patches
+        is_read = not others and any(f"/{part.name}/" in name for name in rows.inputFiles())
+        return part.buckets if is_read else 0
 
     def append(self, rows: DataFrame, properties: Properties | None = None) -> None:
         """Add rows whose keys the table does not hold, creating it if need be.
@@ -305,17 +314,25 @@ class Table:
             self._publish(old, None, parts=(*(p for p in old.parts if p not in folded), part))
 
     def _create(
-        self, rows: DataFrame, old: Version, properties: Properties | None, buckets=0, **marks: int
+        self,
+        rows: DataFrame,
+        old: Version,
+        properties: Properties | None,
+        buckets: int = 0,
+        in_place: bool = False,
+        **marks: int,
     ) -> None:
         # The size of a join is wildly overestimated, so the limit is set by what the rows read.
         guess = buckets or min(
             bucket_count(self.spark, estimated_bytes(rows)),
             max(shuffle_partitions(rows), bounded_tasks(rows)),
         )
-        part, schema = self._write(rows, old, guess if self._order else 0)
+        part, schema = self._write(rows, old, guess if self._order else 0, in_place)
         self._publish(old, properties, schema=schema, parts=(part,), patches=(), **marks)
 
-    def _write(self, rows: DataFrame, old: Version, files: int = 0) -> tuple[Part, dict]:
+    def _write(
+        self, rows: DataFrame, old: Version, files: int = 0, in_place: bool = False
+    ) -> tuple[Part, dict]:
         """Write the rows as they are, or with `files` in the table's layout."""
         number = old.number + 1
         defaults = {DELETED: "false", SEQUENCE: "bigint(NULL)", _WRITTEN_IN: f"int({number})"}
@@ -329,7 +346,8 @@ class Table:
             in_order = rows.repartitionByRange(files, *self._order, *self.key)
             in_order.sortWithinPartitions(self._order).write.parquet(path)
         elif files and self.key:
-            stored, buckets = write_buckets(rows, path, self.key, files, self._order), files
+            buckets = files
+            stored = write_buckets(rows, path, self.key, buckets, self._order, in_place)
             self._opened = {name: stored} if rows.sparkSession is self.spark else {}
         else:
             (rows.coalesce(files) if files else rows).write.parquet(path)
