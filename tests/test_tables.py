@@ -183,3 +183,20 @@ def test_a_derived_table_is_written_a_bucket_per_task_without_a_shuffle(
     assert stored.select("task").distinct().count() == len(stored.inputFiles()) == buckets
     keys = spark.range(0, 20 << 20, 10000)
     assert_same_rows(derived.read(keys=keys).select("id"), keys)
+
+
+def test_writes_get_short_generated_methods_in_any_session(spark, table, monkeypatch):
+    name, rows, seen = "spark.sql.codegen.hugeMethodLimit", frame(spark, ROWS, [(7, "g")]), []
+    own, write = spark.conf.get(name), type(rows.write).parquet
+
+    def watched(writer, path):
+        seen.append(spark.conf.get(name))
+        write(writer, path)
+
+    monkeypatch.setattr(type(rows.write), "parquet", watched)
+    spark.conf.unset(name)
+    try:
+        table.append(rows)
+        assert seen == [own] and spark.conf.get(name, None) is None
+    finally:
+        spark.conf.set(name, own)
