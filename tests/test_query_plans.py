@@ -5,12 +5,15 @@ import re
 import pytest
 
 from tests import samples
+from tests.comparing import assert_same_rows
 from tramline.narrative.summarizers import enrich_matches
 from tramline.plans import runs
 from tramline.plans.warehouse import Warehouse
 from tramline.queries.catalog import QUERIES
 from tramline.queries.inputs import matches_in, players_in
 from tramline.semantic.query import Field, SemanticModel
+from tramline.semantic.requests import answer_requests
+from tramline.sources import schemas
 from tramline.sources.readers import SourceFolder
 
 
@@ -40,6 +43,24 @@ def test_matches_go_from_their_requests_straight_into_the_aggregation(spark, sma
     assert re.search(r"HashAggregate .*\n.* Project .*\n.* BroadcastHashJoin Inner", plan)
 
 
+def test_matches_meet_a_player_with_only_what_that_side_is_asked(spark, plan_of):
+    names = "request_id", "metric_term", "dimension_term", "player_side"
+    asked = [
+        (1, "total_aces", "country", "winner"),
+        (2, "total_matches", "country", "loser"),
+        (3, "max_match_duration", "match_round", "winner"),
+    ]
+    requests = samples.frame(spark, schemas.METRIC_REQUESTS, [dict(zip(names, x)) for x in asked])
+    matches = samples.matches(spark, samples.match(winner_id=1, loser_id=2))
+    seems_large = spark.range(20 << 20).where("id = 0")
+    players = samples.players(spark, samples.player(1, country="ESP")).crossJoin(seems_large)
+    synonyms = samples.frame(spark, schemas.MODEL_TERMS, [])
+    answers = answer_requests(requests, synonyms, matches, players)
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", plan_of(answers)))
+    assert shuffled.count("winner_aces") == 1 and "match_duration_minutes" not in shuffled
+    assert_same_rows(answers, [(1, "ok", "ESP", 10.0), (2, "ok", None, 1.0), (3, "ok", "QF", 95.0)])
+
+
 def test_a_large_player_table_is_not_broadcast(spark, small_data, no_broadcast, plan_of):
     assert "Broadcast" not in plan_of(QUERIES["matches_with_players"](spark, small_data))
 

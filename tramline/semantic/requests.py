@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramline.functions.sql import all_of, is_one_of
+from tramline.functions.sql import all_of, first_label, is_one_of
 from tramline.model.cleaning import SIDES
+from tramline.operators.sizing import fits_broadcast
 from tramline.semantic.batches import CONDITION, answer_batch
 from tramline.semantic.fields import DECLARED, FILTERED_VALUES, PLAYER_DIMENSIONS
 
@@ -59,9 +62,23 @@ def answer_requests(
 ) -> DataFrame:
     """One row per request and group, or one row with status "rejected" for an invalid request."""
     resolved = resolve_requests(requests, synonyms)
-    answers = answer_batch(resolved.where("valid"), matches, players)
+    valid = resolved.where("valid")
+    batches = [valid] if fits_broadcast(players) else _by_player_side(valid)
+    answers = reduce(DataFrame.union, (answer_batch(one, matches, players) for one in batches))
     accepted = answers.selectExpr(
         "request_id", "'ok' AS status", "get(group_values, 0) AS group_value", "value"
     )
     rejected = resolved.where("NOT valid").selectExpr("request_id", "'rejected' AS status")
     return accepted.unionByName(rejected, allowMissingColumns=True)
+
+
+def _by_player_side(requests: DataFrame) -> list[DataFrame]:
+    """The requests that need no player, those that need the winner, and those that need the loser.
+
+    Matches that are shuffled to meet a player then carry only what that side's requests use.
+    """
+    sides = {
+        is_one_of("get(dimensions, 0)", (f"{side}_{name}" for name in PLAYER_DIMENSIONS)): side
+        for side in SIDES
+    }
+    return [requests.where(F.expr(first_label(sides)).eqNullSafe(one)) for one in (None, *SIDES)]
