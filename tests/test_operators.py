@@ -2,6 +2,7 @@ import random
 import re
 import threading
 from collections import Counter, defaultdict
+from contextlib import ExitStack
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -24,7 +25,7 @@ from tramline.operators.neighbors import (
 )
 from tramline.operators.sequences import longest_runs, number_copies, running_totals
 from tramline.operators.similarity import leader_tree, nearest_leaders
-from tramline.session import side_by_side
+from tramline.session import setting, side_by_side
 
 
 def test_lookup_spreads_hot_and_null_keys(spark, no_broadcast, many_partitions):
@@ -209,3 +210,13 @@ def test_concurrent_jobs_inherit_local_properties_without_sharing_them(spark):
 
     context.setLocalProperty("owner", "caller")
     assert side_by_side(spark, lambda: job("a"), lambda: job("b")) == ["caller a", "caller b"]
+
+
+def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
+    name = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+    with ExitStack() as first:
+        first.enter_context(setting(spark, name, "false"))
+        with setting(spark, name, "false"):
+            first.close()
+            assert spark.conf.get(name, None) == "false"
+    assert spark.conf.get(name, None) is None

@@ -17,6 +17,7 @@ from tramline.queries import refreshes
 from tramline.queries.statements import statement
 from tramline.semantic.metrics import METRICS
 from tramline.semantic.query import SemanticModel
+from tramline.sources import tables
 from tramline.sources.readers import SchemaError, SourceFolder
 
 FIRST_LOAD = [match(row_id, minutes=100.0 + row_id) for row_id in range(1, 7)]
@@ -199,3 +200,22 @@ def test_keyless_loads_reach_every_table_and_survive_a_stop(spark, tmp_path, wri
     assert load(None, 80, 70, 60, 70, 80, None) == {"rows": 5, "added": 0, "removed": 0}
     assert [table.version for table in warehouse.derived_tables] == versions
     assert warehouse.quality_results.read().count() == 27
+
+
+def test_a_first_load_gathers_only_its_repeated_rows(
+    spark, tmp_path, no_broadcast, monkeypatch, plan_of
+):
+    plans, write = [], tables.write_buckets
+
+    def watched(rows, *layout):
+        plans.append(plan_of(rows, "simple"))
+        return write(rows, *layout)
+
+    monkeypatch.setattr(tables, "write_buckets", watched)
+    rows = [match(minutes=60.0 + n % 40) for n in range(50)]
+    warehouse = Warehouse(spark, str(tmp_path))
+    SnapshotLoader(warehouse).load_matches(samples.raw_matches(spark, *rows))
+    assert "SortMergeJoin" not in plans[0]
+    stored = warehouse.matches_enriched.read(keys=warehouse.matches_clean.read())
+    expected = enrich_matches(samples.matches(spark, *rows))
+    assert_same_rows(stored.drop("row_id"), expected.drop("row_id"))
