@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tramline.functions import vectors
+from tramline.operators.joins import sift
+from tramline.operators.sizing import fits_broadcast
 from tramline.sources.schemas import EMBEDDING_SIZE
 
 FILTERABLE = ("match_round", "tournament_name", "tournament_level")
@@ -35,4 +37,7 @@ def usable(rows: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
 
 def _described(stories: DataFrame, matches: DataFrame) -> DataFrame:
     attributes = matches.select("row_id", *ATTRIBUTES)
+    # Where both sides have to be shuffled, matches without a story are dropped beforehand.
+    if not any(side.isStreaming or fits_broadcast(side) for side in (stories, attributes)):
+        attributes, _ = sift(attributes, stories, ["row_id"])
     return stories.withColumnRenamed("story", "match_summary").join(attributes, "row_id")
