@@ -1,6 +1,10 @@
 """How much the jobs shuffle, write and hand to a single task."""
 
+import pyarrow.parquet as pq
+import pytest
+
 from tramline.model.cleaning import clean_matches
+from tramline.queries.catalog import QUERIES
 from tramline.search.corpus import story_vectors
 from tramline.session import setting
 from tramline.sources.readers import SourceFolder
@@ -28,3 +32,15 @@ def test_matches_without_a_story_are_not_shuffled(spark, small_data):
     rows, shuffled = run_as_if_large(spark, lambda: story_vectors(*sides))
     assert 0 < shuffled <= 2 * sources.stories.count()
     assert sorted(rows) == sorted(story_vectors(*sides).collect())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "refresh_all_tables",
+    ],
+)
+def test_stored_tables_are_tightly_compressed(spark, small_data, tmp_path, name):
+    QUERIES[name](spark, small_data, str(tmp_path))
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
+    assert {one.row_group(0).column(0).compression for one in files if one.num_rows} == {"ZSTD"}

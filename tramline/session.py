@@ -66,6 +66,11 @@ def short_methods(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, _METHOD_LIMIT, _DEFAULTS[_METHOD_LIMIT])
 
 
+def compact_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, write Parquet with Zstandard, which packs texts far tighter than Snappy."""
+    return setting(spark, "spark.sql.parquet.compression.codec", "zstd")
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent jobs at once, so that a small one does not leave the cluster idle.
 

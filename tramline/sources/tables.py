@@ -31,7 +31,7 @@ from tramline.operators.changes import (
 from tramline.operators.joins import among, as_hash_table, with_keys, without_keys
 from tramline.operators.ranking import first_per_group
 from tramline.operators.sizing import bounded_tasks, estimated_bytes, shuffle_partitions
-from tramline.session import short_methods
+from tramline.session import compact_files, short_methods
 from tramline.sources.buckets import bucket_count, read_buckets, write_buckets
 from tramline.sources.files import Folder
 
@@ -343,14 +343,15 @@ class Table:
         )
         name = f"rows-{number:06d}-{uuid.uuid4().hex[:12]}"
         path, buckets = self._folder.path_of(name), 0
-        with short_methods(rows.sparkSession):
+        session = rows.sparkSession
+        with short_methods(session), compact_files(session):
             if files and self._clustered:
                 in_order = rows.repartitionByRange(files, *self._order, *self.key)
                 in_order.sortWithinPartitions(self._order).write.parquet(path)
             elif files and self.key:
                 buckets = files
                 stored = write_buckets(rows, path, self.key, buckets, self._order, in_place)
-                self._opened = {name: stored} if rows.sparkSession is self.spark else {}
+                self._opened = {name: stored} if session is self.spark else {}
             else:
                 (rows.coalesce(files) if files else rows).write.parquet(path)
         return Part(name, number, self._folder.size(name), buckets), rows.schema.jsonValue()
