@@ -38,6 +38,7 @@ def test_matches_without_a_story_are_not_shuffled(spark, small_data):
     "name",
     [
         "refresh_all_tables",
+        "build_all_tables",
     ],
 )
 def test_stored_tables_are_tightly_compressed(spark, small_data, tmp_path, name):
