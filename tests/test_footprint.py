@@ -39,6 +39,7 @@ def test_matches_without_a_story_are_not_shuffled(spark, small_data):
     [
         "refresh_all_tables",
         "build_all_tables",
+        "refresh_enriched_matches",
     ],
 )
 def test_stored_tables_are_tightly_compressed(spark, small_data, tmp_path, name):
