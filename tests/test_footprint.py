@@ -2,12 +2,15 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tests.comparing import assert_same_rows
 from tramline.model.cleaning import clean_matches
 from tramline.queries.catalog import QUERIES
 from tramline.search.corpus import story_vectors
 from tramline.session import setting
 from tramline.sources.readers import SourceFolder
+from tramline.sources.tables import Table
 
 
 def shuffled_rows(step):
@@ -46,3 +49,13 @@ def test_stored_tables_are_tightly_compressed(spark, small_data, tmp_path, name)
     QUERIES[name](spark, small_data, str(tmp_path))
     files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
     assert {one.row_group(0).column(0).compression for one in files if one.num_rows} == {"ZSTD"}
+
+
+def test_a_write_reads_its_source_in_small_shares_even_on_one_core(spark, tmp_path):
+    spark.range(0, 120, 1, 12).write.parquet(source := str(tmp_path / "source"))
+    table = Table(spark, str(tmp_path / "table"), ["id"])
+    # Spark counts each file as at least 4 MB.
+    with setting(spark, "spark.sql.files.minPartitionNum", "1"):
+        table.replace(spark.read.parquet(source).withColumn("task", F.spark_partition_id()))
+        assert spark.read.parquet(source).rdd.getNumPartitions() == 1
+    assert_same_rows(table.read().groupBy("task").count(), [(0, 40), (1, 40), (2, 40)])

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tramline.session import setting
 
 BYTES_WORTH_A_TASK = 128 * 1024
 # Rows that a task sorts take twenty to forty times the room that they take in Parquet.
@@ -27,6 +30,15 @@ def bounded_tasks(rows: DataFrame) -> int:
     return math.ceil(sum(size for size in sizes if size != unknown) / STORED_BYTES_PER_TASK)
 
 
+def bounded_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, give a task no more of the files than it can sort in memory.
+
+    The task that reads rows also sorts them, for a ranking or a shuffle to over 200 partitions.
+    Its usual share of 128 MB would then take gigabytes and spill.
+    """
+    return setting(spark, "spark.sql.files.maxPartitionBytes", str(2 * STORED_BYTES_PER_TASK))
+
+
 def _bytes_of(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 

@@ -30,7 +30,12 @@ from tramline.operators.changes import (
 )
 from tramline.operators.joins import among, as_hash_table, with_keys, without_keys
 from tramline.operators.ranking import first_per_group
-from tramline.operators.sizing import bounded_tasks, estimated_bytes, shuffle_partitions
+from tramline.operators.sizing import (
+    bounded_scans,
+    bounded_tasks,
+    estimated_bytes,
+    shuffle_partitions,
+)
 from tramline.session import compact_files, short_methods
 from tramline.sources.buckets import bucket_count, read_buckets, write_buckets
 from tramline.sources.files import Folder
@@ -344,7 +349,7 @@ class Table:
         name = f"rows-{number:06d}-{uuid.uuid4().hex[:12]}"
         path, buckets = self._folder.path_of(name), 0
         session = rows.sparkSession
-        with short_methods(session), compact_files(session):
+        with short_methods(session), compact_files(session), bounded_scans(session):
             if files and self._clustered:
                 in_order = rows.repartitionByRange(files, *self._order, *self.key)
                 in_order.sortWithinPartitions(self._order).write.parquet(path)
