@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
@@ -59,3 +60,33 @@ def test_a_write_reads_its_source_in_small_shares_even_on_one_core(spark, tmp_pa
         table.replace(spark.read.parquet(source).withColumn("task", F.spark_partition_id()))
         assert spark.read.parquet(source).rdd.getNumPartitions() == 1
     assert_same_rows(table.read().groupBy("task").count(), [(0, 40), (1, 40), (2, 40)])
+
+
+@pytest.fixture
+def scan_shares(monkeypatch):
+    """For each write of a stored table, the most megabytes of files that one task may read."""
+    shares = []
+
+    def watch(write):
+        def watched(writer, target, **options):
+            if "/rows-" in options.get("path", target):
+                settings = writer._spark._jsparkSession.sessionState().conf()
+                shares.append(settings.filesMaxPartitionBytes() >> 20)
+            write(writer, target, **options)
+
+        return watched
+
+    for name in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, watch(getattr(DataFrameWriter, name)))
+    return shares
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "match_preview",
+    ],
+)
+def test_every_write_of_a_job_reads_small_shares(spark, small_data, scan_shares, name):
+    QUERIES[name](spark, small_data)
+    assert len(scan_shares) >= 2 and set(scan_shares) == {16}
