@@ -38,6 +38,13 @@ def test_matches_without_a_story_are_not_shuffled(spark, small_data):
     assert sorted(rows) == sorted(story_vectors(*sides).collect())
 
 
+def test_the_exact_search_leaves_most_matches_in_place(spark, medium_data):
+    search = QUERIES["vector_search"]
+    rows, shuffled = run_as_if_large(spark, lambda: search(spark, medium_data))
+    assert 0 < shuffled < SourceFolder(spark, medium_data).matches.count()
+    assert_same_rows(search(spark, medium_data), rows)
+
+
 @pytest.mark.parametrize(
     "name",
     [
