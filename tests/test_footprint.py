@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tramline.model.cleaning import clean_matches
+from tramline.plans import steps
+from tramline.plans.warehouse import Warehouse
 from tramline.queries.catalog import QUERIES
 from tramline.search.corpus import story_vectors
 from tramline.session import setting
 from tramline.sources.readers import SourceFolder
 from tramline.sources.tables import Table
+from tramline.streaming.deliveries import Feed
+from tramline.streaming.matches import merge_changes
 
 
 def shuffled_rows(step):
@@ -98,3 +102,11 @@ def scan_shares(monkeypatch):
 def test_every_write_of_a_job_reads_small_shares(spark, small_data, scan_shares, name):
     QUERIES[name](spark, small_data)
     assert len(scan_shares) >= 2 and set(scan_shares) == {16}
+
+
+def test_streamed_changes_are_read_in_small_shares(spark, small_data, tmp_path, scan_shares):
+    sources, warehouse = SourceFolder(spark, small_data), Warehouse(spark, str(tmp_path / "tables"))
+    steps.load_matches(warehouse, sources.matches)
+    sources.match_changes.write.parquet(inbox := str(tmp_path / "inbox"))
+    assert merge_changes(warehouse, Feed(inbox, str(tmp_path / "checkpoint"))).awaitTermination(300)
+    assert scan_shares == [16, 16]
