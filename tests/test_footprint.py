@@ -10,9 +10,11 @@ from tramline.model.cleaning import clean_matches
 from tramline.plans import steps
 from tramline.plans.warehouse import Warehouse
 from tramline.queries.catalog import QUERIES
+from tramline.search import vectors
 from tramline.search.corpus import story_vectors
 from tramline.session import setting
 from tramline.sources.readers import SourceFolder
+from tramline.sources.scratch import materialize
 from tramline.sources.tables import Table
 from tramline.streaming.deliveries import Feed
 from tramline.streaming.matches import merge_changes
@@ -111,3 +113,20 @@ def test_streamed_changes_are_read_in_small_shares(spark, small_data, tmp_path,
     sources.match_changes.write.parquet(inbox := str(tmp_path / "inbox"))
     assert merge_changes(warehouse, Feed(inbox, str(tmp_path / "checkpoint"))).awaitTermination(300)
     assert scan_shares == [16, 16]
+
+
+def test_cells_are_built_from_stored_documents_without_copying_them_first(
+    spark, small_data, tmp_path, monkeypatch
+):
+    def watched(rows):
+        copies.append(set(rows.columns))
+        return materialize(rows)
+
+    QUERIES["build_search_index"](spark, small_data, str(tmp_path))
+    index, copies = Warehouse(spark, str(tmp_path)).search_index, []
+    monkeypatch.setattr(vectors, "materialize", watched)
+    index.update_cells()
+    assert copies and all("cell" in columns for columns in copies)
+    for table in (index.cells.members, index.cells.by_filters):
+        stored = table.read().selectExpr("item_id AS row_id")
+        assert_same_rows(stored, index.documents().select("row_id"))

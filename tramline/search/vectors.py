@@ -67,7 +67,10 @@ class CellIndex:
         properties: Properties | None = None,
     ) -> None:
         """Replace the index. Documents gather around leaders, then move to the nearest centre."""
-        items = materialize(_as_items(documents))
+        self._build_from(materialize(_as_items(documents)), cell_size, properties)
+
+    def _build_from(self, items: DataFrame, cell_size: int, properties: Properties | None) -> None:
+        """The items are read several times, so they should be stored ones."""
         led = neighbors.assign_cells(items, materialize(neighbors.choose_leaders(items, cell_size)))
         centres = materialize(neighbors.cell_centres(led))
         self.members.replace(materialize(neighbors.assign_cells(items, centres)))
@@ -93,7 +96,7 @@ class CellIndex:
             return
         changes = documents.changes_since(seen) if seen else None
         if changes is None:
-            self.build(documents.read(), properties=done)
+            self._build_from(_as_items(documents.read()), neighbors.CELL_SIZE, done)
         else:
             self.update(changes, done)
 
