@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tramline.model.cleaning import clean_matches
+from tramline.operators import shuffles, sizing
 from tramline.plans import steps
 from tramline.plans.warehouse import Warehouse
 from tramline.queries.catalog import QUERIES
@@ -130,3 +131,67 @@ def test_cells_are_built_from_stored_documents_without_copying_them_first(
     for table in (index.cells.members, index.cells.by_filters):
         stored = table.read().selectExpr("item_id AS row_id")
         assert_same_rows(stored, index.documents().select("row_id"))
+
+
+@pytest.fixture
+def tiny_tasks(monkeypatch):
+    """Makes a few kilobytes of files count as more than one task should hold."""
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", 8 << 10)
+
+
+def shuffled_bytes(step):
+    own, inputs = step.metrics().get("shuffleBytesWritten"), step.children()
+    below = sum(shuffled_bytes(inputs.apply(place)) for place in range(inputs.size()))
+    return below + (own.get().value() if own.isDefined() else 0)
+
+
+def placed_and_shuffled(rows):
+    """Each row as text with its partition, and how many bytes were shuffled for them."""
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        placed = rows.select(F.to_json(F.struct("*")), F.spark_partition_id())
+        return sorted(placed.collect()), shuffled_bytes(placed._jdf.queryExecution().executedPlan())
+
+
+@pytest.fixture
+def bucketed_writes(monkeypatch):
+    """The rows that were handed to the writer of each table's buckets."""
+    written, save = {}, DataFrameWriter.saveAsTable
+
+    def watched(writer, name, **options):
+        written[options["path"].split("/")[-2]] = writer._df
+        save(writer, name, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", watched)
+    return written
+
+
+def test_a_load_reaches_the_same_buckets_with_far_fewer_shuffled_bytes(
+    spark, medium_data, tmp_path, tiny_tasks, bucketed_writes
+):
+    table = Warehouse(spark, str(tmp_path)).matches_clean
+    table.replace(matches := clean_matches(SourceFolder(spark, medium_data).matches))
+    expected, plain = placed_and_shuffled(
+        matches.repartition(table.version.parts[0].buckets, "row_id")
+    )
+    rows, shuffled = placed_and_shuffled(bucketed_writes["matches_clean"].select(matches.columns))
+    assert rows == expected and 0 < shuffled < 0.6 * plain
+    assert len(table.read().inputFiles()) == table.version.parts[0].buckets > 1
+
+
+def test_blocks_keep_odd_values_and_null_and_repeated_keys(spark, tiny_tasks, monkeypatch, plan_of):
+    monkeypatch.setattr(shuffles, "_PORTION_BYTES", 50_000)
+    rows = spark.range(0, 3000, 1, 2).selectExpr(
+        "nullif(id % 700 - 50, 3) AS key",
+        "array(double('nan'), -0D, double('-inf'), NULL, id / 7)[int(id % 5)] AS share",
+        "array('', NULL, 'Łubamé', string(id))[int(id % 4)] AS name",
+        "array(DATE '0001-01-01', DATE '9999-12-31', NULL)[int(id % 3)] AS day",
+        "id % 2 = 0 AS flag",
+        "bigint(NULL) AS nothing",
+        *(f"nullif(int(id % {n}), 1) AS count_{n}" for n in range(2, 14)),
+    )
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "200"):
+        for some in (rows, rows.where("key = 5"), rows.where("key > 1000")):
+            dealt = shuffles.repartition_compactly(some, 7, ["key"])
+            assert "MapInArrow" in plan_of(dealt)
+            expected, _ = placed_and_shuffled(some.repartition(7, "key"))
+            assert placed_and_shuffled(dealt)[0] == expected

@@ -30,6 +30,11 @@ def bounded_tasks(rows: DataFrame) -> int:
     return math.ceil(sum(size for size in sizes if size != unknown) / STORED_BYTES_PER_TASK)
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether `rows` read more than a single task should hold."""
+    return bounded_tasks(rows) > 1
+
+
 def bounded_scans(spark: SparkSession) -> AbstractContextManager[None]:
     """Within a block, give a task no more of the files than it can sort in memory.
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tramline.functions.sql import literal
+from tramline.operators.shuffles import fast_packing, repartition_compactly
 from tramline.operators.sizing import BYTES_WORTH_A_TASK, STORED_BYTES_PER_TASK
 from tramline.session import setting
 
@@ -42,9 +43,13 @@ def write_buckets(
     Rows that are read from the same buckets can be written `in_place`, a bucket per task. Any
     others among them still reach their buckets, at the cost of more files.
     """
-    spark, dealt = rows.sparkSession, rows if in_place else rows.repartition(count, *key)
+    spark, dealt = rows.sparkSession, rows if in_place else repartition_compactly(rows, count, key)
     writer = dealt.write.bucketBy(count, *key).sortBy(*order)
-    with _external_table(spark) as name, setting(spark, _MERGE_BUCKETS_ON_READ, "false"):
+    with (
+        _external_table(spark) as name,
+        setting(spark, _MERGE_BUCKETS_ON_READ, "false"),
+        nullcontext() if in_place else fast_packing(rows, count),
+    ):
         writer.saveAsTable(name, format="parquet", path=path)
         return spark.table(name)
 
