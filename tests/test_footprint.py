@@ -195,3 +195,13 @@ def test_blocks_keep_odd_values_and_null_and_repeated_keys(spark, tiny_tasks, mo
             assert "MapInArrow" in plan_of(dealt)
             expected, _ = placed_and_shuffled(some.repartition(7, "key"))
             assert placed_and_shuffled(dealt)[0] == expected
+
+
+def test_a_refresh_after_a_load_in_blocks_gives_the_same_rows(
+    spark, small_data, bucketed_writes, plan_of, request
+):
+    refresh = QUERIES["refresh_enriched_matches"]
+    expected = refresh(spark, small_data).collect()
+    request.getfixturevalue("tiny_tasks")
+    assert_same_rows(refresh(spark, small_data), expected)
+    assert "MapInArrow" in plan_of(bucketed_writes["matches_clean"])
