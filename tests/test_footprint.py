@@ -205,3 +205,22 @@ def test_a_refresh_after_a_load_in_blocks_gives_the_same_rows(
     request.getfixturevalue("tiny_tasks")
     assert_same_rows(refresh(spark, small_data), expected)
     assert "MapInArrow" in plan_of(bucketed_writes["matches_clean"])
+
+
+def test_enriched_rows_are_written_in_order_without_being_held_for_a_sort(
+    spark, medium_data, tmp_path, monkeypatch
+):
+    def watched(writer, name, **options):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        save(writer, name, **options)
+
+    warehouse, save, open_files = Warehouse(spark, str(tmp_path)), DataFrameWriter.saveAsTable, []
+    steps.load_matches(warehouse, SourceFolder(spark, medium_data).matches)
+    monkeypatch.setattr(DataFrameWriter, "sortBy", lambda *_: pytest.fail("the rows were sorted"))
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", watched)
+    steps.update_enriched(warehouse)
+    files = list((tmp_path / "matches_enriched").rglob("*.parquet"))
+    assert open_files == [2] and len(files) == warehouse.matches_clean.version.parts[0].buckets
+    ids = [pq.read_table(path)["row_id"].to_pylist() for path in files]
+    assert all(bucket == sorted(bucket) for bucket in ids)
+    assert sum(map(len, ids)) == warehouse.matches_clean.read().count()

@@ -19,6 +19,7 @@ from tramline.operators.shuffles import fast_packing, repartition_compactly
 from tramline.operators.sizing import BYTES_WORTH_A_TASK, STORED_BYTES_PER_TASK
 from tramline.session import setting
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _MERGE_BUCKETS_ON_READ = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
 # Spark's default for `spark.sql.sources.bucketing.maxBuckets`.
 _MAX_BUCKETS = 100_000
@@ -41,16 +42,18 @@ def write_buckets(
     """Write a new folder with each bucket sorted by `order`, and return its rows.
 
     Rows that are read from the same buckets can be written `in_place`, a bucket per task. Any
-    others among them still reach their buckets, at the cost of more files.
+    others among them still reach their buckets, at the cost of more files. Without `order`, a task
+    holds none of its rows unless it meets a second bucket.
     """
     spark, dealt = rows.sparkSession, rows if in_place else repartition_compactly(rows, count, key)
-    writer = dealt.write.bucketBy(count, *key).sortBy(*order)
+    writer = dealt.write.bucketBy(count, *key)
     with (
         _external_table(spark) as name,
         setting(spark, _MERGE_BUCKETS_ON_READ, "false"),
         nullcontext() if in_place else fast_packing(rows, count),
+        nullcontext() if order else setting(spark, _OPEN_FILES, "2"),
     ):
-        writer.saveAsTable(name, format="parquet", path=path)
+        (writer.sortBy(*order) if order else writer).saveAsTable(name, format="parquet", path=path)
         return spark.table(name)
 
 

@@ -179,13 +179,15 @@ class Table:
     ) -> None:
         """Create the table, or replace all its rows.
 
-        Rows that come from the table `like` keep its buckets, which saves their shuffle.
+        Rows that come from the table `like` keep its buckets, which saves their shuffle. If both
+        tables have the same order, the rows are also written as they come, which saves their sort.
         """
         old = self.version
         buckets = like.version.parts[0].buckets if like else 0
         in_place = bool(like and like.buckets_read_by(rows))
+        in_order = in_place and like._order == self._order
         marks = {"replaced_in": old.number + 1, "merged_in": 0}
-        self._create(rows, old, properties, buckets, in_place, **marks)
+        self._create(rows, old, properties, buckets, in_place, in_order, **marks)
 
     def buckets_read_by(self, rows: DataFrame) -> int:
         """The number of buckets if they hold the whole table and `rows` scan them, else 0."""
@@ -326,6 +328,7 @@ class Table:
         properties: Properties | None,
         buckets: int = 0,
         in_place: bool = False,
+        in_order: bool = False,
         **marks: int,
     ) -> None:
         # The size of a join is wildly overestimated, so the limit is set by what the rows read.
@@ -333,11 +336,16 @@ class Table:
             bucket_count(self.spark, estimated_bytes(rows)),
             max(shuffle_partitions(rows), bounded_tasks(rows)),
         )
-        part, schema = self._write(rows, old, guess if self._order else 0, in_place)
+        part, schema = self._write(rows, old, guess if self._order else 0, in_place, in_order)
         self._publish(old, properties, schema=schema, parts=(part,), patches=(), **marks)
 
     def _write(
-        self, rows: DataFrame, old: Version, files: int = 0, in_place: bool = False
+        self,
+        rows: DataFrame,
+        old: Version,
+        files: int = 0,
+        in_place: bool = False,
+        in_order: bool = False,
     ) -> tuple[Part, dict]:
         """Write the rows as they are, or with `files` in the table's layout."""
         number = old.number + 1
@@ -354,8 +362,8 @@ class Table:
                 in_order = rows.repartitionByRange(files, *self._order, *self.key)
                 in_order.sortWithinPartitions(self._order).write.parquet(path)
             elif files and self.key:
-                buckets = files
-                stored = write_buckets(rows, path, self.key, buckets, self._order, in_place)
+                buckets, order = files, () if in_order else self._order
+                stored = write_buckets(rows, path, self.key, buckets, order, in_place)
                 self._opened = {name: stored} if session is self.spark else {}
             else:
                 (rows.coalesce(files) if files else rows).write.parquet(path)
