@@ -224,3 +224,17 @@ def test_enriched_rows_are_written_in_order_without_being_held_for_a_sort(
     ids = [pq.read_table(path)["row_id"].to_pylist() for path in files]
     assert all(bucket == sorted(bucket) for bucket in ids)
     assert sum(map(len, ids)) == warehouse.matches_clean.read().count()
+
+
+def test_recall_joins_and_stores_the_vectors_once_for_both_searches(spark, small_data, monkeypatch):
+    def watched(rows):
+        copies.append(set(rows.columns))
+        return materialize(rows)
+
+    searches = QUERIES["approximate_vector_search"], QUERIES["vector_search"]
+    expected, copies = vectors.recall(*(search(spark, small_data) for search in searches)), []
+    monkeypatch.setattr(vectors, "materialize", watched)
+    rows = QUERIES["approximate_search_recall"](spark, small_data)
+    assert not any("match_stories" in name or "matches_raw" in name for name in rows.inputFiles())
+    assert copies and all("cell" in columns for columns in copies)
+    assert_same_rows(rows, expected)

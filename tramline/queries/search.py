@@ -15,7 +15,7 @@ from tramline.search.themes import themes
 from tramline.search.vectors import CellIndex, nearest_documents, recall, similar_documents
 from tramline.semantic.metrics import HEADLINE_METRICS
 from tramline.sources.readers import SourceFolder
-from tramline.sources.scratch import new_folder
+from tramline.sources.scratch import materialize, new_folder
 
 
 def _corpus(sources: SourceFolder) -> DataFrame:
@@ -31,6 +31,15 @@ def _vector_hits(sources: SourceFolder) -> DataFrame:
     return hits.select("request_id", "position", "row_id", "score")
 
 
+def _indexed_hits(
+    sources: SourceFolder, documents: DataFrame, output_dir: str | None = None
+) -> DataFrame:
+    index = CellIndex(sources.spark, output_dir or new_folder(sources.spark, "cell-index"))
+    index.build(documents)
+    hits = index.search(usable(sources.search_requests))
+    return hits.select("request_id", "position", "row_id", "score")
+
+
 def search_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered story with the attributes of its match."""
     return _corpus(SourceFolder(spark, data_dir))
@@ -97,15 +106,15 @@ def approximate_vector_search(
 ) -> DataFrame:
     """`vector_search` from a stored index in which a request visits only the cells near it."""
     sources = SourceFolder(spark, data_dir)
-    index = CellIndex(spark, output_dir or new_folder(spark, "cell-index"))
-    index.build(_vectors(sources))
-    hits = index.search(usable(sources.search_requests))
-    return hits.select("request_id", "position", "row_id", "score")
+    return _indexed_hits(sources, _vectors(sources), output_dir)
 
 
 def approximate_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each request's exact result the approximate search finds, for tuning it."""
-    return recall(approximate_vector_search(spark, data_dir), vector_search(spark, data_dir))
+    sources = SourceFolder(spark, data_dir)
+    documents = materialize(_vectors(sources))
+    exact = nearest_documents(usable(sources.search_requests), documents)
+    return recall(_indexed_hits(sources, documents), exact)
 
 
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tramline.operators import neighbors
 from tramline.operators.changes import DELETED
 from tramline.operators.ranking import top_per_group
 from tramline.search.corpus import FILTERABLE
-from tramline.sources.scratch import materialize
+from tramline.sources.scratch import is_stored, materialize
 from tramline.sources.tables import Properties, Table
 
 # A question lies farther from its best documents than those lie from each other, so it must
@@ -67,7 +67,8 @@ class CellIndex:
         properties: Properties | None = None,
     ) -> None:
         """Replace the index. Documents gather around leaders, then move to the nearest centre."""
-        self._build_from(materialize(_as_items(documents)), cell_size, properties)
+        stored = documents if is_stored(documents) else materialize(documents)
+        self._build_from(_as_items(stored), cell_size, properties)
 
     def _build_from(self, items: DataFrame, cell_size: int, properties: Properties | None) -> None:
         """The items are read several times, so they should be stored ones."""

@@ -49,6 +49,12 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether `rows` are a plain scan of files, so that reading them again computes nothing."""
+    is_scan = rows._jdf.queryExecution().optimizedPlan().children().isEmpty()
+    return is_scan and bool(rows.inputFiles())
+
+
 def read_together(steps: Sequence[DataFrame]) -> DataFrame:
     """The union of one or more like results of `materialize`, as a single scan."""
     folders = {unquote(name.rsplit("/", 1)[0]) for step in steps for name in step.inputFiles()}
