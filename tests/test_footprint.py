@@ -238,3 +238,25 @@ def test_recall_joins_and_stores_the_vectors_once_for_both_searches(spark, small
     assert not any("match_stories" in name or "matches_raw" in name for name in rows.inputFiles())
     assert copies and all("cell" in columns for columns in copies)
     assert_same_rows(rows, expected)
+
+
+def versioned(spark, ids, sequence):
+    return spark.range(ids.start, ids.stop, 1, 1).selectExpr(
+        "id", f"md5(string(id + {sequence})) AS value", f"{sequence}L AS _sequence"
+    )
+
+
+@pytest.fixture
+def patched(spark, tmp_path):
+    """Ids below 3000, of which those from 2000 were merged in with the sequence 5."""
+    table = Table(spark, str(tmp_path / "patched"), ["id"])
+    table.replace(versioned(spark, range(2500), 0).drop("_sequence"))
+    table.merge(versioned(spark, range(2000, 3000), 5))
+    return table
+
+
+def test_the_keys_of_a_large_patch_go_to_their_buckets_only(spark, patched, tiny_tasks, plan_of):
+    plan = plan_of(patched.read())
+    assert "Broadcast" not in plan and "Bucketed: true" in plan and plan.count(") Exchange") == 1
+    expected = versioned(spark, range(2000), 0).union(versioned(spark, range(2000, 3000), 5))
+    assert_same_rows(patched.read(), expected.drop("_sequence"))

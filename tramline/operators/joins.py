@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramline.functions.sql import all_of
-from tramline.operators.sizing import fits_broadcast, shuffle_partitions
+from tramline.operators.sizing import fits_broadcast, is_large, shuffle_partitions
 from tramline.sources.scratch import materialize
 
 _SALT = "_salt"
@@ -48,9 +48,14 @@ def among(keys: DataFrame, column: str) -> Column:
     return F.col(column).between(*keys.agg(F.min(column), F.max(column)).first())
 
 
-def as_hash_table(rows: DataFrame) -> DataFrame:
-    """Have a join look the other side up in `rows`, so that the other side is not sorted."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("shuffle_hash")
+def as_hash_table(rows: DataFrame, meets_buckets: bool = False) -> DataFrame:
+    """Have a join look the other side up in `rows`, so that the other side is not sorted.
+
+    Spark takes the keys of wide, compressed files for a byte or two each, and would give every
+    task millions. Where they can go to the other side's buckets, only few are ever broadcast.
+    """
+    are_few = fits_broadcast(rows) and not (meets_buckets and is_large(rows))
+    return F.broadcast(rows) if are_few else rows.hint("shuffle_hash")
 
 
 def without_keys(

@@ -273,8 +273,10 @@ class Table:
         if version.patches:
             self._require_key()
             patched = self._scan(version.patches, version.schema).select(*self.key, _WRITTEN_IN)
-            patched, nulls = as_hash_table(patched), any(p.has_null_key for p in version.patches)
-            scans = [drop_superseded(rows, patched, self.key, _WRITTEN_IN, nulls) for rows in scans]
+            nulls = any(patch.has_null_key for patch in version.patches)
+            for place, rows in enumerate(scans):
+                later = as_hash_table(patched, meets_buckets=place < len(large) and not nulls)
+                scans[place] = drop_superseded(rows, later, self.key, _WRITTEN_IN, nulls)
             scans += patches
         return reduce(DataFrame.unionByName, scans)
 
