@@ -260,3 +260,32 @@ def test_the_keys_of_a_large_patch_go_to_their_buckets_only(spark, patched, tiny
     assert "Broadcast" not in plan and "Bucketed: true" in plan and plan.count(") Exchange") == 1
     expected = versioned(spark, range(2000), 0).union(versioned(spark, range(2000, 3000), 5))
     assert_same_rows(patched.read(), expected.drop("_sequence"))
+
+
+def test_no_task_holds_all_earlier_deliveries(spark, patched, tiny_tasks, monkeypatch, plan_of):
+    def watched(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    patched.merge(versioned(spark, range(1500, 2200), 4))
+    patched.merge(versioned(spark, range(2800, 3500), 6))
+    assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)
+    assert plan_of(patched.read()).count(") Sort\n") == 1
+    spans = {0: range(1500), 4: range(1500, 2000), 5: range(2000, 2800), 6: range(2800, 3500)}
+    parts = (versioned(spark, ids, number).drop("_sequence") for number, ids in spans.items())
+    assert_same_rows(patched.read(), [row for part in parts for row in part.collect()])
+
+
+def test_a_late_change_to_a_null_key_is_ignored_before_and_after_compaction(
+    spark, patched, tiny_tasks
+):
+    def change(sequence):
+        return spark.sql(f"SELECT bigint(NULL) id, 'v{sequence}' value, {sequence}L _sequence")
+
+    for sequence in (9, 8):
+        patched.merge(change(sequence))
+    patched.compact()
+    patched.merge(change(7))
+    assert_same_rows(patched.read().where("id IS NULL"), [(None, "v9")])

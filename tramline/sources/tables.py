@@ -34,6 +34,7 @@ from tramline.operators.sizing import (
     bounded_scans,
     bounded_tasks,
     estimated_bytes,
+    is_large,
     shuffle_partitions,
 )
 from tramline.session import compact_files, short_methods
@@ -219,7 +220,7 @@ class Table:
         old = self.version
         self._require_key()
         if SEQUENCE in changes.columns and old.merged_in:
-            changes = drop_superseded(changes, self._sequenced(old), self.key, SEQUENCE)
+            changes = self._not_overtaken(changes, old)
         if not old.number:
             self._create(changes, old, properties, merged_in=1)
         elif patch := self._write_unless_empty(changes, old):
@@ -282,7 +283,22 @@ class Table:
 
     def _latest(self, patches: Sequence[Part], schema: dict) -> DataFrame:
         rows = self._scan(patches, schema)
-        return first_per_group(rows, self.key, [F.desc(_WRITTEN_IN)]) if len(patches) > 1 else rows
+        if len(patches) == 1:
+            return rows
+        if is_large(rows):
+            # A patch has each key once, so sorting it to trim it before the shuffle gains nothing.
+            rows = rows.repartition(bucket_count(self.spark, _size(patches)), *self.key)
+        return first_per_group(rows, self.key, [F.desc(_WRITTEN_IN)])
+
+    def _not_overtaken(self, changes: DataFrame, version: Version) -> DataFrame:
+        """The changes whose sequence is above the one last applied to their key."""
+        applied = self._sequenced(version)
+        # Only patches record whether they hold a null key.
+        unknown = _written_after(version.parts, version.replaced_in)
+        nulls = bool(unknown) or any(patch.has_null_key for patch in version.patches)
+        if is_large(applied):
+            applied = applied.hint("merge")
+        return drop_superseded(changes, applied, self.key, SEQUENCE, nulls)
 
     def _sequenced(self, version: Version) -> DataFrame:
         return self._rows(version, after=version.replaced_in).where(f"{SEQUENCE} IS NOT NULL")
