@@ -289,3 +289,12 @@ def test_a_late_change_to_a_null_key_is_ignored_before_and_after_compaction(
     patched.compact()
     patched.merge(change(7))
     assert_same_rows(patched.read().where("id IS NULL"), [(None, "v9")])
+
+
+def test_earlier_values_of_many_changes_are_found_bucket_by_bucket(
+    spark, patched, tiny_tasks, plan_of
+):
+    earlier = patched.read(patched.version_at(1), keys=patched.changes_since(1))
+    plan = plan_of(earlier)
+    assert "Broadcast" not in plan and "Bucketed: true" in plan and plan.count(") Exchange") == 1
+    assert_same_rows(earlier, versioned(spark, range(2000, 2500), 0).drop("_sequence"))

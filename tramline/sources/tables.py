@@ -266,11 +266,13 @@ class Table:
         newer = _written_after(version.patches, after)
         patches = [self._latest(newer, version.schema)] if newer else []
         if keys is not None:
-            is_near, wanted = among(keys, self.key[0]), as_hash_table(keys.select(self.key))
-            scans, patches = (
-                [with_keys(rows.where(is_near), wanted, self.key) for rows in group]
-                for group in (scans, patches)
-            )
+            is_near, wanted = among(keys, self.key[0]), keys.select(self.key)
+
+            def chosen(rows: DataFrame, in_buckets: bool = False) -> DataFrame:
+                return with_keys(rows.where(is_near), as_hash_table(wanted, in_buckets), self.key)
+
+            scans = [chosen(rows, place < len(large)) for place, rows in enumerate(scans)]
+            patches = [chosen(rows) for rows in patches]
         if version.patches:
             self._require_key()
             patched = self._scan(version.patches, version.schema).select(*self.key, _WRITTEN_IN)
