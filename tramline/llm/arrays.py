@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,6 +32,16 @@ def chunks(
             yield batch.slice(start, stop - start)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, as a worker outlives its tasks and would keep it.
+
+    Arrow has a pool of its own. NumPy and others use the C heap, which only glibc can trim.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where rows of these sizes start when laid end to end, and where the last one ends."""
     bounds = np.zeros(len(sizes) + 1, np.int64)

@@ -17,9 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tramline.llm.arrays import MEGABYTE, bounds_of, chunks, pack, unpack
+from tramline.llm.arrays import MEGABYTE, bounds_of, chunks, pack, release_memory, unpack
 
 _REMEMBERED_BYTES = 64 * MEGABYTE
+_BYTES_PER_SHELF = MEGABYTE
+_BYTES_PER_CHUNK = 4 * MEGABYTE
 _BYTES_PER_CALL = 16 * 1024
 # The kinds of places at which a tokenizer might join or add something across white space.
 _PROBES = [
@@ -66,14 +68,18 @@ class Encoder:
             tokenizer = Tokenizer.from_str(state["definition"])
             tokenizer.encode_special_tokens = self._markers_as_text
             state["memory"] = _Memory(tokenizer, self.dtype)
-        for chunk in chunks(batches, limit=8 * MEGABYTE):
-            pieces, first_pieces = _cut(chunk["text"], self.cuts_texts)
-            pieces = pieces.dictionary_encode()
-            known = state["memory"].ids_of(pieces.dictionary)
-            ids, bounds = unpack(known.take(pieces.indices), self.dtype)
-            bounds = bounds[first_pieces]
-            ids = np.insert(ids, bounds[1:], self.end_id)
-            yield Encoded(chunk["doc_id"].to_numpy().copy(), ids, bounds + np.arange(len(bounds)))
+        for chunk in chunks(batches, limit=_BYTES_PER_CHUNK):
+            release_memory()
+            yield self._encode_chunk(chunk, state["memory"])
+        release_memory()
+
+    def _encode_chunk(self, chunk: pa.RecordBatch, memory: _Memory) -> Encoded:
+        pieces, first_pieces = _cut(chunk["text"], self.cuts_texts)
+        pieces = pieces.dictionary_encode()
+        ids, bounds = unpack(memory.ids_of(pieces.dictionary).take(pieces.indices), self.dtype)
+        bounds = bounds[first_pieces]
+        ids = np.insert(ids, bounds[1:], self.end_id)
+        return Encoded(chunk["doc_id"].to_numpy().copy(), ids, bounds + np.arange(len(bounds)))
 
     def _can_cut(self, tokenizer: Tokenizer, text: str) -> bool:
         pieces, _ = _cut(pa.array([text]), at_blanks=True)
@@ -82,23 +88,32 @@ class Encoder:
 
 
 class _Memory:
-    """The ids of the pieces seen so far. Once full, further pieces are encoded but not kept."""
+    """The ids of the pieces seen so far. Once full, further pieces are encoded but not kept.
+
+    They lie on small shelves, so that neither finding nor adding pieces copies all the others.
+    """
 
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype) -> None:
         self._tokenizer, self._dtype = tokenizer, dtype
-        self._pieces = self._ids = pa.array([], pa.binary())
+        self._shelves = [pa.schema({"piece": pa.binary(), "ids": pa.binary()}).empty_table()]
 
     def ids_of(self, pieces: pa.Array) -> pa.Array:
         """The packed ids of each of these distinct pieces."""
-        asked = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
-        place = np.full(len(pieces), -1)
-        place[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = pieces.filter(place < 0)
-        place[place < 0] = len(self._pieces) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, _encode_each(self._tokenizer, new, self._dtype)])
-        if self._pieces.nbytes + ids.nbytes < _REMEMBERED_BYTES:
-            self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
-        return ids.take(place)
+        seen = pa.concat_tables(self._shelves)
+        asked = pc.index_in(seen["piece"], pieces)
+        known, known_ids = asked.drop_null().to_numpy(), seen["ids"].filter(asked.is_valid())
+        unknown = np.delete(np.arange(len(pieces)), known)
+        new = pieces.take(unknown)
+        new_ids = _encode_each(self._tokenizer, new, self._dtype)
+        if seen.nbytes + new_ids.nbytes < _REMEMBERED_BYTES:
+            self._shelve(pa.table({"piece": new, "ids": new_ids}))
+        ids = pa.concat_arrays([*known_ids.chunks, new_ids])
+        return ids.take(np.argsort(np.append(known, unknown)))
+
+    def _shelve(self, new: pa.Table) -> None:
+        if self._shelves[-1].nbytes < _BYTES_PER_SHELF:
+            new = pa.concat_tables([self._shelves.pop(), new]).combine_chunks()
+        self._shelves.append(new)
 
 
 def _cut(texts: pa.Array, at_blanks: bool) -> tuple[pa.Array, np.ndarray]:
