@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tramline.model.cleaning import clean_matches
-from tramline.operators import shuffles, sizing
+from tramline.operators import joins, shuffles, sizing
+from tramline.operators.changes import row_states
 from tramline.plans import steps
 from tramline.plans.warehouse import Warehouse
 from tramline.queries.catalog import QUERIES
@@ -298,3 +299,30 @@ def test_earlier_values_of_many_changes_are_found_bucket_by_bucket(
     plan = plan_of(earlier)
     assert "Broadcast" not in plan and "Bucketed: true" in plan and plan.count(") Exchange") == 1
     assert_same_rows(earlier, versioned(spark, range(2000, 2500), 0).drop("_sequence"))
+
+
+def test_blocks_of_matches_take_a_third_of_the_bytes_of_rows(spark, medium_data, tiny_tasks):
+    matches = clean_matches(SourceFolder(spark, medium_data).matches)
+    expected, plain = placed_and_shuffled(matches.repartition(4, "row_id"))
+    rows, shuffled = placed_and_shuffled(shuffles.repartition_compactly(matches, 4, ["row_id"]))
+    assert rows == expected and 0 < shuffled < plain / 3
+
+
+def test_a_refresh_labels_its_changed_rows_without_shuffling_them(spark, small_data, tiny_tasks):
+    refreshed = QUERIES["refresh_enriched_matches"](spark, small_data)
+    rows, shuffled = run_as_if_large(spark, lambda: refreshed.where("row_state != 'kept'"))
+    # Only the earlier keys of changed and removed rows are moved.
+    assert {row.row_state for row in rows} == {"added", "changed"} and shuffled < len(rows)
+
+
+@pytest.mark.parametrize("words", [1, 16, 1 << 19])
+def test_states_found_in_place_are_exact_however_full_the_sieve(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", words)
+    before = spark.range(450).selectExpr("nullif(id % 400, 7) AS id")
+    changes = spark.range(900).selectExpr(
+        "id AS value", "nullif(id % 800, 9) AS id", "id % 3 = 0 AS _deleted"
+    )
+    expected = row_states(before, changes, ["id"])
+    states = row_states(before, changes, ["id"], in_place=True)
+    assert states.dtypes == expected.dtypes
+    assert_same_rows(states, expected)

@@ -11,6 +11,7 @@ from tramline.functions.sql import all_of, first_label
 from tramline.operators.joins import sift, without_keys
 from tramline.operators.ranking import first_per_group
 from tramline.operators.sizing import fits_broadcast
+from tramline.sources.scratch import materialize
 
 DELETED = "_deleted"
 SEQUENCE = "_sequence"
@@ -52,16 +53,39 @@ def drop_superseded(
     return rows.alias("own").join(others.alias("other"), superseded, "left_anti")
 
 
-def row_states(before: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The changes that affect `before`, each with `row_state` "added", "changed" or "removed"."""
+def row_states(
+    before: DataFrame, changes: DataFrame, key: Sequence[str], in_place: bool = False
+) -> DataFrame:
+    """The changes that affect `before`, each with `row_state` "added", "changed" or "removed".
+
+    With `in_place`, the changes are read several times, but little more than their keys is moved.
+    """
     state = first_label({DELETED: "removed", "existed": "changed", "true": "added"})
+    mark = _mark_in_place if in_place else _mark_existing
     return (
-        changes.join(before.selectExpr(*key, "true AS existed"), list(key), "left")
+        mark(changes, before.select(*key), key)
         .where(f"existed OR NOT {DELETED}")
         .selectExpr(f"* EXCEPT (existed, {DELETED})", f"{state} AS row_state")
     )
 
 
+def _mark_existing(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.join(keys.selectExpr("*", "true AS existed"), list(key), "left")
+
+
+def _mark_in_place(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Sift out the rows that surely match no key or exactly one, and join only the rest."""
+    keys = materialize(keys)
+    single = keys.groupBy(*key).agg(F.expr("count(*) AS _copies")).where("_copies = 1")
+    suspects, absent = sift(rows, keys, key)
+    unsure, present = sift(suspects, without_keys(suspects.select(*key), single, key), key)
+    return (
+        _mark_existing(unsure, keys, key)
+        .unionByName(present.selectExpr("*", "true AS existed"))
+        .unionByName(absent.selectExpr("*", "false AS existed"))
+    )
+
+
 def compare(
     before: DataFrame, after: DataFrame, key: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:

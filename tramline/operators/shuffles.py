@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, nullcontext
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,22 +14,33 @@ from tramline.operators.sizing import is_large
 from tramline.session import setting
 
 _TARGET = "_target"
-_PLAIN_TYPES = {"boolean", "int", "bigint", "double", "string", "date"}
+_WHOLE_NUMBERS = {"int", "bigint", "date"}
+_PLAIN_TYPES = {"boolean", "double", "string", *_WHOLE_NUMBERS}
 _MIN_COLUMNS = 16
 # A task holds this much at a time, and cuts it into one block per partition.
 _PORTION_BYTES = 64 << 20
 # With more partitions, a block has too few rows to compress well.
 _MAX_PARTITIONS = 1024
+# A block is small and read whole, so dictionaries and statistics would only add to it.
+_BLOCK_FORMAT = {
+    "compression": "zstd",
+    "use_dictionary": False,
+    "write_statistics": False,
+    "store_schema": False,
+}
 
 
 def repartition_compactly(rows: DataFrame, count: int, key: Sequence[str]) -> DataFrame:
     """The partitions of `rows.repartition(count, *key)`, for fewer shuffled bytes.
 
     Spark shuffles row by row with eight bytes for even the smallest number, which compresses
-    poorly. Large inputs of many plain columns therefore travel column by column.
+    poorly. Large inputs of many plain columns therefore travel as blocks of Parquet, in which a
+    number takes only the bits that it needs.
     """
     if not _suits_blocks(rows, count):
         return rows.repartition(count, *key)
+    numbers = [name for name, kind in rows.dtypes if kind in _WHOLE_NUMBERS]
+    encodings = dict.fromkeys(numbers, "DELTA_BINARY_PACKED")
 
     def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held, size = [], 0
@@ -41,14 +53,12 @@ def repartition_compactly(rows: DataFrame, count: int, key: Sequence[str]) -> Da
             yield pa.Table.from_batches(held)
 
     def blocks_of(portion: pa.Table) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         portion, start = portion.sort_by(_TARGET).combine_chunks(), 0
         counts = (part.to_pylist() for part in portion[_TARGET].value_counts().flatten())
         for target, length in sorted(zip(*counts)):
             block = portion.slice(start, length).drop_columns(_TARGET)
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
-                writer.write_table(block)
+            pq.write_table(block, sink, column_encoding=encodings, **_BLOCK_FORMAT)
             packed = pa.array([sink.getvalue().to_pybytes()])
             yield pa.record_batch([pa.array([target], pa.int32()), packed], [_TARGET, "block"])
             start += length
@@ -58,10 +68,10 @@ def repartition_compactly(rows: DataFrame, count: int, key: Sequence[str]) -> Da
             yield from blocks
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcReadOptions(use_threads=False)
         for batch in batches:
             for block in batch["block"]:
-                yield from pa.ipc.open_stream(block.as_py(), options=options)
+                columns = pq.ParquetFile(pa.BufferReader(block.as_buffer()))
+                yield from columns.iter_batches(use_threads=False)
 
     addressed = rows.withColumn(_TARGET, F.pmod(F.hash(*key), F.lit(count)))
     packed = addressed.mapInArrow(pack, f"{_TARGET} int, block binary")

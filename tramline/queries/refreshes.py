@@ -52,7 +52,8 @@ def refresh_enriched_matches(
     steps.merge_match_changes(warehouse, sources.match_changes)
     steps.update_enriched(warehouse)
     kept = enriched.unchanged_since(before).selectExpr("*", "'kept' AS row_state")
-    rows = kept.unionByName(enriched.states_since(before).where("row_state != 'removed'"))
+    written = enriched.states_since(before, whole_rows=True)
+    rows = kept.unionByName(written.where("row_state != 'removed'"))
     return rows.selectExpr("row_id", "row_state", "* EXCEPT (row_id, row_state)")
 
 

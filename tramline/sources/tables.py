@@ -159,8 +159,11 @@ class Table:
         rows = self._rows(version, after=number).where(F.col(_WRITTEN_IN) > number)
         return rows.drop(SEQUENCE, _WRITTEN_IN)
 
-    def states_since(self, number: int) -> DataFrame:
-        """The rows "added", "changed" or "removed" after version `number`, by `row_state`."""
+    def states_since(self, number: int, whole_rows: bool = False) -> DataFrame:
+        """The rows "added", "changed" or "removed" after version `number`, by `row_state`.
+
+        Pass `whole_rows` if most columns will be used, so that a large write is not shuffled.
+        """
         if not number:
             return self.read().withColumn("row_state", F.lit("added"))
         changes = self.changes_since(number)
@@ -168,7 +171,11 @@ class Table:
         if changes is None:
             alike = [name for name, kind in self.read().dtypes if (name, kind) in earlier.dtypes]
             changes = changes_between(earlier, self.read().select(alike), self.key)
-        return row_states(earlier, changes, self.key)
+            return row_states(earlier, changes, self.key)
+        version = self.version
+        is_one_write = len(_written_after(version.parts + version.patches, number)) == 1
+        in_place = whole_rows and is_one_write and is_large(changes)
+        return row_states(earlier, changes, self.key, in_place)
 
     def unchanged_since(self, number: int) -> DataFrame:
         """The current rows that version `number` already had."""
