@@ -7,10 +7,16 @@ from pyspark.sql import DataFrameWriter
 
 from tests import samples
 from tests.comparing import assert_same_rows
-from tests.samples import match
+from tests.samples import frame, match
 from tramline.narrative.summarizers import enrich_matches
+from tramline.operators import sizing
+from tramline.operators.changes import changes_between
 from tramline.plans.snapshots import SnapshotLoader
 from tramline.plans.warehouse import Warehouse
+from tramline.queries import refreshes
+from tramline.sources.tables import Table
+
+ROWS = "id bigint, value string"
 
 
 def first_loads_read(rows):
@@ -76,3 +82,32 @@ def test_a_snapshot_after_a_stopped_one_keeps_the_stored_summaries(spark, tmp_pa
     with pytest.raises(Exception, match="the model is down"):
         load(60, 80)
     assert_same_rows(load(60, 70, 70), [(one, summaries[one]) for one in (60, 70, 70)])
+
+
+def test_refreshed_matches_are_labelled_without_another_scan_of_the_table(spark, small_data):
+    written = refreshes.refresh_enriched_matches(spark, small_data).where("row_state != 'kept'")
+    assert {row.row_state for row in written.collect()} == {"added", "changed"}
+    assert not first_loads_read(written)
+
+
+@pytest.mark.parametrize("task_bytes", [256, 8 << 20])
+def test_counted_changes_give_the_same_states_for_null_and_repeated_keys(
+    spark, tmp_path, monkeypatch, task_bytes
+):
+    def merged(name, counted):
+        table = Table(spark, str(tmp_path / name), ["id"])
+        table.replace(frame(spark, ROWS, before))
+        table.merge(changes_between(table.read(), frame(spark, ROWS, after), ["id"], counted))
+        return Table(spark, table.path, ["id"])
+
+    before = [(1, "a"), (1, "b"), (2, "c"), (2, "c"), (3, None), (4, "d"), (None, "e")]
+    after = [(1, "b"), (3, ""), (4, "d"), (5, "f"), (5, "f"), (None, "g")]
+    plain, counted = merged("plain", False), merged("counted", True)
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", task_bytes)
+    states = counted.states_since(1, whole_rows=True)
+    assert not first_loads_read(states) and states.dtypes == plain.states_since(1).dtypes
+    assert_same_rows(states, plain.states_since(1))
+    assert_same_rows(counted.read(), plain.read())
+
+    counted.merge(changes_between(counted.read(), frame(spark, ROWS, [(5, "h")]), ["id"], True))
+    assert_same_rows(counted.states_since(1).where("id = 5"), [(5, "h", "added")])

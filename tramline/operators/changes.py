@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramline.functions.sql import all_of, first_label
@@ -15,6 +15,7 @@ from tramline.sources.scratch import materialize
 
 DELETED = "_deleted"
 SEQUENCE = "_sequence"
+EARLIER_ROWS = "_earlier_rows"
 
 
 def net_changes(feed: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -87,12 +88,17 @@ def _mark_in_place(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> Data
 
 
 def compare(
-    before: DataFrame, after: DataFrame, key: Sequence[str], columns: Sequence[str]
+    before: DataFrame,
+    after: DataFrame,
+    key: Sequence[str],
+    columns: Sequence[str],
+    counted: bool = False,
 ) -> DataFrame:
     """One row per key in either state, with each state's other columns as a struct.
 
     The structs are `before` and `after`, null where the key is absent. `row_state` is "added",
     "removed", "kept" if all of `columns` are equal (null equals null), or else "changed".
+    With `counted`, `_earlier_rows` says how many rows of `before` have the key, or is null.
     """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
@@ -105,7 +111,10 @@ def compare(
             return name
         return f"struct({', '.join(f'{name}.`{column}`' for column in columns)})"
 
-    pairs = packed(before, "before").join(packed(after, "after"), list(key), "full")
+    earlier = packed(before, "before")
+    if counted:
+        earlier = earlier.withColumn(EARLIER_ROWS, F.count("*").over(Window.partitionBy(*key)))
+    pairs = earlier.join(packed(after, "after"), list(key), "full")
     return pairs.selectExpr(
         "*",
         "CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' "
@@ -114,13 +123,18 @@ def compare(
     )
 
 
-def changes_between(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The fewest changes that turn `before` into `after`, going by the columns of `after`."""
+def changes_between(
+    before: DataFrame, after: DataFrame, key: Sequence[str], counted: bool = False
+) -> DataFrame:
+    """The fewest changes that turn `before` into `after`, going by the columns of `after`.
+
+    With `counted`, they carry the `_earlier_rows` of `compare`.
+    """
     columns = [name for name in after.columns if name not in key]
-    pairs = compare(before.select(*key, *columns), after.select(*key, *columns), key, columns)
-    return pairs.where("row_state != 'kept'").selectExpr(
-        *key, "after.*", f"after IS NULL AS {DELETED}"
-    )
+    before, after = (rows.select(*key, *columns) for rows in (before, after))
+    pairs = compare(before, after, key, columns, counted).where("row_state != 'kept'")
+    counts = [EARLIER_ROWS] if counted else []
+    return pairs.selectExpr(*key, "after.*", f"after IS NULL AS {DELETED}", *counts)
 
 
 def content_hash(columns: Sequence[str]) -> Column:

@@ -92,7 +92,7 @@ def update_enriched(warehouse: Warehouse, outdated: DataFrame | None = None) ->
     else:
         wanted = clean.read() if changes is None else live_rows(changes)
         stored = enriched.read(keys=changes) if outdated is None else outdated
-        differing = materialize(changes_between(stored, wanted, _KEY))
+        differing = materialize(changes_between(stored, wanted, _KEY, counted=changes is not None))
         # A deletion's values are all null, so it has no prompt and costs no model call.
         enriched.merge(enrich_matches(differing, summarizer), done)
 

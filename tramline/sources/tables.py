@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from tramline.functions.sql import any_of
 from tramline.operators.changes import (
     DELETED,
+    EARLIER_ROWS,
     SEQUENCE,
     changes_between,
     drop_superseded,
@@ -49,18 +50,22 @@ MAX_FOLDERS = 8
 PATCHED_SHARE = 0.3
 _NEGLIGIBLE_BYTES = 64 << 20
 _WRITTEN_IN = "_version"
-_BOOKKEEPING = (DELETED, SEQUENCE, _WRITTEN_IN)
+_BOOKKEEPING = (DELETED, EARLIER_ROWS, SEQUENCE, _WRITTEN_IN)
 
 
 @dataclass(frozen=True)
 class Part:
-    """A subfolder. None of its rows is newer than the version `written_in`."""
+    """A subfolder. None of its rows is newer than the version `written_in`.
+
+    A patch that `counts_earlier` has the column `_earlier_rows` besides those of the table.
+    """
 
     name: str
     written_in: int
     size: int
     buckets: int = 0
     has_null_key: bool = False
+    counts_earlier: bool = False
 
 
 @dataclass(frozen=True)
@@ -166,14 +171,17 @@ class Table:
         """
         if not number:
             return self.read().withColumn("row_state", F.lit("added"))
-        changes = self.changes_since(number)
-        earlier = self.read(self.version_at(number), keys=changes)
+        version, changes = self.version, self.changes_since(number)
+        written = _written_after(version.parts + version.patches, number)
+        is_one_write = len(written) == 1
+        if is_one_write and written[0].counts_earlier:
+            earlier = self._earlier_keys(written[0], version.schema)
+        else:
+            earlier = self.read(self.version_at(number), keys=changes)
         if changes is None:
             alike = [name for name, kind in self.read().dtypes if (name, kind) in earlier.dtypes]
             changes = changes_between(earlier, self.read().select(alike), self.key)
             return row_states(earlier, changes, self.key)
-        version = self.version
-        is_one_write = len(_written_after(version.parts + version.patches, number)) == 1
         in_place = whole_rows and is_one_write and is_large(changes)
         return row_states(earlier, changes, self.key, in_place)
 
@@ -222,16 +230,18 @@ class Table:
         """Insert or overwrite one row per key, or delete it where `_deleted` is true.
 
         If the changes carry a `_sequence`, one that is not above the sequence last applied to
-        its key is ignored, so late and repeated changes do no harm.
+        its key is ignored, so late and repeated changes do no harm. If they carry `_earlier_rows`
+        from a comparison with this table, `states_since` need not look their keys up again.
         """
         old = self.version
         self._require_key()
         if SEQUENCE in changes.columns and old.merged_in:
             changes = self._not_overtaken(changes, old)
         if not old.number:
-            self._create(changes, old, properties, merged_in=1)
-        elif patch := self._write_unless_empty(changes, old):
-            self._publish(old, properties, merged_in=old.number + 1, patches=old.patches + patch)
+            self._create(changes.drop(EARLIER_ROWS), old, properties, merged_in=1)
+        elif written := self._write_unless_empty(changes, old):
+            patch = replace(written[0], counts_earlier=EARLIER_ROWS in changes.columns)
+            self._publish(old, properties, merged_in=old.number + 1, patches=(*old.patches, patch))
         else:
             self._publish(old, properties)
         self._tidy()
@@ -299,6 +309,15 @@ class Table:
             rows = rows.repartition(bucket_count(self.spark, _size(patches)), *self.key)
         return first_per_group(rows, self.key, [F.desc(_WRITTEN_IN)])
 
+    def _earlier_keys(self, patch: Part, schema: dict) -> DataFrame:
+        """The key of every row that a patch overwrote or deleted, going by its own counts."""
+        columns = StructType.fromJson(schema).add(EARLIER_ROWS, "long")
+        rows = self._scan([patch], columns.jsonValue())
+        counts = rows.where(f"{EARLIER_ROWS} > 0").select(*self.key, EARLIER_ROWS).distinct()
+        keys = counts.selectExpr("*", f"explode(sequence(1, {EARLIER_ROWS}))").select(self.key)
+        # Spark underrates the keys of wide files, and would broadcast millions of them.
+        return keys.hint("merge") if is_large(rows) else keys
+
     def _not_overtaken(self, changes: DataFrame, version: Version) -> DataFrame:
         """The changes whose sequence is above the one last applied to their key."""
         applied = self._sequenced(version)
