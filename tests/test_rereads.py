@@ -7,10 +7,11 @@ from pyspark.sql import DataFrameWriter
 
 from tests import samples
 from tests.comparing import assert_same_rows
-from tests.samples import frame, match
+from tests.samples import change, frame, match, player
 from tramline.narrative.summarizers import enrich_matches
 from tramline.operators import sizing
 from tramline.operators.changes import changes_between
+from tramline.plans import runs
 from tramline.plans.snapshots import SnapshotLoader
 from tramline.plans.warehouse import Warehouse
 from tramline.queries import refreshes
@@ -111,3 +112,43 @@ def test_counted_changes_give_the_same_states_for_null_and_repeated_keys(
 
     counted.merge(changes_between(counted.read(), frame(spark, ROWS, [(5, "h")]), ["id"], True))
     assert_same_rows(counted.states_since(1).where("id = 5"), [(5, "h", "added")])
+
+
+def test_the_daily_report_on_odd_rows_scans_neither_summaries_nor_vectors_again(spark, tmp_path):
+    def refresh(*changes):
+        report = runs.refresh_all(warehouse, samples.changes(spark, *changes))
+        scanned.update(first_loads_read(report))
+        return {row.table_name: row[1:5] for row in report.collect()}
+
+    warehouse, scanned = Warehouse(spark, str(tmp_path)), set()
+    loaded = samples.raw_matches(spark, *map(match, (1, 2, 2, None)), match(3, minutes=None))
+    runs.build_all(warehouse, loaded, samples.raw_players(spark, player()))
+    changes = change(1, 1, minutes=None), change(2, 2, "delete"), change(3, 3), change(4, 4)
+    assert refresh(*changes) == {
+        "matches_clean": (5, 1, 2, 4),
+        "players_clean": (1, 0, 0, 1),
+        "matches_enriched": (5, 1, 4, 2),
+        "search_index": (4, 2, 5, 1),
+    }
+    second = refresh(change(5, 2, "insert"), change(6, 1, "delete"))
+    assert second["matches_clean"] == second["matches_enriched"] == (4, 1, 1, 4)
+    assert second["search_index"] == (3, 1, 0, 4)
+    assert not scanned & {"matches_enriched", "search_index"}
+
+
+def test_rows_are_counted_by_their_footers_until_a_merge_hides_some(
+    spark, tmp_path, monkeypatch, plan_of
+):
+    def watched(rows):
+        plans.append(plan_of(rows.groupBy().count()))
+        return count(rows)
+
+    table, plans = Table(spark, str(tmp_path), ["id"]), []
+    table.replace(empty := frame(spark, ROWS, []))
+    table.append(frame(spark, ROWS, [(1, "a"), (1, "a"), (None, None)]))
+    table.merge(frame(spark, ROWS, [(1, "b")]))
+    count = type(empty).count
+    monkeypatch.setattr(type(empty), "count", watched)
+    assert [table.row_count(table.version_at(number)) for number in (1, 2, 3)] == [0, 3, 2]
+    assert ["PushedAggregation: [COUNT(*)]" in plan for plan in plans] == [True, True, False]
+    assert spark.conf.get("spark.sql.sources.useV1SourceList", None) is None

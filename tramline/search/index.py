refresh_all_tables: report on a refresh without scanning every table twice

Symptom: The four-line report scanned each of the four tables twice, once to count its rows and once to look up the changed keys.
Evidence: On 1.5 million matches the job read 21,197,638 rows in 56 scans and 72 stages; the report alone read 8,844,527 of them, in 6.1 s of JVM CPU.
Fix: The report takes what is already known. The search index, like the enriched table, notes in its patch which ids it held, and a version without merges is counted by its Parquet footers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 5183 -> 3362 s, shuffle 1.48 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.60 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 20581 -> 14402 s, shuffle 10.28 -> 10.30 GB, spill 0.00 -> 0.00 GB, read 23.64 -> 23.14 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 4933 -> 4830 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.58 GB, longest task 32 -> 40 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tramline.operators.changes import DELETED, compare
+from tramline.operators.changes import DELETED, EARLIER_ROWS, compare
 from tramline.operators.joins import without_keys
 from tramline.search.corpus import DOCUMENT_COLUMNS, FILTERABLE
 from tramline.search.embedders import HASHED_TOKENS, Embedder
@@ -76,15 +76,16 @@ class SearchIndex:
                 corpus = corpus.unionByName(others.drop("embedding"))
             self.build(corpus, properties)
             return
-        stored = self.table.read(keys=touched)
-        differing = compare(stored, corpus, _KEY, DOCUMENT_COLUMNS[1:]).where("row_state != 'kept'")
+        stored, counts = self.table.read(keys=touched), [] if touched is None else [EARLIER_ROWS]
+        pairs = compare(stored, corpus, _KEY, DOCUMENT_COLUMNS[1:], counted=bool(counts))
+        differing = pairs.where("row_state != 'kept'")
         same_text = F.expr("before.match_summary <=> after.match_summary")
         texts = differing.withColumn("text", F.when(~same_text, F.col("after.match_summary")))
         vector = F.when(same_text, F.col("before.embedding")).otherwise(F.col("embedding"))
         vector = F.when(F.col("row_state") != "removed", vector)
         changes = (
             self.embedder.add_vectors(texts, "text")
-            .select("row_id", "after.*", vector.alias("embedding"), "row_state")
+            .select("row_id", "after.*", vector.alias("embedding"), "row_state", *counts)
             .withColumn(DELETED, F.isnull("embedding"))
             .where(f"NOT ({DELETED} AND row_state = 'added')")
         )

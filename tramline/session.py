@@ -71,6 +71,16 @@ def compact_files(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, "spark.sql.parquet.compression.codec", "zstd")
 
 
+@contextmanager
+def footer_counts(spark: SparkSession) -> Iterator[None]:
+    """Within a block, count the rows of Parquet files by their footers, as the V2 reader can."""
+    with (
+        setting(spark, "spark.sql.sources.useV1SourceList", "avro,csv,json,kafka,orc,text"),
+        setting(spark, "spark.sql.parquet.aggregatePushdown", "true"),
+    ):
+        yield
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent jobs at once, so that a small one does not leave the cluster idle.
 

@@ -38,7 +38,7 @@ from tramline.operators.sizing import (
     is_large,
     shuffle_partitions,
 )
-from tramline.session import compact_files, short_methods
+from tramline.session import compact_files, footer_counts, short_methods
 from tramline.sources.buckets import bucket_count, read_buckets, write_buckets
 from tramline.sources.files import Folder
 
@@ -153,6 +153,13 @@ class Table:
             rows = rows.where(~F.col(DELETED))
         return rows.drop(*_BOOKKEEPING)
 
+    def row_count(self, version: Version) -> int:
+        """The number of rows of a version. They are only scanned if a merge may have hidden any."""
+        if version.merged_in:
+            return self.read(version).count()
+        with footer_counts(self.spark):
+            return self._scan(version.parts, version.schema).count()
+
     def changes_since(self, number: int) -> DataFrame | None:
         """The rows written after version `number`, with deletions flagged in `_deleted`.
 
